@@ -1,0 +1,33 @@
+"""Working space that outlives any executor, under `spark.checkpoint.dir`."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path that nothing uses yet, in the cluster's shared checkpoint folder."""
+    return f"{_shared_folder(spark).rstrip('/')}/forecourt/{label}_{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write `rows` to scratch space and read them back, with no lineage and their true size."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return configured
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
+    return context.getCheckpointDir()
