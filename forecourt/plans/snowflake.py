@@ -1,0 +1,62 @@
+"""Moving between the warehouse's ids and the values that they stand for."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.operators.groups import first_per_key
+from forecourt.operators.joins import lookup
+from forecourt.schema import BRANDS, COLORS, CUSTOMERS, MODELS, Table
+from forecourt.sources.warehouse import Warehouse
+
+
+def with_id_of(rows: DataFrame, table: Table, stored: DataFrame, *key: str) -> DataFrame:
+    """Add the id of the `stored` row whose natural key equals the `key` columns; null if none.
+
+    Should the table hold a key twice, the lowest id counts, so no row is ever doubled.
+    """
+    renamed = [F.col(own).alias(given) for own, given in zip(table.natural_key, key, strict=True)]
+    ids = stored.groupBy(*renamed).agg(F.min(table.id_column).alias(table.id_column))
+    return lookup(rows, ids, key, "left")
+
+
+def join_dimensions(
+    rows: DataFrame,
+    models: DataFrame | None = None,
+    brands: DataFrame | None = None,
+    countries: DataFrame | None = None,
+    *,
+    colors: DataFrame | None = None,
+    customers: DataFrame | None = None,
+) -> DataFrame:
+    """Follow the ids in `rows` through the given dimensions; rows without a parent drop out.
+
+    Adds `model_name`, `gasoline_consumption`, `brand`, `country`, `color`, `person_name` and
+    `phone`, as far as their tables are given. Where the question allows it, group the facts by
+    `model_id` first, so that the joins see thousands of rows instead of billions.
+    """
+    name = F.col("name")
+    path = (
+        (customers, "customer_id", ["person_name", "phone"]),
+        (colors, "color_id", [name.alias("color")]),
+        (models, "model_id", ["brand_id", "model_name", "gasoline_consumption"]),
+        (brands, "brand_id", [name.alias("brand"), "country_id"]),
+        (countries, "country_id", [name.alias("country")]),
+    )
+    for dimension, key, columns in path:
+        if dimension is not None:
+            rows = lookup(rows, dimension.select(key, *columns), [key])
+    return rows
+
+
+def describe_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """`facts` with the values of their customer, color, model and brand in `warehouse`."""
+    models, brands, colors, customers = map(warehouse.read, (MODELS, BRANDS, COLORS, CUSTOMERS))
+    return join_dimensions(facts, models, brands, colors=colors, customers=customers)
+
+
+def brand_countries(brands: DataFrame, countries: DataFrame) -> DataFrame:
+    """The `country` of each `brand` name that has one, going by the name's lowest id."""
+    first = first_per_key(brands, ["name"], ["brand_id"])
+    return join_dimensions(first, countries=countries).select(F.col("name").alias("brand"), "country")
