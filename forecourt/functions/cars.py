@@ -17,7 +17,7 @@ _MODEL = (
     f"substr({{auto}}, length({_BRAND}) + 2,"
     f" length({{auto}}) - length({_BRAND}) - length({_LAST_WORD}) - 2)"
 )
-_COLOR = "trim(split_part({auto}, ',', 2))"
+_COLOR = "trim(substring_index(substring_index(concat({auto}, ','), ',', 2), ',', -1))"
 
 
 def brand(column: str = "auto") -> Column:

@@ -24,6 +24,7 @@ from forecourt.plans import (
     dimensions,
     exports,
     facts,
+    housekeeping,
     landing,
     normalize,
     repairs,
@@ -84,6 +85,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         repairs.remove_repeated_facts,
         repairs.merge_duplicate_customers,
         repairs.repair_model_names,
+        housekeeping.compact_tables,
     ),
     "Streams": (
         stream_loads.stream_land_sales,

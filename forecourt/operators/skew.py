@@ -61,7 +61,7 @@ class Slicing:
             return F.when(reached, passed + stride).otherwise(passed)
 
         passed = F.aggregate(array_literal(strides, "int"), F.lit(0), advance)
-        return F.when(self.is_hot(), passed).otherwise(-1)
+        return F.when(self.is_hot(), passed).otherwise(-1) if self.keys else passed
 
 
 def slice_groups(

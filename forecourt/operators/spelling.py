@@ -7,21 +7,26 @@ k edits, with a fixed number of keys per text however long it is.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
 
 
-def nearest_names(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFrame:
-    """For each `text` that has one, the `name` fewest edits away, ignoring case.
+def with_nearest_name(
+    texts: DataFrame, names: DataFrame, max_edits: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add to distinct `texts` the `name` that is fewest edits from `text`, ignoring case, or null.
 
-    An edit inserts, deletes or replaces a code point. The first name in order wins a tie.
+    An edit inserts, deletes or replaces a code point. The first name in order wins a tie. Only
+    names that agree with the text in the `within` columns are considered.
     """
     pieces = max_edits + 1
     piece_numbers = F.explode(F.sequence(F.lit(0), F.lit(max_edits)))
     index = (
-        names.select("name", F.lower("name").alias("lower_name"))
+        names.select(*within, "name", F.lower("name").alias("lower_name"))
         .withColumn("name_length", F.length("lower_name"))
         .withColumn("piece_no", piece_numbers)
         .withColumn("piece", _piece("lower_name", pieces, F.lit(0)))
@@ -29,19 +34,19 @@ def nearest_names(texts: DataFrame, names: DataFrame, max_edits: int) -> DataFra
 
     length = F.length("lower_text")
     probes = (
-        texts.select("text", F.lower("text").alias("lower_text"))
+        texts.withColumn("lower_text", F.lower("text"))
         .withColumn("name_length", F.explode(F.sequence(length - max_edits, length + max_edits)))
         .withColumn("piece_no", piece_numbers)
         # Some whole piece has no more edits before it than it has pieces before it.
         .withColumn("shift", F.explode(F.sequence(-F.col("piece_no"), "piece_no")))
         .withColumn("piece", _piece("lower_text", pieces, F.col("shift")))
     )
+    is_near = F.col("edits") <= max_edits
     return (
-        lookup(probes, index, ["name_length", "piece_no", "piece"])
+        lookup(probes, index, [*within, "name_length", "piece_no", "piece"], "left")
         .withColumn("edits", F.levenshtein("lower_text", "lower_name"))
-        .where(F.col("edits") <= max_edits)
-        .groupBy("text")
-        .agg(F.min_by("name", F.struct("edits", "name")).alias("name"))
+        .groupBy(*texts.columns)
+        .agg(F.min(F.when(is_near, F.struct("edits", "name")))["name"].alias("name"))
     )
 
 

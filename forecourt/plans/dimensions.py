@@ -105,8 +105,7 @@ def _add(
     judged = candidates.select(
         *(field.name for field in fields), order, verdict(source, order, broken_rules(fields), unmatched)
     )
-    valid = load.screen(table, judged, has_copies=True)
-    return load.insert_if_absent(table, cut_to_length(valid, fields), [order])
+    return load.insert_if_absent(table, cut_to_length(load.screen(table, judged), fields), order)
 
 
 def load_countries(

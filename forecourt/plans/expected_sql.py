@@ -19,6 +19,7 @@ from forecourt.functions.expected_sql import (
     typed,
     year,
 )
+from forecourt.plans.load import MAX_IDS_PER_ROW
 from forecourt.reports import expected_sql as reports
 
 _LOAD_TIME = "TIMESTAMP '2024-01-02 00:00:00' AS created_at"
@@ -28,9 +29,15 @@ def _fits(text: str, limit: int) -> str:
     return f"length(rtrim({text}, ' ')) <= {limit}"
 
 
+def _last_id(id_column: str, stored: str) -> str:
+    return f"(SELECT coalesce(max({id_column}), 0) FROM {stored})"
+
+
 def _next_id(id_column: str, stored: str, order: str) -> str:
-    last_id = f"(SELECT coalesce(max({id_column}), 0) FROM {stored})"
-    return f"{last_id} + row_number() OVER (ORDER BY {order}) AS {id_column}"
+    lowest = f"CAST(min({order}) OVER () AS HUGEINT)"
+    return f"""CAST({_last_id(id_column, stored)} + CASE
+        WHEN max({order}) OVER () - {lowest} < {MAX_IDS_PER_ROW} * count(*) OVER ()
+        THEN {order} - {lowest} + 1 ELSE row_number() OVER (ORDER BY {order}) END AS BIGINT) AS {id_column}"""
 
 
 def _inserted(candidates: str, stored: str, id_column: str, key: str, order: str) -> str:
@@ -73,9 +80,8 @@ def _new_models(sales: str, brands: str, stored: str, order: str) -> str:
 
 def _new_facts(sales: str, prefix: str, stored: str, order: str) -> str:
     return f"""(
-        SELECT id, {_next_id("sale_id", stored, order)}, customer_id, model_id, color_id, price,
-               date AS sale_date, discount
-        FROM {sales}
+        SELECT id, sale_id, customer_id, model_id, color_id, price, date AS sale_date, discount
+        FROM (SELECT *, {_next_id("sale_id", stored, order)} FROM {sales})
         JOIN {_ids(f"{prefix}customers", "customer_id", "phone")} USING (phone)
         JOIN {_ids(f"{prefix}brands", "brand_id", "name")} b ON b.name = {BRAND}
         JOIN {_ids(f"{prefix}models", "model_id", "brand_id, model_name")} m
@@ -189,7 +195,8 @@ SELECT * FROM {_new_models(COMPLETE_LINES, "shop_brands", "shop_models", "line_i
 
 LOAD_SALES = f"SELECT * FROM {_new_facts('raw_sales', 'shop_', 'shop_sales', 'id')}"
 
-ASSIGN_SURROGATE_KEYS = f"SELECT id, {_next_id('sale_id', 'shop_sales', 'id')} FROM raw_sales"
+ASSIGN_SURROGATE_KEYS = f"""
+SELECT id, {_last_id("sale_id", "shop_sales")} + row_number() OVER (ORDER BY id) AS sale_id FROM raw_sales"""
 
 REWRITE_SALES_YEAR = f"""
 SELECT {year("sale_date")} AS year, count(*) AS facts, count(DISTINCT customer_id) AS customers,

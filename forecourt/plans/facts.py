@@ -26,13 +26,12 @@ _YEAR = "sale_year"
 
 def add_facts(load: Load, sales: DataFrame, order: str = "id") -> DataFrame:
     """Append a fact for each good sale, even if an equal one exists; return them with `id`."""
-    return load.insert(FACTS, _facts_of(load, sales, order), [order])
+    return load.screen_and_store(FACTS, _as_facts(load, sales, order), load.warehouse.folders(FACTS))
 
 
 def rebuild_facts(load: Load, sales: DataFrame) -> DataFrame:
     """Replace all facts by those of `sales`, and return them with `id`."""
-    facts = load.with_new_ids(FACTS, _facts_of(load, sales, "id"), ["id"])
-    return load.warehouse.replace(FACTS, facts)
+    return load.screen_and_store(FACTS, _as_facts(load, sales, "id"), keep=[])
 
 
 def store_by_year(warehouse: Warehouse) -> None:
@@ -41,16 +40,16 @@ def store_by_year(warehouse: Warehouse) -> None:
     loose = [folder for folder in folders if _year_of(folder) is None]
     if loose:
         settled = [folder for folder in folders if _year_of(folder) is not None]
-        _write_by_year(warehouse, warehouse.read(FACTS, loose), settled)
+        facts = warehouse.read(FACTS, loose).withColumn(_YEAR, F.year("sale_date"))
+        warehouse.replace(FACTS, facts, settled, {_YEAR: "*"})
 
 
 def rebuild_year(load: Load, sales: DataFrame, year: int) -> None:
     """Replace one year's facts by those of the `sales` dated in it. Other years' files stay."""
-    warehouse = load.warehouse
-    store_by_year(warehouse)
-    facts = _facts_of(load, sales.where(in_year("date", year)), "id")
-    other_years = [folder for folder in warehouse.folders(FACTS) if _year_of(folder) != year]
-    _write_by_year(warehouse, load.with_new_ids(FACTS, facts, ["id"]), other_years)
+    store_by_year(load.warehouse)
+    other_years = [folder for folder in load.warehouse.folders(FACTS) if _year_of(folder) != year]
+    facts = _as_facts(load, sales.where(in_year("date", year)), "id")
+    load.screen_and_store(FACTS, facts.withColumn(_YEAR, F.lit(year)), other_years, [_YEAR])
 
 
 def yearly_totals(facts: DataFrame, **distinct: str) -> DataFrame:
@@ -62,26 +61,22 @@ def yearly_totals(facts: DataFrame, **distinct: str) -> DataFrame:
     )
 
 
-def _facts_of(load: Load, sales: DataFrame, order: str) -> DataFrame:
+def _as_facts(load: Load, sales: DataFrame, order: str) -> DataFrame:
+    """Every sale in the shape of a fact, with its `verdict`. One that is set aside wastes its id."""
     read = load.warehouse.read
+    rows, _ = load.issue_ids(FACTS, sales, order)
     # Only the customers may need a shuffle. They go first, while the rows are still narrow.
-    rows = with_car_parts(with_id_of(sales, CUSTOMERS, read(CUSTOMERS), "phone"))
+    rows = with_car_parts(with_id_of(rows, CUSTOMERS, read(CUSTOMERS), "phone"))
     rows = with_id_of(rows, BRANDS, read(BRANDS), "brand")
     rows = with_id_of(rows, MODELS, read(MODELS), "brand_id", "model_name")
     rows = with_id_of(rows, COLORS, read(COLORS), "color")
 
     parents = ("customer", "brand", "model", "color")
     unmatched = listed([F.when(F.isnull(f"{name}_id"), f"unknown {name}") for name in parents])
-    values = ("price", "sale_date", "discount")
-    judged = rows.withColumn("sale_date", F.col("date")).select(
-        *dict.fromkeys(["id", order]),
-        "customer_id",
-        "model_id",
-        "color_id",
-        *values,
-        verdict(sales, order, broken_rules(map(FACTS.field, values)), unmatched),
+    rejected = broken_rules(map(FACTS.field, ("price", "sale_date", "discount")))
+    return rows.withColumn("sale_date", F.col("date")).select(
+        *FACTS.columns, "id", verdict(sales, order, rejected, unmatched)
     )
-    return load.screen(FACTS, load.persist(judged))
 
 
 def _year_of(folder: str) -> int | None:
@@ -89,10 +84,6 @@ def _year_of(folder: str) -> int | None:
     return int(year) if name == _YEAR else None
 
 
-def _write_by_year(warehouse: Warehouse, facts: DataFrame, keep: list[str]) -> None:
-    warehouse.replace(FACTS, facts.withColumn(_YEAR, F.year("sale_date")), keep, split_by=_YEAR)
-
-
 def load_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -19,6 +20,10 @@ from forecourt.sources.warehouse import Warehouse
 # their results can be compared from run to run.
 FIXED_LOAD_TIME = datetime(2024, 1, 2)
 
+# How much of the 64-bit id range a load may use up, per row, to save numbering its rows.
+MAX_IDS_PER_ROW = 16
+MIN_ROWS_PER_FILE = 25_000
+
 _RECORD_FORMAT = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -50,37 +55,55 @@ class Load:
 
     def screen(self, table: Table, judged: DataFrame, has_copies: bool = False) -> DataFrame:
         """Return the rows without a `verdict`, and set the others aside as meant for `table`."""
-        refused = judged.where(F.isnotnull("verdict")).select("verdict.*")
-        if self._strict and (example := refused.where(F.col("status") == "rejected").first()):
-            raise RejectedRowsError(f"{table.name}: row {example.row_id}: {example.reason}")
-        refused = refused.distinct() if has_copies else refused
-        self._set_aside.append(refused.withColumn("table_name", F.lit(table.name)))
+        self._fail_if_strict(table, judged)
+        refused = _refused(table, judged)
+        self._set_aside.append(refused.distinct() if has_copies else refused)
         return judged.where(F.isnull("verdict")).drop("verdict")
 
-    def insert_if_absent(self, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    def screen_and_store(
+        self, table: Table, judged: DataFrame, keep: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """`screen`, and then `Warehouse.replace`, for rows that are too costly to compute twice.
+
+        One write sorts them into two subfolders, of which only the good one joins the table.
+        """
+        self._fail_if_strict(table, judged)
+        outcome = F.when(F.isnull("verdict"), "stored").otherwise("set_aside")
+        partitions = {"outcome": "stored", **dict.fromkeys(partition_by, "*")}
+        written = self.warehouse.replace(table, judged.withColumn("outcome", outcome), keep, partitions)
+        self._set_aside.append(_refused(table, written.where("outcome = 'set_aside'")))
+        return written.where("outcome = 'stored'").drop("verdict", "outcome")
+
+    def insert_if_absent(self, table: Table, rows: DataFrame, *order: str) -> DataFrame:
         """Insert the first row by `order` of each natural key that the table lacks.
 
-        Returns the inserted rows as read back. Rows that bring no id get one.
+        Returns the inserted rows as read back. Rows that bring no id get one, and the load time.
         """
         candidates = first_per_key(rows, table.natural_key, order)
         new = absent_from(candidates, self.warehouse.read(table), table.natural_key)
         if table.id_column in rows.columns:
             return self.warehouse.append(table, new)
-        return self.insert(table, self.persist(new), order)
+        numbered, row_count = self.issue_ids(table, self.persist(new), *order)
+        if row_count == 0:
+            return numbered.select(*table.columns, *order).limit(0)
+        return self.warehouse.append(table, numbered.coalesce(math.ceil(row_count / MIN_ROWS_PER_FILE)))
 
-    def insert(self, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Append all `rows` with new ids and the load time, and return them as read back."""
-        row_count = rows.count()
-        numbered = self.with_new_ids(table, rows, order, row_count)
-        return self.warehouse.append(table, numbered) if row_count else numbered.limit(0)
+    def issue_ids(self, table: Table, rows: DataFrame, order: str) -> tuple[DataFrame, int]:
+        """`rows` with the load time and new ids that rise with a unique `order`, and their count.
 
-    def with_new_ids(
-        self, table: Table, rows: DataFrame, order: Sequence[str], row_count: int | None = None
-    ) -> DataFrame:
-        """Add the load time and the table's next ids along `order`. No id is ever issued twice."""
-        row_count = rows.count() if row_count is None else row_count
-        last_id = self.reserve_ids(table, row_count)
-        return self.stamp(number_rows(rows, order, table.id_column, last_id, row_count))
+        Where the order column is dense enough, it is merely shifted above the table's last id,
+        which needs no shuffle and leaves gaps. Otherwise the rows are numbered. Either way an id
+        follows from the data alone, so a retried task issues the same one.
+        """
+        row_count, low, high = rows.agg(F.count("*"), F.min(order), F.max(order)).first()
+        span = high - low + 1 if row_count else 0
+        if span <= MAX_IDS_PER_ROW * row_count:
+            first_id = self.reserve_ids(table, span) + 1
+            numbered = rows.withColumn(table.id_column, F.col(order).cast("bigint") - low + first_id)
+        else:
+            last_id = self.reserve_ids(table, row_count)
+            numbered = number_rows(rows, [order], table.id_column, last_id, row_count)
+        return self.stamp(numbered), row_count
 
     def reserve_ids(self, table: Table, count: int = 0) -> int:
         """Note the stored ids and `count` more as taken, and return the last id before those.
@@ -96,6 +119,10 @@ class Load:
         progress[counter] = last_id + count
         return last_id
 
+    def _fail_if_strict(self, table: Table, judged: DataFrame) -> None:
+        if self._strict and (example := _refused(table, judged).where("status = 'rejected'").first()):
+            raise RejectedRowsError(f"{table.name}: row {example.row_id}: {example.reason}")
+
     def _store_set_aside(self) -> None:
         """One write for the whole load. A row that was set aside before is not kept twice."""
         if not self._set_aside:
@@ -147,6 +174,10 @@ def verdict(
     return F.when(reason.isNotNull(), details).alias("verdict")
 
 
+def _refused(table: Table, judged: DataFrame) -> DataFrame:
+    return judged.where(F.isnotnull("verdict")).select("verdict.*", F.lit(table.name).alias("table_name"))
+
+
 def read_set_aside(warehouse: Warehouse, table: Table, source: Table) -> DataFrame:
     """The rows kept out of `table`, typed again as rows of `source`, to be mended and resent."""
     rows = warehouse.read(SET_ASIDE).where(F.col("table_name") == table.name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import cars, money
 from forecourt.operators.groups import stack
-from forecourt.operators.spelling import nearest_names
+from forecourt.operators.spelling import with_nearest_name
 from forecourt.plans.snowflake import with_id_of
 from forecourt.reports.normalized import totals_by
 from forecourt.schema import BRANDS, COLORS, RAW_SALES
@@ -36,19 +36,16 @@ def unmatched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_lookup_values(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """Each unknown brand and color with the sales it costs, and the stored name it may misspell."""
     sales, brands, colors = read_tables(spark, data_dir, RAW_SALES, BRANDS, COLORS)
-
-    def missing(kind: str, stored: DataFrame) -> DataFrame:
-        typed = totals_by(cars.with_car_parts(sales), F.col(kind).alias("text"))
-        unknown = typed.join(stored.select(F.col("name").alias("text")), "text", "left_anti")
-        return unknown.join(nearest_names(unknown, stored, max_edits), "text", "left").select(
-            F.lit(kind).alias("kind"),
-            F.col("text").alias("unknown_name"),
-            "sale_count",
-            "revenue",
-            F.col("name").alias("suggestion"),
-        )
-
-    return stack([missing("brand", brands), missing("color", colors)])
+    stored = stack(
+        names.select(F.lit(kind).alias("kind"), "name") for kind, names in (("brand", brands), ("color", colors))
+    )
+    typed = cars.with_car_parts(sales).unpivot("price", ["brand", "color"], "kind", "text")
+    unknown = totals_by(typed, "kind", "text").join(
+        stored.withColumnRenamed("name", "text"), ["kind", "text"], "left_anti"
+    )
+    return with_nearest_name(unknown, stored, max_edits, within=["kind"]).withColumnsRenamed(
+        {"text": "unknown_name", "name": "suggestion"}
+    )
 
 
 def reconcile_brand_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -75,13 +75,17 @@ class Warehouse:
         return self.replace(table, rows, keep=self.folders(table) if self.has(table) else ())
 
     def replace(
-        self, table: Table, rows: DataFrame, keep: Sequence[str] = (), split_by: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        keep: Sequence[str] = (),
+        partitions: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Make the table hold its `keep` folders and `rows`, and return these as read back.
 
         Declared columns are matched by name and cast to their type. Any others, such as the
         input line that a row came from, are stored and returned too, but `read` leaves them out.
-        With `split_by`, each value of that column gets a folder instead.
+        `partitions` maps columns to write subfolders by to the value that joins the table, or `*`.
         """
         if table.fields:
             declared = [f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in table.fields]
@@ -89,8 +93,9 @@ class Warehouse:
             rows = rows.selectExpr(*declared, *others)
 
         folder = f"{self.root}/{table.name}/{self._manifest.version + 1:08}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder, partitionBy=split_by)
-        written = self.files.matches(f"{folder}/{split_by}=*") if split_by else [folder]
+        rows.write.parquet(folder, partitionBy=list(partitions) if partitions else None)
+        pattern = "/".join(f"{name}={value}" for name, value in (partitions or {}).items())
+        written = self.files.matches(f"{folder}/{pattern}") if pattern else [folder]
         with self.transaction():
             self._manifest.folders[table.name] = [*keep, *written]
         return self.spark.read.schema(rows.schema).parquet(folder)

@@ -69,27 +69,28 @@ def replay_feed(
 
     An archive is stored in no particular order, so it is first cut into `portions` ranges of
     `line_id`. Each is moved into the inbox and worked off by a run of its own, which resumes from
-    the checkpoint of the one before. A replay that was interrupted goes on where it stopped.
+    the checkpoint of the one before. Replaying the same archive again goes on where that stopped;
+    another archive counts as further deliveries.
     """
-    files = warehouse.files
-    waiting, inbox = f"{warehouse.root}/_replay/waiting", f"{warehouse.root}/_replay/inbox"
-    if not files.exists(waiting):
-        draft = f"{warehouse.root}/_replay/{uuid.uuid4().hex}"
-        _with_portion(feed, portions).write.parquet(draft, partitionBy="portion")
-        files.make_folder(inbox)
-        files.rename(draft, waiting)
-
-    lines = read_feed(warehouse.spark, inbox)
-    deliveries = files.matches(f"{waiting}/portion=*")
-    for delivery in deliveries:
-        files.rename(delivery, f"{inbox}/{posixpath.basename(delivery)}")
+    ends, row_count, checksum = feed.agg(
+        F.percentile_approx("line_id", [(n + 1) / portions for n in range(portions)], 100 * portions),
+        F.count("*"),
+        F.sum(F.hash("line_id")),
+    ).first()
+    portion = sum(((F.col("line_id") > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+
+    files, home, archive = warehouse.files, f"{warehouse.root}/_replay", f"lines_{row_count}_{checksum}"
+    if not files.exists(f"{home}/{archive}"):
+        draft = f"{home}/draft_{uuid.uuid4().hex}"
+        cut = feed.withColumn("portion", F.lpad(portion.cast("string"), 6, "0"))
+        cut.write.parquet(draft, partitionBy="portion")
+        files.make_folder(f"{home}/inbox/{archive}")
+        files.rename(draft, f"{home}/{archive}")
+
+    lines = read_feed(warehouse.spark, f"{home}/inbox")
+    waiting = files.matches(f"{home}/{archive}/portion=*")
+    for delivery in waiting:
+        files.rename(delivery, f"{home}/inbox/{archive}/{posixpath.basename(delivery)}")
         start(lines).awaitTermination()
-    if not deliveries:
+    if not waiting:
         start(lines).awaitTermination()
-
-
-def _with_portion(feed: DataFrame, portions: int) -> DataFrame:
-    shares = [(n + 1) / portions for n in range(portions)]
-    ends = feed.agg(F.percentile_approx("line_id", shares, 100 * portions)).first()[0] or []
-    portion = sum(((F.col("line_id") > end).cast("int") for end in ends[:-1]), F.lit(0))
-    return feed.withColumn("portion", F.lpad(portion.cast("string"), 6, "0"))

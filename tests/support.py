@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+import io
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schema import LISTS, SALE_FEED, SALE_TEXTS, STORED_TABLES, Table
 
@@ -37,6 +39,36 @@ def arrow_table(table: Table, rows: Iterable[Sequence]) -> pa.Table:
     return pa.table(columns)
 
 
+def frame(spark: SparkSession, table: Table, rows: Iterable[Sequence]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table, rows), table.ddl)
+
+
+def columns_frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    """A frame from lists of values, spread over several partitions."""
+    return spark.createDataFrame(pa.table(columns)).repartition(6)
+
+
+def sale(sale_id: int | None, auto: str = "Aa Bb, red", **changes) -> tuple:
+    """A made-up row of the flat table."""
+    values = {
+        "id": sale_id,
+        "auto": auto,
+        "gasoline_consumption": "5.0",
+        "price": "100.00",
+        "date": "2022-01-15",
+        "person_name": "Ann Bo",
+        "phone": "+1-000-0001",
+        "discount": "0.0",
+        "brand_origin": None,
+    }
+    return tuple((values | changes).values())
+
+
+def line(line_id: int, sale_row: tuple, batch_id: int = 1) -> tuple:
+    """A feed line that delivers `sale_row`."""
+    return (line_id, batch_id, "2022-01-16 00:00:00", *sale_row)
+
+
 def write_tables(folder: Path, rows: Mapping[Table, Iterable[Sequence]]) -> str:
     """Write a folder with every input table; those not in `rows` are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -78,3 +110,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not surplus and not missing, (
         f"{len(surplus)} surplus rows, such as {surplus[:3]}; {len(missing)} missing, such as {missing[:3]}"
     )
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
