@@ -17,7 +17,7 @@ def folded(column: str) -> Column:
     def decomposed(names: pd.Series) -> pd.Series:
         return names.map(lambda name: unicodedata.normalize("NFKD", name).casefold(), "ignore")
 
-    unaccented = F.regexp_replace(decomposed(column), r"[̀-ͯ'’]", "")
+    unaccented = F.regexp_replace(decomposed(column), r"[\u0300-\u036f'’]", "")
     return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 

@@ -48,11 +48,59 @@ from forecourt.streaming import reports as stream_reports
 Job = Callable[..., DataFrame]
 
 JOB_GROUPS: dict[str, tuple[Job, ...]] = {
-    "Workflows": (
-        workflows.run_flat_reporting,
-        workflows.run_warehouse_reporting,
-        catalog.create_tables,
-        catalog.scan_landing_table,
+    "Standard reports": (
+        flat.raw_electric_share,
+        flat.raw_brand_year_avg_price,
+        flat.raw_monthly_avg_price,
+        flat.raw_customer_cars,
+        flat.raw_country_price_range,
+        flat.raw_usa_count,
+        normalized.electric_share,
+        normalized.brand_year_avg_price,
+        normalized.monthly_avg_price,
+        normalized.customer_cars,
+        normalized.country_price_range,
+        normalized.usa_customer_count,
+    ),
+    "Analyses": (
+        brands.revenue_rollup,
+        brands.discount_cost,
+        brands.top_models,
+        brands.brand_monthly_trend,
+        brands.electric_sales_share,
+        brands.color_mix,
+        customers.customer_purchase_history,
+        customers.brand_switching,
+        customers.cohort_retention,
+        customers.sales_by_dial_code,
+        customers.customer_car_pages,
+        sketches.approx_buyers_by_brand_year,
+        sketches.approx_list_price_quantiles,
+        sketches.approx_frequent_values,
+    ),
+    "Checks": (
+        checks.check_not_null,
+        checks.check_primary_key,
+        checks.check_unique,
+        checks.check_foreign_key,
+        checks.check_range,
+        checks.check_column_types,
+        checks.check_max_length,
+    ),
+    "Audits": (
+        lookups.unmatched_sales,
+        lookups.missing_lookup_values,
+        lookups.reconcile_brand_year,
+        audits.phone_name_conflicts,
+        audits.model_consumption_conflicts,
+        audits.brand_origin_audit,
+        audits.price_outliers,
+        usage.unused_dimension_rows,
+        profiles.profile_raw_columns,
+        profiles.functional_dependencies,
+        schema_proposal.propose_normalized_schema,
+        identity.buyer_identity_groups,
+        identity.match_customers_fuzzy,
     ),
     "Landing": (
         landing.load_raw_sales,
@@ -78,6 +126,12 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         facts.load_sales,
         facts.assign_surrogate_keys,
     ),
+    "Workflows": (
+        workflows.run_flat_reporting,
+        workflows.run_warehouse_reporting,
+        catalog.create_tables,
+        catalog.scan_landing_table,
+    ),
     "Corrections and repairs": (
         corrections.upsert_sale_corrections,
         corrections.refresh_brand_year_summary,
@@ -96,60 +150,6 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         stream_reports.stream_customer_totals,
         stream_reports.stream_feed_quality,
     ),
-    "Checks": (
-        checks.check_not_null,
-        checks.check_primary_key,
-        checks.check_unique,
-        checks.check_foreign_key,
-        checks.check_range,
-        checks.check_column_types,
-        checks.check_max_length,
-    ),
-    "Audits": (
-        lookups.unmatched_sales,
-        lookups.missing_lookup_values,
-        lookups.reconcile_brand_year,
-        audits.phone_name_conflicts,
-        audits.model_consumption_conflicts,
-        audits.brand_origin_audit,
-        audits.price_outliers,
-        usage.unused_dimension_rows,
-        profiles.profile_raw_columns,
-        profiles.functional_dependencies,
-        schema_proposal.propose_normalized_schema,
-        identity.buyer_identity_groups,
-        identity.match_customers_fuzzy,
-    ),
-    "Standard reports": (
-        flat.raw_electric_share,
-        flat.raw_brand_year_avg_price,
-        flat.raw_monthly_avg_price,
-        flat.raw_customer_cars,
-        flat.raw_country_price_range,
-        flat.raw_usa_count,
-        normalized.electric_share,
-        normalized.brand_year_avg_price,
-        normalized.monthly_avg_price,
-        normalized.customer_cars,
-        normalized.country_price_range,
-        normalized.usa_customer_count,
-    ),
-    "Analyses": (
-        brands.revenue_rollup,
-        brands.discount_cost,
-        brands.top_models,
-        brands.brand_monthly_trend,
-        brands.electric_sales_share,
-        brands.color_mix,
-        customers.customer_purchase_history,
-        customers.brand_switching,
-        customers.cohort_retention,
-        customers.sales_by_dial_code,
-        customers.customer_car_pages,
-        sketches.approx_buyers_by_brand_year,
-        sketches.approx_list_price_quantiles,
-        sketches.approx_frequent_values,
-    ),
     "Models": (
         prices.predict_sale_price,
         price_index.mix_adjusted_price_index,

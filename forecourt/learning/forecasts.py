@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_number
 from forecourt.learning import DEFAULT_CUTOFF
-from forecourt.plans.snowflake import join_dimensions
 from forecourt.schema import BRANDS, FACTS, MODELS
-from forecourt.sources.scratch import materialize
+from forecourt.scratch import materialize
+from forecourt.snowflake import join_dimensions
 from forecourt.sources.warehouse import read_tables
 
 MAX_HISTORY_YEARS = 5

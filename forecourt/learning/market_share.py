@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import lookup
 from forecourt.reports.customers import count_brand_moves
 from forecourt.schema import BRANDS, FACTS, MODELS
-from forecourt.sources.scratch import materialize
+from forecourt.scratch import materialize
 from forecourt.sources.warehouse import read_tables
 
 # Up to this many pairs of brands, the iteration runs in memory. Beyond it each step is a join.

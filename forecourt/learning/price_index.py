@@ -19,7 +19,7 @@ from forecourt.functions import money
 from forecourt.functions.dates import month_number, month_start
 from forecourt.operators.skew import array_literal
 from forecourt.schema import FACTS
-from forecourt.sources.scratch import materialize
+from forecourt.scratch import materialize
 from forecourt.sources.warehouse import read_table
 
 # Up to this many cells, 20 MB, the solver's steps run in memory. Beyond it each is a Spark job.

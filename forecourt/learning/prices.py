@@ -18,7 +18,7 @@ from forecourt.learning import DEFAULT_CUTOFF
 from forecourt.operators.groups import stack
 from forecourt.operators.joins import lookup
 from forecourt.schema import RAW_SALES, Field, Table
-from forecourt.sources.scratch import materialize
+from forecourt.scratch import materialize
 from forecourt.sources.warehouse import read_table, working_copy
 
 # `term` is 'overall', 'brand', 'model', 'color' or 'trend'; keys that it has no use for are null.

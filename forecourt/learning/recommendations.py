@@ -18,9 +18,9 @@ from forecourt.learning import DEFAULT_CUTOFF
 from forecourt.operators.groups import stack
 from forecourt.operators.joins import lookup
 from forecourt.operators.sequences import number_rows
-from forecourt.plans.snowflake import join_dimensions
 from forecourt.schema import FACTS, MODELS
-from forecourt.sources.scratch import materialize
+from forecourt.scratch import materialize
+from forecourt.snowflake import join_dimensions
 from forecourt.sources.warehouse import read_tables
 
 # A purchase counts half as much towards a model's popularity after this many days.

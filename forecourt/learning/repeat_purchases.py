@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forecourt.learning import DEFAULT_CUTOFF
 from forecourt.schema import FACTS
-from forecourt.sources.scratch import materialize
+from forecourt.scratch import materialize
 from forecourt.sources.warehouse import read_table
 
 FEATURES = ("past_sales", "sales_last_year", "months_since_last", "months_since_first")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import money
 from forecourt.schema import FACTS
-from forecourt.sources.scratch import materialize
+from forecourt.scratch import materialize
 from forecourt.sources.warehouse import read_table
 
 

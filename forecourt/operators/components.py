@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
-from forecourt.sources.scratch import materialize
+from forecourt.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import slice_groups
-from forecourt.sources.scratch import materialize
+from forecourt.scratch import materialize
 
 _SALT = "_salt"
 

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.cars import with_car_parts
 from forecourt.operators.constraints import broken_rules, cut_to_length
 from forecourt.plans.landing import complete_lines
-from forecourt.plans.load import FIXED_LOAD_TIME, Load, begin_load, verdict
-from forecourt.plans.snowflake import with_id_of
+from forecourt.plans.load import FIXED_LOAD_TIME, Load, begin_load, refusal
 from forecourt.schema import (
     BRAND_LIST,
     BRANDS,
@@ -30,6 +29,7 @@ from forecourt.schema import (
     Table,
 )
 from forecourt.session import run_together
+from forecourt.snowflake import with_id_of
 from forecourt.sources.warehouse import read_table, working_copy
 
 
@@ -102,10 +102,10 @@ def _add(
 ) -> DataFrame:
     """Screen `candidates`, which are `source` plus the table's values, and insert the new ones."""
     fields = [f for f in table.fields if f.name not in (table.id_column, "created_at")]
-    judged = candidates.select(
-        *(field.name for field in fields), order, verdict(source, order, broken_rules(fields), unmatched)
+    checked = candidates.select(
+        *(field.name for field in fields), order, refusal(source, order, broken_rules(fields), unmatched)
     )
-    return load.insert_if_absent(table, cut_to_length(load.screen(table, judged), fields), order)
+    return load.insert_if_absent(table, cut_to_length(load.screen(table, checked), fields), order)
 
 
 def load_countries(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.cars import with_car_parts
 from forecourt.operators.sequences import Following, GroupSum, Previous, RunningSum, scan_in_order
 from forecourt.operators.skew import slice_groups
-from forecourt.plans.snowflake import describe_facts, join_dimensions
 from forecourt.schema import COUNTRIES, FACTS, RAW_SALES, Table
+from forecourt.snowflake import describe_facts, join_dimensions
 from forecourt.sources.warehouse import Warehouse, read_table, working_copy
 
 SALES_LEDGER = Table("sales_ledger")

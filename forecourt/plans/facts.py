@@ -14,9 +14,9 @@ from forecourt.functions.cars import with_car_parts
 from forecourt.functions.dates import in_year
 from forecourt.operators.constraints import broken_rules, listed
 from forecourt.operators.sequences import number_rows
-from forecourt.plans.load import Load, begin_load, highest_id, verdict
-from forecourt.plans.snowflake import with_id_of
+from forecourt.plans.load import Load, begin_load, highest_id, refusal
 from forecourt.schema import BRANDS, COLORS, CUSTOMERS, FACTS, MODELS, RAW_SALES
+from forecourt.snowflake import with_id_of
 from forecourt.sources.warehouse import Warehouse, read_table, read_tables, working_copy
 
 FACT_LOAD_TABLES = (CUSTOMERS, BRANDS, MODELS, COLORS, FACTS)
@@ -62,7 +62,7 @@ def yearly_totals(facts: DataFrame, **distinct: str) -> DataFrame:
 
 
 def _as_facts(load: Load, sales: DataFrame, order: str) -> DataFrame:
-    """Every sale in the shape of a fact, with its `verdict`. One that is set aside wastes its id."""
+    """Every sale in the shape of a fact, with its `refusal`. One that is set aside wastes its id."""
     read = load.warehouse.read
     rows, _ = load.issue_ids(FACTS, sales, order)
     # Only the customers may need a shuffle. They go first, while the rows are still narrow.
@@ -75,7 +75,7 @@ def _as_facts(load: Load, sales: DataFrame, order: str) -> DataFrame:
     unmatched = listed([F.when(F.isnull(f"{name}_id"), f"unknown {name}") for name in parents])
     rejected = broken_rules(map(FACTS.field, ("price", "sale_date", "discount")))
     return rows.withColumn("sale_date", F.col("date")).select(
-        *FACTS.columns, "id", verdict(sales, order, rejected, unmatched)
+        *FACTS.columns, "id", refusal(sales, order, rejected, unmatched)
     )
 
 

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.text_types import type_problem, typed_value
 from forecourt.operators.constraints import broken_rules, listed, with_defaults
 from forecourt.operators.joins import lookup
-from forecourt.plans.load import FIXED_LOAD_TIME, Load, begin_load, verdict
+from forecourt.plans.load import FIXED_LOAD_TIME, Load, begin_load, refusal
 from forecourt.schema import RAW_SALES, SALE_FEED, SALE_TEXTS, Table
+from forecourt.scratch import materialize, scratch_folder
 from forecourt.sources.csv_files import UNREADABLE_LINE, read_csv, write_csv
-from forecourt.sources.scratch import materialize, scratch_folder
 from forecourt.sources.warehouse import read_table, working_copy
 
 BATCH_LOG = Table("batch_log")
@@ -35,8 +35,8 @@ def incompleteness() -> Column:
 
 def complete_lines(load: Load, lines: DataFrame) -> DataFrame:
     """The complete ones of the feed's `lines`. The others are set aside."""
-    judged = with_defaults(lines, RAW_SALES).select("*", verdict(lines, "line_id", incompleteness()))
-    return load.screen(RAW_SALES, judged, has_copies=True)
+    checked = with_defaults(lines, RAW_SALES).select("*", refusal(lines, "line_id", incompleteness()))
+    return load.screen(RAW_SALES, checked, has_copies=True)
 
 
 def land_lines(load: Load, lines: DataFrame) -> DataFrame:
@@ -51,12 +51,12 @@ def land_texts(load: Load, texts: DataFrame) -> DataFrame:
     """
     as_text = replace(RAW_SALES, fields=tuple(replace(f, type="string") for f in RAW_SALES.fields))
     mistyped = [F.concat(F.lit(f"{f.name}: "), type_problem(f)) for f in RAW_SALES.fields]
-    judged = with_defaults(texts, as_text).select(
+    checked = with_defaults(texts, as_text).select(
         "line_no",
         *(typed_value(field).alias(field.name) for field in RAW_SALES.fields),
-        verdict(texts, "line_no", listed([incompleteness(), *mistyped])),
+        refusal(texts, "line_no", listed([incompleteness(), *mistyped])),
     )
-    return _land(load, load.screen(RAW_SALES, load.persist(judged)), ["line_no"])
+    return _land(load, load.screen(RAW_SALES, load.persist(checked)), ["line_no"])
 
 
 def land_csv(load: Load, folder: str) -> DataFrame:
@@ -64,8 +64,8 @@ def land_csv(load: Load, folder: str) -> DataFrame:
     lines = load.persist(read_csv(load.warehouse.spark, SALE_FEED, folder))
     incomplete = broken_rules([SALE_FEED.field("line_id"), *RAW_SALES.fields])
     problem = F.when(F.isnotnull(UNREADABLE_LINE), "unreadable line").otherwise(incomplete)
-    judged = lines.select("*", verdict(lines, "line_id", problem))
-    return _land(load, load.screen(RAW_SALES, judged, has_copies=True), ["line_id"])
+    checked = lines.select("*", refusal(lines, "line_id", problem))
+    return _land(load, load.screen(RAW_SALES, checked, has_copies=True), ["line_id"])
 
 
 def land_whole_batches(load: Load, lines: DataFrame) -> DataFrame:
@@ -82,11 +82,11 @@ def land_whole_batches(load: Load, lines: DataFrame) -> DataFrame:
             (~F.bool_or("bad")).alias("accepted"),
         )
     )
-    refusal = F.when(~F.col("accepted"), F.coalesce(incompleteness(), F.lit("batch refused")))
-    judged = lookup(lines, batches.select("batch_id", "accepted"), ["batch_id"]).select(
-        "*", verdict(lines, "line_id", refusal)
+    reason = F.when(~F.col("accepted"), F.coalesce(incompleteness(), F.lit("batch refused")))
+    checked = lookup(lines, batches.select("batch_id", "accepted"), ["batch_id"]).select(
+        "*", refusal(lines, "line_id", reason)
     )
-    landed = _land(load, load.screen(RAW_SALES, judged, has_copies=True), ["batch_id", "line_id"])
+    landed = _land(load, load.screen(RAW_SALES, checked, has_copies=True), ["batch_id", "line_id"])
 
     inserted = F.coalesce("count", F.lit(0))
     outcomes = batches.join(landed.groupBy("batch_id").count(), "batch_id", "left").select(

@@ -53,26 +53,26 @@ class Load:
         """Add `created_at`, which is the same for everything in one load."""
         return rows.withColumn("created_at", F.lit(self.loaded_at.isoformat()).cast("timestamp_ntz"))
 
-    def screen(self, table: Table, judged: DataFrame, has_copies: bool = False) -> DataFrame:
-        """Return the rows without a `verdict`, and set the others aside as meant for `table`."""
-        self._fail_if_strict(table, judged)
-        refused = _refused(table, judged)
+    def screen(self, table: Table, checked: DataFrame, has_copies: bool = False) -> DataFrame:
+        """Return the rows without a `refusal`, and set the others aside as meant for `table`."""
+        self._fail_if_strict(table, checked)
+        refused = _refused(table, checked)
         self._set_aside.append(refused.distinct() if has_copies else refused)
-        return judged.where(F.isnull("verdict")).drop("verdict")
+        return checked.where(F.isnull("refusal")).drop("refusal")
 
     def screen_and_store(
-        self, table: Table, judged: DataFrame, keep: Sequence[str], partition_by: Sequence[str] = ()
+        self, table: Table, checked: DataFrame, keep: Sequence[str], partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """`screen`, and then `Warehouse.replace`, for rows that are too costly to compute twice.
 
         One write sorts them into two subfolders, of which only the good one joins the table.
         """
-        self._fail_if_strict(table, judged)
-        outcome = F.when(F.isnull("verdict"), "stored").otherwise("set_aside")
+        self._fail_if_strict(table, checked)
+        outcome = F.when(F.isnull("refusal"), "stored").otherwise("set_aside")
         partitions = {"outcome": "stored", **dict.fromkeys(partition_by, "*")}
-        written = self.warehouse.replace(table, judged.withColumn("outcome", outcome), keep, partitions)
+        written = self.warehouse.replace(table, checked.withColumn("outcome", outcome), keep, partitions)
         self._set_aside.append(_refused(table, written.where("outcome = 'set_aside'")))
-        return written.where("outcome = 'stored'").drop("verdict", "outcome")
+        return written.where("outcome = 'stored'").drop("refusal", "outcome")
 
     def insert_if_absent(self, table: Table, rows: DataFrame, *order: str) -> DataFrame:
         """Insert the first row by `order` of each natural key that the table lacks.
@@ -119,8 +119,8 @@ class Load:
         progress[counter] = last_id + count
         return last_id
 
-    def _fail_if_strict(self, table: Table, judged: DataFrame) -> None:
-        if self._strict and (example := _refused(table, judged).where("status = 'rejected'").first()):
+    def _fail_if_strict(self, table: Table, checked: DataFrame) -> None:
+        if self._strict and (example := _refused(table, checked).where("status = 'rejected'").first()):
             raise RejectedRowsError(f"{table.name}: row {example.row_id}: {example.reason}")
 
     def _store_set_aside(self) -> None:
@@ -155,7 +155,7 @@ def begin_load(
         load._release()
 
 
-def verdict(
+def refusal(
     source: DataFrame, row_id: str, rejected: Column, unmatched: Column | None = None
 ) -> Column:
     """The column that `Load.screen` acts on: null for a good row, else what to keep about it.
@@ -171,11 +171,11 @@ def verdict(
         reason.alias("reason"),
         F.to_json(F.struct(*source.columns), _RECORD_FORMAT).alias("record"),
     )
-    return F.when(reason.isNotNull(), details).alias("verdict")
+    return F.when(reason.isNotNull(), details).alias("refusal")
 
 
-def _refused(table: Table, judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnotnull("verdict")).select("verdict.*", F.lit(table.name).alias("table_name"))
+def _refused(table: Table, checked: DataFrame) -> DataFrame:
+    return checked.where(F.isnotnull("refusal")).select("refusal.*", F.lit(table.name).alias("table_name"))
 
 
 def read_set_aside(warehouse: Warehouse, table: Table, source: Table) -> DataFrame:

@@ -12,7 +12,6 @@ from forecourt.plans.dimensions import add_customers, add_lists, add_models
 from forecourt.plans.facts import FACT_LOAD_TABLES, add_facts, rebuild_facts, yearly_totals
 from forecourt.plans.landing import land_lines
 from forecourt.plans.load import Load, begin_load
-from forecourt.plans.snowflake import describe_facts, join_dimensions
 from forecourt.quality.lookups import sales_without_brand_or_color
 from forecourt.schema import (
     BRANDS,
@@ -26,6 +25,7 @@ from forecourt.schema import (
     STORED_TABLES,
 )
 from forecourt.session import run_together
+from forecourt.snowflake import describe_facts, join_dimensions
 from forecourt.sources.warehouse import Warehouse, read_table, read_tables, working_copy
 
 RESUMABLE_STEPS = {"customers": add_customers, "models": add_models, "facts": add_facts}

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.cars import with_car_parts
 from forecourt.operators.groups import lower_median, value_conflicts
 from forecourt.operators.joins import lookup, with_known_size
-from forecourt.plans.snowflake import brand_countries
 from forecourt.schema import BRANDS, COUNTRIES, RAW_SALES
+from forecourt.snowflake import brand_countries
 from forecourt.sources.warehouse import read_table, read_tables
 
 # A price has a million such bands at most, and a band ten thousand prices.

@@ -11,8 +11,8 @@ from forecourt.operators.groups import first_per_key, stack
 from forecourt.operators.joins import lookup
 from forecourt.operators.skew import array_literal
 from forecourt.schema import CUSTOMERS, RAW_SALES
+from forecourt.scratch import materialize
 from forecourt.session import run_together
-from forecourt.sources.scratch import materialize
 from forecourt.sources.warehouse import read_table, read_tables
 
 # The grounds for linking a buyer to a customer, strongest first.

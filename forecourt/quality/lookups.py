@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from forecourt.functions import cars, money
 from forecourt.operators.groups import stack
 from forecourt.operators.spelling import with_nearest_name
-from forecourt.plans.snowflake import with_id_of
 from forecourt.reports.normalized import totals_by
 from forecourt.schema import BRANDS, COLORS, RAW_SALES
+from forecourt.snowflake import with_id_of
 from forecourt.sources.warehouse import read_tables
 
 
@@ -36,10 +36,9 @@ def unmatched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_lookup_values(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """Each unknown brand and color with the sales it costs, and the stored name it may misspell."""
     sales, brands, colors = read_tables(spark, data_dir, RAW_SALES, BRANDS, COLORS)
-    stored = stack(
-        names.select(F.lit(kind).alias("kind"), "name") for kind, names in (("brand", brands), ("color", colors))
-    )
-    typed = cars.with_car_parts(sales).unpivot("price", ["brand", "color"], "kind", "text")
+    names = {"brand": brands, "color": colors}
+    stored = stack(rows.select(F.lit(kind).alias("kind"), "name") for kind, rows in names.items())
+    typed = cars.with_car_parts(sales).unpivot("price", list(names), "kind", "text")
     unknown = totals_by(typed, "kind", "text").join(
         stored.withColumnRenamed("name", "text"), ["kind", "text"], "left_anti"
     )

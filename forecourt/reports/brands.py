@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from forecourt.functions import cars, money
 from forecourt.functions.dates import month_number, month_start
 from forecourt.operators.sequences import number_rows
-from forecourt.plans.snowflake import join_dimensions
 from forecourt.reports.normalized import sale_year, summed_totals, totals_by
 from forecourt.schema import BRANDS, COLORS, COUNTRIES, FACTS, MODELS
+from forecourt.snowflake import join_dimensions
 from forecourt.sources.warehouse import read_tables
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from forecourt.functions import money, phones
 from forecourt.operators.sequences import Previous, RunningSum, scan_in_order
 from forecourt.operators.skew import Slicing, slice_groups
-from forecourt.plans.snowflake import join_dimensions
 from forecourt.reports.flat import CAR_SEPARATOR
 from forecourt.reports.normalized import sale_year, summed_totals, totals_by
 from forecourt.schema import BRANDS, COUNTRIES, CUSTOMERS, FACTS, MODELS, RAW_SALES
+from forecourt.snowflake import join_dimensions
 from forecourt.sources.warehouse import read_table, read_tables
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions import cars
-from forecourt.plans.snowflake import with_id_of
 from forecourt.schema import BRANDS, COLORS, MODELS, RAW_SALES
+from forecourt.snowflake import with_id_of
 from forecourt.sources.warehouse import read_table, read_tables
 
 # Sales are counted per description first, so the functions and joins see each one only once.

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from forecourt.functions import cars, money
 from forecourt.functions.dates import in_year
 from forecourt.operators.joins import lookup, with_known_size
-from forecourt.plans.snowflake import brand_countries, join_dimensions
 from forecourt.reports.flat import UNKNOWN_ORIGIN
 from forecourt.schema import BRANDS, COLORS, COUNTRIES, CUSTOMERS, FACTS, RAW_SALES
+from forecourt.snowflake import brand_countries, join_dimensions
 from forecourt.sources.warehouse import read_table, read_tables
 
 # Selections of sales

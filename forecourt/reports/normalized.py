@@ -14,7 +14,6 @@ from forecourt.functions.phones import USA_PREFIX
 from forecourt.operators.joins import is_small
 from forecourt.operators.sequences import join_in_order
 from forecourt.operators.skew import slice_groups
-from forecourt.plans.snowflake import join_dimensions
 from forecourt.reports.flat import (
     CAR_SEPARATOR,
     count_by_phone_prefix,
@@ -23,7 +22,8 @@ from forecourt.reports.flat import (
     widest_range,
 )
 from forecourt.schema import BRANDS, COUNTRIES, CUSTOMERS, FACTS, MODELS
-from forecourt.sources.scratch import materialize
+from forecourt.scratch import materialize
+from forecourt.snowflake import join_dimensions
 from forecourt.sources.warehouse import read_table, read_tables
 
 

@@ -19,6 +19,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One load compiles more than the default 100 classes, which a stream would redo in each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the call site of every column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -21,8 +21,8 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schema import Table
+from forecourt.scratch import scratch_folder
 from forecourt.sources.files import FileSystem
-from forecourt.sources.scratch import scratch_folder
 
 
 @dataclass

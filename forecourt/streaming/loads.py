@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.operators.constraints import broken_rules
 from forecourt.plans.facts import FACT_LOAD_TABLES, add_facts
 from forecourt.plans.landing import land_lines
-from forecourt.plans.load import begin_load, verdict
+from forecourt.plans.load import begin_load, refusal
 from forecourt.plans.normalize import BUYER_COLUMNS, CAR_COLUMNS, DEAL_COLUMNS, add_dimensions
-from forecourt.plans.snowflake import describe_facts
 from forecourt.schema import CUSTOMERS, FACTS, RAW_SALES, SALE_FEED, Table
+from forecourt.snowflake import describe_facts
 from forecourt.sources.warehouse import Warehouse, read_table, working_copy
 from forecourt.streaming.feed import UNTIL_CAUGHT_UP, Trigger, replay_feed, start_stream
 
@@ -51,7 +51,7 @@ def start_normalizing(
         with begin_load(warehouse) as load:
             landed = land_lines(load, batch)
             unstorable = broken_rules(map(CUSTOMERS.field, BUYER_COLUMNS))
-            sales = load.screen(FACTS, landed.select("*", verdict(landed, "line_id", unstorable)))
+            sales = load.screen(FACTS, landed.select("*", refusal(landed, "line_id", unstorable)))
             add_dimensions(load, sales, order="line_id")
             add_facts(load, sales, order="line_id")
 

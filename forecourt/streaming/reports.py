@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.functions import cars, money
 from forecourt.operators.joins import with_known_size
 from forecourt.plans.landing import incompleteness
-from forecourt.plans.snowflake import brand_countries
 from forecourt.schema import BRANDS, COUNTRIES, SALE_FEED
+from forecourt.snowflake import brand_countries
 from forecourt.sources.warehouse import Warehouse, read_table, read_tables, working_copy
 from forecourt.streaming.feed import UNTIL_CAUGHT_UP, Trigger, replay_feed, start_stream
 from forecourt.streaming.totals import RunningTotals, Total, start_sale_totals, with_batch_time

@@ -140,5 +140,5 @@ def start_sale_totals(
 def _still_counting(lines: DataFrame, logged: DataFrame) -> DataFrame:
     """Those of `lines` that no logged line has replaced."""
     winners = logged.where("replaces").groupBy("id").agg(F.min("line_id").alias("winner"))
-    judged = lookup(lines, with_known_size(winners), ["id"], "left")
-    return judged.where(F.col("line_id") == F.coalesce("winner", "line_id")).drop("winner")
+    checked = lookup(lines, with_known_size(winners), ["id"], "left")
+    return checked.where(F.col("line_id") == F.coalesce("winner", "line_id")).drop("winner")

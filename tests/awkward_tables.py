@@ -13,18 +13,18 @@ from forecourt import schema
 
 FLEET_PHONE = "+1-000-0001"
 
-GOOD_CARS = ["Aa Bb, red", "Aa Bb, teal", "Aa Cc Mk 2, red", "Éa Dd, deep navy", "Zz Ff, red", "New Gg, mauve"]
+GOOD_CARS = ["Aa Bb, red", "Aa Bb, teal", "Aa Cc 2, red", "Éa Dd, deep navy", "Zz Ff, red", "New Gg, mauve"]
 ODD_CARS = [
     *["", " ", "  ", ",", "Aa", "Aa Bb", "Aa Bb,red", "Aa  Bb, red", " Aa Bb, red", "Aa Bb, red "],
-    *["Aa Bb, red, used", "Aa\tBb, red", "Aa Bb,\tred", "Aa Bb, red", "Aa B\nb, red", "aa Bb, RED"],
-    *["Éa Dd, red", "Ab Bb, rde", "Lost Hh, teal", "𠬽 𠬽, 𠬽", "Aa Bb, ", "Unheard Of, purple"],
+    *["Aa Bb, red, used", "Aa\tBb, red", "Aa Bb,\tred", "Aa\u00a0Bb, red", "Aa B\nb, red", "aa Bb, RED"],
+    *["E\u0301a Dd, red", "Ab Bb, rde", "Lost Hh, teal", "𠬽 𠬽, 𠬽", "Aa Bb, ", "Unheard Of, purple"],
     f"Aa {'m' * 99}, red",
     f"Aa {'m' * 100}, red",
     f"Aa Pad,{' ' * 110}red",
     f"{'long ' * 600}, red",
 ]
 NAMES = [
-    *["Ann Bo", "ann bo", "Bo, Ann", "Ann Bo ", "Ann Bö", "Ann Bö", "", " ", "Иво Ли", "김 이"],
+    *["Ann Bo", "ann bo", "Bo, Ann", "Ann Bo ", "Ann Bö", "Ann Bo\u0308", "", " ", "Иво Ли", "김 이"],
     *['Cy "C" D\\', "Ed\r\nFa", "Gil Ho", "Gill Ho", "Ida Jo", "𠬽" * 100, "n" * 101, "Pad" + " " * 120],
 ]
 PHONES = [
@@ -125,6 +125,7 @@ def _lists() -> dict[schema.Table, list[tuple]]:
 
 def _warehouse(rng: Random) -> dict[schema.Table, list[tuple]]:
     """Repeated natural keys, orphans, unused rows, and facts that were loaded twice."""
+    brands = [(2, "Aa", 1), (4, "Aa", 4), (5, "Éa", 3), (6, "Lost", 50), (7, "", 4), (8, "Lost", 9)]
     models = [
         *[(1, 2, "Bb,", None), (2, 2, "Bb,", "5.5"), (3, 4, "Bb,", "1.0"), (4, 2, " Bb , deep", "0.0")],
         *[(5, 5, "Dd, deep", "7.0"), (6, 2, "", None), (7, 99, "Orphan,", None), (8, 6, "Hh,", "3.0")],
@@ -144,7 +145,7 @@ def _warehouse(rng: Random) -> dict[schema.Table, list[tuple]]:
     ]
     tables = {
         schema.COUNTRIES: [(3, "Northia"), (1, "Northia"), (4, "Southia"), (9, "Idleland")],
-        schema.BRANDS: [(2, "Aa", 1), (4, "Aa", 4), (5, "Éa", 3), (6, "Lost", 50), (7, "", 4), (8, "Lost", 9)],
+        schema.BRANDS: brands,
         schema.MODELS: models,
         schema.COLORS: [(1, "red"), (2, "red"), (3, "teal"), (4, "deep navy"), (5, "Écru"), (6, "rod")],
         schema.CUSTOMERS: [(n, rng.choice(NAMES), phone) for n, phone in enumerate(phones, 1)],

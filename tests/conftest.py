@@ -23,7 +23,6 @@ def spark() -> SparkSession:
             "spark.driver.memory": "6g",
             # Tiny inputs never pay back the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

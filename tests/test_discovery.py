@@ -59,7 +59,8 @@ def test_deliberately_garbled_customers_are_found_again(spark, small_dir):
             return {"person_name": without_a_character(name), "phone": phone}
         return {"person_name": name, "phone": without_a_character(phone)}
 
-    sql = "SELECT customer_id, person_name, phone FROM shop_customers WHERE person_name <> '' AND phone LIKE '+%'"
+    sql = """SELECT customer_id, person_name, phone
+             FROM shop_customers WHERE person_name <> '' AND phone LIKE '+%'"""
     sales = [sale(n, **garbled(name, phone)) for n, name, phone in rows_of(run_sql(small_dir, sql))]
     links = match_buyers(frame(spark, RAW_SALES, sales), read_table(spark, small_dir, CUSTOMERS))
     assert links.where("customer_id = first_sale_id").count() > 0.95 * len(sales)

@@ -74,8 +74,8 @@ def test_means_and_list_prices_are_exact(spark, cents):
 
 def test_division_by_zero_gives_null(spark):
     free = spark.sql("SELECT 5.00 AS price, 100 AS discount, 0L AS none")
-    results = free.select(money.list_price(), money.percentage("none", "none"), money.mean_of("price", "none"))
-    assert rows_of(results) == [(None, None, None)]
+    results = (money.list_price(), money.percentage("none", "none"), money.mean_of("price", "none"))
+    assert rows_of(free.select(*results)) == [(None, None, None)]
 
 
 def test_percentages_round_halves_up(spark):

@@ -212,13 +212,13 @@ def test_forecast_beats_repeating_last_year(spark, large_dir):
     found = rows_of(forecasts.forecast_brand_sales(spark, large_dir))
     assert len(found) == 12 * len({brand for brand, month in sold if month < DEFAULT_CUTOFF})
     assert all(actual == sold[brand, month] for brand, month, actual, _ in found)
-    repeat_error = sum(abs(sold[brand, month.replace(year=2022)] - actual) for brand, month, actual, _ in found)
-    assert sum(abs(forecast - actual) for *_, actual, forecast in found) < repeat_error
+    if_repeated = [abs(sold[brand, month.replace(year=2022)] - actual) for brand, month, actual, _ in found]
+    assert sum(abs(forecast - actual) for *_, actual, forecast in found) < sum(if_repeated)
 
 
 def test_a_dying_brand_is_not_forecast_below_zero(spark, tmp_path):
     rng = Random(4)
-    days = [date(year, rng.randint(1, 12), 1) for year, count in ((2020, 90), (2021, 30)) for _ in range(count)]
+    days = [date(year, rng.randint(1, 12), 1) for year in [2020] * 90 + [2021] * 30]
     tables = {
         FACTS: [fact(n, 1, 10, day) for n, day in enumerate(days)],
         MODELS: [(1, 1, "Bb,", None, None)],

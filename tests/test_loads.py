@@ -117,7 +117,8 @@ def test_a_strict_load_raises_and_stores_nothing(spark, awkward_dir, out, job):
         job(spark, awkward_dir, out, strict=True)
     warehouse = Warehouse(spark, out)
     tables = [table for table in (*STORED_TABLES, SET_ASIDE) if warehouse.has(table)]
-    assert not any(folder.startswith(warehouse.root) for table in tables for folder in warehouse.folders(table))
+    folders = [folder for table in tables for folder in warehouse.folders(table)]
+    assert not any(folder.startswith(warehouse.root) for folder in folders)
 
 
 def test_a_strict_load_lets_unmatched_sales_pass(spark, tmp_path, out):

@@ -93,7 +93,8 @@ def test_scan_equals_a_loop_over_each_group(request, session, events):
 def test_rows_are_numbered_without_gaps(request, session, events):
     rows = events_frame(request.getfixturevalue(session), events)
     numbered = number_rows(rows, ["id"], "number", after=2**40)
-    assert sorted(rows_of(numbered, "number", "id")) == list(enumerate(sorted(e[2] for e in events), 2**40 + 1))
+    ids = sorted(event[2] for event in events)
+    assert sorted(rows_of(numbered, "number", "id")) == list(enumerate(ids, 2**40 + 1))
 
 
 @pytest.mark.parametrize("session", ["spark", "big_spark"])
@@ -101,7 +102,8 @@ def test_texts_are_joined_in_order_and_come_out_sorted(request, session, events)
     labelled = [event for event in events if event[4] is not None]
     rows = events_frame(request.getfixturevalue(session), labelled)
     joined = join_in_order(rows, slice_groups(rows, ["key"], ["day", "id"]), "label", "|")
-    assert rows_of(joined) == [(key, "|".join(e[4] for e in group)) for key, group in in_groups(labelled).items()]
+    expected = [(key, "|".join(event[4] for event in group)) for key, group in in_groups(labelled).items()]
+    assert rows_of(joined) == expected
 
 
 def test_first_and_last_rows_stay_whole(spark, events):
@@ -151,7 +153,8 @@ def test_lower_median_is_exact(request, session):
         for size in (*range(1, 30), 1000, 1001)
     }
     keys, prices = zip(*((key, price) for key, group in groups.items() for price in group))
-    rows = columns_frame(request.getfixturevalue(session), key=keys, price=pa.array(prices, pa.decimal128(10, 2)))
+    prices = pa.array(prices, pa.decimal128(10, 2))
+    rows = columns_frame(request.getfixturevalue(session), key=keys, price=prices)
     found = rows_of(lower_median(rows, ["key"], "price", band_width=100))
     assert sorted(found) == [(key, median_low(group)) for key, group in groups.items()]
 

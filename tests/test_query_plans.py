@@ -27,9 +27,9 @@ def test_no_python_no_product_and_no_window_over_everything(spark, small_dir, jo
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[\w#]+ (ASC|DESC))", plan)
 
 
-@pytest.mark.parametrize("job", [normalized.brand_year_avg_price, JOBS["check_foreign_key"], JOBS["color_mix"]])
-def test_nothing_is_broadcast_beyond_the_size_limit(big_spark, small_dir, job):
-    assert "Broadcast" not in plan_of(job(big_spark, small_dir))
+@pytest.mark.parametrize("name", ["brand_year_avg_price", "check_foreign_key", "color_mix"])
+def test_nothing_is_broadcast_beyond_the_size_limit(big_spark, small_dir, name):
+    assert "Broadcast" not in plan_of(JOBS[name](big_spark, small_dir))
 
 
 @pytest.mark.parametrize(

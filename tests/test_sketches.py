@@ -28,8 +28,9 @@ def test_buyer_estimates_are_within_five_percent(spark, tables):
 
 def test_buyer_sketches_of_separate_loads_combine(spark, awkward_dir):
     sales = read_table(spark, awkward_dir, RAW_SALES)
-    parts = sketches.sketch_buyers(sales.where("id < 200")).union(sketches.sketch_buyers(sales.where("id >= 200")))
-    assert_same_rows(sketches.estimate_buyers(parts), sketches.estimate_buyers(sketches.sketch_buyers(sales)))
+    early, late = (sketches.sketch_buyers(sales.where(part)) for part in ("id < 200", "id >= 200"))
+    whole = sketches.sketch_buyers(sales)
+    assert_same_rows(sketches.estimate_buyers(early.union(late)), sketches.estimate_buyers(whole))
 
 
 def test_quantiles_are_list_prices_of_nearly_the_right_rank(spark, tables):

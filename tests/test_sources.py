@@ -12,9 +12,9 @@ from forecourt.plans.housekeeping import compact, unlisted_folders
 from forecourt.plans.landing import land_csv
 from forecourt.plans.load import begin_load
 from forecourt.schema import COLORS, COUNTRIES, RAW_SALES, SALE_FEED, SET_ASIDE, STORED_TABLES
+from forecourt.scratch import CHECKPOINT_SETTING, materialize
 from forecourt.sources.catalog import Catalog
 from forecourt.sources.csv_files import UNREADABLE_LINE, read_csv, write_csv
-from forecourt.sources.scratch import CHECKPOINT_SETTING, materialize
 from forecourt.sources.warehouse import Warehouse, read_table, working_copy
 from tests.support import assert_same_rows, frame, line, rows_of, sale, write_tables
 
@@ -105,10 +105,11 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
 
 def test_csv_round_trip_keeps_every_text(spark, tmp_path):
     # Made-up texts: all short mixes of the characters that CSV treats specially.
-    letters = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "\0", "﻿", "𠬽"]
+    letters = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "𠬽"]
     texts = [None, "null", r"\N"] + ["".join(text) for n in range(5) for text in product(letters, repeat=n)]
+    extremes = {"date": "0001-01-01", "price": "-0.01"}
     lines = [
-        (n, 1, "2022-03-27 02:30:00.000001", *sale(n, text, brand_origin=text, date="0001-01-01", price="-0.01"))
+        (n, 1, "2022-03-27 02:30:00.000001", *sale(n, text, brand_origin=text, **extremes))
         for n, text in enumerate(texts)
     ]
     feed = frame(spark, SALE_FEED, [*lines, line(-1, (None,) * 9)])
@@ -131,5 +132,6 @@ def test_unreadable_and_incomplete_csv_lines_are_set_aside(spark, tmp_path, out)
 
     assert rows_of(read_table(spark, out, RAW_SALES), "id", "phone") == [(1, "")]
     kept = sorted(rows_of(read_table(spark, out, SET_ASIDE), "row_id", "reason", "record"))
-    assert [row[:2] for row in kept] == [(2, "unreadable line"), (3, "unreadable line"), (4, "phone: missing")]
+    reasons = [(row_id, reason) for row_id, reason, _ in kept]
+    assert reasons == [(2, "unreadable line"), (3, "unreadable line"), (4, "phone: missing")]
     assert "cheap" in kept[0][2]

@@ -59,7 +59,7 @@ def test_shuffled_deliveries_give_the_batch_result(spark, awkward_dir, tmp_path,
     assert_same_rows(result.read(outlet.warehouse).select(*expected.column_names), expected)
 
 
-def test_large_totals_take_increments_and_forget_a_phone_that_loses_its_sale(big_spark, tmp_path, monkeypatch):
+def test_large_totals_take_increments_and_drop_an_emptied_group(big_spark, tmp_path, monkeypatch):
     monkeypatch.setattr(totals, "MAX_INCREMENTS", 3)
     outlet = Outlet(big_spark, tmp_path, reports.start_customer_totals)
 

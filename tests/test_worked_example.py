@@ -12,19 +12,20 @@ from forecourt.sources.literals import literal_rows, starter_lists
 from forecourt.sources.warehouse import Warehouse
 from tests.support import line, rows_of
 
-# Sample sales. The buyers and their phones are made up.
-SALES = [
-    (1, "Tesla Model X, red", None, "71164.60", "2019-02-20", "John Smith", "+1-000-01", 0, "USA"),
-    (2, "BMW F80, blue", "8.3", "45032.40", "2022-10-04", "Maria Garcia", "+1-000-02", 0, "Germany"),
-    (3, "Tesla Model Y, grey", None, "53533.13", "2022-07-24", "David Brown", "+1-000-03", 0, "USA"),
-    (4, "Audi A3, blue", "5.7", "26491.50", "2022-03-15", "Emma Wilson", "+49-000-04", 0, "Germany"),
-    (5, "Hyundai Elantra, red", "5.0", "42584.06", "2022-05-29", "James Miller", "+82-05", 0, "South Korea"),
-    (6, "Lada Vesta, grey", "7.3", "11243.44", "2022-01-15", "Ivan Petrov", "+7-000-06", 20, "Russia"),
-    (7, "Tesla Model 3, white", None, "42102.70", "2022-08-30", "Sarah Johnson", "+1-000-07", 5, "USA"),
-    (8, "Kia Rio, black", "3.1", "21674.40", "2022-11-08", "Kim Lee", "+82-000-08", 0, "South Korea"),
-    (9, "Porsche 911, green", "12.0", "106219.60", "2022-12-09", "Thomas Weber", "+49-000-09", 0, None),
-    (10, "Lada Samara, pink", "7.8", "9902.40", "2022-02-28", "Olga Ivanova", "+7-000-10", 0, "Russia"),
-]
+# Sample sales, one per line; an empty field is null. The buyers and their phones are made up.
+SALES_TEXT = """\
+1|Tesla Model X, red||71164.60|2019-02-20|John Smith|+1-555-123-4567|0|USA
+2|BMW F80, blue|8.3|45032.40|2022-10-04|Maria Garcia|+1-555-234-5678|0|Germany
+3|Tesla Model Y, grey||53533.13|2022-07-24|David Brown|+1-555-345-6789|0|USA
+4|Audi A3, blue|5.7|26491.50|2022-03-15|Emma Wilson|+49-155-123456|0|Germany
+5|Hyundai Elantra, red|5.0|42584.06|2022-05-29|James Miller|+82-10-1234-5678|0|South Korea
+6|Lada Vesta, grey|7.3|11243.44|2022-01-15|Ivan Petrov|+7-916-123-4567|20|Russia
+7|Tesla Model 3, white||42102.70|2022-08-30|Sarah Johnson|+1-555-456-7890|5|USA
+8|Kia Rio, black|3.1|21674.40|2022-11-08|Kim Lee|+82-10-2345-6789|0|South Korea
+9|Porsche 911, green|12.0|106219.60|2022-12-09|Thomas Weber|+49-155-234567|0|
+10|Lada Samara, pink|7.8|9902.40|2022-02-28|Olga Ivanova|+7-916-234-5678|0|Russia
+"""
+SALES = [tuple(value or None for value in text.split("|")) for text in SALES_TEXT.splitlines()]
 
 BRAND_YEAR_PRICES = [
     "Audi|2022|26491.50",
