@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -19,6 +20,8 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("forecourt").setLevel(logging.INFO)
     job, save_to, rows = JOBS[options.pop("job")], options.pop("save_to"), options.pop("show")
     result = job(build_session(options.pop("master")), **options)
     if save_to:

@@ -2,8 +2,8 @@
 
 It is the least-squares fit of log list price = model effect + month effect. Spark reduces the
 facts to one cell per model and month, and centring each model's cells removes the model effects.
-What remains is a linear system with one unknown per month, solved by conjugate gradients
-without ever forming its matrix.
+What remains is a linear system with one unknown per month, solved by conjugate gradients. Only
+totals per month, or per pair of months, are ever collected.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,15 +24,15 @@ from forecourt.schema import FACTS
 from forecourt.scratch import materialize
 from forecourt.sources.warehouse import read_table
 
-# Up to this many cells, 20 MB, the solver's steps run in memory. Beyond it each is a Spark job.
-MAX_LOCAL_CELLS = 1_000_000
+# Up to this many months, Spark sums their matrix (8 MB) once. Beyond it, each step is a Spark job.
+MAX_MATRIX_MONTHS = 1000
 TOLERANCE = 1e-13
 
 # Takes a value per month. Gives, per month, the sum over its sales of their model's mean value.
 Smoother = Callable[[np.ndarray], np.ndarray]
 
 
-def fit_price_index(facts: DataFrame, max_local_cells: int = MAX_LOCAL_CELLS) -> DataFrame:
+def fit_price_index(facts: DataFrame, max_matrix_months: int = MAX_MATRIX_MONTHS) -> DataFrame:
     """`price_index` per month, 100 in the first; null if no chain of models links it to that."""
     log_list_price = F.log(F.col("price").cast("double") / (1 - F.col("discount").cast("double") / 100))
     cells = materialize(
@@ -42,15 +44,15 @@ def fit_price_index(facts: DataFrame, max_local_cells: int = MAX_LOCAL_CELLS) ->
     months = (
         cells.withColumn("excess", F.col("log_total") - _at_model_mean(F.col("log_total")))
         .groupBy("month")
-        .agg(F.sum("sales").alias("sales"), F.sum("excess").alias("excess"), F.count("*").alias("cells"))
+        .agg(F.sum("sales").alias("sales"), F.sum("excess").alias("excess"))
         .toArrow()
         .sort_by("month")
     )
-    month, sales, excess, cell_counts = (column.to_numpy() for column in months.columns)
+    month, sales, excess = (column.to_numpy() for column in months.columns)
 
     effects = np.zeros(0)
     if len(month):
-        make_smoother = _local_smoother if cell_counts.sum() <= max_local_cells else _spark_smoother
+        make_smoother = _matrix_smoother if len(month) <= max_matrix_months else _spark_smoother
         effects = _month_effects(make_smoother(cells, month), sales, excess)
     index = pa.array(100 * np.exp(effects), mask=np.isnan(effects))
     return facts.sparkSession.createDataFrame(months.append_column("price_index", index)).select(
@@ -77,17 +79,24 @@ def _spark_smoother(cells: DataFrame, months: np.ndarray) -> Smoother:
     return smooth
 
 
-def _local_smoother(cells: DataFrame, months: np.ndarray) -> Smoother:
-    table = cells.select("model_id", "month", "sales").toArrow()
-    _, model = np.unique(table["model_id"].to_numpy(), return_inverse=True)
-    month = np.searchsorted(months, table["month"].to_numpy())
-    sales = table["sales"].to_numpy()
-
-    def smooth(values: np.ndarray) -> np.ndarray:
-        model_means = np.bincount(model, sales * values[month]) / np.bincount(model, sales)
-        return np.bincount(month, sales * model_means[model])
-
-    return smooth
+def _matrix_smoother(cells: DataFrame, months: np.ndarray) -> Smoother:
+    """A month's row of the matrix sums, over its sales, how their model's sales divide by month."""
+    models = cells.groupBy("model_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "sales"))).alias("sold"),
+        F.sum("sales").alias("total"),
+    )
+    shares = F.transform(
+        array_literal(months.tolist(), "int"),
+        lambda month: F.coalesce(F.try_element_at("sold", month), F.lit(0)) / F.col("total"),
+    )
+    rows = (
+        models.withColumn("shares", array_to_vector(shares))
+        .select("shares", F.explode("sold").alias("month", "sales"))
+        .groupBy("month")
+        .agg(Summarizer.sum(F.col("shares"), F.col("sales")))
+    )
+    row_of = dict(rows.collect())
+    return np.array([row_of[month].toArray() for month in months]).dot
 
 
 def _month_effects(smooth: Smoother, sales: np.ndarray, excess: np.ndarray) -> np.ndarray:

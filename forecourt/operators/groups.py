@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -26,7 +26,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(rows, keys, order, F.max_by)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme) -> DataFrame:
+def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable) -> DataFrame:
     others = F.struct(*(column for column in rows.columns if column not in keys))
     rank = F.struct(*order) if len(order) > 1 else order[0]
     return rows.groupBy(*keys).agg(extreme(others, rank).alias("_row")).select(*keys, "_row.*")

@@ -1,7 +1,9 @@
-"""Letting resent sales replace the stored ones, and keeping a summary in step with that."""
+"""Letting resent sales replace the stored ones: in the flat table, and in a stored summary."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from forecourt.plans.landing import complete_lines
 from forecourt.plans.load import Load, begin_load
 from forecourt.plans.rewrite import delete_rows
 from forecourt.schema import RAW_SALES, SALE_FEED, Field, Table
-from forecourt.sources.warehouse import read_table, working_copy
+from forecourt.sources.warehouse import Warehouse, read_table, working_copy
 
 BRAND_YEAR_SUMMARY = Table(
     "brand_year_summary",
@@ -25,39 +27,65 @@ BRAND_YEAR_SUMMARY = Table(
     ),
 )
 
+_SUMMED_COLUMNS = ["id", "auto", "date", "price"]
+
+# The sales that the summary has counted: the flat table's files as they were when it was built,
+# where `refresh_no` is null, and the changes of each refresh since.
+SUMMARIZED_SALES = Table(
+    "summarized_sales",
+    (*map(RAW_SALES.field, _SUMMED_COLUMNS), Field("refresh_no", "bigint", required=False)),
+)
+
 
 def merge_corrections(load: Load, lines: DataFrame) -> DataFrame:
     """Store the last complete line of each id, and return the sales that were new or different.
 
-    `replaced` holds the row as it was before, and is null for a new sale. It stays in the files
-    as an audit trail.
+    `replaced` holds the row as it was before, and is null for a new sale.
     """
     warehouse = load.warehouse
-    sale = F.struct(*RAW_SALES.columns)
-    latest = last_per_key(
-        complete_lines(load, lines).select(*RAW_SALES.columns, "line_id"), ["id"], ["line_id"]
-    )
-    stored = narrowed_to(warehouse.read(RAW_SALES), latest, ["id"])
-    changes = load.persist(
-        latest.join(stored.select("id", sale.alias("replaced")), "id", "left").where(
-            ~sale.eqNullSafe(F.col("replaced"))
-        )
-    )
+    latest = _latest_versions(load, lines, RAW_SALES.columns)
+    changes = load.persist(_changes(latest, narrowed_to(warehouse.read(RAW_SALES), latest, ["id"])))
     if changes.count() == 0:
         return changes.limit(0)
     delete_rows(warehouse, RAW_SALES, changes.where(F.isnotnull("replaced")).select("id"))
     return warehouse.append(RAW_SALES, changes)
 
 
-def summarize_sales(sales: DataFrame) -> DataFrame:
-    """Count, revenue and mean price per brand and year."""
-    return _add_up(_entries(sales, 1))
+def build_summary(warehouse: Warehouse, source: Warehouse) -> None:
+    """Store count, revenue and mean price per brand and year of all flat sales in `source`."""
+    with warehouse.transaction():
+        warehouse.set_folders(SUMMARIZED_SALES, source.folders(RAW_SALES))
+        warehouse.replace(BRAND_YEAR_SUMMARY, _add_up(_entries(source.read(RAW_SALES), 1)))
+
+
+def refresh_summary(load: Load, lines: DataFrame) -> DataFrame:
+    """Add each new or corrected sale to the summary, take back what it replaces, and return it.
 
+    Only the changes and the summary are written. Since the summary keeps its own record of what
+    it counted, it stays right whether or not the same lines also reach the flat table.
+    """
+    warehouse = load.warehouse
+    latest = _latest_versions(load, lines, _SUMMED_COLUMNS)
+    counted = narrowed_to(warehouse.read(SUMMARIZED_SALES), latest, ["id"]).fillna({"refresh_no": 0})
+    current = last_per_key(counted, ["id"], ["refresh_no"]).drop("refresh_no")
 
-def refresh_summary(summary: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add each changed sale to `summary` and take back the row it replaced. Reads no other sale."""
+    refresh_no = warehouse.progress["summary_refreshes"] = warehouse.progress.get("summary_refreshes", 0) + 1
+    changes = _changes(latest, current).withColumn("refresh_no", F.lit(refresh_no))
+    changes = warehouse.append(SUMMARIZED_SALES, changes)
     replaced = changes.where(F.isnotnull("replaced")).select("replaced.*")
-    return _add_up(stack([summary, _entries(changes, 1), _entries(replaced, -1)]))
+    entries = stack([warehouse.read(BRAND_YEAR_SUMMARY), _entries(changes, 1), _entries(replaced, -1)])
+    return warehouse.replace(BRAND_YEAR_SUMMARY, _add_up(entries))
+
+
+def _latest_versions(load: Load, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return last_per_key(complete_lines(load, lines).select(*columns, "line_id"), ["id"], ["line_id"])
+
+
+def _changes(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `latest` sales that differ from the `stored` ones, with the row that each has `replaced`."""
+    sale = F.struct(*stored.columns)
+    compared = latest.join(stored.select("id", sale.alias("replaced")), "id", "left")
+    return compared.where(~sale.eqNullSafe(F.col("replaced")))
 
 
 def _entries(sales: DataFrame, sign: int) -> DataFrame:
@@ -78,9 +106,7 @@ def _add_up(entries: DataFrame) -> DataFrame:
     )
 
 
-def upsert_sale_corrections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def upsert_sale_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into the flat table, latest line winning; return the table with outcomes."""
     warehouse = working_copy(spark, data_dir, output_dir, RAW_SALES)
     with begin_load(warehouse) as load:
@@ -93,15 +119,9 @@ def upsert_sale_corrections(
 def refresh_brand_year_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the feed into the flat table, and adjust and return the brand and year summary.
-
-    The summary is built from all sales only if there is none yet. After that it changes in the
-    same load as the sales, so the two cannot drift apart.
-    """
-    warehouse = working_copy(spark, data_dir, output_dir, RAW_SALES)
+    """Bring the stored brand and year summary up to date with the feed, building it if needed."""
+    source, warehouse = Warehouse(spark, data_dir), working_copy(spark, data_dir, output_dir)
     if not warehouse.has(BRAND_YEAR_SUMMARY):
-        warehouse.replace(BRAND_YEAR_SUMMARY, summarize_sales(warehouse.read(RAW_SALES)))
+        build_summary(warehouse, source)
     with begin_load(warehouse) as load:
-        changes = merge_corrections(load, read_table(spark, data_dir, SALE_FEED))
-        summary = refresh_summary(warehouse.read(BRAND_YEAR_SUMMARY), changes)
-        return warehouse.replace(BRAND_YEAR_SUMMARY, summary)
+        return refresh_summary(load, source.read(SALE_FEED))

@@ -40,7 +40,7 @@ def store_by_year(warehouse: Warehouse) -> None:
     loose = [folder for folder in folders if _year_of(folder) is None]
     if loose:
         settled = [folder for folder in folders if _year_of(folder) is not None]
-        facts = warehouse.read(FACTS, loose).withColumn(_YEAR, F.year("sale_date"))
+        facts = warehouse.read(FACTS.with_lineage, loose).withColumn(_YEAR, F.year("sale_date"))
         warehouse.replace(FACTS, facts, settled, {_YEAR: "*"})
 
 
@@ -74,8 +74,9 @@ def _as_facts(load: Load, sales: DataFrame, order: str) -> DataFrame:
     parents = ("customer", "brand", "model", "color")
     unmatched = listed([F.when(F.isnull(f"{name}_id"), f"unknown {name}") for name in parents])
     rejected = broken_rules(map(FACTS.field, ("price", "sale_date", "discount")))
+    lineage = [field.name for field in FACTS.lineage if field.name in sales.columns]
     return rows.withColumn("sale_date", F.col("date")).select(
-        *FACTS.columns, "id", refusal(sales, order, rejected, unmatched)
+        *FACTS.columns, *lineage, refusal(sales, order, rejected, unmatched)
     )
 
 

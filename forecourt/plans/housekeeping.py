@@ -19,7 +19,7 @@ def compact(warehouse: Warehouse, table: Table, small_bytes: int = SMALL_FOLDER_
     if len(small) < 2:
         return 0
     large = [folder for folder, size in sizes.items() if size >= small_bytes]
-    warehouse.replace(table, warehouse.read(table, small).hint("rebalance"), keep=large)
+    warehouse.replace(table, warehouse.read(table.with_lineage, small).hint("rebalance"), keep=large)
     return len(small)
 
 
@@ -30,7 +30,7 @@ def unlisted_folders(warehouse: Warehouse, table: Table) -> list[str]:
     to whoever knows both.
     """
     home = f"{warehouse.root}/{table.name}/"
-    in_use = {home + folder.removeprefix(home).partition("/")[0] for folder in warehouse.folders(table)}
+    in_use = {home + folder.removeprefix(home).partition("/")[0] for folder in warehouse.all_folders()}
     return [folder for folder in warehouse.files.matches(f"{home}*") if folder not in in_use]
 
 

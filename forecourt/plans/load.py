@@ -127,7 +127,8 @@ class Load:
         """One write for the whole load. A row that was set aside before is not kept twice."""
         if not self._set_aside:
             return
-        rows = stack(self._set_aside)
+        fingerprint = F.unhex(F.md5(F.concat_ws("\n", "table_name", "reason", "record")))
+        rows = stack(self._set_aside).withColumn("fingerprint", fingerprint)
         if self.warehouse.has(SET_ASIDE):
             rows = absent_from(rows, self.warehouse.read(SET_ASIDE), SET_ASIDE.natural_key)
         self.warehouse.append(SET_ASIDE, self.stamp(rows))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.plans.dimensions import add_customers, add_lists, add_models
@@ -111,7 +111,7 @@ def load_warehouse_increment(
         added = add_dimensions(load, landed, lists)
         facts = add_facts(load, landed)
 
-    def is_among(new_rows: DataFrame, id_column: str):
+    def is_among(new_rows: DataFrame, id_column: str) -> Column:
         """New ids lie above all earlier ones, so the lowest of them decides."""
         return F.coalesce(F.col(id_column) >= new_rows.agg(F.min(id_column)).scalar(), F.lit(False))
 

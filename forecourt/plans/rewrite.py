@@ -33,7 +33,7 @@ def rewrite_rows(
     for folder in warehouse.folders(table):
         (affected if _overlaps(_without_scheme(folder), hit) else untouched).append(folder)
     if affected:
-        warehouse.replace(table, change(warehouse.read(table, affected)), keep=untouched)
+        warehouse.replace(table, change(warehouse.read(table.with_lineage, affected)), keep=untouched)
 
 
 def delete_rows(warehouse: Warehouse, table: Table, keys: DataFrame) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions import money
@@ -88,16 +88,16 @@ def run_warehouse_workflow(
 def control_totals(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of each table and report, and the sum (for text, length) of a report's last column."""
 
-    def totals(name: str, rows: DataFrame, amount) -> DataFrame:
+    def totals(name: str, rows: DataFrame, amount: Column) -> DataFrame:
         return rows.agg(
             F.lit(name).alias("output_name"),
             F.count("*").alias("row_count"),
             money.total(amount).alias("control_total"),
         )
 
-    def last_column(rows: DataFrame):
+    def last_column(rows: DataFrame) -> Column:
         name, kind = rows.dtypes[-1]
-        return F.length(name) if kind == "string" else name
+        return F.length(name) if kind == "string" else F.col(name)
 
     return stack(
         [totals(name, rows, last_column(rows)) for name, rows in reports.items()]
@@ -115,7 +115,14 @@ def _write_reports(warehouse: Warehouse, reports: Reports) -> dict[str, DataFram
     return dict(zip(reports, written, strict=True))
 
 
-def _run(workflow, spark, data_dir, output_dir, year, catalog_prefix) -> DataFrame:
+def _run(
+    workflow: Callable[..., dict[str, DataFrame]],
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    year: int,
+    catalog_prefix: str | None,
+) -> DataFrame:
     feed, *lists = read_tables(spark, data_dir, SALE_FEED, *LISTS)
     warehouse = working_copy(spark, data_dir, output_dir)
     catalog = Catalog(warehouse, catalog_prefix)

@@ -18,6 +18,8 @@ from forecourt.sources.warehouse import read_table, read_tables
 # The grounds for linking a buyer to a customer, strongest first.
 MATCH_RULES = ("exact", "respelled", "name_typo", "number_typo", "number_only", "name_only")
 
+_MATCH_KEY = ["rule", "name_key", "number_key"]
+
 
 def group_phones(sales: DataFrame) -> DataFrame:
     """Each phone with the group of all phones that it is chained to by shared names.
@@ -72,18 +74,12 @@ def match_buyers(sales: DataFrame, customers: DataFrame) -> DataFrame:
         lambda: materialize(_with_identity(buyers)),
         lambda: materialize(_with_identity(customers.select("customer_id", "person_name", "phone"))),
     )
-    known = (
-        _match_keys(stored, "customer_id", buyers, F.lit(True))
-        .groupBy("rule", "name_key", "number_key")
-        .agg(
-            F.min("customer_id").alias("customer_id"),
-            F.count_distinct("customer_id").alias("candidates"),
-        )
-        .where((F.col("rule") != MATCH_RULES.index("name_only")) | (F.col("candidates") == 1))
+    asked, known = run_together(
+        sales.sparkSession,
+        lambda: materialize(_match_keys(buyers, "first_sale_id", stored, F.col("number") == "")),
+        lambda: materialize(_one_customer_per_key(_match_keys(stored, "customer_id", buyers, F.lit(True)))),
     )
-    asked = _match_keys(buyers, "first_sale_id", stored, F.col("number") == "")
-    asked, known = run_together(sales.sparkSession, lambda: materialize(asked), lambda: materialize(known))
-    found = lookup(asked, known, ["rule", "name_key", "number_key"]).drop("name_key", "number_key")
+    found = lookup(asked, known, _MATCH_KEY).select("first_sale_id", "rule", "customer_id", "candidates")
     best = first_per_key(found, ["first_sale_id"], ["rule", "customer_id", "candidates"])
     return buyers.join(best, "first_sale_id", "left").select(
         "person_name",
@@ -96,6 +92,14 @@ def match_buyers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def _one_customer_per_key(keys: DataFrame) -> DataFrame:
+    """A name that several customers have is no ground for a link on its own."""
+    per_key = keys.groupBy(*_MATCH_KEY).agg(
+        F.min("customer_id").alias("customer_id"), F.count("*").alias("candidates")
+    )
+    return per_key.where((F.col("rule") != MATCH_RULES.index("name_only")) | (F.col("candidates") == 1))
+
+
 def _with_identity(people: DataFrame) -> DataFrame:
     return people.withColumns(
         {"name": names.in_word_order(names.folded("person_name")), "number": phones.digits()}
@@ -122,7 +126,7 @@ def _match_keys(people: DataFrame, id_column: str, others: DataFrame, by_name: C
         [
             keys("exact", people.where(has_name | has_number), F.col("person_name"), F.col("phone")),
             keys("respelled", complete, name, number),
-            keys("name_typo", name_typos, names.in_word_order("shortened"), number),
+            keys("name_typo", name_typos, F.col("shortened"), number),
             keys("number_typo", number_typos, name, F.col("shortened")),
             keys("number_only", people.where(has_number), anything, number),
             keys("name_only", people.where(has_name & by_name), name, anything),
@@ -131,20 +135,23 @@ def _match_keys(people: DataFrame, id_column: str, others: DataFrame, by_name: C
 
 
 def _shortened(people: DataFrame, text: str, others: DataFrame, shared: str) -> DataFrame:
-    """A row with `text` whole, and one without each of its characters, as `shortened`.
+    """A row for each `shortened` form of `text`: whole, or without one of its characters.
 
     This is only done where one of the `others` has the same `shared` value with a different text
     that is nearly long enough, since no other row could gain a match from it.
     """
+    digest, length = F.xxhash64(text), F.length(text)
     seen = others.groupBy(shared).agg(
-        F.min(text).alias("lowest"), F.max(text).alias("highest"), F.max(F.length(text)).alias("longest")
+        F.min(digest).alias("lowest"), F.max(digest).alias("highest"), F.max(length).alias("longest")
+    )
+    differs = (digest != F.col("lowest")) | (digest != F.col("highest"))
+    forms = F.transform(
+        F.sequence(F.lit(1), length + 1), lambda gap: names.in_word_order(F.overlay(text, F.lit(""), gap, 1))
     )
-    differs = (F.col(text) != F.col("lowest")) | (F.col(text) != F.col("highest"))
     return (
         lookup(people, seen, [shared])
-        .where(differs & (F.length(text) <= F.col("longest") + 1))
-        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
-        .withColumn("shortened", F.overlay(text, F.lit(""), "gap", 1))
+        .where(differs & (length <= F.col("longest") + 1))
+        .withColumn("shortened", F.explode(F.array_distinct(forms)))
     )
 
 

@@ -1,7 +1,7 @@
 """Proposing a third-normal-form split of a flat table from the dependencies that its rows show.
 
-Spark measures every pair of columns over all rows. The design is then derived from those
-measures, which are one row per pair of columns.
+One pass over all rows finds the keys and rules out most pairs of columns, and a second measures
+the remaining pairs exactly. The design follows from those measures, one row per pair.
 """
 
 from __future__ import annotations
@@ -10,10 +10,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.quality.profiles import measure_dependencies, profile_columns, sale_attributes
+from forecourt.quality.profiles import measure_dependencies, sale_attributes
 from forecourt.schema import RAW_SALES, Field, Table
 from forecourt.sources.literals import literal_rows
 from forecourt.sources.warehouse import read_table
@@ -31,6 +31,8 @@ PROPOSAL = Table(
     ),
 )
 
+# Two rows agree this often when about one entry in thirteen is mistyped.
+MIN_AGREEMENT = 0.85
 # A column whose values hardly repeat determines everything, for want of counterexamples.
 MIN_COVERAGE = 0.75
 
@@ -46,30 +48,62 @@ class Dimension:
     attributes: dict[str, Row]
 
 
-def propose_schema(rows: DataFrame, min_agreement: float = 0.9) -> DataFrame:
+def propose_schema(rows: DataFrame, min_agreement: float = MIN_AGREEMENT) -> DataFrame:
     """One row for each column of each proposed table, with the evidence for placing it there.
 
     Entered data is never clean, so a dependency counts if its `agreement` is `min_agreement` or
     more; `violating_rows` says how many rows the split would overrule.
     """
-    profiles = profile_columns(rows).collect()
-    row_count = profiles[0].row_count
-    unique = {p.column_name for p in profiles if p.distinct_count == row_count}
-    constant = {p.column_name for p in profiles if row_count in (p.top_count, p.null_count)}
-    varying = [name for name in rows.columns if name not in unique | constant]
+    screens = _screen_columns(rows)
+    row_count = max((screen.row_count for screen in screens.values()), default=0)
+    keys = [name for name, screen in screens.items() if screen.non_null_values == row_count]
+    varying = [name for name, screen in screens.items() if screen.group_count > 1]
 
-    measures = _measure(rows, list(combinations(varying, 2)))
+    def may_hold(determinant: str, dependent: str) -> bool:
+        screen = screens[determinant]
+        return screen.coverage >= MIN_COVERAGE and screen.ceilings[dependent] >= min_agreement
+
+    pairs = [(a, b) for a, b in combinations(varying, 2) if may_hold(a, b) or may_hold(b, a)]
     holding = {
         pair: measure
-        for pair, measure in measures.items()
-        if measure.agreement >= min_agreement and measure.coverage >= MIN_COVERAGE
+        for pair, measure in _measure(rows, pairs).items()
+        if measure.coverage >= MIN_COVERAGE and measure.agreement >= min_agreement
     }
     dimensions = _group_into_dimensions(holding)
     _widen_keys(rows, dimensions)
+    return literal_rows(rows.sparkSession, PROPOSAL, _describe(dimensions, rows.columns, keys[:1], row_count))
+
 
-    fact_key = [name for name in rows.columns if name in unique][:1]
-    layout = _describe(dimensions, rows.columns, fact_key, row_count)
-    return literal_rows(rows.sparkSession, PROPOSAL, layout)
+def _screen_columns(rows: DataFrame) -> dict[str, Row]:
+    """Each column's counts and `coverage`, and `ceilings` on the agreement of all others under it.
+
+    A ceiling is the agreement in one bit of the other column's hash, which equal values always
+    share. It takes a single counter per group, so no pair of columns has to be grouped.
+    """
+    columns = rows.columns
+    values = F.posexplode(F.array(*(F.col(name).cast("string") for name in columns)))
+    bits = F.array(*(F.xxhash64(name) < 0 for name in columns))
+    ones = F.array(*(F.count_if(F.col("bits")[n]) for n in range(len(columns))))
+    groups = (
+        rows.select("*", bits.alias("bits"))
+        .select("bits", values.alias("number", "value"))
+        .groupBy("number", "value")
+        .agg(F.count("*").alias("size"), ones.alias("ones"))
+    )
+
+    size = F.col("size")
+
+    def ceiling(ones: Column) -> Column:
+        return F.avg(1 - F.try_divide(2.0 * ones * (size - ones), size * (size - 1.0)))
+
+    screens = groups.groupBy("number").agg(
+        F.sum(size).alias("row_count"),
+        F.count("*").alias("group_count"),
+        F.count("value").alias("non_null_values"),
+        (1 - F.count_if(size == 1) / F.sum(size)).alias("coverage"),
+        F.struct(*(ceiling(F.col("ones")[n]).alias(c) for n, c in enumerate(columns))).alias("ceilings"),
+    )
+    return {columns[screen.number]: screen for screen in sorted(screens.collect())}
 
 
 def _measure(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> Measures:
@@ -152,7 +186,7 @@ def _describe(
 
 
 def propose_normalized_schema(
-    spark: SparkSession, data_dir: str, min_agreement: float = 0.9
+    spark: SparkSession, data_dir: str, min_agreement: float = MIN_AGREEMENT
 ) -> DataFrame:
     """Discover keys and dependencies in the flat sales, and propose dimensions and a fact table."""
     return propose_schema(sale_attributes(read_table(spark, data_dir, RAW_SALES)), min_agreement)

@@ -6,7 +6,7 @@ stated once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 PRICE_RULE = "price > 0 AND price < 10000000"
 DISCOUNT_RULE = "discount >= 0 AND discount <= 100"
@@ -30,13 +30,19 @@ class Table:
     """One table. The first field numbers its rows; `natural_key` tells when two rows are one.
 
     A table without fields, such as a report, takes its columns from what is written to it.
-    `sql_name` is the qualified name under which SQL users find it.
+    `sql_name` is the qualified name under which SQL users find it. The `lineage` columns say
+    where a row came from, if that is known; they are stored too, but read only on request.
     """
 
     name: str
     fields: tuple[Field, ...] = ()
     natural_key: tuple[str, ...] = ()
     sql_name: str | None = None
+    lineage: tuple[Field, ...] = ()
+
+    @property
+    def with_lineage(self) -> Table:
+        return replace(self, fields=self.fields + self.lineage, lineage=())
 
     @property
     def id_column(self) -> str:
@@ -56,6 +62,8 @@ class Table:
 
 # The landing table and what is delivered to it.
 
+_FEED_LINE = Field("line_id", "bigint", required=False)
+
 RAW_SALES = Table(
     "raw_sales",
     (
@@ -71,6 +79,7 @@ RAW_SALES = Table(
     ),
     natural_key=("id",),
     sql_name="raw_data.sales",
+    lineage=(_FEED_LINE,),
 )
 
 SALE_FEED = Table(
@@ -169,6 +178,7 @@ FACTS = Table(
         _CREATED_AT,
     ),
     sql_name="car_shop.sales",
+    lineage=(Field("id", "bigint", required=False), _FEED_LINE),
 )
 
 DIMENSIONS = (COUNTRIES, BRANDS, MODELS, COLORS, CUSTOMERS)
@@ -176,7 +186,8 @@ SHOP_TABLES = (*DIMENSIONS, FACTS)
 STORED_TABLES = (RAW_SALES, *SHOP_TABLES)
 
 # Input rows that a load did not store: the table they were meant for, their number in the
-# input, whether they were 'rejected' or 'unmatched', why, and the row itself as JSON.
+# input, whether they were 'rejected' or 'unmatched', why, the row itself as JSON, and a digest
+# of all that.
 SET_ASIDE = Table(
     "set_aside_rows",
     (
@@ -185,7 +196,8 @@ SET_ASIDE = Table(
         Field("status", "string"),
         Field("reason", "string"),
         Field("record", "string"),
+        Field("fingerprint", "binary"),
         _CREATED_AT,
     ),
-    natural_key=("table_name", "reason", "record"),
+    natural_key=("fingerprint",),
 )

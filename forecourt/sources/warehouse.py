@@ -12,6 +12,7 @@ One job at a time may write to a root.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -24,6 +25,8 @@ from forecourt.schema import Table
 from forecourt.scratch import scratch_folder
 from forecourt.sources.files import FileSystem
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class _Manifest:
@@ -54,6 +57,9 @@ class Warehouse:
     def folders(self, table: Table) -> list[str]:
         return self._manifest.folders.get(table.name, [self._plain_path(table)])
 
+    def all_folders(self) -> list[str]:
+        return [folder for folders in self._manifest.folders.values() for folder in folders]
+
     def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
         """The table, or some of its folders. Later changes do not show in the returned frame."""
         folders = self.folders(table) if folders is None else folders
@@ -68,7 +74,12 @@ class Warehouse:
         with self.transaction():
             for table in tables:
                 if not self.has(table):
-                    self._manifest.folders[table.name] = like.folders(table) if like else []
+                    self.set_folders(table, like.folders(table) if like else [])
+
+    def set_folders(self, table: Table, folders: Sequence[str]) -> None:
+        """Make the table consist of Parquet folders that are already written."""
+        with self.transaction():
+            self._manifest.folders[table.name] = list(folders)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, creating it if needed, and return them as read back."""
@@ -83,8 +94,8 @@ class Warehouse:
     ) -> DataFrame:
         """Make the table hold its `keep` folders and `rows`, and return these as read back.
 
-        Declared columns are matched by name and cast to their type. Any others, such as the
-        input line that a row came from, are stored and returned too, but `read` leaves them out.
+        Declared columns are matched by name and cast to their type. Any others are stored and
+        returned too, but `read` leaves them out.
         `partitions` maps columns to write subfolders by to the value that joins the table, or `*`.
         """
         if table.fields:
@@ -94,10 +105,10 @@ class Warehouse:
 
         folder = f"{self.root}/{table.name}/{self._manifest.version + 1:08}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(folder, partitionBy=list(partitions) if partitions else None)
+        log.info("wrote %s", folder)
         pattern = "/".join(f"{name}={value}" for name, value in (partitions or {}).items())
         written = self.files.matches(f"{folder}/{pattern}") if pattern else [folder]
-        with self.transaction():
-            self._manifest.folders[table.name] = [*keep, *written]
+        self.set_folders(table, [*keep, *written])
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     @contextmanager
@@ -124,6 +135,7 @@ class Warehouse:
         draft = f"{self.root}/_manifests/{uuid.uuid4().hex}.draft"
         self.files.write_text(draft, json.dumps(asdict(self._manifest), indent=1))
         self.files.rename(draft, f"{self.root}/_manifests/{self._manifest.version:08}.json")
+        log.info("published version %d of %s", self._manifest.version, self.root)
 
     def _plain_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.schema import SALE_FEED
+from forecourt.plans.housekeeping import compact
+from forecourt.schema import SALE_FEED, Table
 from forecourt.sources.warehouse import Warehouse
 
 # Arguments of `DataStreamWriter.trigger`, such as `{"processingTime": "1 minute"}`.
 Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+BATCHES_PER_COMPACTION = 50
+
 
 def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
     """Stream the lines of the Parquet files that appear anywhere under `inbox`.
@@ -33,11 +36,13 @@ def start_stream(
     name: str,
     apply_batch: Callable[[DataFrame, int], None],
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    appends_to: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Start, or resume, the stream `name`, which changes `warehouse` through `apply_batch`.
 
     Spark may hand over a batch again after a crash. The batch's number is published together
     with its changes, so a batch that is already in the warehouse is recognized and skipped.
+    As the root's only writer, the stream itself compacts the tables that it `appends_to`.
     """
     counter = f"stream/{name}"
 
@@ -49,6 +54,9 @@ def start_stream(
         with warehouse.transaction():
             apply_batch(batch, batch_no)
             warehouse.progress[counter] = batch_no
+        if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in filter(warehouse.has, appends_to):
+                compact(warehouse, table)
 
     return (
         rows.writeStream.outputMode("update")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.constraints import broken_rules
@@ -17,14 +18,11 @@ from forecourt.plans.facts import FACT_LOAD_TABLES, add_facts
 from forecourt.plans.landing import land_lines
 from forecourt.plans.load import begin_load, refusal
 from forecourt.plans.normalize import BUYER_COLUMNS, CAR_COLUMNS, DEAL_COLUMNS, add_dimensions
-from forecourt.schema import CUSTOMERS, FACTS, RAW_SALES, SALE_FEED, Table
+from forecourt.schema import CUSTOMERS, FACTS, MODELS, RAW_SALES, SALE_FEED, SET_ASIDE, Table
 from forecourt.snowflake import describe_facts
-from forecourt.sources.warehouse import Warehouse, read_table, working_copy
+from forecourt.sources.warehouse import Warehouse, working_copy
 from forecourt.streaming.feed import UNTIL_CAUGHT_UP, Trigger, replay_feed, start_stream
 
-# The facts as a load writes them, with the id of the sale that each came from.
-_TRACED_FACTS = Table(FACTS.name, (*FACTS.fields, RAW_SALES.field("id")))
-
 
 def start_landing(
     warehouse: Warehouse, lines: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
@@ -35,7 +33,7 @@ def start_landing(
         with begin_load(warehouse) as load:
             land_lines(load, batch)
 
-    return start_stream(lines, warehouse, "landing", land, trigger)
+    return start_stream(lines, warehouse, "landing", land, trigger, [RAW_SALES, SET_ASIDE])
 
 
 def start_normalizing(
@@ -55,31 +53,32 @@ def start_normalizing(
             add_dimensions(load, sales, order="line_id")
             add_facts(load, sales, order="line_id")
 
-    return start_stream(lines, warehouse, "normalizing", normalize, trigger)
+    tables = [RAW_SALES, CUSTOMERS, MODELS, FACTS, SET_ASIDE]
+    return start_stream(lines, warehouse, "normalizing", normalize, trigger, tables)
 
 
-def _added_since(warehouse: Warehouse, table: Table, folders: list[str]) -> DataFrame:
-    return warehouse.read(table, sorted(set(warehouse.folders(table)) - set(folders)))
+def _streamed_rows(warehouse: Warehouse, source: Warehouse, table: Table) -> DataFrame:
+    """The rows that feed lines have added to a copy of the table of `source`."""
+    own_folders = sorted(set(warehouse.folders(table)) - set(source.folders(table)))
+    return warehouse.read(table.with_lineage, own_folders).where(F.isnotnull("line_id"))
 
 
 def stream_land_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = 2
 ) -> DataFrame:
     """Stream the feed into the flat table, each sale exactly once, and return the new sales."""
+    source = Warehouse(spark, data_dir)
     warehouse = working_copy(spark, data_dir, output_dir, RAW_SALES)
-    before = warehouse.folders(RAW_SALES)
-    feed = read_table(spark, data_dir, SALE_FEED)
-    replay_feed(feed, warehouse, partial(start_landing, warehouse), portions)
-    return _added_since(warehouse, RAW_SALES, before)
+    replay_feed(source.read(SALE_FEED), warehouse, partial(start_landing, warehouse), portions)
+    return _streamed_rows(warehouse, source, RAW_SALES).select(*RAW_SALES.columns)
 
 
 def stream_normalize_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = 2
 ) -> DataFrame:
     """Stream the feed into customers, models and facts, and return the new facts in words."""
+    source = Warehouse(spark, data_dir)
     warehouse = working_copy(spark, data_dir, output_dir, *FACT_LOAD_TABLES)
-    before = warehouse.folders(FACTS)
-    feed = read_table(spark, data_dir, SALE_FEED)
-    replay_feed(feed, warehouse, partial(start_normalizing, warehouse), portions)
-    facts = _added_since(warehouse, _TRACED_FACTS, before)
-    return describe_facts(warehouse, facts).select("id", *BUYER_COLUMNS, *CAR_COLUMNS, *DEAL_COLUMNS)
+    replay_feed(source.read(SALE_FEED), warehouse, partial(start_normalizing, warehouse), portions)
+    facts = describe_facts(warehouse, _streamed_rows(warehouse, source, FACTS))
+    return facts.select("id", *BUYER_COLUMNS, *CAR_COLUMNS, *DEAL_COLUMNS)

@@ -134,7 +134,7 @@ def start_sale_totals(
 
     warehouse.create(result.table)
     counted = first_lines(lines, [*keys, *result.totals])
-    return start_stream(counted, warehouse, result.name, add_batch, trigger)
+    return start_stream(counted, warehouse, result.name, add_batch, trigger, appends_to=[log])
 
 
 def _still_counting(lines: DataFrame, logged: DataFrame) -> DataFrame:

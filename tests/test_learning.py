@@ -52,8 +52,8 @@ def test_price_index_equals_the_direct_fit(spark, small_dir):
     assert [index for *_, index in found] == pytest.approx(expected, rel=1e-9)
 
 
-@pytest.mark.parametrize("max_local_cells", [0, 100])
-def test_price_index_follows_chains_of_models_and_ignores_the_mix(spark, max_local_cells):
+@pytest.mark.parametrize("max_matrix_months", [0, 100])
+def test_price_index_follows_chains_of_models_and_ignores_the_mix(spark, max_matrix_months):
     facts = [
         fact(1, 1, 100, "2022-01-31"),
         fact(2, 1, 55, "2022-02-01", discount=50),
@@ -62,7 +62,7 @@ def test_price_index_follows_chains_of_models_and_ignores_the_mix(spark, max_loc
         fact(5, 3, 7, "2022-03-01"),
         fact(6, 1, -5, "2021-01-01"),
     ]
-    assert sorted(rows_of(price_index.fit_price_index(frame(spark, FACTS, facts), max_local_cells))) == [
+    assert sorted(rows_of(price_index.fit_price_index(frame(spark, FACTS, facts), max_matrix_months))) == [
         (date(2022, 1, 1), 1, 100),
         (date(2022, 2, 1), 2, pytest.approx(110)),
         (date(2022, 3, 1), 1, None),

@@ -51,6 +51,7 @@ def crash(*_):
         normalize.resume_interrupted_load,
         landing.load_raw_batches_atomic,
         landing.import_text_sales,
+        corrections.upsert_sale_corrections,
         corrections.refresh_brand_year_summary,
         repairs.remove_repeated_facts,
         repairs.merge_duplicate_customers,
@@ -206,6 +207,22 @@ def test_a_load_survives_a_crash_before_each_step_is_published(spark, awkward_di
     assert_same_rows(totals, run_sql(awkward_dir, expected_sql(normalize.resume_interrupted_load)))
 
 
+def test_the_summary_follows_a_sale_through_several_corrections(spark, tmp_path):
+    root = write_tables(tmp_path, {RAW_SALES: [sale(1), sale(2, "Zz Yy, red")]})
+    warehouse = Warehouse(spark, root)
+    corrections.build_summary(warehouse, warehouse)
+
+    def refreshed(*sales: tuple) -> list[tuple]:
+        lines = frame(spark, SALE_FEED, [line(n, row) for n, row in enumerate(sales)])
+        with begin_load(warehouse) as load:
+            corrections.merge_corrections(load, lines)
+            return sorted(rows_of(corrections.refresh_summary(load, lines)))
+
+    assert refreshed(sale(2, price="50")) == [("Aa", 2022, 2, 150, 75)]
+    moved_on = refreshed(sale(2, date="2021-12-31"), sale(3, price="1"), sale(3, price="0"))
+    assert moved_on == [("Aa", 2021, 1, 100, 100), ("Aa", 2022, 2, 100, 50)]
+
+
 def test_a_failed_merge_leaves_the_old_table_readable(spark, awkward_dir, out, monkeypatch):
     working_copy(spark, awkward_dir, out, RAW_SALES)
     monkeypatch.setattr(Warehouse, "append", crash)

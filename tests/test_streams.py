@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from forecourt.schema import BRANDS, COUNTRIES, RAW_SALES, SALE_FEED
+from forecourt.schema import BRANDS, COUNTRIES, FACTS, RAW_SALES, SALE_FEED
 from forecourt.sources.warehouse import Warehouse, read_table, read_tables
 from forecourt.streaming import expected_sql, loads, reports, totals
 from forecourt.streaming.feed import read_feed
@@ -96,14 +96,16 @@ def test_a_crash_around_publishing_neither_loses_nor_doubles_a_batch(spark, tmp_
 
 
 @pytest.mark.parametrize("portions", [1, 4])
-def test_normalizing_does_not_depend_on_the_cuts(spark, awkward_dir, portions):
-    facts = loads.stream_normalize_sales(spark, awkward_dir, portions=portions)
+def test_normalizing_depends_on_neither_cuts_nor_compaction(spark, awkward_dir, out, monkeypatch, portions):
+    monkeypatch.setattr("forecourt.streaming.feed.BATCHES_PER_COMPACTION", 3)
+    facts = loads.stream_normalize_sales(spark, awkward_dir, out, portions)
     assert_same_rows(facts, run_sql(awkward_dir, expected_sql.STREAM_NORMALIZE_SALES))
+    assert len(Warehouse(spark, out).folders(FACTS)) == 2
 
 
 def test_replaying_an_archive_again_adds_nothing_but_a_later_one_does(spark, tmp_path, out):
     first = write_tables(tmp_path / "first", {SALE_FEED: [line(1, sale(1))]})
     later = write_tables(tmp_path / "later", {SALE_FEED: [line(2, sale(1, price="7")), line(3, sale(2))]})
-    landed = [rows_of(loads.stream_land_sales(spark, feed, out, 1), "id") for feed in (first, first, later)]
-    assert landed == [[(1,)], [], [(2,)]]
-    assert sorted(rows_of(read_table(spark, out, RAW_SALES), "id", "price")) == [(1, 100), (2, 100)]
+    for feed, landed in ((first, [(1, 100)]), (first, [(1, 100)]), (later, [(1, 100), (2, 100)])):
+        assert sorted(rows_of(loads.stream_land_sales(spark, feed, out, 1), "id", "price")) == landed
+        assert sorted(rows_of(read_table(spark, out, RAW_SALES), "id", "price")) == landed
