@@ -13,17 +13,30 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from forecourt.jobs import JOB_GROUPS, JOBS, Job
+from forecourt.plans.load import RejectedRowsError
 from forecourt.session import build_session
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+_HELP = {
+    "output_dir": "the warehouse to write to (default: a new one under spark.checkpoint.dir)",
+    "loaded_at": "the created_at of new rows (default: now)",
+    "strict": "fail, and store nothing, if any row is rejected",
+    "inbox": "stream the new Parquet files in this folder instead of replaying the stored feed",
+    "portions": "how many deliveries a replay cuts the stored feed into (default: %(default)s)",
+    "catalog_prefix": "goes before the namespace names (default: the output folder's name)",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
     job, save_to, rows = JOBS[options.pop("job")], options.pop("save_to"), options.pop("show")
-    result = job(build_session(options.pop("master")), **options)
+    try:
+        result = job(build_session(options.pop("master")), **options)
+    except RejectedRowsError as error:
+        raise SystemExit(f"nothing was loaded: {error}") from error
     if save_to:
         result.write.parquet(save_to)
     else:
@@ -53,13 +66,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for option in list(inspect.signature(job, eval_str=True).parameters.values())[2:]:
         flag = "--" + option.name.replace("_", "-")
         kind = (typing.get_args(option.annotation) or (option.annotation,))[0]
+        text = _HELP.get(option.name, "default: %(default)s")
         if kind is bool:
-            command.add_argument(flag, action="store_true")
-        elif option.name == "loaded_at":
-            command.add_argument(flag, type=_PARSERS[kind], help="default: now")
+            command.add_argument(flag, action="store_true", help=text)
         else:
-            parse = _PARSERS.get(kind, kind)
-            command.add_argument(flag, type=parse, default=option.default, help="default: %(default)s")
+            default = None if option.name == "loaded_at" else option.default
+            command.add_argument(flag, type=_PARSERS.get(kind, kind), default=default, help=text)
 
 
 def _summary(job: Job) -> str:

@@ -36,7 +36,7 @@ def model_or_null(column: str = "auto") -> Column:
 
 
 def color(column: str = "auto") -> Column:
-    """The second comma-separated field without outer spaces; empty without a comma."""
+    """What follows the first comma, up to any second one, trimmed; empty if there is no comma."""
     return F.expr(_COLOR.format(auto=column))
 
 

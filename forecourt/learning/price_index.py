@@ -123,5 +123,8 @@ def _month_effects(smooth: Smoother, sales: np.ndarray, excess: np.ndarray) -> n
 
 
 def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly index of prices before discount that compares each model only with itself."""
+    """How list prices moved from month to month, comparing each model only with itself.
+
+    The plain monthly mean rises whenever dearer models sell. This index does not.
+    """
     return fit_price_index(read_table(spark, data_dir, FACTS))

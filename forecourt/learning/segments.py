@@ -42,5 +42,5 @@ def with_segments(profiles: DataFrame, segments: int, seed: int = 0) -> DataFram
 
 
 def segment_customers(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Divide the customers into five segments by how recently, often and expensively they buy."""
+    """Sort the customers into five groups of like buying habits, for marketing to address apart."""
     return with_segments(buying_profiles(read_table(spark, data_dir, FACTS)), segments)

@@ -45,7 +45,7 @@ def add_brands(load: Load, entries: DataFrame) -> DataFrame:
 
 
 def add_all_brands_or_none(load: Load, entries: DataFrame) -> DataFrame:
-    """Add the listed brands only if no entry has a `problem`, and report on every entry."""
+    """Report on every entry, and add the brands unless a single one shows a `problem`."""
     problem = (
         F.when(F.isnull("name"), "null_name")
         .when(broken_rules([BRANDS.field("name")]).isNotNull(), "long_name")

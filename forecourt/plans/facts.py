@@ -26,7 +26,8 @@ _YEAR = "sale_year"
 
 def add_facts(load: Load, sales: DataFrame, order: str = "id") -> DataFrame:
     """Append a fact for each good sale, even if an equal one exists; return them with `id`."""
-    return load.screen_and_store(FACTS, _as_facts(load, sales, order), load.warehouse.folders(FACTS))
+    facts = _as_facts(load, sales, order)
+    return load.screen_and_store(FACTS, facts, keep=load.warehouse.folders(FACTS))
 
 
 def rebuild_facts(load: Load, sales: DataFrame) -> DataFrame:
@@ -64,6 +65,7 @@ def yearly_totals(facts: DataFrame, **distinct: str) -> DataFrame:
 def _as_facts(load: Load, sales: DataFrame, order: str) -> DataFrame:
     """Every sale in the shape of a fact, with its `refusal`. One that is set aside wastes its id."""
     read = load.warehouse.read
+    load.warehouse.create(FACTS)
     rows, _ = load.issue_ids(FACTS, sales, order)
     # Only the customers may need a shuffle. They go first, while the rows are still narrow.
     rows = with_car_parts(with_id_of(rows, CUSTOMERS, read(CUSTOMERS), "phone"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,16 @@ def unlisted_folders(warehouse: Warehouse, table: Table) -> list[str]:
     They may be deleted once no running job and no copy of the warehouse reads them. That is left
     to whoever knows both.
     """
-    home = f"{warehouse.root}/{table.name}/"
-    in_use = {home + folder.removeprefix(home).partition("/")[0] for folder in warehouse.all_folders()}
-    return [folder for folder in warehouse.files.matches(f"{home}*") if folder not in in_use]
+    in_use = warehouse.all_folders()
+
+    def unlisted(pattern: str) -> Iterator[str]:
+        for folder in warehouse.files.matches(pattern):
+            if any(used.startswith(f"{folder}/") for used in in_use):
+                yield from unlisted(f"{folder}/*=*")
+            elif folder not in in_use:
+                yield folder
+
+    return list(unlisted(f"{warehouse.root}/{table.name}/*"))
 
 
 def compact_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

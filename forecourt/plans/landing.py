@@ -98,7 +98,6 @@ def land_whole_batches(load: Load, lines: DataFrame) -> DataFrame:
 
 
 def _land(load: Load, sales: DataFrame, order: Sequence[str]) -> DataFrame:
-    load.warehouse.create(RAW_SALES)
     return load.insert_if_absent(RAW_SALES, sales.select(*RAW_SALES.columns, *order), *order)
 
 

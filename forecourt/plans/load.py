@@ -79,6 +79,7 @@ class Load:
 
         Returns the inserted rows as read back. Rows that bring no id get one, and the load time.
         """
+        self.warehouse.create(table)
         candidates = first_per_key(rows, table.natural_key, order)
         new = absent_from(candidates, self.warehouse.read(table), table.natural_key)
         if table.id_column in rows.columns:

@@ -37,6 +37,8 @@ DEAL_COLUMNS = ("price", "sale_date", "discount")
 
 
 class AddedDimensions(NamedTuple):
+    """The rows that a load has inserted, as read back."""
+
     customers: DataFrame
     models: DataFrame
 
@@ -57,7 +59,6 @@ def add_dimensions(
 
 def rebuild_warehouse(load: Load, sales: DataFrame, lists: Sequence[DataFrame]) -> DataFrame:
     """Make the facts those of `sales`, and return them. Dimensions only grow, keeping their ids."""
-    load.warehouse.create(*SHOP_TABLES)
     add_dimensions(load, sales, lists)
     return rebuild_facts(load, sales)
 

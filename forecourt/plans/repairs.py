@@ -73,7 +73,10 @@ def _log_moves(load: Load, log: Table, moves: DataFrame, old: str, new: str) ->
 def remove_repeated_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Undo a fact load that ran twice, and return the facts that were removed."""
+    """Take out the doubles that an accidental rerun of a load left, and return them.
+
+    The removed facts are kept whole in a table of their own, so a mistake can be put right.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, FACTS)
     with begin_load(warehouse) as load:
         load.reserve_ids(FACTS)

@@ -39,6 +39,7 @@ Reports = Mapping[str, Callable[[], DataFrame]]
 
 
 def flat_reports(warehouse: Warehouse, year: int) -> Reports:
+    """The standard reports on the landing table, by name, ready to be built."""
     sales = warehouse.read(RAW_SALES)
     return {
         "raw_electric_share": partial(flat.electric_description_share, sales),
@@ -51,6 +52,7 @@ def flat_reports(warehouse: Warehouse, year: int) -> Reports:
 
 
 def warehouse_reports(warehouse: Warehouse, year: int) -> Reports:
+    """The standard reports on the normalized tables, by name, ready to be built."""
     facts, customers, models, brands, countries = map(
         warehouse.read, (FACTS, CUSTOMERS, MODELS, BRANDS, COUNTRIES)
     )
@@ -139,7 +141,11 @@ def run_flat_reporting(
     year: int = 2022,
     catalog_prefix: str | None = None,
 ) -> DataFrame:
-    """Create the tables, land the feed, load the lists and write the six flat reports."""
+    """The quick route from a feed to the six standard reports, with no normalizing.
+
+    The lists are loaded as well; models, customers and facts are left as they are. A rerun with the
+    same input leaves every table and report the same.
+    """
     return _run(run_flat_workflow, spark, data_dir, output_dir, year, catalog_prefix)
 
 
@@ -150,5 +156,9 @@ def run_warehouse_reporting(
     year: int = 2022,
     catalog_prefix: str | None = None,
 ) -> DataFrame:
-    """Create the tables, land the feed, fill the warehouse and write its six reports."""
+    """The full route from a feed to the six standard reports, by way of the warehouse.
+
+    The facts are rebuilt from all landed sales. For daily deliveries into a large warehouse, use
+    `load_warehouse_increment`.
+    """
     return _run(run_warehouse_workflow, spark, data_dir, output_dir, year, catalog_prefix)

@@ -55,7 +55,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every id in the warehouse that points to a parent row that does not exist."""
+    """Every dangling foreign key in the warehouse. Reports that join through one lose its row."""
     tables = dict(zip(SHOP_TABLES, read_tables(spark, data_dir, *SHOP_TABLES), strict=True))
     findings = {
         table: constraints.orphans(rows, table, tables)

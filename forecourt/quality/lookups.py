@@ -24,6 +24,7 @@ def with_lookup_result(sales: DataFrame, brands: DataFrame, colors: DataFrame) -
 
 
 def sales_without_brand_or_color(sales: DataFrame, brands: DataFrame, colors: DataFrame) -> DataFrame:
+    """The rows of `with_lookup_result` in which something is unknown."""
     return with_lookup_result(sales, brands, colors).where(F.isnotnull("unknown"))
 
 

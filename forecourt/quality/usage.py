@@ -20,7 +20,10 @@ _USERS = (
 
 
 def unused_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension rows that no fact leads to, directly or by way of its model and brand."""
+    """Customers, colors, models, brands and countries without a single sale behind them.
+
+    Sales that were set aside still leave their customer and model, so such rows pile up.
+    """
     source = Warehouse(spark, data_dir)
     used, unused = {FACTS: source.read(FACTS)}, []
     for table, child, label in _USERS:

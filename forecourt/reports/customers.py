@@ -49,7 +49,7 @@ def customer_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which brand customers buy next after each brand, staying loyal included."""
+    """Where each brand's owners go for their next car, be it the same brand or another."""
     moves = count_brand_moves(*read_tables(spark, data_dir, FACTS, MODELS, BRANDS))
     all_moves = F.sum("moves").over(Window.partitionBy("from_brand"))
     return moves.where(F.isnotnull("from_brand")).withColumn(

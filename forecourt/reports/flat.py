@@ -29,6 +29,7 @@ def electric_description_share(sales: DataFrame) -> DataFrame:
 
 
 def mean_price_by_brand_and_year(sales: DataFrame) -> DataFrame:
+    """Prices are already net of discount, so it is not applied again."""
     return (
         sales.groupBy(cars.brand().alias("brand"), F.year("date").alias("year"))
         .agg(money.mean("price").alias("avg_price_with_discount"))

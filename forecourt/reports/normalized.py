@@ -28,6 +28,7 @@ from forecourt.sources.warehouse import read_table, read_tables
 
 
 def sale_year() -> Column:
+    """A fact's calendar `year`."""
     return F.year("sale_date").alias("year")
 
 
@@ -44,11 +45,13 @@ def summed_totals() -> list[Column]:
 
 
 def electric_model_share(models: DataFrame) -> DataFrame:
+    """One row; the percentage is null if there are no models."""
     share = money.percentage(F.count_if(cars.is_electric()), F.count("*"))
     return models.agg(share.alias("electric_cars_percentage"))
 
 
 def mean_price_by_brand_and_year(facts: DataFrame, models: DataFrame, brands: DataFrame) -> DataFrame:
+    """Brands are told apart by name, so two ids with one name share a row."""
     mean_price = money.mean_of(F.sum("revenue"), F.sum("sale_count"))
     return (
         join_dimensions(totals_by(facts, "model_id", sale_year()), models, brands)
@@ -61,7 +64,7 @@ def mean_price_by_brand_and_year(facts: DataFrame, models: DataFrame, brands: Da
 def cars_by_customer_name(
     facts: DataFrame, models: DataFrame, brands: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """Brand and model of all cars bought under each name, as one text in order of sale id."""
+    """Each name's purchases as one text of `<brand> <model>` entries, oldest sale id first."""
     named = join_dimensions(facts.select("sale_id", "customer_id", "model_id"), customers=customers)
     named = named.select(F.col("person_name").alias("person"), "sale_id", "model_id")
     if not is_small(customers):
@@ -75,6 +78,7 @@ def cars_by_customer_name(
 def price_range_by_country(
     facts: DataFrame, models: DataFrame, brands: DataFrame, countries: DataFrame
 ) -> DataFrame:
+    """A car's country is that of its brand, whatever origin the outlet stated."""
     extremes = join_dimensions(list_price_extremes(facts, "model_id"), models, brands, countries)
     ranges = widest_range(extremes, "country").withColumnRenamed("country", "brand_origin")
     return ranges.orderBy("brand_origin")
@@ -96,7 +100,7 @@ def monthly_avg_price(spark: SparkSession, data_dir: str, year: int = 2022) -> D
 
 
 def customer_cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer name with the brand and model of all cars bought under it."""
+    """What each customer has bought, as one line per name. Namesakes share their line."""
     return cars_by_customer_name(*read_tables(spark, data_dir, FACTS, MODELS, BRANDS, CUSTOMERS))
 
 
@@ -106,5 +110,5 @@ def country_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usa_customer_count(spark: SparkSession, data_dir: str, prefix: str = USA_PREFIX) -> DataFrame:
-    """The number of customers with a USA phone, whether or not they have a fact."""
+    """How many stored customers are from the USA, going by their phone; each counts once."""
     return count_by_phone_prefix(read_table(spark, data_dir, CUSTOMERS), prefix)

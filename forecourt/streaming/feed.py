@@ -12,12 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.plans.housekeeping import compact
 from forecourt.schema import SALE_FEED, Table
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.warehouse import Warehouse, read_table
 
 # Arguments of `DataStreamWriter.trigger`, such as `{"processingTime": "1 minute"}`.
 Trigger = Mapping[str, object]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+# Starts a stream that takes feed lines into a warehouse.
+Starter = Callable[[Warehouse, DataFrame], StreamingQuery]
+
 BATCHES_PER_COMPACTION = 50
 
 
@@ -67,12 +70,15 @@ def start_stream(
     )
 
 
-def replay_feed(
-    feed: DataFrame,
-    warehouse: Warehouse,
-    start: Callable[[DataFrame], StreamingQuery],
-    portions: int = 2,
-) -> None:
+def catch_up(warehouse: Warehouse, start: Starter, data_dir: str, inbox: str | None, portions: int) -> None:
+    """Run a stream over the new files in `inbox`, or else over the feed stored in `data_dir`."""
+    if inbox:
+        start(warehouse, read_feed(warehouse.spark, inbox)).awaitTermination()
+    else:
+        replay_feed(warehouse, start, read_table(warehouse.spark, data_dir, SALE_FEED), portions)
+
+
+def replay_feed(warehouse: Warehouse, start: Starter, feed: DataFrame, portions: int) -> None:
     """Run an archived `feed` through the stream that `start` starts, as if it were arriving.
 
     An archive is stored in no particular order, so it is first cut into `portions` ranges of
@@ -99,6 +105,6 @@ def replay_feed(
     waiting = files.matches(f"{home}/{archive}/portion=*")
     for delivery in waiting:
         files.rename(delivery, f"{home}/inbox/{archive}/{posixpath.basename(delivery)}")
-        start(lines).awaitTermination()
+        start(warehouse, lines).awaitTermination()
     if not waiting:
-        start(lines).awaitTermination()
+        start(warehouse, lines).awaitTermination()

@@ -7,8 +7,6 @@ the next, since a landed sale is never changed.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,10 +16,10 @@ from forecourt.plans.facts import FACT_LOAD_TABLES, add_facts
 from forecourt.plans.landing import land_lines
 from forecourt.plans.load import begin_load, refusal
 from forecourt.plans.normalize import BUYER_COLUMNS, CAR_COLUMNS, DEAL_COLUMNS, add_dimensions
-from forecourt.schema import CUSTOMERS, FACTS, MODELS, RAW_SALES, SALE_FEED, SET_ASIDE, Table
+from forecourt.schema import BRANDS, COLORS, CUSTOMERS, FACTS, MODELS, RAW_SALES, SET_ASIDE, Table
 from forecourt.snowflake import describe_facts
 from forecourt.sources.warehouse import Warehouse, working_copy
-from forecourt.streaming.feed import UNTIL_CAUGHT_UP, Trigger, replay_feed, start_stream
+from forecourt.streaming.feed import UNTIL_CAUGHT_UP, Trigger, catch_up, start_stream
 
 
 def start_landing(
@@ -44,6 +42,8 @@ def start_normalizing(
     A sale whose buyer cannot be stored is set aside outright. Otherwise it would become a fact
     or not depending on whether a later sale to the same phone shared its batch.
     """
+    if not (warehouse.has(BRANDS) and warehouse.has(COLORS)):
+        raise ValueError(f"load the brand and color lists into {warehouse.root} first")
 
     def normalize(batch: DataFrame, _: int) -> None:
         with begin_load(warehouse) as load:
@@ -64,21 +64,29 @@ def _streamed_rows(warehouse: Warehouse, source: Warehouse, table: Table) -> Dat
 
 
 def stream_land_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    portions: int = 2,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Stream the feed into the flat table, each sale exactly once, and return the new sales."""
     source = Warehouse(spark, data_dir)
     warehouse = working_copy(spark, data_dir, output_dir, RAW_SALES)
-    replay_feed(source.read(SALE_FEED), warehouse, partial(start_landing, warehouse), portions)
+    catch_up(warehouse, start_landing, data_dir, inbox, portions)
     return _streamed_rows(warehouse, source, RAW_SALES).select(*RAW_SALES.columns)
 
 
 def stream_normalize_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    portions: int = 2,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Stream the feed into customers, models and facts, and return the new facts in words."""
     source = Warehouse(spark, data_dir)
     warehouse = working_copy(spark, data_dir, output_dir, *FACT_LOAD_TABLES)
-    replay_feed(source.read(SALE_FEED), warehouse, partial(start_normalizing, warehouse), portions)
+    catch_up(warehouse, start_normalizing, data_dir, inbox, portions)
     facts = describe_facts(warehouse, _streamed_rows(warehouse, source, FACTS))
     return facts.select("id", *BUYER_COLUMNS, *CAR_COLUMNS, *DEAL_COLUMNS)

@@ -1,12 +1,12 @@
 """Reports that a stream keeps current.
 
 A `start_*` function runs on any stream of feed lines, and its result can be read at any time
-with the matching `RunningTotals`. A `stream_*` job replays the stored feed through it.
+with the matching `RunningTotals`. A `stream_*` job runs it until it has caught up with an `inbox`
+of deliveries, or else replays the stored feed through it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.functions import cars, money
 from forecourt.operators.joins import with_known_size
 from forecourt.plans.landing import incompleteness
-from forecourt.schema import BRANDS, COUNTRIES, SALE_FEED
+from forecourt.schema import BRANDS, COUNTRIES
 from forecourt.snowflake import brand_countries
-from forecourt.sources.warehouse import Warehouse, read_table, read_tables, working_copy
-from forecourt.streaming.feed import UNTIL_CAUGHT_UP, Trigger, replay_feed, start_stream
+from forecourt.sources.warehouse import Warehouse, read_tables, working_copy
+from forecourt.streaming.feed import UNTIL_CAUGHT_UP, Trigger, catch_up, start_stream
 from forecourt.streaming.totals import RunningTotals, Total, start_sale_totals, with_batch_time
 
 _COUNT = Total("bigint", F.sum)
@@ -84,6 +84,7 @@ FEED_QUALITY = RunningTotals(
 def start_brand_year_prices(
     warehouse: Warehouse, lines: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
+    """Keep `BRAND_YEAR_PRICES` current. Brands count as typed, listed or not."""
     sales = lines.withColumns(
         {"brand": cars.brand(), "year": F.year("date"), "sale_count": F.lit(1), "revenue": F.col("price")}
     )
@@ -93,7 +94,7 @@ def start_brand_year_prices(
 def start_monthly_close(
     warehouse: Warehouse, lines: DataFrame, grace_days: int = 7, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """A sale is on time if its line came within `grace_days` after the end of its month."""
+    """Keep `MONTHLY_CLOSE` current. A sale is on time until `grace_days` after its month's end."""
     on_time = F.datediff(F.col("received_at").cast("date"), F.last_day("date")) <= grace_days
     sales = lines.withColumns(
         {
@@ -115,7 +116,10 @@ def start_country_price_ranges(
     countries: DataFrame,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """A line without a country or list price adds nothing, but still uses up its id."""
+    """Keep `COUNTRY_PRICE_RANGES` current.
+
+    A line without a country or list price adds nothing, but still uses up its id.
+    """
     origins = with_known_size(brand_countries(brands, countries))
     price = F.when(F.isnotnull("country") & money.has_list_price(), money.list_price())
     sales = (
@@ -129,6 +133,7 @@ def start_country_price_ranges(
 def start_customer_totals(
     warehouse: Warehouse, lines: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
+    """Keep `CUSTOMER_TOTALS` current. The last sale goes by date and id, not by arrival."""
     sales = lines.withColumns(
         {
             "sale_count": F.lit(1),
@@ -143,7 +148,11 @@ def start_customer_totals(
 def start_feed_quality(
     warehouse: Warehouse, lines: DataFrame, late_days: int = 7, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """One aggregate keeps an entry per day, which counts all rows, and one per distinct line."""
+    """Keep `FEED_QUALITY` current.
+
+    One aggregate holds an entry per day, with a null `line_id`, which counts all its rows, and an
+    entry per distinct line, which adds to the other counts only in the batch that first sees it.
+    """
     day = F.col("received_at").cast("date")
     delay = F.datediff(day, "date")
     tests = (F.lit(True), incompleteness().isNotNull(), ~money.in_range(), delay > late_days, delay < 0)
@@ -164,23 +173,16 @@ def start_feed_quality(
     return start_stream(entries, warehouse, FEED_QUALITY.name, partial(FEED_QUALITY.add, warehouse), trigger)
 
 
-def _replay(
+def stream_brand_year_avg_price(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None,
-    portions: int,
-    start: Callable[[Warehouse, DataFrame], StreamingQuery],
-) -> Warehouse:
-    warehouse = working_copy(spark, data_dir, output_dir)
-    replay_feed(read_table(spark, data_dir, SALE_FEED), warehouse, partial(start, warehouse), portions)
-    return warehouse
-
-
-def stream_brand_year_avg_price(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = 2
+    output_dir: str | None = None,
+    portions: int = 2,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Stream the feed into a running count and mean price per brand and year."""
-    warehouse = _replay(spark, data_dir, output_dir, portions, start_brand_year_prices)
+    warehouse = working_copy(spark, data_dir, output_dir)
+    catch_up(warehouse, start_brand_year_prices, data_dir, inbox, portions)
     return BRAND_YEAR_PRICES.read(warehouse).drop("revenue")
 
 
@@ -189,33 +191,52 @@ def stream_monthly_close(
     data_dir: str,
     output_dir: str | None = None,
     portions: int = 2,
+    inbox: str | None = None,
     grace_days: int = 7,
 ) -> DataFrame:
     """Stream the feed into each month's mean price, as closed and as restated by late sales."""
     start = partial(start_monthly_close, grace_days=grace_days)
-    warehouse = _replay(spark, data_dir, output_dir, portions, start)
+    warehouse = working_copy(spark, data_dir, output_dir)
+    catch_up(warehouse, start, data_dir, inbox, portions)
     return MONTHLY_CLOSE.read(warehouse).drop("on_time_revenue", "revenue")
 
 
 def stream_country_price_range(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    portions: int = 2,
+    inbox: str | None = None,
 ) -> DataFrame:
-    """Stream the feed into the range of prices before discount per stored brand country."""
+    """Stream the feed into the highest and lowest list price of each brand country."""
     brands, countries = read_tables(spark, data_dir, BRANDS, COUNTRIES)
     start = partial(start_country_price_ranges, brands=brands, countries=countries)
-    return COUNTRY_PRICE_RANGES.read(_replay(spark, data_dir, output_dir, portions, start))
+    warehouse = working_copy(spark, data_dir, output_dir)
+    catch_up(warehouse, start, data_dir, inbox, portions)
+    return COUNTRY_PRICE_RANGES.read(warehouse)
 
 
 def stream_customer_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    portions: int = 2,
+    inbox: str | None = None,
 ) -> DataFrame:
-    """Stream the feed into a running purchase record for every phone."""
-    warehouse = _replay(spark, data_dir, output_dir, portions, start_customer_totals)
+    """Stream the feed into each phone's sales, spend, first and last date, and latest car."""
+    warehouse = working_copy(spark, data_dir, output_dir)
+    catch_up(warehouse, start_customer_totals, data_dir, inbox, portions)
     return CUSTOMER_TOTALS.read(warehouse).drop("last_sale")
 
 
 def stream_feed_quality(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, portions: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    portions: int = 2,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Stream the feed into daily counts of copies, gaps, bad values, late and future sales."""
-    return FEED_QUALITY.read(_replay(spark, data_dir, output_dir, portions, start_feed_quality))
+    warehouse = working_copy(spark, data_dir, output_dir)
+    catch_up(warehouse, start_feed_quality, data_dir, inbox, portions)
+    return FEED_QUALITY.read(warehouse)

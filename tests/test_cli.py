@@ -8,9 +8,9 @@ import pytest
 
 from forecourt.cli import build_parser, main
 from forecourt.jobs import JOBS
-from forecourt.schema import COLORS
-from forecourt.sources.warehouse import read_table
-from tests.support import rows_of
+from forecourt.schema import COLORS, RAW_SALES, SALE_FEED
+from forecourt.sources.warehouse import Warehouse, read_table
+from tests.support import frame, line, rows_of, sale
 
 
 def test_help_lists_every_job(capsys):
@@ -38,3 +38,18 @@ def test_a_load_writes_its_warehouse_and_its_result(spark, awkward_dir, out, tmp
     added = set(rows_of(spark.read.parquet(saved)))
     assert {created_at for *_, created_at in added} == {datetime(2025, 5, 5)}
     assert added < set(rows_of(read_table(spark, out, COLORS)))
+
+
+def test_a_refused_load_ends_with_the_reason(spark, awkward_dir):
+    with pytest.raises(SystemExit, match="nothing was loaded: shop_colors: row 4000: name: missing"):
+        main(["load_colors", awkward_dir, "--strict"])
+
+
+def test_an_inbox_is_worked_off_run_by_run_and_then_compacted(spark, empty_dir, out, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for number in (1, 2):
+        frame(spark, SALE_FEED, [line(number, sale(number))]).write.mode("append").parquet(inbox)
+        main(["stream_land_sales", empty_dir, "--output-dir", out, "--inbox", inbox])
+    main(["compact_tables", empty_dir, "--output-dir", out])
+    assert len(Warehouse(spark, out).folders(RAW_SALES)) == 1
+    assert sorted(rows_of(read_table(spark, out, RAW_SALES), "id")) == [(1,), (2,)]

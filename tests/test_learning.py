@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 
 import numpy as np
@@ -172,6 +172,30 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, medium_dir):
     assert hits(recommended(spark, medium_dir)) > hits(baseline)
 
 
+def test_scoring_only_the_leaders_equals_scoring_every_model(spark, monkeypatch):
+    rng = Random(8)
+    owned = {customer: set(rng.sample(range(30), rng.randint(1, 4))) for customer in range(60)}
+    owned[60] = set(range(27))
+    ages = {(customer, model): rng.randint(1, 900) for customer in owned for model in owned[customer]}
+    weights = np.zeros(30)
+    for (_, model), age in ages.items():
+        weights[model] += 0.5 ** (age / recommendations.HALF_LIFE_DAYS) + recommendations.MIN_WEIGHT
+    shares, loyalty_odds = weights / weights.sum(), 0.2
+
+    def best(models: set[int]) -> list[int]:
+        def score(model: int) -> float:
+            of_brand = sum(other % 3 == model % 3 for other in models)
+            return shares[model] * (1 + loyalty_odds * of_brand / shares[model % 3 :: 3].sum())
+
+        return sorted(set(np.flatnonzero(shares)) - models, key=score, reverse=True)[:5]
+
+    monkeypatch.setattr(recommendations, "_loyalty_odds", lambda *_: loyalty_odds)
+    facts = [fact(0, model, 1, DEFAULT_CUTOFF - timedelta(age), who) for (who, model), age in ages.items()]
+    models = frame(spark, MODELS, [(model, model % 3, "", None, None) for model in range(30)])
+    found = recommendations.recommend(frame(spark, FACTS, facts), models, DEFAULT_CUTOFF, 5)
+    assert sorted(rows_of(found)) == [(c, *pick) for c in owned for pick in enumerate(best(owned[c]), 1)]
+
+
 def test_customers_get_five_sold_models_that_they_lack_or_all_there_are(big_spark, awkward_dir):
     owned, lists = purchases(awkward_dir, EARLIER), recommended(big_spark, awkward_dir)
     sold = set().union(*owned.values())

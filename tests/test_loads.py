@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from forecourt.plans import corrections, dimensions, facts, landing, normalize, repairs, workflows
+from forecourt.plans.housekeeping import unlisted_folders
 from forecourt.plans.load import RejectedRowsError, begin_load, read_set_aside
 from forecourt.plans.rewrite import delete_rows
 from forecourt.quality.checks import check_foreign_key, check_unique
@@ -263,6 +264,8 @@ def test_rebuilding_a_year_touches_no_other_years_folder(spark, awkward_dir, out
     assert_same_rows(facts.rewrite_sales_year(spark, awkward_dir, out), first)
     replaced = folders - set(Warehouse(spark, out).folders(FACTS))
     assert [folder.rpartition("/")[2] for folder in replaced] == ["sale_year=2022"]
+    clearable = tuple(unlisted_folders(Warehouse(spark, out), FACTS))
+    assert {folder for folder in folders if folder.startswith(clearable)} == replaced
 
 
 def test_a_year_without_good_sales_ends_up_empty(spark, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,7 +13,7 @@ from forecourt.plans.housekeeping import compact, unlisted_folders
 from forecourt.plans.landing import land_csv
 from forecourt.plans.load import begin_load
 from forecourt.schema import COLORS, COUNTRIES, RAW_SALES, SALE_FEED, SET_ASIDE, STORED_TABLES
-from forecourt.scratch import CHECKPOINT_SETTING, materialize
+from forecourt.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from forecourt.sources.catalog import Catalog
 from forecourt.sources.csv_files import UNREADABLE_LINE, read_csv, write_csv
 from forecourt.sources.warehouse import Warehouse, read_table, working_copy
@@ -103,6 +104,13 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_an_error():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(cluster, "step")
+
+
 def test_csv_round_trip_keeps_every_text(spark, tmp_path):
     # Made-up texts: all short mixes of the characters that CSV treats specially.
     letters = ['"', "\\", ",", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "𠬽"]

@@ -103,6 +103,11 @@ def test_normalizing_depends_on_neither_cuts_nor_compaction(spark, awkward_dir,
     assert len(Warehouse(spark, out).folders(FACTS)) == 2
 
 
+def test_normalizing_does_not_start_without_brands_and_colors(spark, tmp_path):
+    with pytest.raises(ValueError, match="brand and color lists"):
+        Outlet(spark, tmp_path, loads.start_normalizing).run()
+
+
 def test_replaying_an_archive_again_adds_nothing_but_a_later_one_does(spark, tmp_path, out):
     first = write_tables(tmp_path / "first", {SALE_FEED: [line(1, sale(1))]})
     later = write_tables(tmp_path / "later", {SALE_FEED: [line(2, sale(1, price="7")), line(3, sale(2))]})
