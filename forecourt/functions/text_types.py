@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from forecourt.schema import Field
 
+PROBLEMS = ("format", "overflow")
+
 _SHAPES = {
     "bigint": r"[+-]?[0-9]+",
     "decimal": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)",
@@ -39,9 +41,7 @@ def typed_value(field: Field) -> Column:
 
 
 def type_problem(field: Field) -> Column:
-    """`format` or `overflow` where a non-null text has no typed value, else null."""
-    if field.type == "string":
-        return F.lit(None).cast("string")
+    """One of `PROBLEMS` where the non-null text of a number or date has no value, else null."""
     failed = F.isnotnull(field.name) & typed_value(field).isNull()
     if field.type == "date":
         return F.when(failed, "format")

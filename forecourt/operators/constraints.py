@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from forecourt.functions.text_types import type_problem
 from forecourt.operators.joins import lookup, with_known_size
 from forecourt.schema import Field, Table
 
+# What can be wrong with a row: each problem's name, with a test for it that is never null.
+Problems = Mapping[str, Column]
+
 
 def with_defaults(rows: DataFrame, table: Table) -> DataFrame:
     """Add the defaulted and optional columns that `rows` omits. A null that was given stays."""
@@ -31,22 +36,27 @@ def cut_to_length(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
     )
 
 
-def broken_rules(fields: Iterable[Field]) -> Column:
-    """Names every rule that the row breaks, as in `price: missing`; null for a valid row."""
-    problems = []
+def broken_rules(fields: Iterable[Field]) -> dict[str, Column]:
+    """The ways in which a row can break the fields' rules, named as in `price: missing`."""
+    problems = {}
     for field in fields:
         if field.required:
-            problems.append(F.when(F.isnull(field.name), f"{field.name}: missing"))
+            problems[f"{field.name}: missing"] = F.isnull(field.name)
         if field.max_length:
-            problems.append(F.when(_is_too_long(field), f"{field.name}: too long"))
+            problems[f"{field.name}: too long"] = _is_too_long(field) & F.isnotnull(field.name)
         if field.check:
-            problems.append(F.when(~F.expr(field.check), f"{field.name}: out of range"))
-    return listed(problems)
+            problems[f"{field.name}: out of range"] = F.expr(f"({field.check}) IS FALSE")
+    return problems
+
+
+def has_any(problems: Problems) -> Column:
+    """Whether the row has one of the problems. It is a plain OR, which Parquet can skip files by."""
+    return reduce(or_, problems.values()) if problems else F.lit(False)
 
 
-def listed(problems: Sequence[Column]) -> Column:
-    """The non-null texts as one; null if there are none."""
-    return F.nullif(F.concat_ws(", ", *problems), F.lit(""))
+def named(problems: Problems) -> Column:
+    """The names of the row's problems, as one text."""
+    return F.concat_ws(", ", *(F.when(applies, name) for name, applies in problems.items()))
 
 
 def missing_values(rows: DataFrame, fields: Iterable[Field], keep: Sequence[str]) -> DataFrame:
@@ -146,7 +156,7 @@ def _per_field(
         for name, (failed, details) in tests.items()
     ]
     return (
-        rows.where(F.coalesce(*(F.when(failed, True) for failed, _ in tests.values())))
+        rows.where(reduce(or_, (failed for failed, _ in tests.values())))
         .select(*keep, F.inline(F.array(*findings)))
         .where(F.isnotnull("column_name"))
     )

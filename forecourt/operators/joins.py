@@ -46,8 +46,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         return rows.join(table, list(keys), how)
 
     salts = F.when(slicing.is_hot(), slicing.most_slices).otherwise(1)
-    # The input partition separates even identical rows, and stays the same in a retried task.
-    salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
+    # A row's ids tell it from most others, and its input partition from exact copies. Unlike a
+    # random salt, both are the same in a retried task.
+    ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(F.spark_partition_id(), *ids), salts))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.cars import with_car_parts
-from forecourt.operators.constraints import broken_rules, cut_to_length
+from forecourt.operators.constraints import Problems, broken_rules, cut_to_length, has_any
 from forecourt.plans.landing import complete_lines
 from forecourt.plans.load import FIXED_LOAD_TIME, Load, begin_load, refusal
 from forecourt.schema import (
@@ -40,7 +40,7 @@ def add_names(load: Load, table: Table, entries: DataFrame) -> DataFrame:
 
 def add_brands(load: Load, entries: DataFrame) -> DataFrame:
     """Add the listed brands. An entry whose country is not stored is set aside as unmatched."""
-    no_country = F.when(F.isnull("country_id"), "unknown country")
+    no_country = {"unknown country": F.isnull("country_id")}
     return _add(load, BRANDS, entries, _with_country_id(load, entries), "entry_no", no_country)
 
 
@@ -48,7 +48,7 @@ def add_all_brands_or_none(load: Load, entries: DataFrame) -> DataFrame:
     """Report on every entry, and add the brands unless a single one shows a `problem`."""
     problem = (
         F.when(F.isnull("name"), "null_name")
-        .when(broken_rules([BRANDS.field("name")]).isNotNull(), "long_name")
+        .when(has_any(broken_rules([BRANDS.field("name")])), "long_name")
         .when(F.isnull("country_id"), "unknown_country")
     )
     report = _with_country_id(load, entries).select(
@@ -98,7 +98,7 @@ def _add(
     source: DataFrame,
     candidates: DataFrame,
     order: str,
-    unmatched: Column | None = None,
+    unmatched: Problems | None = None,
 ) -> DataFrame:
     """Screen `candidates`, which are `source` plus the table's values, and insert the new ones."""
     fields = [f for f in table.fields if f.name not in (table.id_column, "created_at")]

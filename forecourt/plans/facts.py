@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.functions import money
 from forecourt.functions.cars import with_car_parts
 from forecourt.functions.dates import in_year
-from forecourt.operators.constraints import broken_rules, listed
+from forecourt.operators.constraints import broken_rules
 from forecourt.operators.sequences import number_rows
 from forecourt.plans.load import Load, begin_load, highest_id, refusal
 from forecourt.schema import BRANDS, COLORS, CUSTOMERS, FACTS, MODELS, RAW_SALES
@@ -74,7 +74,7 @@ def _as_facts(load: Load, sales: DataFrame, order: str) -> DataFrame:
     rows = with_id_of(rows, COLORS, read(COLORS), "color")
 
     parents = ("customer", "brand", "model", "color")
-    unmatched = listed([F.when(F.isnull(f"{name}_id"), f"unknown {name}") for name in parents])
+    unmatched = {f"unknown {name}": F.isnull(f"{name}_id") for name in parents}
     rejected = broken_rules(map(FACTS.field, ("price", "sale_date", "discount")))
     lineage = [field.name for field in FACTS.lineage if field.name in sales.columns]
     return rows.withColumn("sale_date", F.col("date")).select(

@@ -14,8 +14,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.text_types import type_problem, typed_value
-from forecourt.operators.constraints import broken_rules, listed, with_defaults
+from forecourt.functions.text_types import PROBLEMS, type_problem, typed_value
+from forecourt.operators.constraints import broken_rules, has_any, with_defaults
 from forecourt.operators.joins import lookup
 from forecourt.plans.load import FIXED_LOAD_TIME, Load, begin_load, refusal
 from forecourt.schema import RAW_SALES, SALE_FEED, SALE_TEXTS, Table
@@ -28,14 +28,18 @@ FEED_ARCHIVE = replace(SALE_FEED, name="feed_archive")
 LANDING_SNAPSHOTS = Table("landing_snapshots")
 
 
-def incompleteness() -> Column:
-    """The required sale columns that a line lacks; null for a complete line."""
+def is_complete() -> Column:
+    """Whether a line has all required sale columns."""
+    return ~has_any(_gaps())
+
+
+def _gaps() -> dict[str, Column]:
     return broken_rules(RAW_SALES.fields)
 
 
 def complete_lines(load: Load, lines: DataFrame) -> DataFrame:
     """The complete ones of the feed's `lines`. The others are set aside."""
-    checked = with_defaults(lines, RAW_SALES).select("*", refusal(lines, "line_id", incompleteness()))
+    checked = with_defaults(lines, RAW_SALES).select("*", refusal(lines, "line_id", _gaps()))
     return load.screen(RAW_SALES, checked, has_copies=True)
 
 
@@ -50,11 +54,14 @@ def land_texts(load: Load, texts: DataFrame) -> DataFrame:
     An omitted discount, be it an empty text or a missing column, is 0.
     """
     as_text = replace(RAW_SALES, fields=tuple(replace(f, type="string") for f in RAW_SALES.fields))
-    mistyped = [F.concat(F.lit(f"{f.name}: "), type_problem(f)) for f in RAW_SALES.fields]
+    findings = {field.name: type_problem(field) for field in RAW_SALES.fields if field.type != "string"}
+    mistyped = {
+        f"{name}: {kind}": finding.eqNullSafe(kind) for name, finding in findings.items() for kind in PROBLEMS
+    }
     checked = with_defaults(texts, as_text).select(
         "line_no",
         *(typed_value(field).alias(field.name) for field in RAW_SALES.fields),
-        refusal(texts, "line_no", listed([incompleteness(), *mistyped])),
+        refusal(texts, "line_no", _gaps() | mistyped),
     )
     return _land(load, load.screen(RAW_SALES, load.persist(checked)), ["line_no"])
 
@@ -62,9 +69,10 @@ def land_texts(load: Load, texts: DataFrame) -> DataFrame:
 def land_csv(load: Load, folder: str) -> DataFrame:
     """Land the feed lines in a folder of CSV files, and return the new sales."""
     lines = load.persist(read_csv(load.warehouse.spark, SALE_FEED, folder))
-    incomplete = broken_rules([SALE_FEED.field("line_id"), *RAW_SALES.fields])
-    problem = F.when(F.isnotnull(UNREADABLE_LINE), "unreadable line").otherwise(incomplete)
-    checked = lines.select("*", refusal(lines, "line_id", problem))
+    unreadable = F.isnotnull(UNREADABLE_LINE)
+    gaps = broken_rules([SALE_FEED.field("line_id")]) | _gaps()
+    problems = {"unreadable line": unreadable} | {name: gap & ~unreadable for name, gap in gaps.items()}
+    checked = lines.select("*", refusal(lines, "line_id", problems))
     return _land(load, load.screen(RAW_SALES, checked, has_copies=True), ["line_id"])
 
 
@@ -74,7 +82,7 @@ def land_whole_batches(load: Load, lines: DataFrame) -> DataFrame:
     Whether a batch is accepted does not depend on the others. So taking batches one after the
     other comes to giving each id to its first accepted batch, which needs no loop.
     """
-    distinct = lines.select("batch_id", "line_id", incompleteness().isNotNull().alias("bad")).distinct()
+    distinct = lines.select("batch_id", "line_id", has_any(_gaps()).alias("bad")).distinct()
     batches = materialize(
         distinct.groupBy("batch_id").agg(
             F.count("*").alias("line_count"),
@@ -82,9 +90,8 @@ def land_whole_batches(load: Load, lines: DataFrame) -> DataFrame:
             (~F.bool_or("bad")).alias("accepted"),
         )
     )
-    reason = F.when(~F.col("accepted"), F.coalesce(incompleteness(), F.lit("batch refused")))
     checked = lookup(lines, batches.select("batch_id", "accepted"), ["batch_id"]).select(
-        "*", refusal(lines, "line_id", reason)
+        "*", refusal(lines, "line_id", {"batch refused": ~F.col("accepted")} | _gaps())
     )
     landed = _land(load, load.screen(RAW_SALES, checked, has_copies=True), ["batch_id", "line_id"])
 

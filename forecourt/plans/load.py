@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.constraints import Problems, has_any, named
 from forecourt.operators.groups import first_per_key, stack
 from forecourt.operators.joins import absent_from
 from forecourt.operators.sequences import number_rows
@@ -157,23 +158,21 @@ def begin_load(
         load._release()
 
 
-def refusal(
-    source: DataFrame, row_id: str, rejected: Column, unmatched: Column | None = None
-) -> Column:
+def refusal(source: DataFrame, row_id: str, rejected: Problems, unmatched: Problems | None = None) -> Column:
     """The column that `Load.screen` acts on: null for a good row, else what to keep about it.
 
-    `rejected` gives the rules that a row breaks and `unmatched` the lookups that it misses, or
-    null. A row with both counts as unmatched. The record holds the columns of `source`.
+    `rejected` are the rules that a row may break and `unmatched` the lookups that it may miss.
+    A row with both counts as unmatched. The record holds the columns of `source`.
     """
-    unmatched = F.lit(None) if unmatched is None else unmatched
-    reason = F.coalesce(unmatched, rejected)
+    unmatched = unmatched or {}
+    is_unmatched = has_any(unmatched)
     details = F.struct(
         F.col(row_id).alias("row_id"),
-        F.when(unmatched.isNull(), "rejected").otherwise("unmatched").alias("status"),
-        reason.alias("reason"),
+        F.when(is_unmatched, "unmatched").otherwise("rejected").alias("status"),
+        F.when(is_unmatched, named(unmatched)).otherwise(named(rejected)).alias("reason"),
         F.to_json(F.struct(*source.columns), _RECORD_FORMAT).alias("record"),
     )
-    return F.when(reason.isNotNull(), details).alias("refusal")
+    return F.when(is_unmatched | has_any(rejected), details).alias("refusal")
 
 
 def _refused(table: Table, checked: DataFrame) -> DataFrame:

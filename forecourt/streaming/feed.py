@@ -30,7 +30,9 @@ def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
     A micro-batch takes everything that is new. So if each delivery is moved in as one folder,
     in order of its lines, no batch holds a line that is older than one of an earlier batch.
     """
-    return spark.readStream.schema(SALE_FEED.ddl).option("recursiveFileLookup", True).parquet(inbox)
+    # By default, Spark passes over a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.schema(SALE_FEED.ddl).parquet(inbox)
 
 
 def start_stream(

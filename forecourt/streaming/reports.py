@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions import cars, money
 from forecourt.operators.joins import with_known_size
-from forecourt.plans.landing import incompleteness
+from forecourt.plans.landing import is_complete
 from forecourt.schema import BRANDS, COUNTRIES
 from forecourt.snowflake import brand_countries
 from forecourt.sources.warehouse import Warehouse, read_tables, working_copy
@@ -155,7 +155,7 @@ def start_feed_quality(
     """
     day = F.col("received_at").cast("date")
     delay = F.datediff(day, "date")
-    tests = (F.lit(True), incompleteness().isNotNull(), ~money.in_range(), delay > late_days, delay < 0)
+    tests = (F.lit(True), ~is_complete(), ~money.in_range(), delay > late_days, delay < 0)
     is_first_sight = F.isnotnull("line_id") & (F.min("seen_at") == F.max("seen_at"))
     entries = (
         with_batch_time(lines)

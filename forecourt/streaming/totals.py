@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.groups import last_per_key, stack
 from forecourt.operators.joins import is_small, lookup, narrowed_to, with_known_size
-from forecourt.plans.landing import incompleteness
+from forecourt.plans.landing import is_complete
 from forecourt.schema import Field, Table
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.feed import Trigger, start_stream
@@ -100,7 +100,7 @@ def first_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     neither of which `dropDuplicates` does.
     """
     return (
-        with_batch_time(lines.where(incompleteness().isNull()))
+        with_batch_time(lines.where(is_complete()))
         .groupBy("id")
         .agg(
             F.min(F.struct("line_id", "seen_at", *columns)).alias("line"),

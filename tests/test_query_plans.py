@@ -8,8 +8,12 @@ import re
 import pytest
 
 from forecourt.jobs import JOBS
+from forecourt.operators.constraints import broken_rules
 from forecourt.plans.facts import assign_surrogate_keys
+from forecourt.plans.load import refusal
 from forecourt.reports import flat, listings, normalized
+from forecourt.schema import RAW_SALES, SALE_FEED
+from forecourt.sources.warehouse import read_table
 from tests.support import expected_sql, plan_of, rows_of, run_sql
 
 READ_ONLY_JOBS = [assign_surrogate_keys] + [
@@ -47,6 +51,13 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir, job, pushed,
     assert re.findall(r"(\w+):", re.search("ReadSchema: (.*)", plan)[1]) == columns
 
 
+@pytest.mark.parametrize("side, pushed", [("IS NULL", "IsNotNull(phone)"), ("IS NOT NULL", "IsNull(phone)")])
+def test_the_split_into_complete_and_refused_lines_reaches_the_scan(spark, small_dir, side, pushed):
+    feed = read_table(spark, small_dir, SALE_FEED)
+    checked = feed.select("*", refusal(feed, "line_id", broken_rules(RAW_SALES.fields)))
+    assert pushed in re.search("PushedFilters: (.*)", plan_of(checked.where(f"refusal {side}")))[1]
+
+
 def test_facts_are_grouped_before_they_are_joined(spark, small_dir):
     steps = re.findall(r"^\(\d+\) (\w+)", plan_of(normalized.brand_year_avg_price(spark, small_dir)), re.M)
     assert steps.index("HashAggregate") < steps.index("BroadcastHashJoin")

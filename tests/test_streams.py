@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from functools import partial
 from pathlib import Path
 
@@ -29,9 +31,10 @@ class Outlet:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.root)
 
-    def deliver(self, *lines: tuple) -> None:
+    def deliver(self, *lines: tuple, days_old: int = 0) -> None:
         file = self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet"
         pq.write_table(arrow_table(SALE_FEED, lines), file)
+        os.utime(file, (time.time(), time.time() - days_old * 86400))
         self.run()
 
     def run(self) -> None:
@@ -108,6 +111,13 @@ def test_normalizing_does_not_start_without_brands_and_colors(spark, tmp_path):
         Outlet(spark, tmp_path, loads.start_normalizing).run()
 
 
+def test_a_delivery_that_was_held_up_for_a_year_still_lands(spark, tmp_path):
+    outlet = Outlet(spark, tmp_path, loads.start_landing)
+    outlet.deliver(line(1, sale(1)))
+    outlet.deliver(line(2, sale(2)), days_old=365)
+    assert outlet.warehouse.read(RAW_SALES).count() == 2
+
+
 def test_replaying_an_archive_again_adds_nothing_but_a_later_one_does(spark, tmp_path, out):
     first = write_tables(tmp_path / "first", {SALE_FEED: [line(1, sale(1))]})
     later = write_tables(tmp_path / "later", {SALE_FEED: [line(2, sale(1, price="7")), line(3, sale(2))]})
