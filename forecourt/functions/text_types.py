@@ -22,7 +22,7 @@ _SHAPES = {
 
 def _text(field: Field) -> Column:
     """The text without outer spaces. An empty one was omitted, and takes the default if any."""
-    text = F.trim(field.name)
+    text = F.trim(F.col(field.name).cast("string"))
     if field.default is None:
         return text
     return F.when(text == "", str(field.default)).otherwise(text)
@@ -40,9 +40,9 @@ def typed_value(field: Field) -> Column:
     return F.when(_is_well_formed(field), _text(field).try_cast(field.type))
 
 
-def type_problem(field: Field) -> Column:
-    """One of `PROBLEMS` where the non-null text of a number or date has no value, else null."""
-    failed = F.isnotnull(field.name) & typed_value(field).isNull()
+def type_problem(field: Field, value: Column) -> Column:
+    """One of `PROBLEMS` where the non-null text of a number or date has a null `typed_value`."""
+    failed = F.isnotnull(field.name) & value.isNull()
     if field.type == "date":
         return F.when(failed, "format")
     return F.when(failed, F.when(_is_well_formed(field), "overflow").otherwise("format"))

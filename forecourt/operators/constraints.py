@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text_types import type_problem
+from forecourt.functions.text_types import type_problem, typed_value
 from forecourt.operators.joins import lookup, with_known_size
 from forecourt.schema import Field, Table
 
@@ -85,7 +85,7 @@ def texts_too_long(rows: DataFrame, fields: Iterable[Field], keep: Sequence[str]
 
 def mistyped_texts(rows: DataFrame, fields: Iterable[Field], keep: Sequence[str]) -> DataFrame:
     """The `keep` columns, `column_name`, `bad_value` and `reason` of each text that won't type."""
-    problems = {field.name: type_problem(field) for field in fields if field.type != "string"}
+    problems = {f.name: type_problem(f, typed_value(f)) for f in fields if f.type != "string"}
     tests = {
         name: (problem.isNotNull(), [F.col(name).alias("bad_value"), problem.alias("reason")])
         for name, problem in problems.items()

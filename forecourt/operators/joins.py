@@ -68,4 +68,6 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
 
 def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch`, which has one per key, whose key is not in `stored`."""
-    return batch.join(narrowed_to(stored.select(*keys), batch, keys), list(keys), "left_anti")
+    known = stored.select(*keys)
+    known = F.broadcast(known) if is_small(known) else narrowed_to(known, batch, keys).distinct()
+    return batch.join(known, list(keys), "left_anti")

@@ -53,16 +53,15 @@ def land_texts(load: Load, texts: DataFrame) -> DataFrame:
 
     An omitted discount, be it an empty text or a missing column, is 0.
     """
-    as_text = replace(RAW_SALES, fields=tuple(replace(f, type="string") for f in RAW_SALES.fields))
-    findings = {field.name: type_problem(field) for field in RAW_SALES.fields if field.type != "string"}
+    values = F.struct(*(typed_value(field).alias(field.name) for field in RAW_SALES.fields))
     mistyped = {
-        f"{name}: {kind}": finding.eqNullSafe(kind) for name, finding in findings.items() for kind in PROBLEMS
+        f"{field.name}: {kind}": type_problem(field, F.col("typed")[field.name]).eqNullSafe(kind)
+        for field in RAW_SALES.fields
+        for kind in PROBLEMS
+        if field.type != "string"
     }
-    checked = with_defaults(texts, as_text).select(
-        "line_no",
-        *(typed_value(field).alias(field.name) for field in RAW_SALES.fields),
-        refusal(texts, "line_no", _gaps() | mistyped),
-    )
+    typed = with_defaults(texts, RAW_SALES).withColumn("typed", values)
+    checked = typed.select("line_no", "typed.*", refusal(texts, "line_no", _gaps() | mistyped))
     return _land(load, load.screen(RAW_SALES, load.persist(checked)), ["line_no"])
 
 

@@ -113,12 +113,11 @@ class Load:
         The table is scanned only the first time. A job that deletes rows calls this beforehand,
         so that their ids stay retired.
         """
-        progress, counter = self.warehouse.progress, f"last_id/{table.name}"
-        last_id = progress.get(counter)
+        last_id = self.warehouse.last_ids.get(table.name)
         if last_id is None:
             is_empty = not self.warehouse.folders(table)
             last_id = 0 if is_empty else highest_id(self.warehouse.read(table), table)
-        progress[counter] = last_id + count
+        self.warehouse.last_ids[table.name] = last_id + count
         return last_id
 
     def _fail_if_strict(self, table: Table, checked: DataFrame) -> None:

@@ -23,6 +23,7 @@ from forecourt.schema import (
     SALE_FEED,
     SHOP_TABLES,
     STORED_TABLES,
+    Table,
 )
 from forecourt.session import run_together
 from forecourt.snowflake import describe_facts, join_dimensions
@@ -63,10 +64,16 @@ def rebuild_warehouse(load: Load, sales: DataFrame, lists: Sequence[DataFrame])
     return rebuild_facts(load, sales)
 
 
-def load_in_steps(
-    warehouse: Warehouse, sales: DataFrame, name: str, stop_after: str | None = None
-) -> None:
-    """Load customers, models and facts one by one, going on from where the load `name` stopped.
+def register_load(warehouse: Warehouse, name: str, source: Warehouse) -> None:
+    """Note that the load `name` is to take the flat sales of `source` as they are now."""
+    pinned, folders = _input_of(name), source.folders(RAW_SALES)
+    if warehouse.has(pinned) and warehouse.folders(pinned) != folders:
+        raise ValueError(f"the load {name!r} was started on other sales; give this one its own name")
+    warehouse.set_folders(pinned, folders)
+
+
+def continue_load(warehouse: Warehouse, name: str, stop_after: str | None = None) -> None:
+    """Add the customers, models and facts of a registered load, going on from where it stopped.
 
     A step's rows and the note that it is done are published together, so a crash at any moment
     loses at most the work of one step, and no step is applied twice. `stop_after` pauses the
@@ -77,7 +84,7 @@ def load_in_steps(
     for step, add in RESUMABLE_STEPS.items():
         if f"load/{name}/{step}" not in warehouse.progress:
             with begin_load(warehouse) as load:
-                add(load, sales)
+                add(load, warehouse.read(_input_of(name)))
                 warehouse.progress[f"load/{name}/{step}"] = 1
         if step == stop_after:
             return
@@ -85,6 +92,10 @@ def load_in_steps(
         warehouse.progress[f"load/{name}/finished"] = 1
 
 
+def _input_of(name: str) -> Table:
+    return Table(f"load/{name}/input", RAW_SALES.fields)
+
+
 def normalize_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -151,9 +162,9 @@ def resume_interrupted_load(
     The load stops after the customers, and again after the facts but before it is noted as
     finished. Each sitting opens the warehouse afresh and knows only what is stored there.
     """
-    root = working_copy(spark, data_dir, output_dir, *FACT_LOAD_TABLES).root
+    warehouse = working_copy(spark, data_dir, output_dir, *FACT_LOAD_TABLES)
+    register_load(warehouse, name, Warehouse(spark, data_dir))
     for stop_after in ("customers", "facts", None):
-        sales = read_table(spark, data_dir, RAW_SALES)
-        load_in_steps(Warehouse(spark, root), sales, name, stop_after)
-    facts = read_table(spark, root, FACTS)
+        continue_load(Warehouse(spark, warehouse.root), name, stop_after)
+    facts = read_table(spark, warehouse.root, FACTS)
     return yearly_totals(facts, customers="customer_id", models="model_id")

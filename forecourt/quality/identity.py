@@ -80,8 +80,9 @@ def match_buyers(sales: DataFrame, customers: DataFrame) -> DataFrame:
         lambda: materialize(_one_customer_per_key(_match_keys(stored, "customer_id", buyers, F.lit(True)))),
     )
     found = lookup(asked, known, _MATCH_KEY).select("first_sale_id", "rule", "customer_id", "candidates")
-    best = first_per_key(found, ["first_sale_id"], ["rule", "customer_id", "candidates"])
-    return buyers.join(best, "first_sale_id", "left").select(
+    best = materialize(first_per_key(found, ["first_sale_id"], ["rule", "customer_id", "candidates"]))
+    as_stored = stored.selectExpr("customer_id", "person_name AS customer_name", "phone AS customer_phone")
+    return buyers.join(lookup(best, as_stored, ["customer_id"]), "first_sale_id", "left").select(
         "person_name",
         "phone",
         "first_sale_id",
@@ -89,6 +90,8 @@ def match_buyers(sales: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_id",
         F.get(array_literal(MATCH_RULES, "string"), "rule").alias("match_rule"),
         "candidates",
+        "customer_name",
+        "customer_phone",
     )
 
 

@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 class _Manifest:
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
+    last_ids: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
 
@@ -46,9 +47,14 @@ class Warehouse:
         self._manifest = _Manifest(**(json.loads(self.files.read_text(latest)) if latest else {}))
         self._in_transaction = False
 
+    @property
+    def last_ids(self) -> dict[str, int]:
+        """The highest id that each table has ever issued, as far as it has been noted."""
+        return self._manifest.last_ids
+
     @property
     def progress(self) -> dict[str, int]:
-        """Counters that are published with the data: last ids, steps done and stream batches."""
+        """Counters that jobs publish with their data, such as steps done and stream batches."""
         return self._manifest.progress
 
     def has(self, table: Table) -> bool:
@@ -75,6 +81,8 @@ class Warehouse:
             for table in tables:
                 if not self.has(table):
                     self.set_folders(table, like.folders(table) if like else [])
+                    if like and table.name in like.last_ids:
+                        self.last_ids[table.name] = like.last_ids[table.name]
 
     def set_folders(self, table: Table, folders: Sequence[str]) -> None:
         """Make the table consist of Parquet folders that are already written."""
@@ -96,7 +104,9 @@ class Warehouse:
 
         Declared columns are matched by name and cast to their type. Any others are stored and
         returned too, but `read` leaves them out.
-        `partitions` maps columns to write subfolders by to the value that joins the table, or `*`.
+
+        `partitions` names columns to write subfolders by, each with the value whose subfolder
+        becomes part of the table, or `*` for all.
         """
         if table.fields:
             declared = [f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in table.fields]

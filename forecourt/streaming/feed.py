@@ -49,7 +49,9 @@ def start_stream(
     with its changes, so a batch that is already in the warehouse is recognized and skipped.
     As the root's only writer, the stream itself compacts the tables that it `appends_to`.
     """
-    counter = f"stream/{name}"
+    counter, checkpoint = f"stream/{name}", f"{warehouse.root}/_checkpoints/{name}"
+    if counter in warehouse.progress and not warehouse.files.exists(checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so new batches would be taken for old ones")
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= warehouse.progress.get(counter, -1):
@@ -65,7 +67,9 @@ def start_stream(
 
     return (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
+        # Spark refuses a second running stream of the same name, and so a second writer.
+        .queryName(f"forecourt {warehouse.root}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(apply_once)
         .start()

@@ -43,7 +43,8 @@ def test_each_buyer_is_linked_on_the_strongest_ground(request, session):
     sales = [sale(n, person_name=name, phone=phone) for n, (name, phone) in enumerate([*LINKS, *LINKS])]
     customers = frame(session, CUSTOMERS, [(*row, None) for row in STORED])
     found = rows_of(match_buyers(frame(session, RAW_SALES, sales), customers))
-    assert len(found) == len(LINKS) and {row[:2]: row[4:] for row in found} == LINKS
+    assert len(found) == len(LINKS) and {row[:2]: row[4:7] for row in found} == LINKS
+    assert {(row[4], *row[7:]) for row in found} <= {*STORED, (None, None, None)}
 
 
 def test_deliberately_garbled_customers_are_found_again(spark, small_dir):

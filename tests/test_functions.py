@@ -124,5 +124,5 @@ def test_spellings_of_a_name_fold_to_one(spark):
 def test_typing_of_text(spark, column, outcomes):
     field = RAW_SALES.field(column)
     texts = columns_frame(spark, **{column: list(outcomes)})
-    found = rows_of(texts.select(F.col(column), typed_value(field), type_problem(field)))
+    found = rows_of(texts.select(F.col(column), typed_value(field), type_problem(field, typed_value(field))))
     assert {text: problem or value for text, value, problem in found} == outcomes

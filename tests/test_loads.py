@@ -189,18 +189,19 @@ def test_the_id_of_a_merged_customer_is_not_issued_again(spark, tmp_path, out):
     tables = {CUSTOMERS: [(1, "Ann", "+1-0", None), (2, "Ann", "+1 0", None)], RAW_SALES: [sale(1)]}
     source = write_tables(tmp_path / "source", tables)
     repairs.merge_duplicate_customers(spark, source, out)
-    assert rows_of(dimensions.load_customers(spark, source, out), "customer_id") == [(3,)]
+    for root in (working_copy(spark, out, None, CUSTOMERS).root, out):
+        assert rows_of(dimensions.load_customers(spark, source, root), "customer_id") == [(3,)]
 
 
 def test_a_load_survives_a_crash_before_each_step_is_published(spark, awkward_dir, out, monkeypatch):
-    working_copy(spark, awkward_dir, out, *facts.FACT_LOAD_TABLES)
-    sales = read_table(spark, awkward_dir, RAW_SALES)
+    warehouse = working_copy(spark, awkward_dir, out, *facts.FACT_LOAD_TABLES)
+    normalize.register_load(warehouse, "night", Warehouse(spark, awkward_dir))
     customers = None
     for step in (*normalize.RESUMABLE_STEPS, None):
         with monkeypatch.context() as patch, pytest.raises(ConnectionError):
             patch.setattr(Warehouse, "_publish", crash)
-            normalize.load_in_steps(Warehouse(spark, out), sales, "night")
-        normalize.load_in_steps(Warehouse(spark, out), sales, "night", stop_after=step)
+            normalize.continue_load(Warehouse(spark, out), "night")
+        normalize.continue_load(Warehouse(spark, out), "night", stop_after=step)
         customers = customers or read_table(spark, out, CUSTOMERS)
 
     assert_same_rows(read_table(spark, out, CUSTOMERS), customers)
@@ -208,6 +209,12 @@ def test_a_load_survives_a_crash_before_each_step_is_published(spark, awkward_di
     assert_same_rows(totals, run_sql(awkward_dir, expected_sql(normalize.resume_interrupted_load)))
 
 
+def test_a_load_cannot_be_resumed_on_other_sales(spark, awkward_dir, empty_dir, out):
+    normalize.register_load(Warehouse(spark, out), "night", Warehouse(spark, awkward_dir))
+    with pytest.raises(ValueError, match="other sales"):
+        normalize.resume_interrupted_load(spark, empty_dir, out, "night")
+
+
 def test_the_summary_follows_a_sale_through_several_corrections(spark, tmp_path):
     root = write_tables(tmp_path, {RAW_SALES: [sale(1), sale(2, "Zz Yy, red")]})
     warehouse = Warehouse(spark, root)

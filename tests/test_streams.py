@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import IllegalArgumentException, StreamingQueryException
 
 from forecourt.schema import BRANDS, COUNTRIES, FACTS, RAW_SALES, SALE_FEED
 from forecourt.sources.warehouse import Warehouse, read_table, read_tables
@@ -111,6 +111,23 @@ def test_normalizing_does_not_start_without_brands_and_colors(spark, tmp_path):
         Outlet(spark, tmp_path, loads.start_normalizing).run()
 
 
+def test_a_warehouse_takes_one_stream_at_a_time(spark, tmp_path, out):
+    warehouse, lines = Warehouse(spark, out), read_feed(spark, str(tmp_path))
+    running = loads.start_landing(warehouse, lines, {"processingTime": "1 hour"})
+    try:
+        with pytest.raises(IllegalArgumentException, match="already active"):
+            reports.start_feed_quality(warehouse, lines)
+    finally:
+        running.stop()
+
+
+def test_a_stream_does_not_start_over_without_its_checkpoint(spark, tmp_path, out):
+    warehouse = Warehouse(spark, out)
+    warehouse.progress["stream/landing"] = 5
+    with pytest.raises(FileNotFoundError, match="_checkpoints/landing"):
+        loads.start_landing(warehouse, read_feed(spark, str(tmp_path)))
+
+
 def test_a_delivery_that_was_held_up_for_a_year_still_lands(spark, tmp_path):
     outlet = Outlet(spark, tmp_path, loads.start_landing)
     outlet.deliver(line(1, sale(1)))
