@@ -45,7 +45,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if not slicing.cuts:
         return rows.join(table, list(keys), how)
 
-    salts = F.when(slicing.is_hot(), slicing.most_slices).otherwise(1)
+    salts = slicing.slice_count()
     # A row's ids tell it from most others, and its input partition from exact copies. Unlike a
     # random salt, both are the same in a retried task.
     ids = [name for name, kind in rows.dtypes if kind == "bigint"]

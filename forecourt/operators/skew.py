@@ -39,13 +39,22 @@ class Slicing:
     position: Sequence[Column]
     cuts: Sequence[tuple[int, ...]]
 
-    @property
-    def most_slices(self) -> int:
-        """The number of slices of the hottest key."""
-        return 1 + max(Counter(cut[0] for cut in self.cuts).values(), default=0)
+    def slice_count(self) -> Column:
+        """The number of slices of the row's key.
+
+        Spark searches a map from end to end, so the hot keys are spread over many tiny maps.
+        """
+        cuts_per_key = Counter(cut[0] for cut in self.cuts)
+        buckets = [{} for _ in range(len(cuts_per_key) + 1)]
+        for key_hash, cuts in cuts_per_key.items():
+            buckets[key_hash % len(buckets)][key_hash] = cuts + 1
+        maps = array_literal(buckets, "map<string, int>").cast("array<map<bigint, int>>")
+        own_hash = self.position[0]
+        own_map = F.get(maps, F.pmod(own_hash, len(buckets)).cast("int"))
+        return F.coalesce(F.try_element_at(own_map, own_hash), F.lit(1))
 
     def is_hot(self) -> Column:
-        return self.position[0].isin(sorted({cut[0] for cut in self.cuts}))
+        return self.slice_count() > 1
 
     def slice_number(self) -> Column:
         """A number that rises with `order` within a hot key, and is -1 for other keys.
@@ -78,7 +87,7 @@ def slice_groups(
     position = [key_hash, *(F.unix_date(c) if types[c] == "date" else F.col(c) for c in order)]
 
     row_count = rows.count() if row_count is None else row_count
-    slices = _slice_count(rows, row_count)
+    slices = _slices_wanted(rows, row_count)
     if slices < 2:
         return Slicing(keys, order, position, [])
 
@@ -94,7 +103,7 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
-def _slice_count(rows: DataFrame, row_count: int) -> int:
+def _slices_wanted(rows: DataFrame, row_count: int) -> int:
     conf = rows.sparkSession.conf
     min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     partitions = int(conf.get("spark.sql.shuffle.partitions"))

@@ -138,7 +138,7 @@ def _match_keys(people: DataFrame, id_column: str, others: DataFrame, by_name: C
 
 
 def _shortened(people: DataFrame, text: str, others: DataFrame, shared: str) -> DataFrame:
-    """A row for each `shortened` form of `text`: whole, or without one of its characters.
+    """A row for each form of `text`, whole or without one character, with its hash as `shortened`.
 
     This is only done where one of the `others` has the same `shared` value with a different text
     that is nearly long enough, since no other row could gain a match from it.
@@ -148,9 +148,11 @@ def _shortened(people: DataFrame, text: str, others: DataFrame, shared: str) ->
         F.min(digest).alias("lowest"), F.max(digest).alias("highest"), F.max(length).alias("longest")
     )
     differs = (digest != F.col("lowest")) | (digest != F.col("highest"))
-    forms = F.transform(
-        F.sequence(F.lit(1), length + 1), lambda gap: names.in_word_order(F.overlay(text, F.lit(""), gap, 1))
-    )
+
+    def form_without(gap: Column) -> Column:
+        return F.hex(F.xxhash64(names.in_word_order(F.overlay(text, F.lit(""), gap, 1))))
+
+    forms = F.transform(F.sequence(F.lit(1), length + 1), form_without)
     return (
         lookup(people, seen, [shared])
         .where(differs & (length <= F.col("longest") + 1))

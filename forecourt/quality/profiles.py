@@ -57,7 +57,6 @@ def measure_dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> D
     - `group_count`: the determinant's distinct values;
     - `violating_groups`: those that occur with more than one dependent value;
     - `violating_rows`: the fewest rows to remove for the dependency to hold;
-    - `coverage`: the share of rows whose determinant value is repeated, and so is evidence;
     - `agreement`: the chance that two rows of a repeated value agree. Each value weighs the
       same, so that one fleet buyer does not decide the matter.
     """
@@ -84,7 +83,6 @@ def measure_dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> D
         F.count("*").alias("group_count"),
         F.count_if(size > F.col("majority")).alias("violating_groups"),
         F.sum(size - F.col("majority")).alias("violating_rows"),
-        (F.sum(F.when(size > 1, size)) / F.sum(size)).alias("coverage"),
         F.avg(F.try_divide("agreeing", size * (size - 1.0))).alias("agreement"),
     )
 
@@ -117,4 +115,4 @@ def functional_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each descriptive attribute of the flat sales determines each other one."""
     attributes = sale_attributes(read_table(spark, data_dir, RAW_SALES))
     pairs = list(combinations(DESCRIPTIVE_ATTRIBUTES, 2))
-    return measure_dependencies(attributes, pairs).drop("coverage", "agreement")
+    return measure_dependencies(attributes, pairs).drop("agreement")

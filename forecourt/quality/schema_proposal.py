@@ -51,32 +51,33 @@ class Dimension:
 def propose_schema(rows: DataFrame, min_agreement: float = MIN_AGREEMENT) -> DataFrame:
     """One row for each column of each proposed table, with the evidence for placing it there.
 
-    Entered data is never clean, so a dependency counts if its `agreement` is `min_agreement` or
-    more; `violating_rows` says how many rows the split would overrule.
+    Entered data is never clean, so a dependency counts if its `agreement` goes `min_agreement` of
+    the way from chance to 1. `violating_rows` says how many rows the split would overrule.
     """
     screens = _screen_columns(rows)
     row_count = max((screen.row_count for screen in screens.values()), default=0)
     keys = [name for name, screen in screens.items() if screen.non_null_values == row_count]
-    varying = [name for name, screen in screens.items() if screen.group_count > 1]
 
-    def may_hold(determinant: str, dependent: str) -> bool:
-        screen = screens[determinant]
-        return screen.coverage >= MIN_COVERAGE and screen.ceilings[dependent] >= min_agreement
-
-    pairs = [(a, b) for a, b in combinations(varying, 2) if may_hold(a, b) or may_hold(b, a)]
-    holding = {
-        pair: measure
-        for pair, measure in _measure(rows, pairs).items()
-        if measure.coverage >= MIN_COVERAGE and measure.agreement >= min_agreement
-    }
+    def holds(determinant: str, dependent: str, agreement: float | None) -> bool:
+        chance = screens[dependent].chance_agreement
+        is_covered = screens[determinant].coverage >= MIN_COVERAGE
+        return is_covered and agreement > chance + min_agreement * (1 - chance)
+
+    pairs = [
+        (a, b)
+        for a, b in combinations(screens, 2)
+        if holds(a, b, screens[a].ceilings[b]) or holds(b, a, screens[b].ceilings[a])
+    ]
+    holding = {pair: found for pair, found in _measure(rows, pairs).items() if holds(*pair, found.agreement)}
     dimensions = _group_into_dimensions(holding)
     _widen_keys(rows, dimensions)
     return literal_rows(rows.sparkSession, PROPOSAL, _describe(dimensions, rows.columns, keys[:1], row_count))
 
 
 def _screen_columns(rows: DataFrame) -> dict[str, Row]:
-    """Each column's counts and `coverage`, and `ceilings` on the agreement of all others under it.
+    """Each column's counts, and `ceilings` on the agreement of all others under it.
 
+    `coverage` is the share of rows whose value is repeated, and so is evidence.
     A ceiling is the agreement in one bit of the other column's hash, which equal values always
     share. It takes a single counter per group, so no pair of columns has to be grouped.
     """
@@ -98,7 +99,7 @@ def _screen_columns(rows: DataFrame) -> dict[str, Row]:
 
     screens = groups.groupBy("number").agg(
         F.sum(size).alias("row_count"),
-        F.count("*").alias("group_count"),
+        (F.sum(F.pow(size, 2)) / F.pow(F.sum(size), 2)).alias("chance_agreement"),
         F.count("value").alias("non_null_values"),
         (1 - F.count_if(size == 1) / F.sum(size)).alias("coverage"),
         F.struct(*(ceiling(F.col("ones")[n]).alias(c) for n, c in enumerate(columns))).alias("ceilings"),

@@ -86,11 +86,12 @@ def test_a_planted_snowflake_is_found_despite_noise(spark):
         state=[town // 15 or None for town in towns],
         amount=[rng.randrange(50) for _ in towns],
         currency=["coin"] * 3000,
+        refunded=[rng.random() < 0.02 for _ in towns],
     )
     assert layout(propose_schema(rows)) == {
         "dim_county": {"*county", "state"},
         "dim_town": {"*town", "county>dim_county"},
-        "facts": {"*ticket", "town>dim_town", "amount", "currency"},
+        "facts": {"*ticket", "town>dim_town", "amount", "currency", "refunded"},
     }
 
 

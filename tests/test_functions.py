@@ -107,6 +107,7 @@ def test_phone_digits_and_dial_codes(spark):
 
 
 def test_spellings_of_a_name_fold_to_one(spark):
+    # A made-up name.
     spellings = ["Zoë d'Arn", "ZOË  DARN", " d’Arn, zoe", "Ｚｏｅ\tdarn"]
     folded = columns_frame(spark, name=spellings).select(names.in_word_order(names.folded("name")))
     assert set(rows_of(folded)) == {("darn zoe",)}
