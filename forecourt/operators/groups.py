@@ -59,7 +59,7 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str, band_width: i
     that holds the middle row; a second counts rows per value inside that band. A window thus
     sees no more rows than the type has bands, or a band has values.
     """
-    banded = rows.select(*keys, value, F.floor(F.floor(value) / band_width).alias("band"))
+    banded = rows.select(*keys, value, F.expr(f"CAST(`{value}` AS bigint) div {band_width}").alias("band"))
     bands = banded.groupBy(*keys, "band").count()
     middle = F.shiftright(F.sum("count").over(Window.partitionBy(*keys)) + 1, 1)
     middle_band = _holding_rank(bands.withColumn("rank", middle), keys, "band")

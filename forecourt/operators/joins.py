@@ -24,7 +24,7 @@ def is_small(rows: DataFrame) -> bool:
 
 def with_known_size(rows: DataFrame) -> DataFrame:
     """Write out a summary of a large table, so that a later join sees its true size."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if is_small(rows) else materialize(rows.hint("rebalance"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

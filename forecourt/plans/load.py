@@ -132,7 +132,8 @@ class Load:
         rows = stack(self._set_aside).withColumn("fingerprint", fingerprint)
         if self.warehouse.has(SET_ASIDE):
             rows = absent_from(rows, self.warehouse.read(SET_ASIDE), SET_ASIDE.natural_key)
-        self.warehouse.append(SET_ASIDE, self.stamp(rows))
+        # A few rows from each of many tasks would otherwise make as many tiny files.
+        self.warehouse.append(SET_ASIDE, self.stamp(rows).hint("rebalance"))
 
     def _release(self) -> None:
         for rows in reversed(self._persisted):

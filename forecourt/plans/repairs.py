@@ -80,7 +80,8 @@ def remove_repeated_facts(
     warehouse = working_copy(spark, data_dir, output_dir, FACTS)
     with begin_load(warehouse) as load:
         load.reserve_ids(FACTS)
-        repeats = warehouse.append(REMOVED_FACTS, find_repeated_facts(warehouse.read(FACTS)))
+        found = find_repeated_facts(warehouse.read(FACTS.with_lineage))
+        repeats = warehouse.append(REMOVED_FACTS, found.hint("rebalance"))
         delete_rows(warehouse, FACTS, repeats.select("sale_id"))
     return repeats.select("sale_id", "kept_sale_id", "price")
 
