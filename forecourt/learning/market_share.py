@@ -75,6 +75,9 @@ def _settle_on_spark(flows: DataFrame) -> DataFrame:
 
 
 def brand_long_run_share(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
-    """The share that each brand would end up with if customers kept switching as they have."""
+    """The share that each brand would end up with if customers kept switching as they have.
+
+    A brand whose long-run share is above its present one is winning more owners than it loses.
+    """
     moves = count_brand_moves(*read_tables(spark, data_dir, FACTS, MODELS, BRANDS))
     return settle_shares(moves, damping)

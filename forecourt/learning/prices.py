@@ -132,7 +132,10 @@ def _share_paid() -> Column:
 def predict_sale_price(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Learn prices from the sales before `cutoff`, store the model, and price the later sales."""
+    """Learn prices from the sales before `cutoff`, store the model, and price the later sales.
+
+    The real price stands beside each prediction, so the result doubles as a test of the model.
+    """
     sales = read_table(spark, data_dir, RAW_SALES).where(money.in_range())
     fitted = fit_price_model(sales.where(F.col("date") < cutoff))
     stored = working_copy(spark, data_dir, output_dir).replace(PRICE_MODEL, fitted)

@@ -68,6 +68,9 @@ def score_repeat_purchases(facts: DataFrame, cutoff: date) -> DataFrame:
 def predict_repeat_purchase(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Score each customer's chance of buying in the year from `cutoff`, beside what happened."""
+    """Score each customer's chance of buying in the year from `cutoff`, beside what happened.
+
+    The scores rank customers for a campaign; `bought_again` lets them be checked.
+    """
     scored = score_repeat_purchases(read_table(spark, data_dir, FACTS), cutoff)
     return scored.select("customer_id", "past_sales", "bought_again", "probability")

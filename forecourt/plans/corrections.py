@@ -107,7 +107,11 @@ def _add_up(entries: DataFrame) -> DataFrame:
 
 
 def upsert_sale_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the feed into the flat table, latest line winning; return the table with outcomes."""
+    """Merge the feed into the flat table, latest line winning; return the table with outcomes.
+
+    A correction replaces the whole row, nulls included. Readers see the old table until the new one
+    is complete.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, RAW_SALES)
     with begin_load(warehouse) as load:
         changes = merge_corrections(load, read_table(spark, data_dir, SALE_FEED))
@@ -119,7 +123,10 @@ def upsert_sale_corrections(spark: SparkSession, data_dir: str, output_dir: str
 def refresh_brand_year_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored brand and year summary up to date with the feed, building it if needed."""
+    """Bring the stored brand and year summary up to date with the feed, building it if needed.
+
+    A correction may move a sale to another brand or year; a row that loses its last sale goes.
+    """
     source, warehouse = Warehouse(spark, data_dir), working_copy(spark, data_dir, output_dir)
     if not warehouse.has(BRAND_YEAR_SUMMARY):
         build_summary(warehouse, source)

@@ -140,7 +140,10 @@ def load_brands(
     output_dir: str | None = None,
     loaded_at: datetime | None = FIXED_LOAD_TIME,
 ) -> DataFrame:
-    """Add the listed brands that are new and have a stored country, and return them."""
+    """Add the listed brands that are new and have a stored country, and return them.
+
+    A stored brand keeps its country, whatever the list now says.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, COUNTRIES, BRANDS)
     with begin_load(warehouse, loaded_at) as load:
         added = add_brands(load, read_table(spark, data_dir, BRAND_LIST))
@@ -148,7 +151,10 @@ def load_brands(
 
 
 def load_brands_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the brand list only if all of it is sound, and return the finding for each entry."""
+    """Add the brand list only if all of it is sound, and return the finding for each entry.
+
+    Unlike `load_brands`, it never leaves a list half loaded, and it names all problems in one go.
+    """
     with begin_load(working_copy(spark, data_dir, output_dir, COUNTRIES, BRANDS)) as load:
         return add_all_brands_or_none(load, read_table(spark, data_dir, BRAND_LIST))
 
@@ -160,7 +166,11 @@ def load_customers(
     loaded_at: datetime | None = FIXED_LOAD_TIME,
     strict: bool = False,
 ) -> DataFrame:
-    """Add a customer for each phone of the flat sales that is new, and return them."""
+    """Add a customer for each phone of the flat sales that is new, and return them.
+
+    A known phone keeps its stored name. A sale whose name or phone is too long is set aside, and the
+    phone's next sale names it.
+    """
     with begin_load(working_copy(spark, data_dir, output_dir, CUSTOMERS), loaded_at, strict) as load:
         added = add_customers(load, read_table(spark, data_dir, RAW_SALES))
     return added.select(*CUSTOMERS.columns)

@@ -66,7 +66,10 @@ def name_versions(sales: DataFrame) -> DataFrame:
 def customer_name_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write and return every name that each phone has had, with the period in which it held."""
+    """Write and return every name that each phone has had, with the period in which it held.
+
+    A name that returns after another is a new version. The current one has no `valid_to`.
+    """
     versions = name_versions(read_table(spark, data_dir, RAW_SALES))
     return working_copy(spark, data_dir, output_dir).replace(NAME_HISTORY, versions)
 
@@ -81,7 +84,11 @@ def flatten_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_sales_ledger(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write and return one wide table of the warehouse's facts and the still flat sales."""
+    """Write and return one wide table of the warehouse's facts and the still flat sales.
+
+    It gives other teams every sale in one place without any joins. `source` and `row_id` lead back to
+    the original row.
+    """
     flat = with_car_parts(read_table(spark, data_dir, RAW_SALES)).withColumnsRenamed(
         {"id": "row_id", "date": "sale_date", "brand_origin": "country"}
     )

@@ -90,7 +90,11 @@ def _year_of(folder: str) -> int | None:
 def load_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Append the flat sales to the facts, using the dimensions as stored; return the new facts."""
+    """Append the flat sales to the facts, using the dimensions as stored; return the new facts.
+
+    Load customers and models first, or their sales are set aside as unmatched. Facts have no natural
+    key, so a second run adds them again.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, *FACT_LOAD_TABLES)
     with begin_load(warehouse, strict=strict) as load:
         added = add_facts(load, read_table(spark, data_dir, RAW_SALES))
@@ -100,7 +104,10 @@ def load_sales(
 def rewrite_sales_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2022
 ) -> DataFrame:
-    """Rebuild one year of facts from the flat sales, and return control totals for every year."""
+    """Rebuild one year of facts from the flat sales, and return control totals for every year.
+
+    The facts are first laid out in a folder per year, so that redoing a year costs that year only.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, *FACT_LOAD_TABLES)
     store_by_year(warehouse)
     with begin_load(warehouse) as load:
@@ -109,6 +116,9 @@ def rewrite_sales_year(
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every flat sale the next free `sale_id`, in order of `id` and without gaps."""
+    """Give every flat sale the next free `sale_id`, in order of `id` and without gaps.
+
+    The rows are numbered in parallel, slice by slice. Nothing is written.
+    """
     sales, facts = read_tables(spark, data_dir, RAW_SALES, FACTS)
     return number_rows(sales.select("id"), ["id"], "sale_id", after=highest_id(facts, FACTS))

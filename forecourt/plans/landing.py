@@ -110,7 +110,11 @@ def _land(load: Load, sales: DataFrame, order: Sequence[str]) -> DataFrame:
 def load_raw_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Land the feed in the flat table, and return the whole table with its new rows marked."""
+    """Land the feed in the flat table, and return the whole table with its new rows marked.
+
+    An id that is already stored is skipped even if its values differ, so a feed can safely be loaded
+    twice. Use `upsert_sale_corrections` where resends should win.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, RAW_SALES)
     stored = warehouse.read(RAW_SALES)
     with begin_load(warehouse, strict=strict) as load:
@@ -123,7 +127,11 @@ def load_raw_sales(
 def load_raw_batches_atomic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land each delivery of the feed whole or not at all, and return what became of each."""
+    """Land each delivery of the feed whole or not at all, and return what became of each.
+
+    Use it for outlets that resend a delivery as a whole. A refused one is kept among the rows set
+    aside, good lines included.
+    """
     with begin_load(working_copy(spark, data_dir, output_dir, RAW_SALES)) as load:
         return land_whole_batches(load, read_table(spark, data_dir, SALE_FEED))
 
@@ -131,7 +139,11 @@ def load_raw_batches_atomic(
 def import_text_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Land the valid hand-typed sales in the output's flat table, and return that table."""
+    """Land the valid hand-typed sales in the output's flat table, and return that table.
+
+    Decimals are rounded to their column's scale. A row with a malformed or oversized value is set
+    aside as typed; of the rest, an id's first line lands.
+    """
     warehouse = working_copy(spark, data_dir, output_dir)
     with begin_load(warehouse, strict=strict) as load:
         land_texts(load, read_table(spark, data_dir, SALE_TEXTS))

@@ -99,7 +99,11 @@ def _input_of(name: str) -> Table:
 def normalize_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Build the six warehouse tables from the flat sales and the lists; return the facts in words."""
+    """Build the six warehouse tables from the flat sales and the lists; return the facts in words.
+
+    A sale that cannot become a fact still gives its customer, and its model if the brand is listed.
+    Run on an existing warehouse, this replaces the facts.
+    """
     sales, *lists = read_tables(spark, data_dir, RAW_SALES, *LISTS)
     warehouse = working_copy(spark, data_dir, output_dir)
     with begin_load(warehouse, strict=strict) as load:
@@ -141,7 +145,11 @@ def load_warehouse_increment(
 def backfill_unmatched_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the lists, then the sales that lacked a brand or color before; return their facts."""
+    """Load the lists, then the sales that lacked a brand or color before; return their facts.
+
+    Sales that matched before are taken to be facts already and are left alone. So let this job load
+    the grown lists: once another has, nothing counts as lacking.
+    """
     sales, *lists = read_tables(spark, data_dir, RAW_SALES, *LISTS)
     warehouse = working_copy(spark, data_dir, output_dir, *SHOP_TABLES)
     dropped = sales_without_brand_or_color(sales, warehouse.read(BRANDS), warehouse.read(COLORS))

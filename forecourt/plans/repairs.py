@@ -89,7 +89,10 @@ def remove_repeated_facts(
 def merge_duplicate_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge customers whose phones spell one number, move their facts, and return who was merged."""
+    """Merge customers whose phones spell one number, move their facts, and return who was merged.
+
+    The oldest id survives, unchanged. Phones without any digit are never merged.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, CUSTOMERS, FACTS)
     ids = ("customer_id", "kept_customer_id")
     with begin_load(warehouse) as load:
@@ -105,7 +108,11 @@ def merge_duplicate_customers(
 
 
 def repair_model_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cut the comma and color words off model names, merge equal models, and return the mapping."""
+    """Cut the comma and color words off model names, merge equal models, and return the mapping.
+
+    One car is often stored twice, as `Bb,` and `Bb, deep`, which splits its sales. Loads go on using
+    the untidy form, so repair again after later ones.
+    """
     warehouse = working_copy(spark, data_dir, output_dir, MODELS, FACTS)
     ids = ("model_id", "kept_model_id")
     survives = F.col("model_id") == F.col("kept_model_id")

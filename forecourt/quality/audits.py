@@ -19,7 +19,11 @@ PRICE_BAND_WIDTH = 100
 
 
 def phone_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Phones used under several names, and how many sales the first name would misattribute."""
+    """Phones used under several names, and how many sales the first name would misattribute.
+
+    The warehouse keeps one name per phone, so these are the households, firms and typos that it
+    flattens.
+    """
     sales = read_table(spark, data_dir, RAW_SALES)
     return value_conflicts(sales, ["phone"], "person_name", "id").select(
         "phone",
@@ -32,7 +36,11 @@ def phone_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_consumption_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Models entered with several consumptions: the one a load would keep, and the usual one."""
+    """Models entered with several consumptions: the one a load would keep, and the usual one.
+
+    A model takes the consumption of its first sale. If that one was left blank, a fuel car is
+    electric in every report.
+    """
     sales = with_car_parts(read_table(spark, data_dir, RAW_SALES))
     return value_conflicts(sales, ["brand", "model_name"], "gasoline_consumption", "id").select(
         "brand",
@@ -46,7 +54,10 @@ def model_consumption_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def brand_origin_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Origins that are missing or not the brand's stored country, with when they were entered."""
+    """Origins that are missing or not the brand's stored country, with when they were entered.
+
+    These sales are why the flat and the warehouse price ranges by country disagree.
+    """
     sales, brands, countries = read_tables(spark, data_dir, RAW_SALES, BRANDS, COUNTRIES)
     stated = (
         with_car_parts(sales)
@@ -66,7 +77,11 @@ def brand_origin_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: float = 3) -> DataFrame:
-    """Sales priced over `factor` times above or below their model's exact median of that year."""
+    """Sales priced over `factor` times above or below their model's exact median of that year.
+
+    A slipped digit passes every range check, yet sets the extremes of a report. Prices of zero or
+    less are left to `check_range`.
+    """
     peers = ["brand", "model_name", "year"]
     sales = (
         with_car_parts(read_table(spark, data_dir, RAW_SALES))

@@ -31,21 +31,31 @@ from forecourt.sources.warehouse import Warehouse, read_table, read_tables
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each required value that a feed line lacks. Copies of a line count once."""
+    """Each required value that a feed line lacks. Copies of a line count once.
+
+    These are the lines that landing will refuse; `batch_id` says which delivery to ask about.
+    """
     feed = read_table(spark, data_dir, SALE_FEED)
     missing = constraints.missing_values(feed, RAW_SALES.fields, ["line_id", "batch_id"])
     return missing.select("line_id", "column_name", "batch_id").distinct()
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sale ids that appending the feed unchecked would leave null or repeated."""
+    """The sale ids that appending the feed unchecked would leave null or repeated.
+
+    One version means harmless resends. More mean that the rows of an id disagree, so it matters which
+    of them a load keeps.
+    """
     sales, feed = read_tables(spark, data_dir, RAW_SALES, SALE_FEED)
     clashes = constraints.clashing_ids(sales, feed, RAW_SALES)
     return clashes.withColumnRenamed("inbound_rows", "feed_rows")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dimension row that shares its natural key with another."""
+    """Every dimension row that shares its natural key with another.
+
+    Loads resolve such a key to its `first_id`, so the other rows gain no new facts.
+    """
     source = Warehouse(spark, data_dir)
     findings = {
         table: constraints.rows_sharing_key(source.read(table), table.natural_key, table.id_column)
@@ -68,7 +78,11 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price and discount, flat or stored as a fact, that the fact table's rules forbid."""
+    """Every price and discount, flat or stored as a fact, that the fact table's rules forbid.
+
+    The flat table takes any number, so its findings are the sales that the fact load will reject.
+    Findings among the facts got in by some other way.
+    """
     source = Warehouse(spark, data_dir)
     findings = {
         table: constraints.values_out_of_range(source.read(table), FACTS.fields, [table.id_column])
@@ -78,13 +92,20 @@ def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hand-typed value that is malformed for its column, or too large for it."""
+    """Every hand-typed value that is malformed for its column, or too large for it.
+
+    `import_text_sales` refuses these rows. The text is returned as typed, so that it can be found and
+    mended.
+    """
     texts = read_table(spark, data_dir, SALE_TEXTS)
     return constraints.mistyped_texts(texts, RAW_SALES.fields, ["line_no"])
 
 
 def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text in the flat sales and the lists that is too long for its warehouse column."""
+    """Every text in the flat sales and the lists that is too long for its warehouse column.
+
+    Trailing spaces do not count, since a load cuts those off instead of refusing the row.
+    """
     source = Warehouse(spark, data_dir)
     sales = with_car_parts(source.read(RAW_SALES))
     findings = {RAW_SALES: constraints.texts_too_long(sales, CUSTOMERS.fields + MODELS.fields, ["id"])}

@@ -161,7 +161,11 @@ def _shortened(people: DataFrame, text: str, others: DataFrame, shared: str) ->
 
 
 def buyer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every phone's group of phones that share buyer names, however long the chain."""
+    """Every phone's group of phones that share buyer names, however long the chain.
+
+    A group of several phones is one person with several numbers, or a common name. Phones without a
+    digit are left out, and the empty name links nothing.
+    """
     return group_phones(read_table(spark, data_dir, RAW_SALES))
 
 

@@ -29,13 +29,21 @@ def sales_without_brand_or_color(sales: DataFrame, brands: DataFrame, colors: Da
 
 
 def unmatched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat sales whose brand or color the warehouse lacks, and which of the two it is."""
+    """The flat sales whose brand or color the warehouse lacks, and which of the two it is.
+
+    None of them can become a fact until the lists grow; `backfill_unmatched_sales` then picks them
+    up.
+    """
     dropped = sales_without_brand_or_color(*read_tables(spark, data_dir, RAW_SALES, BRANDS, COLORS))
     return dropped.select("id", "brand", "color", "price", F.col("unknown").alias("reason"))
 
 
 def missing_lookup_values(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """Each unknown brand and color with the sales it costs, and the stored name it may misspell."""
+    """Each unknown brand and color with the sales it costs, and the stored name it may misspell.
+
+    It is the list keeper's to-do list: a name with a suggestion is probably a typo, and a frequent
+    one without is probably missing from the list.
+    """
     sales, brands, colors = read_tables(spark, data_dir, RAW_SALES, BRANDS, COLORS)
     names = {"brand": brands, "color": colors}
     stored = stack(rows.select(F.lit(kind).alias("kind"), "name") for kind, rows in names.items())
@@ -49,7 +57,11 @@ def missing_lookup_values(spark: SparkSession, data_dir: str, max_edits: int = 2
 
 
 def reconcile_brand_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the flat and the warehouse mean price of a brand and year differ: what gets dropped."""
+    """Why the flat and the warehouse mean price of a brand and year differ: what gets dropped.
+
+    Each flat sale is counted once, as unmatched (unknown brand or color), else rejected (price or
+    discount out of range), else kept.
+    """
     sales = with_lookup_result(*read_tables(spark, data_dir, RAW_SALES, BRANDS, COLORS))
     matched = F.isnull("unknown")
     kept = matched & money.in_range()

@@ -107,12 +107,19 @@ def sale_attributes(sales: DataFrame) -> DataFrame:
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, skew and length for each column of the flat sales."""
+    """Nulls, distinct values, skew and length for each column of the flat sales.
+
+    All counts are exact. Read them before choosing a key, a column type or a length limit.
+    """
     return profile_columns(read_table(spark, data_dir, RAW_SALES))
 
 
 def functional_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each descriptive attribute of the flat sales determines each other one."""
+    """How far each descriptive attribute of the flat sales determines each other one.
+
+    The warehouse assumes that a phone fixes the name, a model the consumption and a brand the origin.
+    `violating_rows` is what each such assumption costs.
+    """
     attributes = sale_attributes(read_table(spark, data_dir, RAW_SALES))
     pairs = list(combinations(DESCRIPTIVE_ATTRIBUTES, 2))
     return measure_dependencies(attributes, pairs).drop("agreement")

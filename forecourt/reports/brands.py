@@ -39,7 +39,10 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discount_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each brand gave away per year: its list prices less the prices paid."""
+    """What each brand gave away per year: its list prices less the prices paid.
+
+    Each list price is rounded to the cent before it is summed, as on an invoice.
+    """
     facts, models, brands = read_tables(spark, data_dir, FACTS, MODELS, BRANDS)
     per_model = (
         facts.where(money.has_list_price())
@@ -63,7 +66,11 @@ def discount_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_models(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
-    """Each brand's best-selling models per year; ties go by revenue, then by the lower id."""
+    """Each brand's best-selling models per year; ties go by revenue, then by the lower id.
+
+    Models are ranked by id rather than name, so run `repair_model_names` first if one car is stored
+    under several.
+    """
     facts, models, brands = read_tables(spark, data_dir, FACTS, MODELS, BRANDS)
     ranking = Window.partitionBy("brand", "year").orderBy(
         F.desc("sale_count"), F.desc("revenue"), "model_id"
@@ -112,7 +119,10 @@ def brand_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def electric_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Electric cars' share of sales, and their mean price beside the rest, per country and year."""
+    """Electric cars' share of sales, and their mean price beside the rest, per country and year.
+
+    `electric_share` says how much of the range is electric; this says how much of the business is.
+    """
     facts, *dimensions = read_tables(spark, data_dir, FACTS, MODELS, BRANDS, COUNTRIES)
     electric = cars.is_electric()
 
@@ -136,7 +146,10 @@ def electric_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def color_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each selling brand's sales in every stored color, with a zero where it sold none."""
+    """Each selling brand's sales in every stored color, with a zero where it sold none.
+
+    The zeros are the point for whoever orders stock: they show what never sells.
+    """
     facts, models, brands, colors = read_tables(spark, data_dir, FACTS, MODELS, BRANDS, COLORS)
     sold = (
         join_dimensions(totals_by(facts, "model_id", "color_id"), models, brands, colors=colors)

@@ -29,7 +29,11 @@ def _timelines(facts: DataFrame) -> Slicing:
 
 
 def customer_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fact with its place in the customer's history, the purchase before, and the spend."""
+    """Each fact with its place in the customer's history, the purchase before, and the spend.
+
+    A history runs by date, and within a day by sale id. It is the base for questions on how soon and
+    to what buyers move on.
+    """
     facts = read_table(spark, data_dir, FACTS)
     history = scan_in_order(
         facts,
@@ -49,7 +53,11 @@ def customer_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each brand's owners go for their next car, be it the same brand or another."""
+    """Where each brand's owners go for their next car, be it the same brand or another.
+
+    A move is any two purchases of one customer that follow each other. The rows from a brand to
+    itself are its loyalty.
+    """
     moves = count_brand_moves(*read_tables(spark, data_dir, FACTS, MODELS, BRANDS))
     all_moves = F.sum("moves").over(Window.partitionBy("from_brand"))
     return moves.where(F.isnotnull("from_brand")).withColumn(
@@ -58,7 +66,11 @@ def brand_switching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each year's first-time buyers buy in every later year, and what they spend."""
+    """How many of each year's first-time buyers buy in every later year, and what they spend.
+
+    Comparing cohorts at the same `years_later` shows whether newer customers return more readily than
+    older ones did.
+    """
     active_years = totals_by(read_table(spark, data_dir, FACTS), "customer_id", sale_year())
     # By now a customer has one row per year at most, however much they bought.
     cohort_year = F.min("year").over(Window.partitionBy("customer_id"))
@@ -80,7 +92,10 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_dial_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buyers, sales and revenue per market, told by dialling code, and brand country."""
+    """Buyers, sales and revenue per market, told by dialling code, and brand country.
+
+    No address is stored, so the phone is the only hint of where a customer lives.
+    """
     facts, customers, *dimensions = read_tables(
         spark, data_dir, FACTS, CUSTOMERS, MODELS, BRANDS, COUNTRIES
     )

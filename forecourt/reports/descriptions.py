@@ -51,7 +51,11 @@ def sale_colors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_car_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the `extract_*` SQL functions, and count sales per known brand, model and color."""
+    """Register the `extract_*` SQL functions, and count sales per known brand, model and color.
+
+    It is written in SQL to show the functions in a select list and in joins. A name stored under two
+    ids counts under both.
+    """
     cars.register_sql_functions(spark)
     sales, brands, colors = read_tables(spark, data_dir, RAW_SALES, BRANDS, COLORS)
     return spark.sql(_SALES_BY_CAR, sales=sales, brands=brands, colors=colors)

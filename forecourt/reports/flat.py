@@ -89,12 +89,20 @@ def count_by_phone_prefix(rows: DataFrame, prefix: str = USA_PREFIX) -> DataFram
 
 
 def raw_electric_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percentage of distinct car descriptions that are electric; each color counts apart."""
+    """The percentage of distinct car descriptions that are electric; each color counts apart.
+
+    A description is electric if any of its sales lacks a consumption. `electric_share` counts models
+    instead.
+    """
     return electric_description_share(read_table(spark, data_dir, RAW_SALES))
 
 
 def raw_brand_year_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean price paid per year and brand as typed, listed or not."""
+    """The mean price paid per year and brand as typed, listed or not.
+
+    It needs no warehouse, at the price of a row for every misspelt brand. `reconcile_brand_year`
+    shows how normalizing would change it.
+    """
     return mean_price_by_brand_and_year(read_table(spark, data_dir, RAW_SALES))
 
 
@@ -104,12 +112,19 @@ def raw_monthly_avg_price(spark: SparkSession, data_dir: str, year: int = 2022)
 
 
 def raw_customer_cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buyer name with the full list of the cars bought under it."""
+    """Every buyer name with the full list of the cars bought under it.
+
+    Namesakes share a row, and nothing is cut short. `customer_car_pages` suits very long lists
+    better.
+    """
     return cars_by_buyer(read_table(spark, data_dir, RAW_SALES))
 
 
 def raw_country_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The highest and lowest price before discount for each origin that the outlets stated."""
+    """The highest and lowest price before discount for each origin that the outlets stated.
+
+    Sales without an origin form a row labelled `Unknown`, beside any that spell that word out.
+    """
     return price_range_by_origin(read_table(spark, data_dir, RAW_SALES))
 
 

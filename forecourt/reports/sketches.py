@@ -51,13 +51,20 @@ def estimate_buyers(sketches: DataFrame) -> DataFrame:
 def approx_buyers_by_brand_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store buyer sketches per brand and year, and estimate from them alone, totals included."""
+    """Store buyer sketches per brand and year, and estimate from them alone, totals included.
+
+    Distinct counts cannot be added up, but sketches can, so a new total never needs the sales again.
+    A null year or brand marks a total.
+    """
     sketches = sketch_buyers(read_table(spark, data_dir, RAW_SALES))
     return estimate_buyers(working_copy(spark, data_dir, output_dir).replace(BUYER_SKETCHES, sketches))
 
 
 def approx_list_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A low, middle and high list price per brand and year, which typing slips hardly move."""
+    """A low, middle and high list price per brand and year, which typing slips hardly move.
+
+    Each of the 5%, 50% and 95% points is a list price that really occurred.
+    """
     quantiles = F.percentile_approx(money.list_price(), list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         read_table(spark, data_dir, RAW_SALES)

@@ -194,7 +194,11 @@ def stream_monthly_close(
     inbox: str | None = None,
     grace_days: int = 7,
 ) -> DataFrame:
-    """Stream the feed into each month's mean price, as closed and as restated by late sales."""
+    """Stream the feed into each month's mean price, as closed and as restated by late sales.
+
+    The closed figure is what accounting saw once the grace period was over. No late sale is dropped;
+    it moves the final figure only.
+    """
     start = partial(start_monthly_close, grace_days=grace_days)
     warehouse = working_copy(spark, data_dir, output_dir)
     catch_up(warehouse, start, data_dir, inbox, portions)
@@ -236,7 +240,11 @@ def stream_feed_quality(
     portions: int = 2,
     inbox: str | None = None,
 ) -> DataFrame:
-    """Stream the feed into daily counts of copies, gaps, bad values, late and future sales."""
+    """Stream the feed into daily counts of copies, gaps, bad values, late and future sales.
+
+    A day on which these jump points to a broken outlet before the reports do. `delivered_rows` counts
+    copies too; all else counts a line once.
+    """
     warehouse = working_copy(spark, data_dir, output_dir)
     catch_up(warehouse, start_feed_quality, data_dir, inbox, portions)
     return FEED_QUALITY.read(warehouse)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import SparkSession
 from forecourt.operators.skew import MIN_SLICE_ROWS_SETTING
 from forecourt.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import CONCURRENT_CASES, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -72,6 +74,20 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def check_each(subtests) -> Callable[[Callable, Iterable], None]:
+    """Run a check on each case, a few at a time, and report every case as a subtest."""
+
+    def run(check: Callable, cases: Iterable) -> None:
+        with ThreadPoolExecutor(CONCURRENT_CASES) as pool:
+            outcomes = [(case, pool.submit(check, case)) for case in cases]
+        for case, outcome in outcomes:
+            with subtests.test(getattr(case, "__name__", str(case))):
+                outcome.result()
+
+    return run
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """A folder to write a warehouse to. Its name needs escaping in a URI."""

@@ -20,6 +20,9 @@ from forecourt.schema import LISTS, SALE_FEED, SALE_TEXTS, STORED_TABLES, Table
 
 INPUT_TABLES = (*STORED_TABLES, SALE_FEED, SALE_TEXTS, *LISTS)
 
+# A job on tiny tables mostly waits on Spark's scheduler, so several can share the machine.
+CONCURRENT_CASES = 6
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,11 @@ def test_help_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_options_take_the_type_and_default_of_the_jobs_arguments():
     parse = build_parser().parse_args
     options = parse(["recommend_models", "tables", "--cutoff", "2022-07-01"])

@@ -11,20 +11,20 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from forecourt.jobs import JOBS
-from tests.support import assert_same_rows, expected_sql, run_sql
+from tests.support import CONCURRENT_CASES, assert_same_rows, expected_sql, run_sql
 
 SESSIONS = {"small_dir": "spark", "awkward_dir": "big_spark", "empty_dir": "spark"}
 
 
 @pytest.fixture(scope="module")
 def results(request):
-    """Start the selected cases a few at a time, since each one mostly waits on tiny Spark jobs."""
+    """Start the selected cases, a few at a time."""
 
     def run(job, session, folder):
         return job(session, folder).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
+    pool = ThreadPoolExecutor(CONCURRENT_CASES)
     yield {
         (case["name"], case["tables"]): pool.submit(
             run,

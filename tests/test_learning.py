@@ -255,24 +255,26 @@ def test_a_dying_brand_is_not_forecast_below_zero(spark, tmp_path):
 # What the models may not see
 
 
-@pytest.mark.parametrize(
-    "job, key, prediction",
-    [
-        (prices.predict_sale_price, ["id"], "predicted_price"),
-        (repeat_purchases.predict_repeat_purchase, ["customer_id"], "probability"),
-        (recommendations.recommend_models, ["customer_id", "place"], "model_id"),
-        (forecasts.forecast_brand_sales, ["brand", "month_start"], "forecast_sales"),
-    ],
-)
-def test_predictions_do_not_depend_on_later_outcomes(spark, awkward_dir, tmp_path, job, key, prediction):
+def test_predictions_do_not_depend_on_later_outcomes(spark, awkward_dir, tmp_path, check_each):
+    key_and_prediction = {
+        prices.predict_sale_price: ("id", "predicted_price"),
+        repeat_purchases.predict_repeat_purchase: ("customer_id", "probability"),
+        recommendations.recommend_models: ("customer_id", "place", "model_id"),
+        forecasts.forecast_brand_sales: ("brand", "month_start", "forecast_sales"),
+    }
     tables = awkward_tables()
     tables[FACTS] = [row for row in tables[FACTS] if row[5] < DEFAULT_CUTOFF]
     tables[RAW_SALES] = [
         (*row[:3], "55.55", *row[4:]) if row[4] >= DEFAULT_CUTOFF and 0 < float(row[3]) < 1e7 else row
         for row in tables[RAW_SALES]
     ]
-    original, altered = (
-        {row[:-1]: row[-1] for row in rows_of(job(spark, folder), *key, prediction)}
-        for folder in (awkward_dir, write_tables(tmp_path, tables))
-    )
-    assert original and altered == pytest.approx(original)
+    altered_dir = write_tables(tmp_path, tables)
+
+    def check(job) -> None:
+        original, altered = (
+            {row[:-1]: row[-1] for row in rows_of(job(spark, folder), *key_and_prediction[job])}
+            for folder in (awkward_dir, altered_dir)
+        )
+        assert original and altered == pytest.approx(original)
+
+    check_each(check, key_and_prediction)

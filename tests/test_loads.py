@@ -32,6 +32,30 @@ from forecourt.schema import (
 from forecourt.sources.warehouse import Warehouse, read_table, working_copy
 from tests.support import assert_same_rows, expected_sql, frame, line, rows_of, run_sql, sale, write_tables
 
+REPEATABLE_JOBS = (
+    workflows.run_flat_reporting,
+    normalize.load_warehouse_increment,
+    normalize.backfill_unmatched_sales,
+    normalize.resume_interrupted_load,
+    landing.load_raw_batches_atomic,
+    landing.import_text_sales,
+    corrections.upsert_sale_corrections,
+    corrections.refresh_brand_year_summary,
+    repairs.remove_repeated_facts,
+    repairs.merge_duplicate_customers,
+    repairs.repair_model_names,
+)
+STRICT_JOBS = (
+    landing.load_raw_sales,
+    landing.import_text_sales,
+    dimensions.load_countries,
+    dimensions.load_colors,
+    dimensions.load_customers,
+    dimensions.load_car_models,
+    facts.load_sales,
+    normalize.normalize_warehouse,
+)
+
 
 def contents(spark, root: str) -> dict[str, Counter]:
     warehouse = Warehouse(spark, root)
@@ -43,27 +67,15 @@ def crash(*_):
     raise ConnectionError("crash made up for the test")
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        workflows.run_flat_reporting,
-        normalize.load_warehouse_increment,
-        normalize.backfill_unmatched_sales,
-        normalize.resume_interrupted_load,
-        landing.load_raw_batches_atomic,
-        landing.import_text_sales,
-        corrections.upsert_sale_corrections,
-        corrections.refresh_brand_year_summary,
-        repairs.remove_repeated_facts,
-        repairs.merge_duplicate_customers,
-        repairs.repair_model_names,
-    ],
-)
-def test_a_second_run_changes_no_table(spark, awkward_dir, out, job):
-    job(spark, awkward_dir, out)
-    after_first = contents(spark, out)
-    job(spark, awkward_dir, out)
-    assert contents(spark, out) == after_first
+def test_a_second_run_changes_no_table(spark, awkward_dir, out, check_each):
+    def check(job) -> None:
+        root = f"{out}/{job.__name__}"
+        job(spark, awkward_dir, root)
+        after_first = contents(spark, root)
+        job(spark, awkward_dir, root)
+        assert contents(spark, root) == after_first
+
+    check_each(check, REPEATABLE_JOBS)
 
 
 def test_an_increment_keeps_stored_rows_and_accounts_for_every_landed_sale(spark, awkward_dir, out):
@@ -101,26 +113,14 @@ def test_appending_twice_doubles_the_facts_and_removing_repeats_undoes_it(spark,
     assert_same_rows(read_table(spark, out, FACTS), loaded_once)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        landing.load_raw_sales,
-        landing.import_text_sales,
-        dimensions.load_countries,
-        dimensions.load_colors,
-        dimensions.load_customers,
-        dimensions.load_car_models,
-        facts.load_sales,
-        normalize.normalize_warehouse,
-    ],
-)
-def test_a_strict_load_raises_and_stores_nothing(spark, awkward_dir, out, job):
-    with pytest.raises(RejectedRowsError):
-        job(spark, awkward_dir, out, strict=True)
-    warehouse = Warehouse(spark, out)
-    tables = [table for table in (*STORED_TABLES, SET_ASIDE) if warehouse.has(table)]
-    folders = [folder for table in tables for folder in warehouse.folders(table)]
-    assert not any(folder.startswith(warehouse.root) for folder in folders)
+def test_a_strict_load_raises_and_stores_nothing(spark, awkward_dir, out, check_each):
+    def check(job) -> None:
+        with pytest.raises(RejectedRowsError):
+            job(spark, awkward_dir, f"{out}/{job.__name__}", strict=True)
+        warehouse = Warehouse(spark, f"{out}/{job.__name__}")
+        assert not any(folder.startswith(warehouse.root) for folder in warehouse.all_folders())
+
+    check_each(check, STRICT_JOBS)
 
 
 def test_a_strict_load_lets_unmatched_sales_pass(spark, tmp_path, out):

@@ -4,19 +4,28 @@ from __future__ import annotations
 
 import os
 import time
-from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import IllegalArgumentException, StreamingQueryException
 
-from forecourt.schema import BRANDS, COUNTRIES, FACTS, RAW_SALES, SALE_FEED
+from forecourt.jobs import JOBS
+from forecourt.schema import FACTS, RAW_SALES, SALE_FEED
 from forecourt.sources.warehouse import Warehouse, read_table, read_tables
-from forecourt.streaming import expected_sql, loads, reports, totals
+from forecourt.streaming import loads, reports, totals
 from forecourt.streaming.feed import read_feed
 from tests.awkward_tables import awkward_tables
-from tests.support import arrow_table, assert_same_rows, line, rows_of, run_sql, sale, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    expected_sql,
+    line,
+    rows_of,
+    run_sql,
+    sale,
+    write_tables,
+)
 
 
 class Outlet:
@@ -41,25 +50,18 @@ class Outlet:
         self.start(self.warehouse, read_feed(self.spark, str(self.inbox))).awaitTermination()
 
 
-@pytest.mark.parametrize(
-    "start, result, sql",
-    [
-        (reports.start_brand_year_prices, reports.BRAND_YEAR_PRICES, "STREAM_BRAND_YEAR_AVG_PRICE"),
-        (reports.start_monthly_close, reports.MONTHLY_CLOSE, "STREAM_MONTHLY_CLOSE"),
-        (reports.start_country_price_ranges, reports.COUNTRY_PRICE_RANGES, "STREAM_COUNTRY_PRICE_RANGE"),
-        (reports.start_customer_totals, reports.CUSTOMER_TOTALS, "STREAM_CUSTOMER_TOTALS"),
-        (reports.start_feed_quality, reports.FEED_QUALITY, "STREAM_FEED_QUALITY"),
-    ],
-)
-def test_shuffled_deliveries_give_the_batch_result(spark, awkward_dir, tmp_path, start, result, sql):
-    if result is reports.COUNTRY_PRICE_RANGES:
-        brands, countries = read_tables(spark, awkward_dir, BRANDS, COUNTRIES)
-        start = partial(start, brands=brands, countries=countries)
-    outlet, shuffled = Outlet(spark, tmp_path, start), awkward_tables()[SALE_FEED]
-    for delivery in range(3):
-        outlet.deliver(*shuffled[delivery::3])
-    expected = run_sql(awkward_dir, getattr(expected_sql, sql))
-    assert_same_rows(result.read(outlet.warehouse).select(*expected.column_names), expected)
+def test_shuffled_deliveries_give_the_batch_result(spark, awkward_dir, tmp_path, check_each):
+    shuffled = awkward_tables()[SALE_FEED]
+
+    def check(job) -> None:
+        inbox, root = tmp_path / job.__name__ / "inbox", tmp_path / job.__name__ / "warehouse"
+        inbox.mkdir(parents=True)
+        for delivery in range(3):
+            pq.write_table(arrow_table(SALE_FEED, shuffled[delivery::3]), inbox / f"{delivery}.parquet")
+            result = job(spark, awkward_dir, str(root), inbox=str(inbox))
+        assert_same_rows(result, run_sql(awkward_dir, expected_sql(job)))
+
+    check_each(check, [job for job in JOBS.values() if job.__module__ == reports.__name__])
 
 
 def test_large_totals_take_increments_and_drop_an_emptied_group(big_spark, tmp_path, monkeypatch):
@@ -102,7 +104,7 @@ def test_a_crash_around_publishing_neither_loses_nor_doubles_a_batch(spark, tmp_
 def test_normalizing_depends_on_neither_cuts_nor_compaction(spark, awkward_dir, out, monkeypatch, portions):
     monkeypatch.setattr("forecourt.streaming.feed.BATCHES_PER_COMPACTION", 3)
     facts = loads.stream_normalize_sales(spark, awkward_dir, out, portions)
-    assert_same_rows(facts, run_sql(awkward_dir, expected_sql.STREAM_NORMALIZE_SALES))
+    assert_same_rows(facts, run_sql(awkward_dir, expected_sql(loads.stream_normalize_sales)))
     assert len(Warehouse(spark, out).folders(FACTS)) == 2
 
 
