@@ -27,6 +27,7 @@ from forecourt.plans import (
     housekeeping,
     landing,
     normalize,
+    recovery,
     repairs,
     workflows,
 )
@@ -88,6 +89,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         checks.check_max_length,
     ),
     "Audits": (
+        recovery.set_aside_summary,
         lookups.unmatched_sales,
         lookups.missing_lookup_values,
         lookups.reconcile_brand_year,
@@ -114,6 +116,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         normalize.normalize_warehouse,
         normalize.load_warehouse_increment,
         normalize.backfill_unmatched_sales,
+        recovery.recover_unmatched_sales,
         normalize.resume_interrupted_load,
         dimensions.load_countries,
         dimensions.load_colors,

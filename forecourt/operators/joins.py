@@ -30,9 +30,10 @@ def with_known_size(rows: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, where one key may be huge, to a `table` that has about one row per key.
 
-    A small table is broadcast. Against a large one, the rows of hot keys are salted and just
-    those keys' table rows are repeated for each salt. Adaptive execution cannot be left to do
-    this, since it does not split a join whose other side comes straight from a grouping.
+    A small table is broadcast. A large one is first narrowed, if `rows` are few. Then the rows of
+    hot keys are salted, and just those keys' table rows are repeated for each salt. Adaptive
+    execution cannot be left to do this, since it does not split a join whose other side comes
+    straight from a grouping.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
@@ -41,6 +42,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
+    table = narrowed_to(table, rows, keys)
     slicing = slice_groups(rows, keys)
     if not slicing.cuts:
         return rows.join(table, list(keys), how)

@@ -89,10 +89,10 @@ def land_whole_batches(load: Load, lines: DataFrame) -> DataFrame:
             (~F.bool_or("bad")).alias("accepted"),
         )
     )
-    checked = lookup(lines, batches.select("batch_id", "accepted"), ["batch_id"]).select(
-        "*", refusal(lines, "line_id", {"batch refused": ~F.col("accepted")} | _gaps())
-    )
-    landed = _land(load, load.screen(RAW_SALES, checked, has_copies=True), ["batch_id", "line_id"])
+    refused = batches.where(~F.col("accepted")).select("batch_id")
+    reasons = refusal(lines, "line_id", {"batch refused": F.lit(True)} | _gaps())
+    load.screen(RAW_SALES, lookup(lines, refused, ["batch_id"], "left_semi").select(reasons), has_copies=True)
+    landed = _land(load, lookup(lines, refused, ["batch_id"], "left_anti"), ["batch_id", "line_id"])
 
     inserted = F.coalesce("count", F.lit(0))
     outcomes = batches.join(landed.groupBy("batch_id").count(), "batch_id", "left").select(

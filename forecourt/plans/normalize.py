@@ -147,8 +147,8 @@ def backfill_unmatched_sales(
 ) -> DataFrame:
     """Load the lists, then the sales that lacked a brand or color before; return their facts.
 
-    Sales that matched before are taken to be facts already and are left alone. So let this job load
-    the grown lists: once another has, nothing counts as lacking.
+    Sales that matched before are taken to be facts already and are left alone. If another job has
+    loaded the grown lists, nothing counts as lacking any more; use `recover_unmatched_sales` then.
     """
     sales, *lists = read_tables(spark, data_dir, RAW_SALES, *LISTS)
     warehouse = working_copy(spark, data_dir, output_dir, *SHOP_TABLES)

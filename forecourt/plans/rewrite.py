@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -22,18 +21,18 @@ def rewrite_rows(
 
     Each load has a folder of its own, so mending recent rows does not rewrite the history.
     """
-    files = warehouse.read(table).select(*keys.columns, F.input_file_name().alias("file"))
-    parents = lookup(files, keys, keys.columns, "left_semi").select(
-        F.regexp_replace("file", "/[^/]*$", "")
-    )
+    folders = warehouse.folders(table)
+    if not folders:
+        return
+    parent = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("parent")
+    located = warehouse.read(table).select(*keys.columns, parent)
     # One row per folder, which the manifest lists anyway.
-    hit = {_without_scheme(unquote(parent)) for (parent,) in parents.distinct().collect()}
+    parents = lookup(located, keys, keys.columns, "left_semi").select("parent").distinct().collect()
 
-    affected, untouched = [], []
-    for folder in warehouse.folders(table):
-        (affected if _overlaps(_without_scheme(folder), hit) else untouched).append(folder)
+    affected = {folder for row in parents for folder in _entries_for(unquote(row.parent), folders)}
     if affected:
-        warehouse.replace(table, change(warehouse.read(table.with_lineage, affected)), keep=untouched)
+        rows = change(warehouse.read(table.with_lineage, sorted(affected)))
+        warehouse.replace(table, rows, keep=[folder for folder in folders if folder not in affected])
 
 
 def delete_rows(warehouse: Warehouse, table: Table, keys: DataFrame) -> None:
@@ -51,14 +50,9 @@ def repoint_rows(warehouse: Warehouse, table: Table, moves: DataFrame, old: str,
     rewrite_rows(warehouse, table, moves.select(old), repoint)
 
 
-def _without_scheme(uri: str) -> str:
-    return re.sub(r"^[^/]*:(//[^/]*)?", "", uri)
-
-
-def _overlaps(path: str, folders: set[str]) -> bool:
-    """Whether `path` is one of `folders`, a file in one, or has one of them inside it."""
-    return (
-        path in folders
-        or posixpath.dirname(path) in folders
-        or any(folder.startswith(f"{path}/") for folder in folders)
-    )
+def _entries_for(parent: str, entries: Sequence[str]) -> list[str]:
+    """Those of a table's entries that are the folder `parent`, contain it, or are files in it."""
+    found = [e for e in entries if f"{parent}/".startswith(f"{e}/") or posixpath.dirname(e) == parent]
+    if not found:
+        raise LookupError(f"{parent} is not among the table's folders")
+    return found

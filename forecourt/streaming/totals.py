@@ -56,7 +56,7 @@ class RunningTotals:
         return Table(self.name, tuple(Field(name, kind) for name, kind in types.items()))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The current row of every group. A group that has lost all its lines has null totals."""
+        """The current row of every group, but for those whose totals are null for want of lines."""
         rows = self._current(warehouse, warehouse.read(self.table))
         return rows.dropna("all", subset=list(self.totals)).drop("batch_no")
 

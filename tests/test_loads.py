@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from forecourt.plans import corrections, dimensions, facts, landing, normalize, repairs, workflows
+from forecourt.plans import corrections, dimensions, facts, landing, normalize, recovery, repairs, workflows
 from forecourt.plans.housekeeping import unlisted_folders
 from forecourt.plans.load import RejectedRowsError, begin_load, read_set_aside
 from forecourt.plans.rewrite import delete_rows
@@ -123,6 +123,24 @@ def test_a_strict_load_raises_and_stores_nothing(spark, awkward_dir, out, check_
     check_each(check, STRICT_JOBS)
 
 
+def test_unmatched_sales_are_recovered_once_their_color_is_listed(spark, tmp_path):
+    tables = {
+        RAW_SALES: [sale(1), sale(2, "Aa Bb, teal"), sale(3, "Aa Bb, teal")],
+        BRANDS: [(1, "Aa", 1, None)],
+        COLOR_LIST: [(1, "red")],
+    }
+    root = write_tables(tmp_path, tables)
+    facts.load_sales(spark, root, root)
+    dimensions.load_colors(spark, root, root)
+    assert rows_of(recovery.recover_unmatched_sales(spark, root, root), "id") == [(1,)]
+    assert recovery.recover_unmatched_sales(spark, root, root).isEmpty()
+    assert read_table(spark, root, FACTS).count() == 1
+    assert rows_of(recovery.set_aside_summary(spark, root), "reason", "row_count") == [
+        ("unknown customer, unknown model, unknown color", 3),
+        ("unknown color", 2),
+    ]
+
+
 def test_a_strict_load_lets_unmatched_sales_pass(spark, tmp_path, out):
     source = write_tables(tmp_path / "source", {RAW_SALES: [sale(1, price="-1")]})
     assert facts.load_sales(spark, source, out, strict=True).isEmpty()
@@ -259,7 +277,10 @@ def test_a_change_rewrites_only_the_folders_that_hold_its_rows(spark, out):
     for ids in ((1, 2), (3, 4)):
         warehouse.append(RAW_SALES, frame(spark, RAW_SALES, map(sale, ids)))
     first, second = warehouse.folders(RAW_SALES)
+    cached_by_a_reader = warehouse.read(RAW_SALES).cache()
+    assert cached_by_a_reader.count() == 4
     delete_rows(warehouse, RAW_SALES, spark.range(3, 4))
+    cached_by_a_reader.unpersist()
     assert first in warehouse.folders(RAW_SALES) and second not in warehouse.folders(RAW_SALES)
     assert sorted(rows_of(warehouse.read(RAW_SALES), "id")) == [(1,), (2,), (4,)]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
@@ -145,6 +146,14 @@ def test_a_small_batch_filters_a_large_table_before_the_shuffle(spark):
     assert sorted(rows_of(new)) == [(5_000_000,), (5_000_001,)]
 
 
+def test_looking_up_a_few_rows_filters_a_large_table_before_it_is_grouped(spark):
+    table = spark.range(5_000_000).groupBy("id").count()
+    found = lookup(spark.range(4_999_999, 5_000_001), table, ["id"], "left")
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(found), re.M)
+    assert steps.index("BroadcastHashJoin") < steps.index("HashAggregate")
+    assert sorted(rows_of(found)) == [(4_999_999, 1), (5_000_000, None)]
+
+
 @pytest.mark.parametrize("session", ["spark", "big_spark"])
 def test_lower_median_is_exact(request, session):
     rng = Random(2)
