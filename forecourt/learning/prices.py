@@ -130,14 +130,22 @@ def _share_paid() -> Column:
 
 
 def predict_sale_price(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Learn prices from the sales before `cutoff`, store the model, and price the later sales.
 
     The real price stands beside each prediction, so the result doubles as a test of the model.
+    Give an earlier run's `output_dir` as `model_dir` to use its model instead of learning one.
     """
     sales = read_table(spark, data_dir, RAW_SALES).where(money.in_range())
-    fitted = fit_price_model(sales.where(F.col("date") < cutoff))
-    stored = working_copy(spark, data_dir, output_dir).replace(PRICE_MODEL, fitted)
-    priced = with_predicted_price(sales.where(F.col("date") >= cutoff), stored)
+    if model_dir:
+        model = read_table(spark, model_dir, PRICE_MODEL)
+    else:
+        fitted = fit_price_model(sales.where(F.col("date") < cutoff))
+        model = working_copy(spark, data_dir, output_dir).replace(PRICE_MODEL, fitted)
+    priced = with_predicted_price(sales.where(F.col("date") >= cutoff), model)
     return priced.select("id", "price", "predicted_price")

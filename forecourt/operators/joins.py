@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from forecourt.operators.skew import slice_groups
 from forecourt.scratch import materialize
 
+# Filtering a table by a batch's keys pays only if the table is at least this many times larger.
+MIN_NARROWING = 4
+
 _SALT = "_salt"
 
 
@@ -19,7 +22,11 @@ def is_small(rows: DataFrame) -> bool:
     The size comes from the files read, with no credit for filters or grouping. No job runs.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _bytes_of(rows) <= limit
+
+
+def _bytes_of(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def with_known_size(rows: DataFrame) -> DataFrame:
@@ -65,6 +72,8 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     batch_keys = batch.select(*keys)
     if is_small(stored) or not is_small(batch_keys):
         return stored
+    if _bytes_of(batch_keys) * MIN_NARROWING > _bytes_of(stored.select(*keys)):
+        return stored
     return stored.join(F.broadcast(batch_keys), list(keys), "left_semi")
 
 

@@ -22,7 +22,6 @@ from forecourt.learning import (
     segments,
 )
 from forecourt.schema import BRANDS, FACTS, MODELS, RAW_SALES
-from forecourt.sources.warehouse import read_table
 from tests.awkward_tables import awkward_tables
 from tests.support import columns_frame, frame, rows_of, run_sql, sale, write_tables
 
@@ -120,8 +119,8 @@ def test_the_stored_model_ignores_slips_and_prices_unseen_cars(spark, tmp_path,
     prices.predict_sale_price(spark, write_tables(tmp_path / "source", {RAW_SALES: earlier}), out)
 
     later = [sale(1, discount=50), sale(2, "Aa Unseen, blue"), sale(3, "")]
-    later = frame(spark, RAW_SALES, [(*row[:4], "2023-01-01", *row[5:]) for row in later])
-    priced = prices.with_predicted_price(later, read_table(spark, out, prices.PRICE_MODEL))
+    later = [(*row[:4], "2023-01-01", *row[5:]) for row in later]
+    priced = prices.predict_sale_price(spark, write_tables(tmp_path, {RAW_SALES: later}), model_dir=out)
     found = dict(rows_of(priced, "id", "predicted_price"))
     assert [found[1], found[2]] == pytest.approx([66.55, 133.1], rel=0.01)
     assert 133.1 < found[3] < 9000

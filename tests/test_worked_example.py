@@ -73,16 +73,31 @@ def warehouse(spark, tmp_path_factory) -> Warehouse:
     return Warehouse(spark, tmp_path_factory.mktemp("example"))
 
 
+def run_both_workflows(warehouse: Warehouse, sales: list[tuple]) -> dict[str, list[str]]:
+    feed = literal_rows(warehouse.spark, SALE_FEED, (line(n, row) for n, row in enumerate(sales)))
+    lists = starter_lists(warehouse.spark)
+    written = run_flat_workflow(warehouse, feed, lists) | run_warehouse_workflow(warehouse, feed, lists)
+    return {name: ["|".join(map(str, row)) for row in rows_of(report)] for name, report in written.items()}
+
+
 @pytest.fixture(scope="module")
-def reports(spark, warehouse) -> dict:
-    feed = literal_rows(spark, SALE_FEED, (line(row[0], row) for row in SALES))
-    lists = starter_lists(spark)
-    return run_flat_workflow(warehouse, feed, lists) | run_warehouse_workflow(warehouse, feed, lists)
+def reports(warehouse) -> dict[str, list[str]]:
+    return run_both_workflows(warehouse, SALES)
 
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_written_report_has_the_expected_rows_in_order(reports, name):
-    assert ["|".join(map(str, row)) for row in rows_of(reports[name])] == EXPECTED[name]
+    assert reports[name] == EXPECTED[name]
+
+
+def test_a_repeat_buyer_and_a_second_color_set_the_two_kinds_of_report_apart(spark, out):
+    again = ("11", "BMW F80, red", "8.3", "10", "2022-10-05", "John Smith", "+1-555-123-4567", "0", "Unknown")
+    reports = run_both_workflows(Warehouse(spark, out), [*SALES, again])
+    assert (reports["raw_electric_share"], reports["electric_share"]) == (["27.27"], ["30.00"])
+    assert (reports["raw_usa_count"], reports["usa_customer_count"]) == (["5"], ["4"])
+    assert "John Smith|Tesla Model X, red, BMW F80, red" in reports["raw_customer_cars"]
+    assert "John Smith|Tesla Model X,, BMW F80," in reports["customer_cars"]
+    assert sum(row.startswith("Unknown") for row in reports["raw_country_price_range"]) == 2
 
 
 def test_the_second_workflow_adds_nothing_that_the_first_has_loaded(warehouse, reports):
