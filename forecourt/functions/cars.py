@@ -58,9 +58,7 @@ def is_electric() -> Column:
 
 def with_car_parts(sales: DataFrame, column: str = "auto") -> DataFrame:
     """Add `brand`, `model_name` and `color`. Catalyst drops the ones that go unused."""
-    return sales.withColumns(
-        {"brand": brand(column), "model_name": model(column), "color": color(column)}
-    )
+    return sales.withColumns({"brand": brand(column), "model_name": model(column), "color": color(column)})
 
 
 def register_sql_functions(spark: SparkSession) -> None:

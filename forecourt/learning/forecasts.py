@@ -80,9 +80,7 @@ def _usable_years(history: DataFrame) -> int:
     return years
 
 
-def forecast_brand_sales(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def forecast_brand_sales(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Forecast each brand's sales for twelve months from `cutoff`'s, beside the actual ones."""
     start = cutoff.replace(day=1)
     sales = materialize(monthly_sales(*read_tables(spark, data_dir, FACTS, MODELS, BRANDS), start))

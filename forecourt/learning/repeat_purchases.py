@@ -65,9 +65,7 @@ def score_repeat_purchases(facts: DataFrame, cutoff: date) -> DataFrame:
     return scored.select(*records.columns, vector_to_array("probability")[1].alias("probability"))
 
 
-def predict_repeat_purchase(
-    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
+def predict_repeat_purchase(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Score each customer's chance of buying in the year from `cutoff`, beside what happened.
 
     The scores rank customers for a campaign; `bought_again` lets them be checked.

@@ -31,9 +31,7 @@ def with_defaults(rows: DataFrame, table: Table) -> DataFrame:
 
 def cut_to_length(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Cut texts to their limit. In rows that break no rule, this only drops trailing spaces."""
-    return rows.withColumns(
-        {f.name: F.substring(f.name, 1, f.max_length) for f in fields if f.max_length}
-    )
+    return rows.withColumns({f.name: F.substring(f.name, 1, f.max_length) for f in fields if f.max_length})
 
 
 def broken_rules(fields: Iterable[Field]) -> dict[str, Column]:

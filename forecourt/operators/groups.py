@@ -38,9 +38,7 @@ def value_conflicts(rows: DataFrame, keys: Sequence[str], value: str, order: str
     Gives `value_count`, `row_count`, `null_rows`, the `first_value` by `order` with its
     `first_value_rows`, and the `commonest_value`, of which the one seen first wins a tie.
     """
-    per_value = rows.groupBy(*keys, value).agg(
-        F.count("*").alias("rows"), F.min(order).alias("first_seen")
-    )
+    per_value = rows.groupBy(*keys, value).agg(F.count("*").alias("rows"), F.min(order).alias("first_seen"))
     per_key = per_value.groupBy(*keys).agg(
         F.count("*").alias("value_count"),
         F.sum("rows").alias("row_count"),

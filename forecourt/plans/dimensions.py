@@ -69,9 +69,7 @@ def add_lists(load: Load, countries: DataFrame, colors: DataFrame, brands: DataF
         add_names(load, COUNTRIES, countries)
         add_brands(load, brands)
 
-    run_together(
-        load.warehouse.spark, add_countries_and_brands, lambda: add_names(load, COLORS, colors)
-    )
+    run_together(load.warehouse.spark, add_countries_and_brands, lambda: add_names(load, COLORS, colors))
 
 
 def add_customers(load: Load, sales: DataFrame, order: str = "id") -> DataFrame:

@@ -63,9 +63,7 @@ def name_versions(sales: DataFrame) -> DataFrame:
     )
 
 
-def customer_name_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def customer_name_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return every name that each phone has had, with the period in which it held.
 
     A name that returns after another is a new version. The current one has no `valid_to`.
@@ -81,9 +79,7 @@ def flatten_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_dimensions(facts, countries=source.read(COUNTRIES)).select("sale_id", *_LEDGER_COLUMNS)
 
 
-def combined_sales_ledger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def combined_sales_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return one wide table of the warehouse's facts and the still flat sales.
 
     It gives other teams every sale in one place without any joins. `source` and `row_id` lead back to

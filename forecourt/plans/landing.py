@@ -124,9 +124,7 @@ def load_raw_sales(
     )
 
 
-def load_raw_batches_atomic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def load_raw_batches_atomic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land each delivery of the feed whole or not at all, and return what became of each.
 
     Use it for outlets that resend a delivery as a whole. A refused one is kept among the rows set

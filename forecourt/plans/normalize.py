@@ -112,9 +112,7 @@ def normalize_warehouse(
     return described.select(*BUYER_COLUMNS, "country", *CAR_COLUMNS, *DEAL_COLUMNS)
 
 
-def load_warehouse_increment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def load_warehouse_increment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the feed and carry only the newly landed sales into the warehouse; return their facts.
 
     Landing and normalizing are one load. Were they two, a crash between them would leave sales
@@ -142,9 +140,7 @@ def load_warehouse_increment(
     )
 
 
-def backfill_unmatched_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def backfill_unmatched_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the lists, then the sales that lacked a brand or color before; return their facts.
 
     Sales that matched before are taken to be facts already and are left alone. If another job has

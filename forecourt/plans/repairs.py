@@ -70,9 +70,7 @@ def _log_moves(load: Load, log: Table, moves: DataFrame, old: str, new: str) ->
     return load.warehouse.append(log, load.stamp(counted))
 
 
-def remove_repeated_facts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def remove_repeated_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take out the doubles that an accidental rerun of a load left, and return them.
 
     The removed facts are kept whole in a table of their own, so a mistake can be put right.
@@ -86,9 +84,7 @@ def remove_repeated_facts(
     return repeats.select("sale_id", "kept_sale_id", "price")
 
 
-def merge_duplicate_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def merge_duplicate_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge customers whose phones spell one number, move their facts, and return who was merged.
 
     The oldest id survives, unchanged. Phones without any digit are never merged.

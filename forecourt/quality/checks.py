@@ -117,8 +117,6 @@ def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def _by_table(findings: Mapping[Table, DataFrame], *details: str) -> DataFrame:
     """Several tables' findings as one frame, led by `table_name` and `row_id`."""
     return stack(
-        rows.select(
-            F.lit(table.name).alias("table_name"), F.col(table.id_column).alias("row_id"), *details
-        )
+        rows.select(F.lit(table.name).alias("table_name"), F.col(table.id_column).alias("row_id"), *details)
         for table, rows in findings.items()
     )

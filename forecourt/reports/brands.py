@@ -72,9 +72,7 @@ def top_models(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame
     under several.
     """
     facts, models, brands = read_tables(spark, data_dir, FACTS, MODELS, BRANDS)
-    ranking = Window.partitionBy("brand", "year").orderBy(
-        F.desc("sale_count"), F.desc("revenue"), "model_id"
-    )
+    ranking = Window.partitionBy("brand", "year").orderBy(F.desc("sale_count"), F.desc("revenue"), "model_id")
     return (
         join_dimensions(totals_by(facts, "model_id", sale_year()), models, brands)
         .withColumn("place", F.row_number().over(ranking))
@@ -111,9 +109,7 @@ def brand_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         month_start("month").alias("month_start"),
         "sale_count",
         "avg_price",
-        money.mean_of(F.sum("revenue").over(year), F.sum("sale_count").over(year)).alias(
-            "avg_price_12m"
-        ),
+        money.mean_of(F.sum("revenue").over(year), F.sum("sale_count").over(year)).alias("avg_price_12m"),
         change.alias("change_on_year"),
     )
 

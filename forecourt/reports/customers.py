@@ -96,9 +96,7 @@ def sales_by_dial_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No address is stored, so the phone is the only hint of where a customer lives.
     """
-    facts, customers, *dimensions = read_tables(
-        spark, data_dir, FACTS, CUSTOMERS, MODELS, BRANDS, COUNTRIES
-    )
+    facts, customers, *dimensions = read_tables(spark, data_dir, FACTS, CUSTOMERS, MODELS, BRANDS, COUNTRIES)
     # One row per customer and country: no hot key in the join, and buyers are a plain count.
     per_customer = totals_by(join_dimensions(facts, *dimensions), "customer_id", "country")
     markets = customers.select("customer_id", phones.dial_code().alias("dial_code"))

@@ -35,9 +35,7 @@ def fuel_sales_without_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def deep_discounts(
-    spark: SparkSession, data_dir: str, year: int = 2022, min_discount: int = 20
-) -> DataFrame:
+def deep_discounts(spark: SparkSession, data_dir: str, year: int = 2022, min_discount: int = 20) -> DataFrame:
     """One year's paid sales with a discount of at least `min_discount` percent."""
     is_deep = (F.col("discount") >= min_discount) & money.has_list_price() & (F.col("price") > 0)
     sales = read_table(spark, data_dir, RAW_SALES)

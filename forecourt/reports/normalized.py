@@ -34,9 +34,7 @@ def sale_year() -> Column:
 
 def totals_by(facts: DataFrame, *keys: Column | str) -> DataFrame:
     """`sale_count` and `revenue` per key: what most reports shrink the facts to before joining."""
-    return facts.groupBy(*keys).agg(
-        F.count("*").alias("sale_count"), money.total("price").alias("revenue")
-    )
+    return facts.groupBy(*keys).agg(F.count("*").alias("sale_count"), money.total("price").alias("revenue"))
 
 
 def summed_totals() -> list[Column]:

@@ -28,9 +28,7 @@ SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave `master` unset under `spark-submit`.
 
     The settings only affect speed and memory: every job gives the same result in any session.

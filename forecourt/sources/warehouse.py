@@ -162,9 +162,7 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [source.read(table) for table in tables]
 
 
-def working_copy(
-    spark: SparkSession, data_dir: str, output_dir: str | None, *tables: Table
-) -> Warehouse:
+def working_copy(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: Table) -> Warehouse:
     """Open the warehouse that a job writes to: `output_dir`, or a new one in scratch space.
 
     Those of `tables` that it lacks start as copies of the ones in `data_dir`. A copy moves no
