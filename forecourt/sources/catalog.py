@@ -67,9 +67,11 @@ class Catalog:
         return shared + "{" + ",".join(folder.removeprefix(shared) for folder in folders) + "}"
 
 
-def create_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def create_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, catalog_prefix: str | None = None
+) -> DataFrame:
     """Put the stored tables in the catalog, and show that each kept its columns and rows."""
-    catalog = Catalog(working_copy(spark, data_dir, output_dir, *STORED_TABLES))
+    catalog = Catalog(working_copy(spark, data_dir, output_dir, *STORED_TABLES), catalog_prefix)
     catalog.create_tables()
 
     def describe(table: Table) -> DataFrame:
