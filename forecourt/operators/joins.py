@@ -67,13 +67,16 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     """At least the `stored` rows that have a key of `batch`.
 
     When a small batch meets a large table, the table is filtered as it is scanned, so that
-    joining the two does not shuffle it.
+    joining the two does not shuffle it. Row groups outside the batch's range of ids are skipped.
     """
     batch_keys = batch.select(*keys)
     if is_small(stored) or not is_small(batch_keys):
         return stored
     if _bytes_of(batch_keys) * MIN_NARROWING > _bytes_of(stored.select(*keys)):
         return stored
+    for key in (name for name, kind in batch_keys.dtypes if kind == "bigint"):
+        lowest, highest = batch_keys.agg(F.min(key), F.max(key)).first()
+        stored = stored.where(F.col(key).between(lowest, highest))
     return stored.join(F.broadcast(batch_keys), list(keys), "left_semi")
 
 

@@ -29,6 +29,7 @@ from forecourt.schema import (
     SHOP_TABLES,
     STORED_TABLES,
 )
+from forecourt.sources.catalog import Catalog
 from forecourt.sources.warehouse import Warehouse, read_table, working_copy
 from tests.support import assert_same_rows, expected_sql, frame, line, rows_of, run_sql, sale, write_tables
 
@@ -296,6 +297,17 @@ def test_rebuilding_a_year_touches_no_other_years_folder(spark, awkward_dir, out
     assert {folder for folder in folders if folder.startswith(clearable)} == replaced
 
 
+def test_the_catalog_covers_facts_in_folders_of_every_kind(spark, awkward_dir, out):
+    warehouse = working_copy(spark, awkward_dir, out, *STORED_TABLES)
+    facts.store_by_year(warehouse)
+    warehouse.append(FACTS, read_table(spark, awkward_dir, FACTS))
+    with begin_load(warehouse) as load:
+        facts.add_facts(load, warehouse.read(RAW_SALES))
+    catalog = Catalog(warehouse, prefix="mixed_")
+    catalog.create_tables()
+    assert_same_rows(spark.table(catalog.name(FACTS)), warehouse.read(FACTS))
+
+
 def test_a_year_without_good_sales_ends_up_empty(spark, tmp_path):
     stored = [(1, 1, 1, 1, "5", "2022-05-05", 0, None), (2, 1, 1, 1, "6", "2021-05-05", 0, None)]
     source = write_tables(tmp_path, {FACTS: stored, RAW_SALES: [sale(1)]})

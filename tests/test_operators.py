@@ -146,6 +146,15 @@ def test_a_small_batch_filters_a_large_table_before_the_shuffle(spark):
     assert sorted(rows_of(new)) == [(5_000_000,), (5_000_001,)]
 
 
+def test_a_small_batch_skips_the_stored_ids_outside_its_range(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    session.range(10_000).write.parquet(str(tmp_path / "stored"))
+    stored = session.read.parquet(str(tmp_path / "stored"))
+    assert "GreaterThanOrEqual(id,9998)" in plan_of(absent_from(session.range(9998, 10_002), stored, ["id"]))
+    assert absent_from(session.range(0), stored, ["id"]).isEmpty()
+
+
 def test_looking_up_a_few_rows_filters_a_large_table_before_it_is_grouped(spark):
     table = spark.range(5_000_000).groupBy("id").count()
     found = lookup(spark.range(4_999_999, 5_000_001), table, ["id"], "left")
