@@ -40,18 +40,21 @@ class Slicing:
     cuts: Sequence[tuple[int, ...]]
 
     def slice_count(self) -> Column:
-        """The number of slices of the row's key.
+        """The number of slices of the row's key, from a hash table made of constant arrays.
 
-        Spark searches a map from end to end, so the hot keys are spread over many tiny maps.
+        A map would be searched from end to end, and would keep Spark from reusing equal subplans.
         """
         cuts_per_key = Counter(cut[0] for cut in self.cuts)
-        buckets = [{} for _ in range(len(cuts_per_key) + 1)]
-        for key_hash, cuts in cuts_per_key.items():
-            buckets[key_hash % len(buckets)][key_hash] = cuts + 1
-        maps = array_literal(buckets, "map<string, int>").cast("array<map<bigint, int>>")
+        buckets = [[] for _ in range(len(cuts_per_key) + 1)]
+        for key_hash in cuts_per_key:
+            buckets[key_hash % len(buckets)].append(key_hash)
+        # A key that is not in its bucket has position 0, and one slice.
+        counts = [[1, *(cuts_per_key[key_hash] + 1 for key_hash in bucket)] for bucket in buckets]
+
         own_hash = self.position[0]
-        own_map = F.get(maps, F.pmod(own_hash, len(buckets)).cast("int"))
-        return F.coalesce(F.try_element_at(own_map, own_hash), F.lit(1))
+        own_bucket = F.pmod(own_hash, len(buckets)).cast("int")
+        place = F.array_position(F.get(array_literal(buckets, "array<bigint>"), own_bucket), own_hash)
+        return F.get(F.get(array_literal(counts, "array<int>"), own_bucket), place.cast("int"))
 
     def is_hot(self) -> Column:
         return self.slice_count() > 1
