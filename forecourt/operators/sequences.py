@@ -133,14 +133,19 @@ def scan_in_order(rows: DataFrame, slicing: Slicing, **measures: Measure) -> Dat
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, row_count: int | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    after: int = 0,
+    row_count: int | None = None,
+    min_rows: int | None = None,
 ) -> DataFrame:
     """Add the column `name`, counting on from `after` along a unique `order`, without gaps.
 
     The numbers depend on the rows' values alone, so a retried task issues the same ones. `rows`
     is read several times: persist it if it is costly.
     """
-    slicing = slice_groups(rows, [], order, row_count)
+    slicing = slice_groups(rows, [], order, row_count, min_rows)
     sliced = rows.withColumn(_SLICE, slicing.slice_number())
     sizes = dict(sliced.groupBy(_SLICE).count().collect()) if slicing.cuts else {}
     starts = accumulate((sizes.get(n, 0) for n in range(len(slicing.cuts))), initial=after)

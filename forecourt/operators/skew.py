@@ -77,12 +77,17 @@ class Slicing:
 
 
 def slice_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_count: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = (),
+    row_count: int | None = None,
+    min_rows: int | None = None,
 ) -> Slicing:
     """Sample `rows` and cut their hot keys. Without `keys`, all rows are one group.
 
     `order` names non-null integer or date columns. The result also applies to any other frame
-    with those columns, such as one derived from `rows`.
+    with those columns, such as one derived from `rows`. `min_rows` overrides the session's least
+    size of a slice, for rows that are large or costly.
     """
     types = dict(rows.dtypes)
     # The cast makes equal keys hash alike in a frame that holds them in a wider type.
@@ -90,7 +95,7 @@ def slice_groups(
     position = [key_hash, *(F.unix_date(c) if types[c] == "date" else F.col(c) for c in order)]
 
     row_count = rows.count() if row_count is None else row_count
-    slices = _slices_wanted(rows, row_count)
+    slices = _slices_wanted(rows, row_count, min_rows)
     if slices < 2:
         return Slicing(keys, order, position, [])
 
@@ -106,8 +111,8 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
-def _slices_wanted(rows: DataFrame, row_count: int) -> int:
+def _slices_wanted(rows: DataFrame, row_count: int, min_rows: int | None) -> int:
     conf = rows.sparkSession.conf
-    min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    min_rows = min_rows or int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     return min(row_count // min_rows, partitions * SLICES_PER_PARTITION, MAX_SLICES)
