@@ -12,8 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 
 # The log-odds that an instance's features start from.
-BASE_LOGIT = -3.0
-STEPS, STEP_SIZE = 300, 0.2
+BASE_LOGIT = -1.0
+STEPS, STEP_SIZE = 200, 0.2
 
 
 @dataclass(frozen=True)
@@ -36,16 +36,17 @@ def chance(hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazard)
 
 
-def fit(bags: Bags, feature_count: int, penalty: float) -> tuple[np.ndarray, float]:
+def fit(bags: Bags, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """The features' weights, none negative, and the hazard that every bag has besides.
 
-    Maximises the likelihood of the labels less `penalty` times the sum of the weights, by Adam.
-    The penalty leaves a bag to the few features that also explain other bags.
+    Maximises the likelihood of the labels by Adam. A weight w costs w + w²/2 times its feature's
+    penalty: the first term keeps needless weights at zero, and the second spreads weight over
+    features that come together, so that each is also recognised alone.
     """
-    values = np.append(np.zeros(feature_count), np.log(0.05))
+    values = np.append(np.zeros(len(penalties)), np.log(0.05))
     momentum, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, STEPS + 1):
-        slope = _slope(bags, values[:-1], np.exp(values[-1]), penalty)
+        slope = _slope(bags, values[:-1], np.exp(values[-1]), penalties)
         momentum += 0.2 * (slope - momentum)
         spread += max(0.05, 1 / step) * (slope**2 - spread)
         values -= STEP_SIZE * min(1, 4 * (1 - step / STEPS)) * momentum / (np.sqrt(spread) + 1e-9)
@@ -53,12 +54,13 @@ def fit(bags: Bags, feature_count: int, penalty: float) -> tuple[np.ndarray, flo
     return values[:-1], float(np.exp(values[-1]))
 
 
-def _slope(bags: Bags, weights: np.ndarray, leak: float, penalty: float) -> np.ndarray:
+def _slope(bags: Bags, weights: np.ndarray, leak: float, penalties: np.ndarray) -> np.ndarray:
     """The loss's derivative by each weight, and last by the logarithm of the leak."""
     evidence = np.bincount(bags.instances, weights[bags.features], len(bags.bag_of_instance))
     total = leak + np.bincount(bags.bag_of_instance, hazards(evidence), len(bags.labels))
     by_bag = 1 - bags.labels / chance(total)
     by_instance = by_bag[bags.bag_of_instance] / (1 + np.exp(-BASE_LOGIT - evidence))
-    by_weight = np.bincount(bags.features, by_instance[bags.instances], len(weights)) + penalty
+    by_weight = penalties * (1 + weights)
+    by_weight += np.bincount(bags.features, by_instance[bags.instances], len(weights))
     # A tenth of a positive and one negative bag without features keep the leak from 0 and infinity.
     return np.append(by_weight, leak * (by_bag.sum() + 1.1 - 0.1 / chance(leak)))

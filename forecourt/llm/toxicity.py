@@ -3,7 +3,7 @@
 One abusive sentence makes a long page toxic, and an average over the page would drown it. So each
 sentence is scored by itself, and the scores are combined by noisy-or (see `noisy_or`). A sentence
 ends at a line break, or at `.`, `!` or `?` before white space. Its features are its words in lower
-case and their first letters, which stand for other forms of the same word.
+case and their stems, which stand for other forms of the same word.
 """
 
 from __future__ import annotations
@@ -24,14 +24,17 @@ from forecourt.llm.words import PUNCTUATION, split_words
 from forecourt.scratch import materialize
 
 THRESHOLD = 0.7
-STEM_LETTERS = (4, 5)
+# A stem is what is left of a word without its ending. Both are measured in letters.
+MIN_STEM, MAX_ENDING = 3, 4
 MAX_EXAMPLES = 50_000
 # A cue is a feature that may get a weight: it is in this many toxic examples at least, and the
 # odds of being toxic are this many times higher with it.
 MIN_CUE_EXAMPLES, MIN_CUE_ODDS_RATIO = 2, 5
 # These two bound what is collected for the fit, however long the examples are.
 MAX_CUES, MAX_CUE_OCCURRENCES = 20_000, 3_000_000
-PENALTY = 0.1
+# A cue's weight is penalised by the cube of this over its log-likelihood ratio, since among
+# millions of features many go with the label by chance. No cue counts as clearer than the second.
+DOUBTFUL_CLARITY, MAX_CLARITY = 3, 30
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,7 @@ class Sentences:
         words, word_offsets = split_words(sentences, PUNCTUATION)
         numbered = words.dictionary_encode()
         types = pc.utf8_lower(pc.utf8_trim(numbered.dictionary, "«»„“”‘’¡¿…–—"))
-        stems = [pc.utf8_replace_slice(types, letters, len(data) + letters, "*") for letters in STEM_LETTERS]
+        stems = [_stems(types, ending) for ending in range(1, MAX_ENDING + 1)]
         rows = owners(np.searchsorted(bounds, offsets))
         return cls(sentences, rows, owners(word_offsets), [types, *stems], numbered.indices.to_numpy())
 
@@ -97,8 +100,9 @@ def train_toxicity_model(
     picked = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
     labelled = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     examples = materialize(labelled.select("text", "toxic").distinct())
-    cues = _find_cues(examples)
-    weights, leak = noisy_or.fit(_bags(examples, cues), len(cues), PENALTY)
+    cues, clarity = _find_cues(examples)
+    penalties = (DOUBTFUL_CLARITY / np.minimum(clarity, MAX_CLARITY)) ** 3
+    weights, leak = noisy_or.fit(_bags(examples, cues), penalties)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], leak)
 
 
@@ -138,12 +142,18 @@ def offending_sentences(documents: DataFrame, model: ToxicityModel, threshold: f
     return map_portions(documents.select("doc_id", "text"), locate, schema)
 
 
-def _find_cues(examples: DataFrame) -> pa.Array:
-    """The features that go most clearly with the toxic label, by a likelihood ratio."""
+def _stems(words: pa.Array, ending: int) -> pa.Array:
+    """Each word with a dash for its last letters; empty if too little would be left."""
+    cut = pc.utf8_replace_slice(words, -ending, 1 << 31, "-")
+    return pc.if_else(pc.greater(pc.utf8_length(cut), MIN_STEM), cut, "")
+
+
+def _find_cues(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The features that go most clearly with the toxic label, and the log-likelihood ratio of each."""
     toxic, clean = (n + 1 for n in examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first())
     schema = "feature string, toxic long, clean long, occurrences long"
     counts = (
-        map_portions(examples, _count_features, schema, PORTION_BYTES)
+        map_portions(examples, _count_features, schema, PORTION_BYTES // 2)
         .groupBy("feature")
         .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "occurrences")))
     )
@@ -153,13 +163,15 @@ def _find_cues(examples: DataFrame) -> pa.Array:
         return F.coalesce(F.col(label) * F.log(F.col(label) / expected), F.lit(0.0))
 
     cues = (
-        counts.where(F.col("toxic") >= MIN_CUE_EXAMPLES)
+        counts.where((F.col("feature") != "") & (F.col("toxic") >= MIN_CUE_EXAMPLES))
         .where(F.col("toxic") / toxic >= MIN_CUE_ODDS_RATIO * F.col("clean") / clean)
-        .orderBy(F.desc(surprise("toxic", toxic) + surprise("clean", clean)), "feature")
+        .withColumn("clarity", surprise("toxic", toxic) + surprise("clean", clean))
+        .orderBy(F.desc("clarity"), "feature")
         .limit(MAX_CUES)
         .toArrow()
     )
-    return cues["feature"].combine_chunks().filter(np.cumsum(cues["occurrences"]) <= MAX_CUE_OCCURRENCES)
+    cues = cues.filter(np.cumsum(cues["occurrences"]) <= MAX_CUE_OCCURRENCES)
+    return cues["feature"].combine_chunks(), cues["clarity"].to_numpy()
 
 
 def _count_features(examples: pa.RecordBatch) -> Iterator[Columns]:

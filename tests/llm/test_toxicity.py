@@ -73,7 +73,15 @@ def test_without_examples_nothing_is_toxic(spark):
     assert all(0 < score < 0.2 for score in scores(spark, untaught, ["zorp", None]))
 
 
-@pytest.mark.parametrize(("tables", "least"), [("medium_dir", 0.7), ("large_dir", 0.97)])
+def test_unseen_texts_are_all_judged_right_when_the_labels_are_true(spark, model):
+    texts = [
+        f"{sentences(n, n % 40)} {INSULTS[n % 4] * (n % 3 == 0)} {sentences(-n, 2)}" for n in range(400, 700)
+    ]
+    assert [score >= 0.7 for score in scores(spark, model, texts)] == [n % 3 == 0 for n in range(400, 700)]
+
+
+# The stored labels are noisy: at least one in twenty toxic documents holds no insult at all.
+@pytest.mark.parametrize(("tables", "least"), [("medium_dir", 0.7), ("large_dir", 0.85)])
 def test_held_out_precision_and_recall(request, spark, tables, least):
     folder = request.getfixturevalue(tables)
     labels = dict(stored_rows(folder, "labels", "doc_id", "toxic"))
