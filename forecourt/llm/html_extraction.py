@@ -8,6 +8,7 @@ kept, with the siblings that look like more of the same. Pages are independent:
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
@@ -38,17 +39,21 @@ LAYOUT_TAGS = frozenset("blockquote dl figure ol tbody thead tr ul".split())
 
 # The share of a paragraph's points that goes to its container, to that one's parent, and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-CONTENT_BONUS = 25
+CONTENT_BONUS, HEADLINE_BONUS = 25, 10
+# The share of their points that paragraphs keep in a row of like, signed boxes: reader comments.
+POST_SHARE = 0.1
+MIN_POSTS, POST_PARAGRAPHS = 3, range(2, 7)
 # A sibling is kept from this share of the best container's points on.
 SIBLING_SHARE = 0.2
 MAX_LINK_DENSITY = 0.5
 SHORT_PARAGRAPH, LONG_PARAGRAPH, SHORT_ARTICLE = 25, 80, 250
 
+_UNSIGNED_TAGS = frozenset("caption figcaption h1 h2 h3 td th".split())
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# A name such as `has-sidebar` describes the layout, and not its element.
-_LAYOUT_WORDS = frozenset(["has", "no", "with", "without"])
+# Names such as `has-sidebar` and `tag-social` describe the page, and not their element.
+_PAGE_WORDS = frozenset(["category", "has", "no", "tag", "with", "without"])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -72,6 +77,7 @@ def main_text(page: str) -> str:
     paragraphs = _paragraphs(nodes, blocks)
     if not paragraphs:
         return ""
+    _mark_posts(nodes)
     _pass_points_up(nodes, paragraphs)
     kept = _with_descendants(nodes, _best_with_siblings(nodes))
     return "\n".join(text for box, text in paragraphs if box in kept)
@@ -99,6 +105,9 @@ class _Node:
     link_chars: int = 0
     paragraphs: int = 0
     ends_sentence: bool = False
+    # Whether a line in it looks like a name or a date, and whether it lies in a reader's post.
+    is_signed: bool = False
+    in_post: bool = False
     points: float = 0.0
     # The points of its own paragraphs, without those of containers further down.
     own_points: float = 0.0
@@ -109,7 +118,8 @@ class _Node:
 
     @property
     def score(self) -> float:
-        return (self.points + CONTENT_BONUS * self.hints.is_content) * (1 - self.link_density)
+        bonus = CONTENT_BONUS if self.hints.is_content and not self.in_post else 0
+        return (self.points + bonus) * (1 - self.link_density)
 
 
 @lru_cache(maxsize=4096)
@@ -118,7 +128,7 @@ def _hints(tag: str, attributes: str) -> _Hints:
     words = set()
     for name in " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
         parts = {part.lower() for part in _NAME_PART.findall(name)}
-        if tag not in ("html", "body", "main") and not parts & _LAYOUT_WORDS:
+        if tag not in ("html", "body", "main") and not parts & _PAGE_WORDS:
             words |= parts
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     return _Hints(
@@ -162,15 +172,32 @@ def _paragraphs(nodes: dict[Element, _Node], blocks: list[Block]) -> list[tuple[
             node.link_chars += sum(len(text.strip()) for element, text in shown if element.in_link)
             node.paragraphs += 1
             node.ends_sentence = tidy[-1] in ".!?。"
+            is_label = len(tidy) < 2 * SHORT_PARAGRAPH and not node.ends_sentence
+            node.is_signed |= is_label and block.box.tag not in _UNSIGNED_TAGS
     for element, node in reversed(nodes.items()):
         if node.chars and element.parent:
             parent = nodes[element.parent]
             parent.chars += node.chars
             parent.link_chars += node.link_chars
             parent.paragraphs += node.paragraphs
+            parent.is_signed |= node.is_signed and element.tag != "li"
     return paragraphs
 
 
+def _mark_posts(nodes: dict[Element, _Node]) -> None:
+    """Mark the small, signed boxes that have siblings of the same kind, outside any marked article."""
+    kinds = {
+        element: (element.parent, node.hints.style)
+        for element, node in nodes.items()
+        if node.is_signed and node.paragraphs in POST_PARAGRAPHS and not node.has_headline
+        if element.parent and not nodes[element.parent].in_article
+    }
+    counts = Counter(kinds.values())
+    for element, node in nodes.items():
+        if element.parent:
+            node.in_post = nodes[element.parent].in_post or counts[kinds.get(element)] >= MIN_POSTS
+
+
 def _pass_points_up(nodes: dict[Element, _Node], paragraphs: list[tuple[Element, str]]) -> None:
     """Give each paragraph's points to the containers above it.
 
@@ -191,7 +218,10 @@ def _pass_points_up(nodes: dict[Element, _Node], paragraphs: list[tuple[Element,
     for box, text in paragraphs:
         commas = text.count(",") + text.count("，")
         points = min(len(text) / SHORT_PARAGRAPH, 1) + commas + min(len(text) / 100, 3)
+        points *= POST_SHARE if nodes[box].in_post else 1
         container = containers[box]
+        if box.tag == "h1" and container.parent and not nodes[box].link_chars:
+            nodes[container].points += HEADLINE_BONUS
         nodes[container].own_points += points
         for share in ANCESTOR_SHARES:
             nodes[container].points += points * share

@@ -25,6 +25,7 @@ def tagged(lines, tag="p"):
     return "".join(f"<{tag}>{line}</{tag}>" for line in lines)
 
 
+SCRAPS = [*"<>/&#;=\"' 9p", "<p>", "</div>", "<a ", "<!--", "<script>", "<li>", "&#xD800;"]
 BODY = tagged(LINES)
 COMMENTS = tagged([f'<a href="/u">someone</a><p>{CHATTER}</p>'] * 9, "div")
 LAYOUTS = {
@@ -33,11 +34,15 @@ LAYOUTS = {
     "no hints": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>All rights kept</div>",
     "longer comments": f'<div class="post">{BODY}</div><div id="userComments">{COMMENTS}</div>',
     "unnamed comments": f"<article>{BODY}</article><div>{COMMENTS}</div>",
+    "comments and no hints": f"<div><div>{BODY}</div><div><h3>Said</h3>{COMMENTS}</div></div>",
+    "tagged as social": f'<div>{LINKS}</div><div class="tag-social">{BODY}</div>',
     "split by an advert": f'<div class="a">{tagged(LINES[:4])}</div><div class="ad-slot">{CHATTER}</div>'
     f'<div class="a">{tagged(LINES[4:])}</div><div>{LINKS}</div>',
-    "unlike siblings": f'<div>{LINKS}</div><div class="a">{tagged(LINES[:2])}</div><div>{tagged(LINES[2:])}</div>',
+    "unlike siblings": f'<div>{LINKS}</div><div class="a">{tagged(LINES[:2])}</div>'
+    f"<div>{tagged(LINES[2:])}</div>",
     "clutter within": f"<article>{tagged(LINES[:2])}<form><label>Mail</label><input></form><div>{LINKS}</div>"
-    f'<p hidden>no</p><p style="display: none">no</p><script>a="</p><p>"</script>{tagged(LINES[2:])}</article>',
+    '<p hidden>no</p><p style="display: none">no</p><script>a="</p><p>"</script>'
+    f"{tagged(LINES[2:])}</article>",
     "table": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(LINES)}<tr><td>All rights kept</table>",
     "divs for paragraphs": f"<div>{LINKS}</div><div>{tagged(LINES, 'div')}</div>",
     "form around all": f'<form><div class="menu">{LINKS}</div><div class="has-sidebar">{BODY}</div></form>',
@@ -59,7 +64,12 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "Head line\nA&B <i> unbroken link é🙂 1 < 2\none\ntwo"
 
 
-@given(st.lists(st.sampled_from([*"<>/&#;=\"' 9p", "<p>", "</div>", "<a ", "<!--", "<script>", "<li>", "&#xD800;"])))
+def test_a_short_article_with_a_headline_beats_a_longer_unnamed_notice():
+    page = f"<div><p>{LINES[0]}</p><p>Agree.</p></div><div><h1>News</h1><p>Little to say.</p></div>"
+    assert main_text(page).endswith("News\nLittle to say.")
+
+
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_tidy_text(parts):
     text = main_text("".join(parts))
     assert all(line and line == " ".join(line.split()) for line in text.encode().decode().splitlines())
