@@ -51,7 +51,8 @@ def find_contamination(
         keys = [shard.rows["doc_id"], shard.rows["text_hash"]]
         return [*keys, np.diff(shard.offsets) - 1, lists_of(matches, rows, len(shard.rows))]
 
-    schema = "doc_id long, text_hash long, n_words long, matches array<struct<start long, end long, item_id long>>"
+    match = "struct<start long, end long, item_id long>"
+    schema = f"doc_id long, text_hash long, n_words long, matches array<{match}>"
     return (
         _search(documents, benchmark, block_bytes, covered_stretches, schema)
         .groupBy("doc_id", "text_hash", "n_words")

@@ -131,7 +131,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def score_as_if_rare_were_unseen(portion: pa.RecordBatch) -> Iterator[Columns]:
         vocabulary, chain, log_class_sizes = shared.value
         words, offsets = split_words(portion["text"])
-        symbols, places, rows = vocabulary.symbols(words), positions_in(words, vocabulary.words), owners(offsets)
+        symbols, rows = vocabulary.symbols(words), owners(offsets)
+        places = positions_in(words, vocabulary.words)
         log_counts = np.log10(np.append(vocabulary.counts, 0) + 1)[places]
         in_class = np.where(symbols < WORD_CLASSES, log_counts - log_class_sizes[symbols], 0)
         yield [

@@ -32,7 +32,10 @@ _ID = np.dtype("<u4")
 
 
 def cut_pieces(
-    documents: DataFrame, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID
+    documents: DataFrame,
+    tokenizer_file: str | None = None,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = END_ID,
 ) -> DataFrame:
     """Tokenize each whole text, add `end_id`, and cut the ids into pieces of `capacity` tokens.
 

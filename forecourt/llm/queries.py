@@ -77,10 +77,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of what is left."""
     cut = cut_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     return cut.select(
         "document.doc_id",
         F.coalesce(F.octet_length("document.text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start).alias("n_removed"),
+        removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(F.array_join("pieces", "").cast("binary"), 256).alias("kept_sha256"),
     )

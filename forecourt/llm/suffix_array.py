@@ -48,7 +48,9 @@ class SuffixArray:
             length += 1
             yield length, starts, low, high
 
-    def _first_at_least(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    def _first_at_least(
+        self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
+    ) -> np.ndarray:
         low, high = low.copy(), high.copy()
         searching = np.flatnonzero(low < high)
         while len(searching):

@@ -23,7 +23,7 @@ KMER_WORDS, INNER_WORDS = 5, 2
 FINGERPRINT_BITS = 32
 
 # Thai and Lao, and kana up to the Chinese characters.
-_UNSPACED = r"฀-໿぀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
 _WORD = rf"[^\s{_UNSPACED}]{{1,24}}|\S"
 
 

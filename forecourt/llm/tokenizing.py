@@ -45,7 +45,8 @@ class TextEncoder:
         places = positions_in(words, self._words).copy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = [new[start : start + WORDS_PER_CALL].to_numpy(False).tolist() for start in range(0, len(new), WORDS_PER_CALL)]
+        texts = new.to_numpy(zero_copy_only=False).tolist()
+        calls = [texts[start : start + WORDS_PER_CALL] for start in range(0, len(texts), WORDS_PER_CALL)]
         ids, _ = self._tokenize(calls, is_pretokenized=True)
         bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(byte_lengths(new)))
         known_ids = pa.concat_arrays([self._ids, pa.ListArray.from_arrays(bounds.astype(np.int32), ids)])
@@ -73,7 +74,8 @@ def _load(definition: str) -> tuple[Tokenizer, np.ndarray | None]:
     is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     has_odd_tokens = any(t.lstrip or t.rstrip or not all("!" <= c <= "~" for c in t.content) for t in added)
     vocabulary = tokenizer.get_vocab()
-    if not is_byte_level or tokenizer.normalizer or has_odd_tokens or set(ByteLevel.alphabet()) - vocabulary.keys():
+    lacks_bytes = set(ByteLevel.alphabet()) - vocabulary.keys()
+    if not is_byte_level or tokenizer.normalizer or has_odd_tokens or lacks_bytes:
         return tokenizer, None
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))

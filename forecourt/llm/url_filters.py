@@ -24,7 +24,8 @@ from forecourt.scratch import materialize
 # From weakest to strongest: of entries that tie, the strongest holds.
 ACTIONS = ("remove", "allow", "block")
 
-_HOST_AND_PATH = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+_SCHEME_AND_USER = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+_HOST_AND_PATH = _SCHEME_AND_USER + r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 _LISTING = ["list_name", "pattern"]
 
 

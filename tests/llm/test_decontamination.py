@@ -118,9 +118,12 @@ def test_empty_tables(spark):
 
 
 def test_stored_documents(spark, medium_dir):
+    def digest(items):
+        return hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
+
     documents = stored_rows(medium_dir, "documents", "doc_id", "text")
     expected = [
-        (*counts, len(items), hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest(), bool(items))
+        (*counts, len(items), digest(items), bool(items))
         for *counts, items in plain_search(
             documents, stored_rows(medium_dir, "benchmark", "item_id", "text"), 10
         )

@@ -25,7 +25,7 @@ def quoted(text: str) -> str:
 def test_nested_partial_and_rewrapped_quotes(spark):
     texts = {
         10: ASKED,
-        11: f"On Monday, A wrote:\r\n> WHICH of the two ferries\r\n> leaves the island first?\r\n\r\n{ANSWER}",
+        11: f"Today A wrote:\r\n> WHICH of the two ferries\r\n> leaves the island first?\r\n\r\n{ANSWER}",
         12: f"Thanks.\n\nB wrote:\n> A wrote:\n>> {ASKED}\n>\n> {ANSWER}",
         13: f"> A lost message said something else entirely here.\n> > {ASKED}\nTake the bridge.",
         14: "> Thanks.\nYou are welcome.",

@@ -46,7 +46,10 @@ def test_radix_sort_leaves_the_equal_windows_in_order(text, length):
 @pytest.mark.parametrize(("length", "sample_share"), [(100, 0.0), (100, 1.0), (13, 1.0)])
 def test_spans_are_exact_whether_or_not_anchors_count_as_crowded(big_spark, length, sample_share):
     draw, passage = random.Random(length), prose(0, 60)
-    texts = [f"{prose(n, draw.randrange(30))} {passage[draw.randrange(40) :]} {prose(-n, 9)}" for n in range(1, 120)]
+    texts = [
+        f"{prose(n, draw.randrange(30))} {passage[draw.randrange(40) :]} {prose(-n, 9)}"
+        for n in range(1, 120)
+    ]
     exact = "".join(draw.choices("klmnopqrs", k=length))
     texts += [*ODD_TEXTS, exact, exact[1:], f"<{exact}>", exact[:7], exact[7:], "é" * 70, "z" * (length + 1)]
     texts += [
