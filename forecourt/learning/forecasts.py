@@ -3,25 +3,31 @@
 Each brand follows a straight line through its yearly totals, which seasons cannot bend. The
 seasonal pattern is pooled over all brands, since a small brand's own months are mostly noise.
 Both are sums over monthly counts, so all brands are fitted at once.
+
+All history counts. A year's weight fades with its age, and grows with the size that the business
+had reached by then, so that a start-up year or a few stray dates bend the line only a little.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_number
 from forecourt.learning import DEFAULT_CUTOFF
+from forecourt.operators.skew import array_literal
 from forecourt.schema import BRANDS, FACTS, MODELS
 from forecourt.scratch import materialize
 from forecourt.snowflake import join_dimensions
 from forecourt.sources.warehouse import read_tables
 
-MAX_HISTORY_YEARS = 5
-# A year with less than this share of the next one's sales is a start-up or stray dates.
-MIN_YEAR_SHARE = 0.25
+# The share of its weight that a year keeps as it gets one year older.
+YEARLY_DECAY = 0.8
+# Flattens the slope where nearly all weight lies on one year; in years squared.
+SLOPE_PRIOR = 0.02
 # A calendar month needs about this many sales before half of its seasonal swing is believed.
 SEASON_PRIOR_SALES = 25
 
@@ -37,31 +43,33 @@ def monthly_sales(facts: DataFrame, models: DataFrame, brands: DataFrame, start:
     )
 
 
-def forecast_year(history: DataFrame) -> DataFrame:
+def forecast_year(history: DataFrame, decay: float = YEARLY_DECAY) -> DataFrame:
     """`forecast_sales` for the months 0 to 11 of each brand in `history`, which ends before 0."""
-    years = _usable_years(history)
     month, sales = F.col("month"), F.col("sales")
-    recent = F.when(month >= -12 * years, sales).otherwise(0)
-
-    # Least squares through the yearly totals, with time in years from the middle of the history.
-    year_offset = F.floor(month / 12) + (years + 1) / 2
-    spread = years * (years**2 - 1) / 12
+    year = F.floor(month / 12)
+    weights = _year_weights(history, year, decay)
+    years = len(weights)
+    weight = F.get(array_literal(weights.tolist(), "double"), (year + years).cast("int"))
+
+    # Weighted least squares through the yearly totals, with time in years from their middle.
+    middle = float(np.average(np.arange(-years, 0), weights=weights))
+    spread = float(weights @ ((np.arange(-years, 0) - middle) ** 2 + SLOPE_PRIOR))
     lines = history.groupBy("brand").agg(
-        (F.sum(recent) / years).alias("level"),
-        (F.sum(recent * year_offset) / spread if spread else F.lit(0.0)).alias("slope"),
+        (F.sum(weight * sales) / float(weights.sum())).alias("level"),
+        (F.sum(weight * sales * (year - middle)) / spread).alias("slope"),
     )
-    month_offset = (month + 0.5) / 12 + years / 2
+    month_offset = (month + 0.5) / 12 - (middle + 0.5)
     trend = F.greatest((F.col("level") + F.col("slope") * month_offset) / 12, F.lit(0.0))
     fitted = lines.withColumn("month", F.explode(F.sequence(F.lit(-12 * years), F.lit(11)))).select(
         "brand", "month", F.pmod(month, 12).alias("season"), trend.alias("trend")
     )
 
-    observed = F.sum(F.coalesce(sales, F.lit(0)))
+    observed, expected = F.sum(weight * F.coalesce(sales, F.lit(0))), F.sum(weight * F.col("trend"))
     seasons = (
         fitted.where(month < 0)
         .join(history, ["brand", "month"], "left")
         .groupBy("season")
-        .agg(((observed + SEASON_PRIOR_SALES) / (F.sum("trend") + SEASON_PRIOR_SALES)).alias("swing"))
+        .agg(((observed + SEASON_PRIOR_SALES) / (expected + SEASON_PRIOR_SALES)).alias("swing"))
     )
     return (
         fitted.where(month >= 0)
@@ -70,21 +78,23 @@ def forecast_year(history: DataFrame) -> DataFrame:
     )
 
 
-def _usable_years(history: DataFrame) -> int:
-    """How many years back the sales run without a break, from 1 to `MAX_HISTORY_YEARS`."""
-    recent = history.where(F.col("month") >= -12 * MAX_HISTORY_YEARS)
-    totals = dict(recent.groupBy(-F.floor(F.col("month") / 12)).sum("sales").collect())
-    years = 1
-    while totals.get(years + 1, 0) > MIN_YEAR_SHARE * totals.get(years, 0):
-        years += 1
-    return years
+def _year_weights(history: DataFrame, year: Column, decay: float) -> np.ndarray:
+    """The weight, at most 1, of every year from the first with a sale to the last before the start."""
+    if not 0 < decay <= 1:
+        raise ValueError("the decay must be above 0 and at most 1")
+    totals = dict(history.groupBy(year).sum("sales").collect()) or {-1: 1}
+    years = np.arange(min(totals), 0)
+    weights = np.maximum.accumulate([totals.get(n, 0) for n in years]) * decay ** (-1.0 - years)
+    return weights / weights.max()
 
 
-def forecast_brand_sales(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def forecast_brand_sales(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, decay: float = YEARLY_DECAY
+) -> DataFrame:
     """Forecast each brand's sales for twelve months from `cutoff`'s, beside the actual ones."""
     start = cutoff.replace(day=1)
     sales = materialize(monthly_sales(*read_tables(spark, data_dir, FACTS, MODELS, BRANDS), start))
-    forecast = forecast_year(sales.where(F.col("month") < 0))
+    forecast = forecast_year(sales.where(F.col("month") < 0), decay)
     return forecast.join(sales, ["brand", "month"], "left").select(
         "brand",
         F.add_months(F.lit(start), "month").alias("month_start"),

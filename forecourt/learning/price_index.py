@@ -26,6 +26,7 @@ from forecourt.sources.warehouse import read_table
 
 # Up to this many months, Spark sums their matrix (8 MB) once. Beyond it, each step is a Spark job.
 MAX_MATRIX_MONTHS = 1000
+MAX_STEPS_PER_MONTH = 10
 TOLERANCE = 1e-13
 
 # Takes a value per month. Gives, per month, the sum over its sales of their model's mean value.
@@ -110,16 +111,16 @@ def _month_effects(smooth: Smoother, sales: np.ndarray, excess: np.ndarray) -> n
     residual = excess * free
     direction = residual / sales
     error = residual @ direction
-    for _ in range(10 * len(sales)):
+    for _ in range(MAX_STEPS_PER_MONTH * len(sales)):
         if error <= TOLERANCE**2 * sales.sum():
-            break
+            return np.where(linked, effects, np.nan)
         change = (sales * direction - smooth(direction)) * free
         step = error / (direction @ change)
         effects += step * direction
         residual -= step * change
         error, previous_error = residual @ (residual / sales), error
         direction = residual / sales + error / previous_error * direction
-    return np.where(linked, effects, np.nan)
+    raise ArithmeticError("the price index did not converge")
 
 
 def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,11 @@ PRICE_MODEL = Table(
     ),
 )
 
-# Prices are counted in bands of this width on the log scale. Those more than `MAX_BANDS_OFF` from
-# their model's fullest band, a factor of about three, are typing slips and are not learned from.
+# Prices are counted in bands of this width on the log scale. Every sale is learned from, with a
+# weight that halves `HALF_WEIGHT_BANDS` from its model's fullest band and falls with the fourth
+# power of the distance beyond, so that a tenfold typing slip counts for about a 400th.
 BAND_WIDTH = 0.25
-MAX_BANDS_OFF = 4
+HALF_WEIGHT_BANDS = 2
 # A color needs about this many sales before half of its observed premium is believed.
 COLOR_PRIOR_SALES = 20
 # Predictions stay within the prices that the warehouse accepts.
@@ -47,11 +48,11 @@ _SUMS = ("n", "y", "t", "ty", "tt")
 
 def fit_price_model(sales: DataFrame) -> DataFrame:
     """The rows of `PRICE_MODEL` for `sales`."""
-    cells = materialize(_plausible_cells(sales))
+    cells = materialize(_weighted_cells(sales))
     n, y, t, ty, tt = map(F.col, _SUMS)
     # The trend is taken within each model and color, so a changing mix of cars does not bend it.
-    spread = F.sum(tt - t * t / n)
-    trend = cells.agg(F.when(spread > 1e-3, F.sum(ty - t * y / n) / spread)).first()[0] or 0.0
+    spread = F.sum(tt - t * t / n) + 1e-3
+    trend = cells.agg(F.sum(ty - t * y / n) / spread).first()[0] or 0.0
 
     detrended = y - trend * t
     term = F.when(F.grouping("brand") == 1, "overall").when(F.grouping("model") == 1, "brand")
@@ -93,8 +94,8 @@ def with_predicted_price(sales: DataFrame, price_model: DataFrame) -> DataFrame:
     return rows.select(*sales.columns, price.alias("predicted_price"))
 
 
-def _plausible_cells(sales: DataFrame) -> DataFrame:
-    """Per brand, model and color, the count and the sums of log price y, time t, t*y and t*t."""
+def _weighted_cells(sales: DataFrame) -> DataFrame:
+    """Per brand, model and color, the weighted count and sums of log price y, time t, t*y and t*t."""
     y, t = F.log(F.col("price") / _share_paid()), _years()
     terms = dict(zip(_SUMS, (F.lit(1), y, t, t * y, t * t), strict=True))
     bands = materialize(
@@ -109,11 +110,11 @@ def _plausible_cells(sales: DataFrame) -> DataFrame:
         .groupBy("brand", "model")
         .agg(F.max_by("band", F.struct("n", -F.col("band"))).alias("usual_band"))
     )
+    weight = 1 / (1 + ((F.col("band") - F.col("usual_band")) / HALF_WEIGHT_BANDS) ** 4)
     return (
         lookup(bands, usual, ["brand", "model"])
-        .where(F.abs(F.col("band") - F.col("usual_band")) <= MAX_BANDS_OFF)
         .groupBy("brand", "model", "color")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .agg(*(F.sum(weight * F.col(name)).alias(name) for name in _SUMS))
     )
 
 

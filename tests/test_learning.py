@@ -112,7 +112,7 @@ def test_predicted_prices_beat_the_median_by_half(spark, medium_dir):
     assert np.median(abs(predicted - price) / price) < 0.5 * np.median(abs(median - price) / price)
 
 
-def test_the_stored_model_ignores_slips_and_prices_unseen_cars(spark, tmp_path, out):
+def test_the_stored_model_withstands_slips_and_prices_unseen_cars(spark, tmp_path, out):
     paid = {"2020-01-01": "100", "2021-01-01": "110", "2022-01-01": "121"}
     earlier = [sale(n, price=price, date=day) for n, (day, price) in enumerate(paid.items())]
     earlier += [sale(8, price="1100", date="2021-01-01"), sale(9, "Zz Yy, red", price="9000")]
@@ -126,6 +126,16 @@ def test_the_stored_model_ignores_slips_and_prices_unseen_cars(spark, tmp_path,
     assert 133.1 < found[3] < 9000
 
 
+def test_even_a_slip_is_learned_from_a_little(spark):
+    def level(*paid: int) -> float:
+        model = prices.fit_price_model(
+            frame(spark, RAW_SALES, [sale(n, price=p) for n, p in enumerate(paid)])
+        )
+        return model.where("term = 'model'").first().effect
+
+    assert 0 < level(100, 100, 100_000) - level(100, 100) < 0.001
+
+
 # Repeat purchases
 
 
@@ -251,6 +261,31 @@ def test_a_dying_brand_is_not_forecast_below_zero(spark, tmp_path):
     assert rows_of(found, "actual_sales", "forecast_sales") == [(0, 0)] * 12
 
 
+def forecast_total(spark, sales_by_month: dict[int, int]) -> float:
+    months, sales = zip(*sales_by_month.items())
+    history = columns_frame(spark, brand=["Aa"] * len(months), month=months, sales=sales)
+    return sum(forecast for (forecast,) in rows_of(forecasts.forecast_year(history), "forecast_sales"))
+
+
+def test_a_sale_eight_years_ago_moves_the_forecast_a_little(spark):
+    steady = dict.fromkeys(range(-108, 0), 100)
+    assert forecast_total(spark, steady) == pytest.approx(1200)
+    assert 1e-3 < abs(forecast_total(spark, steady | {-96: 101}) - 1200) < 1
+    assert forecast_total(spark, steady | {-24_000: 1}) == pytest.approx(1200, rel=0.01)
+
+
+def test_similar_start_up_years_give_similar_forecasts(spark):
+    last_year = dict.fromkeys(range(-12, 0), 100)
+    low, high = (forecast_total(spark, last_year | dict.fromkeys(range(-24, -12), n)) for n in (24, 26))
+    assert low == pytest.approx(high, rel=0.02)
+
+
+def test_a_price_index_that_does_not_converge_is_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(price_index, "MAX_STEPS_PER_MONTH", 0)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        price_index.mix_adjusted_price_index(spark, small_dir)
+
+
 # What the models may not see
 
 
