@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,12 +11,15 @@ from pyspark.sql import functions as F
 def folded(column: str) -> Column:
     """The name in lower case, without accents, with single spaces for all else between words."""
 
-    # Spark has no Unicode decomposition of its own.
-    @F.pandas_udf("string")
-    def decomposed(names: pd.Series) -> pd.Series:
-        return names.map(lambda name: unicodedata.normalize("NFKD", name).casefold(), "ignore")
+    # Spark has no Unicode decomposition of its own. Plain ASCII needs none, and stays in the JVM.
+    @F.arrow_udf("string")
+    def decomposed(names: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(names, "NFKD")
 
-    unaccented = F.regexp_replace(decomposed(column), r"[\u0300-\u036f'’]", "")
+    beyond_ascii = F.when(F.octet_length(column) > F.length(column), F.col(column))
+    # By way of upper case, which also turns `ß` into `ss`.
+    lower = F.lower(F.upper(F.coalesce(decomposed(beyond_ascii), column)))
+    unaccented = F.regexp_replace(lower, r"[\u0300-\u036f'’]", "")
     return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 

@@ -119,5 +119,6 @@ def customer_car_pages(spark: SparkSession, data_dir: str, page_size: int = 100)
     return (
         scan_in_order(sales, by_name, position=RunningSum(F.lit(1)))
         .groupBy(F.col("person_name").alias("person"), page_no.alias("page_no"))
-        .agg(F.array_join(in_order["auto"], CAR_SEPARATOR).alias("cars"))
+        .agg(F.count("*").alias("car_count"), F.array_join(in_order["auto"], CAR_SEPARATOR).alias("cars"))
+        .orderBy("person", "page_no")
     )

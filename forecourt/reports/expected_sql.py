@@ -173,10 +173,10 @@ JOIN (SELECT *, regexp_extract(phone, '^[+][0-9]*') AS start FROM shop_customers
 GROUP BY ALL"""
 
 CUSTOMER_CAR_PAGES = """
-SELECT person_name AS person, (position - 1) // 100 + 1 AS page_no,
+SELECT person_name AS person, (position - 1) // 100 + 1 AS page_no, count(*) AS car_count,
        string_agg(auto, ', ' ORDER BY id) AS cars
 FROM (SELECT *, row_number() OVER (PARTITION BY person_name ORDER BY id) AS position FROM raw_sales)
-GROUP BY ALL"""
+GROUP BY ALL ORDER BY person, page_no"""
 
 # Descriptions
 
@@ -291,10 +291,12 @@ FROM raw_sales GROUP BY ALL"""
 REVENUE_BY_COLOR_AND_YEAR = f"""
 SELECT {COLOR} AS color, {year("date")} AS year, {_TOTALS} FROM raw_sales GROUP BY ALL"""
 
-REVENUE_BY_AREA_CODE = f"""
-SELECT parts[1] AS country_code, parts[2] AS area_code, {_TOTALS}
-FROM (SELECT string_split(phone, '-') AS parts, price FROM raw_sales)
-WHERE parts[2] <> '' GROUP BY ALL"""
+REVENUE_BY_AREA_CODE = rf"""
+SELECT coalesce(nullif(codes.country, ''), 'other') AS country_code,
+       coalesce(nullif(codes.area, ''), 'other') AS area_code, {_TOTALS}
+FROM (SELECT regexp_extract(phone, '^(\+\d{{1,3}})-(\d{{1,5}})-\d', ['country', 'area']) AS codes, price
+      FROM raw_sales)
+GROUP BY ALL"""
 
 CUSTOMER_AVG_PRICE = f"SELECT customer_id, {mean()} AS avg_price FROM shop_sales GROUP BY ALL"
 

@@ -67,9 +67,16 @@ def revenue_by_color_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_area_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales and revenue per country code and area code, for phones written with dashes."""
-    country, area = (F.split_part("phone", F.lit("-"), F.lit(part)) for part in (1, 2))
-    sales = read_table(spark, data_dir, RAW_SALES).where(area != "")
+    """Sales and revenue per country code and area code, for phones written as `+1-212-...`.
+
+    A phone of any other shape has `other` for both, so the rows add up to all sales.
+    """
+    has_codes = F.col("phone").rlike(r"^\+[0-9]{1,3}-[0-9]{1,5}-[0-9]")
+    country, area = (
+        F.when(has_codes, F.split_part("phone", F.lit("-"), F.lit(part))).otherwise("other")
+        for part in (1, 2)
+    )
+    sales = read_table(spark, data_dir, RAW_SALES)
     return totals_by(sales, country.alias("country_code"), area.alias("area_code"))
 
 
