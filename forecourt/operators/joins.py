@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import slice_groups
 from forecourt.scratch import materialize
 
 # Filtering a table by a batch's keys pays only if the table is at least this many times larger.
-MIN_NARROWING = 4
+MIN_NARROWING = 2
+# A batch's ids are described to Parquet as this many ranges, found on a grid of this many cells.
+MAX_ID_RANGES, ID_CELLS = 16, 4096
+# A Bloom filter has a 64-bit word for every two keys, up to 32 MB. Beyond that it lets more through.
+KEYS_PER_FILTER_WORD, MAX_FILTER_WORDS = 2, 1 << 22
 
 _SALT = "_salt"
 
@@ -66,18 +72,48 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the `stored` rows that have a key of `batch`.
 
-    When a small batch meets a large table, the table is filtered as it is scanned, so that
-    joining the two does not shuffle it. Row groups outside the batch's range of ids are skipped.
+    When a batch of any size meets a larger table, the table is filtered as it is scanned, so that
+    joining the two shuffles about as many rows as the batch has. Row groups between the batch's
+    ranges of ids are skipped. The rest is filtered by the keys themselves if they are few, and by
+    a Bloom filter of bounded size otherwise.
     """
     batch_keys = batch.select(*keys)
-    if is_small(stored) or not is_small(batch_keys):
-        return stored
-    if _bytes_of(batch_keys) * MIN_NARROWING > _bytes_of(stored.select(*keys)):
+    if is_small(stored) or _bytes_of(batch_keys) * MIN_NARROWING > _bytes_of(stored.select(*keys)):
         return stored
     for key in (name for name, kind in batch_keys.dtypes if kind == "bigint"):
-        lowest, highest = batch_keys.agg(F.min(key), F.max(key)).first()
-        stored = stored.where(F.col(key).between(lowest, highest))
-    return stored.join(F.broadcast(batch_keys), list(keys), "left_semi")
+        stored = stored.where(_in_id_ranges(batch_keys, key))
+    if is_small(batch_keys):
+        return stored.join(F.broadcast(batch_keys), list(keys), "left_semi")
+    return _bloom_filtered(stored, batch_keys)
+
+
+def _in_id_ranges(batch: DataFrame, key: str) -> Column:
+    """A test that all of the batch's ids pass, and that fails in the widest gaps between them."""
+    ids = F.col(key)
+    lowest, highest = batch.agg(F.min(ids), F.max(ids)).first()
+    if lowest is None:
+        return F.lit(False)
+    cell = F.shiftright(ids, ((highest - lowest) // ID_CELLS).bit_length())
+    cells = sorted(row[1:] for row in batch.dropna().groupBy(cell).agg(F.min(ids), F.max(ids)).collect())
+    gaps = [(below[1], above[0]) for below, above in zip(cells, cells[1:])]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_ID_RANGES - 1]
+    ends = [lowest, *(end for gap in sorted(widest) for end in gap), highest]
+    return reduce(or_, (ids.between(low, high) for low, high in zip(ends[::2], ends[1::2])))
+
+
+def _bloom_filtered(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
+    """Each key sets four bits in one word of a filter. Keep the rows whose four bits are set."""
+    types = dict(stored.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in batch_keys.columns))
+    words = min(batch_keys.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+    word = F.pmod(F.shiftright(key_hash, 24), words)
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12, 18))
+    bits = reduce(
+        lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("long"), n) for n in places)
+    )
+    bloom = batch_keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = F.bitwise_not("_bits").bitwiseAND(bits) == 0
+    return stored.join(F.broadcast(bloom), (word == F.col("_word")) & is_set, "left_semi")
 
 
 def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.components import connected_components
 from forecourt.operators.groups import first_per_key, last_per_key, lower_median
-from forecourt.operators.joins import absent_from, is_small, lookup
+from forecourt.operators.joins import absent_from, is_small, lookup, narrowed_to
 from forecourt.operators.sequences import (
     Following,
     GroupSum,
@@ -155,6 +155,16 @@ def test_a_small_batch_skips_the_stored_ids_outside_its_range(spark, tmp_path):
     assert absent_from(session.range(0), stored, ["id"]).isEmpty()
 
 
+def test_a_batch_too_large_to_broadcast_still_filters_the_table_before_the_shuffle(big_spark, tmp_path):
+    big_spark.range(1_000_000).write.parquet(str(tmp_path / "stored"))
+    stored = big_spark.read.parquet(str(tmp_path / "stored"))
+    batch = big_spark.range(0, 400_000, 100).union(big_spark.range(600_000, 1_000_100, 100))
+    narrowed = narrowed_to(stored, batch, ["id"])
+    assert 8000 <= narrowed.count() < 10_000
+    assert "GreaterThanOrEqual(id,600000)" in plan_of(narrowed) and "SortMergeJoin" not in plan_of(narrowed)
+    assert rows_of(absent_from(batch, stored, ["id"])) == [(1_000_000,)]
+
+
 def test_looking_up_a_few_rows_filters_a_large_table_before_it_is_grouped(spark):
     table = spark.range(5_000_000).groupBy("id").count()
     found = lookup(spark.range(4_999_999, 5_000_001), table, ["id"], "left")
