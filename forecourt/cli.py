@@ -70,8 +70,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         if kind is bool:
             command.add_argument(flag, action="store_true", help=text)
         else:
-            default = None if option.name == "loaded_at" else option.default
-            command.add_argument(flag, type=_PARSERS.get(kind, kind), default=default, help=text)
+            command.add_argument(flag, type=_PARSERS.get(kind, kind), default=option.default, help=text)
 
 
 def _summary(job: Job) -> str:

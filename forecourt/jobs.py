@@ -21,14 +21,18 @@ from forecourt.learning import (
 )
 from forecourt.plans import (
     corrections,
+    deliveries,
     dimensions,
     exports,
     facts,
     housekeeping,
+    inserts,
     landing,
     normalize,
     recovery,
     repairs,
+    standardize,
+    verification,
     workflows,
 )
 from forecourt.quality import audits, checks, identity, lookups, profiles, schema_proposal, usage
@@ -45,6 +49,7 @@ from forecourt.reports import (
 from forecourt.sources import catalog
 from forecourt.streaming import loads as stream_loads
 from forecourt.streaming import reports as stream_reports
+from forecourt.streaming import workflows as stream_workflows
 
 Job = Callable[..., DataFrame]
 
@@ -93,6 +98,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         lookups.unmatched_sales,
         lookups.missing_lookup_values,
         lookups.reconcile_brand_year,
+        verification.verify_normalization,
         audits.phone_name_conflicts,
         audits.model_consumption_conflicts,
         audits.brand_origin_audit,
@@ -107,6 +113,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "Landing": (
         landing.load_raw_sales,
         landing.load_raw_batches_atomic,
+        deliveries.resend_refused_batches,
         landing.import_text_sales,
         landing.load_raw_sales_from_csv,
         landing.archive_feed,
@@ -115,9 +122,11 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "Normalizing": (
         normalize.normalize_warehouse,
         normalize.load_warehouse_increment,
+        deliveries.load_deliveries_strict,
         normalize.backfill_unmatched_sales,
         recovery.recover_unmatched_sales,
         normalize.resume_interrupted_load,
+        dimensions.seed_warehouse,
         dimensions.load_countries,
         dimensions.load_colors,
         dimensions.load_brands,
@@ -127,12 +136,14 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         dimensions.load_feed_customers,
         dimensions.load_feed_models,
         facts.load_sales,
+        inserts.insert_named_columns,
         facts.assign_surrogate_keys,
     ),
     "Workflows": (
         workflows.run_flat_reporting,
         workflows.run_warehouse_reporting,
         catalog.create_tables,
+        stream_workflows.keep_catalog_current,
         catalog.scan_landing_table,
     ),
     "Corrections and repairs": (
@@ -142,6 +153,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         repairs.remove_repeated_facts,
         repairs.merge_duplicate_customers,
         repairs.repair_model_names,
+        standardize.standardize_car_descriptions,
         housekeeping.compact_tables,
     ),
     "Streams": (

@@ -23,6 +23,43 @@ def with_nearest_name(
     An edit inserts, deletes or replaces a code point. The first name in order wins a tie. Only
     names that agree with the text in the `within` columns are considered.
     """
+    is_near = F.col("edits") <= max_edits
+    return (
+        _with_candidates(texts, names, max_edits, within)
+        .groupBy(*texts.columns)
+        .agg(F.min(F.when(is_near, F.struct("edits", "name")))["name"].alias("name"))
+    )
+
+
+def with_only_near_name(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Those of the distinct `texts` that clearly mean one of the `names`, with that `name`.
+
+    It is the one that equals `text` exactly, or else the nearest ignoring case, if that is no more
+    than one edit away and no other is as near. Here swapping two neighbours is one edit too.
+    """
+    text, name = F.col("lower_text"), F.col("lower_name")
+
+    def swapped_at(place: Column) -> Column:
+        return F.overlay(text, F.reverse(F.substr(text, place, F.lit(2))), place) == name
+
+    is_swap = (F.col("edits") == 2) & F.exists(F.sequence(F.lit(1), F.length(text)), swapped_at)
+    distance = F.when(F.col("text") == F.col("name"), -1).when(is_swap, 1).otherwise(F.col("edits"))
+    return (
+        _with_candidates(texts, names, 2, ())
+        .withColumn("distance", distance)
+        .where(F.col("distance") <= 1)
+        .groupBy(*texts.columns)
+        .agg(
+            F.min(F.struct("distance", "name"))["name"].alias("name"),
+            F.max(F.struct(-F.col("distance"), "name"))["name"].alias("last_as_near"),
+        )
+        .where(F.col("name") == F.col("last_as_near"))
+        .drop("last_as_near")
+    )
+
+
+def _with_candidates(texts: DataFrame, names: DataFrame, max_edits: int, within: Sequence[str]) -> DataFrame:
+    """Each text with at least the names within `max_edits`, some several times, and their `edits`."""
     pieces = max_edits + 1
     piece_numbers = F.explode(F.sequence(F.lit(0), F.lit(max_edits)))
     index = (
@@ -41,13 +78,8 @@ def with_nearest_name(
         .withColumn("shift", F.explode(F.sequence(-F.col("piece_no"), "piece_no")))
         .withColumn("piece", _piece("lower_text", pieces, F.col("shift")))
     )
-    is_near = F.col("edits") <= max_edits
-    return (
-        lookup(probes, index, [*within, "name_length", "piece_no", "piece"], "left")
-        .withColumn("edits", F.levenshtein("lower_text", "lower_name"))
-        .groupBy(*texts.columns)
-        .agg(F.min(F.when(is_near, F.struct("edits", "name")))["name"].alias("name"))
-    )
+    candidates = lookup(probes, index, [*within, "name_length", "piece_no", "piece"], "left")
+    return candidates.withColumn("edits", F.levenshtein("lower_text", "lower_name"))
 
 
 def _piece(text: str, pieces: int, shift: Column) -> Column:

@@ -34,6 +34,7 @@ _SUMMED_COLUMNS = ["id", "auto", "date", "price"]
 SUMMARIZED_SALES = Table(
     "summarized_sales",
     (*map(RAW_SALES.field, _SUMMED_COLUMNS), Field("refresh_no", "bigint", required=False)),
+    sorted_by="id",
 )
 
 
@@ -66,12 +67,13 @@ def refresh_summary(load: Load, lines: DataFrame) -> DataFrame:
     """
     warehouse = load.warehouse
     latest = _latest_versions(load, lines, _SUMMED_COLUMNS)
-    counted = narrowed_to(warehouse.read(SUMMARIZED_SALES), latest, ["id"]).fillna({"refresh_no": 0})
-    current = last_per_key(counted, ["id"], ["refresh_no"]).drop("refresh_no")
+    counted = narrowed_to(warehouse.read(SUMMARIZED_SALES), latest, ["id"])
+    first_counted = counted.where(F.isnull("refresh_no"))
+    recounted = last_per_key(counted.where(F.isnotnull("refresh_no")), ["id"], ["refresh_no"])
 
     refresh_no = warehouse.progress["summary_refreshes"] = warehouse.progress.get("summary_refreshes", 0) + 1
-    changes = _changes(latest, current).withColumn("refresh_no", F.lit(refresh_no))
-    changes = warehouse.append(SUMMARIZED_SALES, changes)
+    changes = _changes(latest, recounted, first_counted).withColumn("refresh_no", F.lit(refresh_no))
+    changes = warehouse.append(SUMMARIZED_SALES, load.persist(changes))
     replaced = changes.where(F.isnotnull("replaced")).select("replaced.*")
     entries = stack([warehouse.read(BRAND_YEAR_SUMMARY), _entries(changes, 1), _entries(replaced, -1)])
     return warehouse.replace(BRAND_YEAR_SUMMARY, _add_up(entries))
@@ -81,10 +83,16 @@ def _latest_versions(load: Load, lines: DataFrame, columns: Sequence[str]) -> Da
     return last_per_key(complete_lines(load, lines).select(*columns, "line_id"), ["id"], ["line_id"])
 
 
-def _changes(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `latest` sales that differ from the `stored` ones, with the row that each has `replaced`."""
-    sale = F.struct(*stored.columns)
-    compared = latest.join(stored.select("id", sale.alias("replaced")), "id", "left")
+def _changes(latest: DataFrame, *stored: DataFrame) -> DataFrame:
+    """The `latest` sales that differ from the stored ones, with the row that each has `replaced`.
+
+    Each of `stored` has one row per id, and the first one that has an id counts.
+    """
+    sale = F.struct(*latest.drop("line_id").columns)
+    compared, versions = latest, [f"version_{n}" for n in range(len(stored))]
+    for rows, version in zip(stored, versions):
+        compared = compared.join(rows.select("id", sale.alias(version)), "id", "left")
+    compared = compared.select(*latest.columns, F.coalesce(*versions).alias("replaced"))
     return compared.where(~sale.eqNullSafe(F.col("replaced")))
 
 

@@ -6,6 +6,7 @@ compared exactly. Each function returns the rows that it inserted.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.cars import with_car_parts
 from forecourt.operators.constraints import Problems, broken_rules, cut_to_length, has_any
+from forecourt.operators.groups import stack
 from forecourt.plans.landing import complete_lines
-from forecourt.plans.load import FIXED_LOAD_TIME, Load, begin_load, refusal
+from forecourt.plans.load import Load, begin_load, refusal
 from forecourt.schema import (
     BRAND_LIST,
     BRANDS,
@@ -30,18 +32,19 @@ from forecourt.schema import (
 )
 from forecourt.session import run_together
 from forecourt.snowflake import with_id_of
-from forecourt.sources.warehouse import read_table, working_copy
+from forecourt.sources.literals import starter_lists
+from forecourt.sources.warehouse import Warehouse, read_table, working_copy
 
 
 def add_names(load: Load, table: Table, entries: DataFrame) -> DataFrame:
     """Add a list's names to the countries or the colors."""
-    return _add(load, table, entries, entries, "entry_no")
+    return _add(load, table, entries, entries, ["entry_no"])
 
 
 def add_brands(load: Load, entries: DataFrame) -> DataFrame:
     """Add the listed brands. An entry whose country is not stored is set aside as unmatched."""
     no_country = {"unknown country": F.isnull("country_id")}
-    return _add(load, BRANDS, entries, _with_country_id(load, entries), "entry_no", no_country)
+    return _add(load, BRANDS, entries, _with_country_id(load, entries), ["entry_no"], no_country)
 
 
 def add_all_brands_or_none(load: Load, entries: DataFrame) -> DataFrame:
@@ -72,12 +75,12 @@ def add_lists(load: Load, countries: DataFrame, colors: DataFrame, brands: DataF
     run_together(load.warehouse.spark, add_countries_and_brands, lambda: add_names(load, COLORS, colors))
 
 
-def add_customers(load: Load, sales: DataFrame, order: str = "id") -> DataFrame:
+def add_customers(load: Load, sales: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
     """Add one customer for each new phone, named as in its first sale that fits the limits."""
     return _add(load, CUSTOMERS, sales, sales, order)
 
 
-def add_models(load: Load, sales: DataFrame, order: str = "id") -> DataFrame:
+def add_models(load: Load, sales: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
     """Add the new models of stored brands, each with the consumption of its first sale.
 
     Sales of other brands are passed over here; the fact load is the one that sets them aside.
@@ -95,22 +98,37 @@ def _add(
     table: Table,
     source: DataFrame,
     candidates: DataFrame,
-    order: str,
+    order: Sequence[str],
     unmatched: Problems | None = None,
 ) -> DataFrame:
     """Screen `candidates`, which are `source` plus the table's values, and insert the new ones."""
     fields = [f for f in table.fields if f.name not in (table.id_column, "created_at")]
-    checked = candidates.select(
-        *(field.name for field in fields), order, refusal(source, order, broken_rules(fields), unmatched)
-    )
-    return load.insert_if_absent(table, cut_to_length(load.screen(table, checked), fields), order)
+    *coarse_order, row_id = order
+    values = [*(field.name for field in fields), *coarse_order]
+    checked = candidates.select(*values, row_id, refusal(source, row_id, broken_rules(fields), unmatched))
+    if table in (CUSTOMERS, MODELS):
+        # One pass over the sales leaves their distinct values and the refused rows, with no sort.
+        checked = load.persist(checked.groupBy(*values, "refusal").agg(F.min(row_id).alias(row_id)))
+    return load.insert_if_absent(table, cut_to_length(load.screen(table, checked), fields), *order)
+
+
+def seed_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the built-in starter countries, colors and brands, and return all stored ones.
+
+    A new dealership can so take sales before it keeps lists of its own. Seeding again adds nothing.
+    """
+    tables, source = (COUNTRIES, COLORS, BRANDS), Warehouse(spark, data_dir)
+    warehouse = working_copy(spark, data_dir, output_dir, *filter(source.has, tables))
+    with begin_load(warehouse) as load:
+        add_lists(load, *starter_lists(spark))
+    return stack(warehouse.read(t).select(F.lit(t.name).alias("table_name"), "name") for t in tables)
 
 
 def load_countries(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    loaded_at: datetime | None = FIXED_LOAD_TIME,
+    loaded_at: datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Add the listed countries that the warehouse lacks, and return them."""
@@ -123,7 +141,7 @@ def load_colors(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    loaded_at: datetime | None = FIXED_LOAD_TIME,
+    loaded_at: datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Add the listed colors that the warehouse lacks, and return them."""
@@ -136,7 +154,7 @@ def load_brands(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    loaded_at: datetime | None = FIXED_LOAD_TIME,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Add the listed brands that are new and have a stored country, and return them.
 
@@ -161,7 +179,7 @@ def load_customers(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    loaded_at: datetime | None = FIXED_LOAD_TIME,
+    loaded_at: datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Add a customer for each phone of the flat sales that is new, and return them.
@@ -178,7 +196,7 @@ def load_car_models(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    loaded_at: datetime | None = FIXED_LOAD_TIME,
+    loaded_at: datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Add the new models that the flat sales name for stored brands, and return them."""
@@ -192,11 +210,11 @@ def load_feed_customers(spark: SparkSession, data_dir: str, output_dir: str | No
     """Register the feed's new buyers ahead of their sales, and return them with their first line."""
     with begin_load(working_copy(spark, data_dir, output_dir, CUSTOMERS)) as load:
         lines = complete_lines(load, read_table(spark, data_dir, SALE_FEED))
-        return add_customers(load, lines, "line_id").drop("created_at")
+        return add_customers(load, lines, ["line_id"]).drop("created_at")
 
 
 def load_feed_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register the feed's new models ahead of their sales, and return them with their first line."""
     with begin_load(working_copy(spark, data_dir, output_dir, BRANDS, MODELS)) as load:
         lines = complete_lines(load, read_table(spark, data_dir, SALE_FEED))
-        return add_models(load, lines, "line_id").drop("created_at")
+        return add_models(load, lines, ["line_id"]).drop("created_at")

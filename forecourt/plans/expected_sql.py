@@ -1,4 +1,8 @@
-"""What the loads, repairs and workflows return, as DuckDB SQL over the input tables."""
+"""What the loads, repairs and workflows return, as DuckDB SQL over the input tables.
+
+The `sale_id` of a new fact depends on the task that writes it, so no statement here has that column.
+Load times are those of a run with `loaded_at` set to 2024-01-02.
+"""
 
 from forecourt.functions.expected_sql import (
     BRAND,
@@ -19,7 +23,6 @@ from forecourt.functions.expected_sql import (
     typed,
     year,
 )
-from forecourt.plans.load import MAX_IDS_PER_ROW
 from forecourt.reports import expected_sql as reports
 
 _LOAD_TIME = "TIMESTAMP '2024-01-02 00:00:00' AS created_at"
@@ -34,10 +37,7 @@ def _last_id(id_column: str, stored: str) -> str:
 
 
 def _next_id(id_column: str, stored: str, order: str) -> str:
-    lowest = f"CAST(min({order}) OVER () AS HUGEINT)"
-    return f"""CAST({_last_id(id_column, stored)} + CASE
-        WHEN max({order}) OVER () - {lowest} < {MAX_IDS_PER_ROW} * count(*) OVER ()
-        THEN {order} - {lowest} + 1 ELSE row_number() OVER (ORDER BY {order}) END AS BIGINT) AS {id_column}"""
+    return f"{_last_id(id_column, stored)} + row_number() OVER (ORDER BY {order}) AS {id_column}"
 
 
 def _inserted(candidates: str, stored: str, id_column: str, key: str, order: str) -> str:
@@ -78,10 +78,10 @@ def _new_models(sales: str, brands: str, stored: str, order: str) -> str:
     return _inserted(valid, stored, "model_id", "brand_id, model_name", order)
 
 
-def _new_facts(sales: str, prefix: str, stored: str, order: str) -> str:
+def _new_facts(sales: str, prefix: str) -> str:
     return f"""(
-        SELECT id, sale_id, customer_id, model_id, color_id, price, date AS sale_date, discount
-        FROM (SELECT *, {_next_id("sale_id", stored, order)} FROM {sales})
+        SELECT id, customer_id, model_id, color_id, price, date AS sale_date, discount
+        FROM {sales}
         JOIN {_ids(f"{prefix}customers", "customer_id", "phone")} USING (phone)
         JOIN {_ids(f"{prefix}brands", "brand_id", "name")} b ON b.name = {BRAND}
         JOIN {_ids(f"{prefix}models", "model_id", "brand_id, model_name")} m
@@ -108,7 +108,7 @@ def whole_load(sales: str, order: str = "id", lists: bool = True, from_empty: bo
         {after("brands", _new_brands("all_countries", stored("brands")), lists)},
         {after("customers", _new_customers("sales", stored("customers"), order))},
         {after("models", _new_models("sales", "all_brands", stored("models"), order))},
-        new_facts AS {_new_facts("sales", "all_", stored("sales"), order)},
+        new_facts AS {_new_facts("sales", "all_")},
         described AS (
             SELECT f.*, u.person_name, u.phone, b.name AS brand, b.country_id, m.model_name,
                    m.gasoline_consumption, c.name AS color,
@@ -140,6 +140,32 @@ SELECT batches.*, bad_lines = 0 AS accepted, coalesce(n, 0) AS inserted,
        if(bad_lines = 0, line_count - coalesce(n, 0), 0) AS skipped
 FROM batches LEFT JOIN added USING (batch_id)"""
 
+_FIXED_VALUES = ", ".join(
+    f"coalesce(arg_max(x.{column}, x.fix_id), any_value(w.{column})) AS {column}"
+    for column in SALE_COLUMNS.split(", ")
+)
+
+
+def _sound_batches(lines: str, is_good: str = COMPLETE) -> str:
+    return f"(SELECT * FROM {lines} QUALIFY bool_and({is_good}) OVER (PARTITION BY batch_id))"
+
+
+RESEND_REFUSED_BATCHES = f"""
+WITH waiting AS (SELECT DISTINCT * FROM sale_feed ANTI JOIN {_sound_batches("sale_feed")} USING (batch_id)),
+fixed AS (
+    SELECT line_id, batch_id, {_FIXED_VALUES}
+    FROM waiting w LEFT JOIN sale_fixes x USING (line_id) GROUP BY line_id, batch_id),
+known AS (SELECT id FROM raw_sales UNION SELECT id FROM {_sound_batches("sale_feed")}),
+added AS (
+    SELECT * FROM {first_rows(_sound_batches("fixed"), "id", "batch_id, line_id")}
+    ANTI JOIN known USING (id)),
+changed AS (SELECT * FROM fixed EXCEPT SELECT * EXCLUDE (received_at) FROM waiting)
+SELECT *, line_id IN (SELECT line_id FROM changed) AS mended,
+       CASE WHEN line_id IN (SELECT line_id FROM added) THEN 'inserted'
+            WHEN line_id IN (SELECT line_id FROM {_sound_batches("fixed")}) THEN 'skipped'
+            ELSE 'refused' END AS outcome
+FROM fixed"""
+
 IMPORT_TEXT_SALES = f"""
 WITH converted AS (
     SELECT * REPLACE ({", ".join(f"{typed(column)} AS {column}" for column in TEXT_TYPES)})
@@ -193,7 +219,31 @@ SELECT * FROM {_new_models(COMPLETE_LINES, "shop_brands", "shop_models", "line_i
 
 # Facts
 
-LOAD_SALES = f"SELECT * FROM {_new_facts('raw_sales', 'shop_', 'shop_sales', 'id')}"
+LOAD_SALES = f"SELECT * FROM {_new_facts('raw_sales', 'shop_')}"
+
+INSERT_NAMED_COLUMNS = f"""
+WITH offered AS {first_rows("(SELECT * FROM sale_feed WHERE id IS NOT NULL)", "id", "line_id")},
+added AS {_new_customers("offered", "shop_customers", "id")},
+matched AS (
+    SELECT id FROM offered
+    JOIN {_ids("shop_brands", "brand_id", "name")} b ON b.name = {BRAND}
+    JOIN shop_models m ON m.brand_id = b.brand_id AND m.model_name = {MODEL}
+    WHERE {COLOR} IN (SELECT name FROM shop_colors)
+      AND phone IN (SELECT phone FROM shop_customers UNION SELECT phone FROM added)),
+outcomes AS (
+    SELECT 'shop_customers' AS table_name, id, NULL AS discount,
+           CASE WHEN phone IS NULL OR person_name IS NULL THEN 'null_value'
+                WHEN NOT ({BUYER_FITS}) THEN 'too_long'
+                WHEN id IN (SELECT id FROM added) THEN 'inserted' ELSE 'conflict' END AS outcome
+    FROM offered
+    UNION ALL
+    SELECT 'shop_sales', id, CAST(coalesce(discount, 0) AS DECIMAL(3,1)),
+           CASE WHEN date IS NULL OR price IS NULL OR id NOT IN (SELECT id FROM matched) THEN 'null_value'
+                WHEN NOT {IN_RANGE} THEN 'out_of_range' ELSE 'inserted' END
+    FROM offered)
+SELECT table_name, id, outcome, if(outcome = 'inserted', discount, NULL) AS discount,
+       if(outcome = 'inserted', TIMESTAMP '2024-01-02', NULL) AS created_at
+FROM outcomes"""
 
 ASSIGN_SURROGATE_KEYS = f"""
 SELECT id, {_last_id("sale_id", "shop_sales")} + row_number() OVER (ORDER BY id) AS sale_id FROM raw_sales"""
@@ -215,10 +265,44 @@ FROM described JOIN all_countries USING (country_id)"""
 
 LOAD_WAREHOUSE_INCREMENT = f"""
 {whole_load(NEWLY_LANDED)}
-SELECT id, sale_id, person_name, phone, brand, model_name, gasoline_consumption, color, price,
+SELECT id, person_name, phone, brand, model_name, gasoline_consumption, color, price,
        sale_date, discount, new_customer, new_model
 FROM described"""
 
+_BREAKS_NO_RULE = f"({COMPLETE} AND {BUYER_FITS} AND {_fits(MODEL, 100)} AND {IN_RANGE})"
+_STRICTLY_LANDED = f"""(
+    SELECT * FROM {first_rows(_sound_batches("sale_feed", _BREAKS_NO_RULE), "id", "batch_id, line_id")}
+    ANTI JOIN raw_sales USING (id))"""
+
+LOAD_DELIVERIES_STRICT = f"""
+{whole_load(_STRICTLY_LANDED, "batch_id, id", lists=False)},
+batches AS (
+    SELECT batch_id, count(*) AS line_count, count(*) FILTER (NOT {_BREAKS_NO_RULE}) AS bad_lines
+    FROM (SELECT DISTINCT * FROM sale_feed) GROUP BY batch_id)
+SELECT *, bad_lines = 0 AS accepted,
+       (SELECT count(*) FROM sales WHERE batch_id = b.batch_id) AS landed,
+       (SELECT count(*) FROM all_customers WHERE batch_id = b.batch_id) AS new_customers,
+       (SELECT count(*) FROM all_models WHERE batch_id = b.batch_id) AS new_models,
+       (SELECT count(*) FROM new_facts JOIN sales USING (id) WHERE batch_id = b.batch_id) AS new_facts
+FROM batches b"""
+
+VERIFY_NORMALIZATION = f"""
+{whole_load("raw_sales", from_empty=True)},
+rebuilt AS (
+    SELECT id, brand || ' ' || model_name || ' ' || color AS rebuilt_auto,
+           gasoline_consumption AS rebuilt_consumption, person_name AS rebuilt_name, name AS rebuilt_origin
+    FROM described JOIN all_countries USING (country_id)),
+compared AS (
+    SELECT concat_ws(',', if(auto = rebuilt_auto, NULL, 'auto'),
+                     if(brand_origin = rebuilt_origin, NULL, 'brand_origin'),
+                     if(gasoline_consumption IS DISTINCT FROM rebuilt_consumption,
+                        'gasoline_consumption', NULL),
+                     if(person_name = rebuilt_name, NULL, 'person_name')) AS changed_columns, rebuilt.*
+    FROM raw_sales JOIN rebuilt USING (id))
+SELECT id, CASE WHEN changed_columns IS NULL THEN 'lost' WHEN changed_columns = '' THEN 'same'
+                ELSE 'changed' END AS outcome, compared.* EXCLUDE (id)
+FROM raw_sales LEFT JOIN compared USING (id)"""
+
 _DROPPED_SALES = f"""(
     SELECT * FROM raw_sales
     WHERE {BRAND} NOT IN (SELECT name FROM shop_brands)
@@ -278,6 +362,48 @@ SELECT model_id, clean_name, kept_model_id,
        count(sale_id) FILTER (model_id <> kept_model_id) AS moved_facts
 FROM merged LEFT JOIN shop_sales USING (model_id) GROUP BY ALL"""
 
+
+def _tidy(text: str) -> str:
+    return rf"trim(regexp_replace({text}, '[ \t\xA0]+', ' ', 'g'), ' ')"
+
+
+def _meant(part: str, stored: str) -> str:
+    """DuckDB measures edits in bytes, so one edit is spelt out here: `a` and `b` agree around place `i`."""
+    return f"""(
+        SELECT {part}, any_value(name) AS meant_{part} FROM (
+            SELECT *, CASE WHEN {part} = name THEN -1 WHEN a = b THEN 0 ELSE 1 END AS distance
+            FROM (SELECT DISTINCT {part}, lower({part}) AS a FROM parts WHERE {part} <> ''),
+                 (SELECT DISTINCT name, lower(name) AS b FROM {stored})
+            WHERE abs(length(a) - length(b)) <= 1 AND list_bool_or([
+                left(a, i) = left(b, i) AND (
+                    substr(a, i + 2) IN (substr(b, i + 1), substr(b, i + 2))
+                    OR substr(a, i + 1) = substr(b, i + 2)
+                    OR substr(a, i + 2, 1) || substr(a, i + 1, 1) || substr(a, i + 3) = substr(b, i + 1))
+                FOR i IN range(length(a) + 1)])
+            QUALIFY distance = min(distance) OVER (PARTITION BY {part}))
+        GROUP BY ALL HAVING count(*) = 1)"""
+
+
+STANDARDIZE_CAR_DESCRIPTIONS = f"""
+WITH parts AS (
+    SELECT id, auto, {_tidy("split_part(auto, ',', 1)")} AS car, split_part(car, ' ', 1) AS brand,
+           regexp_extract(car, '(?s) (.*)', 1) AS model, {_tidy("split_part(auto, ',', 2)")} AS color
+    FROM raw_sales),
+spellings AS (
+    SELECT name, {_tidy("split_part(model_name, ',', 1)")} AS spelling
+    FROM shop_models JOIN shop_brands USING (brand_id)
+    QUALIFY row_number() OVER (PARTITION BY name, lower(spelling) ORDER BY model_id) = 1),
+mended AS (
+    SELECT id, auto,
+           meant_brand || ' ' || nullif(coalesce(spelling, model), '') || ', ' || meant_color AS form
+    FROM parts LEFT JOIN {_meant("brand", "shop_brands")} USING (brand)
+    LEFT JOIN {_meant("color", "shop_colors")} USING (color)
+    LEFT JOIN spellings ON name = meant_brand AND lower(spelling) = lower(model))
+SELECT id, auto, coalesce(form, auto) AS new_auto,
+       CASE WHEN form IS NULL THEN 'unresolved' WHEN form = auto THEN 'unchanged'
+            ELSE 'repaired' END AS outcome
+FROM mended"""
+
 # Exports
 
 FLATTEN_WAREHOUSE = f"""

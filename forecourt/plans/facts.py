@@ -1,11 +1,14 @@
 """Turning flat sales into facts.
 
 Every sale ends up in exactly one place: as a fact, set aside as unmatched because a dimension
-lacks its value, or set aside as rejected because its price or discount is out of range.
+lacks its value, or set aside as rejected because its price or discount is out of range. When a
+sale is offered again, the new outcome takes the place of its earlier entry among the rows set aside.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,10 @@ from forecourt.functions import money
 from forecourt.functions.cars import with_car_parts
 from forecourt.functions.dates import in_year
 from forecourt.operators.constraints import broken_rules
+from forecourt.operators.joins import lookup
 from forecourt.operators.sequences import number_rows
-from forecourt.plans.load import Load, begin_load, highest_id, refusal
-from forecourt.schema import BRANDS, COLORS, CUSTOMERS, FACTS, MODELS, RAW_SALES
+from forecourt.plans.load import Load, begin_load, highest_id, refusal, set_aside_entries
+from forecourt.schema import BRANDS, COLORS, CUSTOMERS, FACTS, MODELS, RAW_SALES, SET_ASIDE
 from forecourt.snowflake import with_id_of
 from forecourt.sources.warehouse import Warehouse, read_table, read_tables, working_copy
 
@@ -24,15 +28,18 @@ FACT_LOAD_TABLES = (CUSTOMERS, BRANDS, MODELS, COLORS, FACTS)
 _YEAR = "sale_year"
 
 
-def add_facts(load: Load, sales: DataFrame, order: str = "id") -> DataFrame:
-    """Append a fact for each good sale, even if an equal one exists; return them with `id`."""
-    facts = _as_facts(load, sales, order)
+def add_facts(load: Load, sales: DataFrame, are_new: bool = False) -> DataFrame:
+    """Append a fact for each good sale, even if an equal one exists; return them with `id`.
+
+    `are_new` says that the sales have only just landed, which saves looking for earlier entries.
+    """
+    facts = _as_facts(load, sales, are_new)
     return load.screen_and_store(FACTS, facts, keep=load.warehouse.folders(FACTS))
 
 
 def rebuild_facts(load: Load, sales: DataFrame) -> DataFrame:
     """Replace all facts by those of `sales`, and return them with `id`."""
-    return load.screen_and_store(FACTS, _as_facts(load, sales, "id"), keep=[])
+    return load.screen_and_store(FACTS, _as_facts(load, sales), keep=[])
 
 
 def store_by_year(warehouse: Warehouse) -> None:
@@ -49,7 +56,7 @@ def rebuild_year(load: Load, sales: DataFrame, year: int) -> None:
     """Replace one year's facts by those of the `sales` dated in it. Other years' files stay."""
     store_by_year(load.warehouse)
     other_years = [folder for folder in load.warehouse.folders(FACTS) if _year_of(folder) != year]
-    facts = _as_facts(load, sales.where(in_year("date", year)), "id")
+    facts = _as_facts(load, sales.where(in_year("date", year)))
     load.screen_and_store(FACTS, facts.withColumn(_YEAR, F.lit(year)), other_years, [_YEAR])
 
 
@@ -62,29 +69,36 @@ def yearly_totals(facts: DataFrame, **distinct: str) -> DataFrame:
     )
 
 
-def _as_facts(load: Load, sales: DataFrame, order: str) -> DataFrame:
-    """Every sale in the shape of a fact, with its `refusal`. One that is set aside wastes its id."""
-    read = load.warehouse.read
-    load.warehouse.create(FACTS)
-    rows, _ = load.issue_ids(FACTS, sales, order)
+def with_parent_ids(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    """Add the ids of each sale's customer, brand, model and color; null where none is stored."""
+    keys = warehouse.read_keys
     # Only the customers may need a shuffle. They go first, while the rows are still narrow.
-    rows = with_car_parts(with_id_of(rows, CUSTOMERS, read(CUSTOMERS), "phone"))
-    rows = with_id_of(rows, BRANDS, read(BRANDS), "brand")
-    rows = with_id_of(rows, MODELS, read(MODELS), "brand_id", "model_name")
-    rows = with_id_of(rows, COLORS, read(COLORS), "color")
+    rows = with_car_parts(with_id_of(sales, CUSTOMERS, keys(CUSTOMERS), "phone"))
+    rows = with_id_of(rows, BRANDS, keys(BRANDS), "brand")
+    rows = with_id_of(rows, MODELS, keys(MODELS), "brand_id", "model_name")
+    return with_id_of(rows, COLORS, keys(COLORS), "color")
+
+
+def _as_facts(load: Load, sales: DataFrame, are_new: bool = False) -> DataFrame:
+    """Every sale with the values of a fact, and its `refusal`."""
+    warehouse = load.warehouse
+    warehouse.create(FACTS)
+    if warehouse.has(SET_ASIDE) and not are_new:
+        offered = sales.select(F.col("id").alias("row_id"))
+        load.retry(lookup(set_aside_entries(warehouse, FACTS), offered, ["row_id"], "left_semi"))
 
     parents = ("customer", "brand", "model", "color")
     unmatched = {f"unknown {name}": F.isnull(f"{name}_id") for name in parents}
     rejected = broken_rules(map(FACTS.field, ("price", "sale_date", "discount")))
-    lineage = [field.name for field in FACTS.lineage if field.name in sales.columns]
-    return rows.withColumn("sale_date", F.col("date")).select(
-        *FACTS.columns, *lineage, refusal(sales, order, rejected, unmatched)
-    )
+    rows = with_parent_ids(warehouse, sales).withColumn("sale_date", F.col("date"))
+    values = [name for name in FACTS.with_lineage.columns if name in rows.columns]
+    return rows.select(*values, refusal(sales.select(*RAW_SALES.columns), "id", rejected, unmatched))
 
 
-def _year_of(folder: str) -> int | None:
-    name, _, year = folder.rpartition("/")[2].partition("=")
-    return int(year) if name == _YEAR else None
+def _year_of(entry: str) -> int | None:
+    """The year of a `sale_year=` folder, or of a file in one."""
+    found = re.search(rf"/{_YEAR}=(-?\d+)(/[^/]*\.parquet)?$", entry)
+    return int(found[1]) if found else None
 
 
 def load_sales(

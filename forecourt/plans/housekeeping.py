@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +18,20 @@ SMALL_FOLDER_BYTES = 128 * 1024 * 1024
 
 def compact(warehouse: Warehouse, table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> int:
     """Merge the table's small folders into one of evenly sized files; return how many they were."""
-    sizes = {folder: warehouse.files.size(folder) for folder in warehouse.folders(table)}
-    small = [folder for folder, size in sizes.items() if size < small_bytes]
+    by_folder = defaultdict(list)
+    for entry in warehouse.folders(table):
+        by_folder[warehouse.files.folder_of(entry)].append(entry)
+    small = [own for own in by_folder.values() if sum(map(warehouse.files.size, own)) < small_bytes]
     if len(small) < 2:
         return 0
-    large = [folder for folder, size in sizes.items() if size >= small_bytes]
-    warehouse.replace(table, warehouse.read(table.with_lineage, small).hint("rebalance"), keep=large)
+    merged = set(chain.from_iterable(small))
+    large = [entry for entry in warehouse.folders(table) if entry not in merged]
+    warehouse.replace(table, warehouse.read(table.with_lineage, sorted(merged)).hint("rebalance"), keep=large)
     return len(small)
 
 
 def unlisted_folders(warehouse: Warehouse, table: Table) -> list[str]:
-    """The table's folders that were replaced or never published.
+    """The table's folders and files that were replaced or never published.
 
     They may be deleted once no running job and no copy of the warehouse reads them. That is left
     to whoever knows both.
@@ -36,7 +41,7 @@ def unlisted_folders(warehouse: Warehouse, table: Table) -> list[str]:
     def unlisted(pattern: str) -> Iterator[str]:
         for folder in warehouse.files.matches(pattern):
             if any(used.startswith(f"{folder}/") for used in in_use):
-                yield from unlisted(f"{folder}/*=*")
+                yield from unlisted(f"{folder}/[^_.]*")
             elif folder not in in_use:
                 yield folder
 

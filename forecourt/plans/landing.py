@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text_types import PROBLEMS, type_problem, typed_value
-from forecourt.operators.constraints import broken_rules, has_any, with_defaults
+from forecourt.operators.constraints import Problems, broken_rules, has_any, with_defaults
 from forecourt.operators.joins import lookup
-from forecourt.plans.load import FIXED_LOAD_TIME, Load, begin_load, refusal
+from forecourt.plans.load import Load, begin_load, refusal
 from forecourt.schema import RAW_SALES, SALE_FEED, SALE_TEXTS, Table
 from forecourt.scratch import materialize, scratch_folder
 from forecourt.sources.csv_files import UNREADABLE_LINE, read_csv, write_csv
@@ -75,13 +75,17 @@ def land_csv(load: Load, folder: str) -> DataFrame:
     return _land(load, load.screen(RAW_SALES, checked, has_copies=True), ["line_id"])
 
 
-def land_whole_batches(load: Load, lines: DataFrame) -> DataFrame:
-    """Land only the deliveries without an incomplete line; log and return every outcome.
+def land_sound_batches(
+    load: Load, lines: DataFrame, further_problems: Problems | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Land the deliveries in which no line is incomplete or has a further problem; set the rest aside.
 
+    Returns each batch's `line_count`, `bad_lines` and `accepted`, and the new sales with their batch.
     Whether a batch is accepted does not depend on the others. So taking batches one after the
     other comes to giving each id to its first accepted batch, which needs no loop.
     """
-    distinct = lines.select("batch_id", "line_id", has_any(_gaps()).alias("bad")).distinct()
+    problems = {**_gaps(), **(further_problems or {})}
+    distinct = lines.select("batch_id", "line_id", has_any(problems).alias("bad")).distinct()
     batches = materialize(
         distinct.groupBy("batch_id").agg(
             F.count("*").alias("line_count"),
@@ -90,10 +94,18 @@ def land_whole_batches(load: Load, lines: DataFrame) -> DataFrame:
         )
     )
     refused = batches.where(~F.col("accepted")).select("batch_id")
-    reasons = refusal(lines, "line_id", {"batch refused": F.lit(True)} | _gaps())
+    reasons = refusal(lines.select(*SALE_FEED.columns), "line_id", {"batch refused": F.lit(True)} | problems)
     load.screen(RAW_SALES, lookup(lines, refused, ["batch_id"], "left_semi").select(reasons), has_copies=True)
-    landed = _land(load, lookup(lines, refused, ["batch_id"], "left_anti"), ["batch_id", "line_id"])
+    return batches, _land(load, lookup(lines, refused, ["batch_id"], "left_anti"), ["batch_id", "line_id"])
+
+
+def land_whole_batches(load: Load, lines: DataFrame) -> DataFrame:
+    """Land only the deliveries without an incomplete line; log and return every outcome."""
+    return log_batches(load, *land_sound_batches(load, lines))
+
 
+def log_batches(load: Load, batches: DataFrame, landed: DataFrame) -> DataFrame:
+    """Add what `land_sound_batches` did with each batch to `BATCH_LOG`, and return that."""
     inserted = F.coalesce("count", F.lit(0))
     outcomes = batches.join(landed.groupBy("batch_id").count(), "batch_id", "left").select(
         *batches.columns,
@@ -175,9 +187,9 @@ def snapshot_landing_table(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    loaded_at: datetime | None = FIXED_LOAD_TIME,
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
-    """Keep a copy of the flat sales stamped with `created_at`, for audits, and return it."""
+    """Keep a copy of the flat sales stamped with the time of this run, for audits, and return it."""
     with begin_load(working_copy(spark, data_dir, output_dir), loaded_at) as load:
         sales = read_table(spark, data_dir, RAW_SALES)
         return load.warehouse.append(LANDING_SNAPSHOTS, load.stamp(sales))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -14,15 +14,10 @@ from forecourt.operators.constraints import Problems, has_any, named
 from forecourt.operators.groups import first_per_key, stack
 from forecourt.operators.joins import absent_from
 from forecourt.operators.sequences import number_rows
-from forecourt.schema import SET_ASIDE, Table
+from forecourt.plans.rewrite import delete_rows
+from forecourt.schema import RESOLVED_ROWS, SET_ASIDE, Table
 from forecourt.sources.warehouse import Warehouse
 
-# The load time of the jobs that return `created_at`, unless one is given. It is fixed so that
-# their results can be compared from run to run.
-FIXED_LOAD_TIME = datetime(2024, 1, 2)
-
-# How much of the 64-bit id range a load may use up, per row, to save numbering its rows.
-MAX_IDS_PER_ROW = 16
 MIN_ROWS_PER_FILE = 25_000
 
 _RECORD_FORMAT = {
@@ -38,11 +33,15 @@ class RejectedRowsError(ValueError):
 class Load:
     """One all-or-nothing change to a warehouse. Start it with `begin_load`."""
 
-    def __init__(self, warehouse: Warehouse, loaded_at: datetime | None, strict: bool):
+    def __init__(
+        self, warehouse: Warehouse, loaded_at: datetime | None, strict: bool, lineage: Mapping[str, object]
+    ):
         self.warehouse = warehouse
         self.loaded_at = loaded_at or datetime.now(UTC).replace(tzinfo=None)
         self._strict = strict
+        self._lineage = lineage
         self._set_aside: list[DataFrame] = []
+        self._retried: list[DataFrame] = []
         self._persisted: list[DataFrame] = []
 
     def persist(self, rows: DataFrame) -> DataFrame:
@@ -50,9 +49,16 @@ class Load:
         self._persisted.append(rows.persist())
         return rows
 
-    def stamp(self, rows: DataFrame) -> DataFrame:
-        """Add `created_at`, which is the same for everything in one load."""
-        return rows.withColumn("created_at", F.lit(self.loaded_at.isoformat()).cast("timestamp_ntz"))
+    def stamp(self, rows: DataFrame, column: str = "created_at") -> DataFrame:
+        """Add the load time, which is the same for everything in one load."""
+        return rows.withColumn(column, F.lit(self.loaded_at.isoformat()).cast("timestamp_ntz"))
+
+    def retry(self, entries: DataFrame) -> None:
+        """Note that the rows of these set-aside `entries` are being offered again.
+
+        Unless this load sets one aside just as before, its entry moves to `RESOLVED_ROWS`.
+        """
+        self._retried.append(entries.select(*SET_ASIDE.columns))
 
     def screen(self, table: Table, checked: DataFrame, has_copies: bool = False) -> DataFrame:
         """Return the rows without a `refusal`, and set the others aside as meant for `table`."""
@@ -64,48 +70,46 @@ class Load:
     def screen_and_store(
         self, table: Table, checked: DataFrame, keep: Sequence[str], partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """`screen`, and then `Warehouse.replace`, for rows that are too costly to compute twice.
+        """`screen`, and then store in place of all but the `keep` folders, computing the rows once.
 
         One write sorts them into two subfolders, of which only the good one joins the table.
         """
         self._fail_if_strict(table, checked)
         outcome = F.when(F.isnull("refusal"), "stored").otherwise("set_aside")
-        partitions = {"outcome": "stored", **dict.fromkeys(partition_by, "*")}
-        written = self.warehouse.replace(table, checked.withColumn("outcome", outcome), keep, partitions)
+        rows = self.stamp(self._with_spread_ids(table, checked)).withColumn("outcome", outcome)
+        written = self._store(table, rows, keep, {"outcome": "stored", **dict.fromkeys(partition_by, "*")})
+        self._note_ids(table, written)
         self._set_aside.append(_refused(table, written.where("outcome = 'set_aside'")))
         return written.where("outcome = 'stored'").drop("refusal", "outcome")
 
     def insert_if_absent(self, table: Table, rows: DataFrame, *order: str) -> DataFrame:
-        """Insert the first row by `order` of each natural key that the table lacks.
-
-        Returns the inserted rows as read back. Rows that bring no id get one, and the load time.
-        """
+        """`append` the first row by `order` of each natural key that the table lacks."""
         self.warehouse.create(table)
-        candidates = first_per_key(rows, table.natural_key, order)
-        new = absent_from(candidates, self.warehouse.read(table), table.natural_key)
-        if table.id_column in rows.columns:
-            return self.warehouse.append(table, new)
-        numbered, row_count = self.issue_ids(table, self.persist(new), *order)
-        if row_count == 0:
-            return numbered.select(*table.columns, *order).limit(0)
-        return self.warehouse.append(table, numbered.coalesce(math.ceil(row_count / MIN_ROWS_PER_FILE)))
+        new = first_per_key(rows, table.natural_key, order)
+        if self.warehouse.folders(table):
+            new = absent_from(new, self.warehouse.read_keys(table), table.natural_key)
+        return self.append(table, new, *order)
 
-    def issue_ids(self, table: Table, rows: DataFrame, order: str) -> tuple[DataFrame, int]:
-        """`rows` with the load time and new ids that rise with a unique `order`, and their count.
+    def append(self, table: Table, rows: DataFrame, *order: str) -> DataFrame:
+        """Append valid rows, and return them as read back. An omitted id and load time are filled in.
 
-        Where the order column is dense enough, it is merely shifted above the table's last id,
-        which needs no shuffle and leaves gaps. Otherwise the rows are numbered. Either way an id
-        follows from the data alone, so a retried task issues the same one.
+        Each table has one rule for new ids, whatever the data. A table with a natural key counts
+        on without gaps along the unique `order`. The facts, which are too many to sort for that,
+        take a range of ids for each task.
         """
-        row_count, low, high = rows.agg(F.count("*"), F.min(order), F.max(order)).first()
-        span = high - low + 1 if row_count else 0
-        if span <= MAX_IDS_PER_ROW * row_count:
-            first_id = self.reserve_ids(table, span) + 1
-            numbered = rows.withColumn(table.id_column, F.col(order).cast("bigint") - low + first_id)
-        else:
-            last_id = self.reserve_ids(table, row_count)
-            numbered = number_rows(rows, [order], table.id_column, last_id, row_count)
-        return self.stamp(numbered), row_count
+        keep = self.warehouse.folders(table)
+        if "created_at" in table.columns and "created_at" not in rows.columns:
+            rows = self.stamp(rows)
+        if table.id_column in table.natural_key:
+            return self._store(table, rows, keep)
+        if table.id_column in rows.columns or not table.natural_key:
+            return self._note_ids(table, self._store(table, self._with_spread_ids(table, rows), keep))
+
+        row_count = self.persist(rows).count()
+        numbered = number_rows(rows, order, table.id_column, self.reserve_ids(table, row_count), row_count)
+        if row_count == 0:
+            return numbered.select(*table.columns, *order).limit(0)
+        return self._store(table, numbered.coalesce(math.ceil(row_count / MIN_ROWS_PER_FILE)), keep)
 
     def reserve_ids(self, table: Table, count: int = 0) -> int:
         """Note the stored ids and `count` more as taken, and return the last id before those.
@@ -120,6 +124,25 @@ class Load:
         self.warehouse.last_ids[table.name] = last_id + count
         return last_id
 
+    def _with_spread_ids(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Fill in omitted ids, for rows that are written at once.
+
+        They are drawn by the task that writes them, of which only one attempt is committed.
+        """
+        new_id = F.monotonically_increasing_id() + (self.reserve_ids(table) + 1)
+        return rows if table.id_column in rows.columns else rows.withColumn(table.id_column, new_id)
+
+    def _note_ids(self, table: Table, written: DataFrame) -> DataFrame:
+        self.warehouse.last_ids[table.name] = max(self.reserve_ids(table), highest_id(written, table))
+        return written
+
+    def _store(
+        self, table: Table, rows: DataFrame, keep: Sequence[str], partitions: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        values = self._lineage
+        known = {f.name: F.lit(values[f.name]).cast(f.type) for f in table.lineage if f.name in values}
+        return self.warehouse.replace(table, rows.withColumns(known), keep, partitions).drop(*known)
+
     def _fail_if_strict(self, table: Table, checked: DataFrame) -> None:
         if self._strict and (example := _refused(table, checked).where("status = 'rejected'").first()):
             raise RejectedRowsError(f"{table.name}: row {example.row_id}: {example.reason}")
@@ -130,11 +153,20 @@ class Load:
             return
         fingerprint = F.unhex(F.md5(F.concat_ws("\n", "table_name", "reason", "record")))
         rows = stack(self._set_aside).withColumn("fingerprint", fingerprint)
+        if self._retried:
+            self._resolve(absent_from(stack(self._retried), rows, SET_ASIDE.natural_key))
         if self.warehouse.has(SET_ASIDE):
             rows = absent_from(rows, self.warehouse.read(SET_ASIDE), SET_ASIDE.natural_key)
         # A few rows from each of many tasks would otherwise make as many tiny files.
         self.warehouse.append(SET_ASIDE, self.stamp(rows).hint("rebalance"))
 
+    def _resolve(self, entries: DataFrame) -> None:
+        if self.persist(entries).count():
+            resolved = self.warehouse.append(
+                RESOLVED_ROWS, self.stamp(entries, "resolved_at").hint("rebalance")
+            )
+            delete_rows(self.warehouse, SET_ASIDE, resolved.select(*SET_ASIDE.natural_key))
+
     def _release(self) -> None:
         for rows in reversed(self._persisted):
             rows.unpersist()
@@ -142,14 +174,15 @@ class Load:
 
 @contextmanager
 def begin_load(
-    warehouse: Warehouse, loaded_at: datetime | None = None, strict: bool = False
+    warehouse: Warehouse, loaded_at: datetime | None = None, strict: bool = False, **lineage: object
 ) -> Iterator[Load]:
     """Run a load. Its rows, and the rows that it set aside, appear together when the block ends.
 
     `loaded_at` is now, in UTC, by default. A `strict` load raises `RejectedRowsError` where
-    another would set a rejected row aside; unmatched rows are set aside either way.
+    another would set a rejected row aside; unmatched rows are set aside either way. `lineage`
+    gives values for the lineage columns of all rows that the load stores.
     """
-    load = Load(warehouse, loaded_at, strict)
+    load = Load(warehouse, loaded_at, strict, lineage)
     try:
         with warehouse.transaction():
             yield load
@@ -179,11 +212,21 @@ def _refused(table: Table, checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("refusal")).select("refusal.*", F.lit(table.name).alias("table_name"))
 
 
+def set_aside_entries(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The open entries of rows that were meant for `table`."""
+    entries = warehouse.read(SET_ASIDE, None if warehouse.has(SET_ASIDE) else [])
+    return entries.where(F.col("table_name") == table.name)
+
+
+def typed_record(source: Table) -> Column:
+    """The row of a set-aside entry, as a struct with the columns of `source`."""
+    return F.from_json("record", source.ddl, _RECORD_FORMAT)
+
+
 def read_set_aside(warehouse: Warehouse, table: Table, source: Table) -> DataFrame:
-    """The rows kept out of `table`, typed again as rows of `source`, to be mended and resent."""
-    rows = warehouse.read(SET_ASIDE).where(F.col("table_name") == table.name)
-    record = F.from_json("record", source.ddl, _RECORD_FORMAT)
-    return rows.withColumn("record", record).select("record.*", "status", "reason")
+    """The rows still kept out of `table`, typed again as rows of `source`, to be mended and resent."""
+    entries = set_aside_entries(warehouse, table)
+    return entries.withColumn("record", typed_record(source)).select("record.*", "status", "reason")
 
 
 def highest_id(rows: DataFrame, table: Table) -> int:

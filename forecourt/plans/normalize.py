@@ -45,7 +45,7 @@ class AddedDimensions(NamedTuple):
 
 
 def add_dimensions(
-    load: Load, sales: DataFrame, lists: Sequence[DataFrame] = (), order: str = "id"
+    load: Load, sales: DataFrame, lists: Sequence[DataFrame] = (), order: Sequence[str] = ("id",)
 ) -> AddedDimensions:
     """Add the country, color and brand `lists`, if given, and the customers and models of `sales`."""
 
@@ -112,7 +112,9 @@ def normalize_warehouse(
     return described.select(*BUYER_COLUMNS, "country", *CAR_COLUMNS, *DEAL_COLUMNS)
 
 
-def load_warehouse_increment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_warehouse_increment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Land the feed and carry only the newly landed sales into the warehouse; return their facts.
 
     Landing and normalizing are one load. Were they two, a crash between them would leave sales
@@ -120,10 +122,10 @@ def load_warehouse_increment(spark: SparkSession, data_dir: str, output_dir: str
     """
     feed, *lists = read_tables(spark, data_dir, SALE_FEED, *LISTS)
     warehouse = working_copy(spark, data_dir, output_dir, *STORED_TABLES)
-    with begin_load(warehouse) as load:
+    with begin_load(warehouse, strict=strict) as load:
         landed = land_lines(load, feed)
         added = add_dimensions(load, landed, lists)
-        facts = add_facts(load, landed)
+        facts = add_facts(load, landed, are_new=True)
 
     def is_among(new_rows: DataFrame, id_column: str) -> Column:
         """New ids lie above all earlier ones, so the lowest of them decides."""

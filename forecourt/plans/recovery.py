@@ -45,7 +45,7 @@ def recover_unmatched_sales(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def set_aside_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows a warehouse's loads have set aside, per table and reason, and when."""
+    """How many rows are still set aside in a warehouse, per table and reason, and since when."""
     warehouse = Warehouse(spark, data_dir)
     return (
         warehouse.read(SET_ASIDE, None if warehouse.has(SET_ASIDE) else [])

@@ -58,7 +58,7 @@ def plan_model_repairs(models: DataFrame) -> DataFrame:
     same_model = ["brand_id", "clean_name"]
     survivors = cleaned.groupBy(*same_model).agg(F.min("model_id").alias("kept_model_id"))
     return lookup(cleaned, survivors, same_model).select(
-        "model_id", "model_name", "clean_name", "kept_model_id"
+        "model_id", "brand_id", "model_name", "clean_name", "kept_model_id"
     )
 
 
@@ -70,6 +70,12 @@ def _log_moves(load: Load, log: Table, moves: DataFrame, old: str, new: str) ->
     return load.warehouse.append(log, load.stamp(counted))
 
 
+def _keep_aliases(load: Load, table: Table, retired: DataFrame, kept_id: str) -> None:
+    """Let later loads resolve the natural keys of the `retired` rows to the row with `kept_id`."""
+    aliases = retired.select(F.col(kept_id).alias(table.id_column), *table.natural_key)
+    load.warehouse.append(table.aliases, aliases)
+
+
 def remove_repeated_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take out the doubles that an accidental rerun of a load left, and return them.
 
@@ -87,7 +93,8 @@ def remove_repeated_facts(spark: SparkSession, data_dir: str, output_dir: str |
 def merge_duplicate_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge customers whose phones spell one number, move their facts, and return who was merged.
 
-    The oldest id survives, unchanged. Phones without any digit are never merged.
+    The oldest id survives, unchanged. Phones without any digit are never merged. Later sales
+    under a merged spelling go to the survivor.
     """
     warehouse = working_copy(spark, data_dir, output_dir, CUSTOMERS, FACTS)
     ids = ("customer_id", "kept_customer_id")
@@ -99,6 +106,7 @@ def merge_duplicate_customers(spark: SparkSession, data_dir: str, output_dir: st
             spark,
             lambda: repoint_rows(warehouse, FACTS, merges, *ids),
             lambda: delete_rows(warehouse, CUSTOMERS, merges.select("customer_id")),
+            lambda: _keep_aliases(load, CUSTOMERS, merges, "kept_customer_id"),
         )
     return merges.select(*ids, "moved_facts")
 
@@ -106,8 +114,8 @@ def merge_duplicate_customers(spark: SparkSession, data_dir: str, output_dir: st
 def repair_model_names(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut the comma and color words off model names, merge equal models, and return the mapping.
 
-    One car is often stored twice, as `Bb,` and `Bb, deep`, which splits its sales. Loads go on using
-    the untidy form, so repair again after later ones.
+    One car is often stored twice, as `Bb,` and `Bb, deep`, which splits its sales. Later loads
+    resolve the old names to the repaired models. Models that are new to them still come in untidy.
     """
     warehouse = working_copy(spark, data_dir, output_dir, MODELS, FACTS)
     ids = ("model_id", "kept_model_id")
@@ -121,5 +129,6 @@ def repair_model_names(spark: SparkSession, data_dir: str, output_dir: str | Non
             spark,
             lambda: repoint_rows(warehouse, FACTS, repairs.where(~survives), *ids),
             lambda: warehouse.replace(MODELS, models.drop("model_name").join(new_names, "model_id")),
+            lambda: _keep_aliases(load, MODELS, repairs.where("model_name <> clean_name"), "kept_model_id"),
         )
     return repairs.select("model_id", "clean_name", "kept_model_id", "moved_facts")

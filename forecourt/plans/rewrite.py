@@ -1,15 +1,14 @@
-"""Changing stored rows by rewriting only the folders that hold them."""
+"""Changing stored rows by rewriting only the files that hold them."""
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, narrowed_to
 from forecourt.schema import Table
 from forecourt.sources.warehouse import Warehouse
 
@@ -17,22 +16,26 @@ from forecourt.sources.warehouse import Warehouse
 def rewrite_rows(
     warehouse: Warehouse, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Pass the folders that hold a row with one of `keys` through `change`; leave the rest.
-
-    Each load has a folder of its own, so mending recent rows does not rewrite the history.
-    """
-    folders = warehouse.folders(table)
-    if not folders:
+    """Pass the files that hold a row with one of `keys` through `change`; leave the rest in place."""
+    entries = warehouse.folders(table)
+    if not entries:
+        return
+    stored = warehouse.read(table)
+    located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("file"))
+    holding = lookup(narrowed_to(located, keys, keys.columns), keys, keys.columns, "left_semi")
+    # At most one row per file, all of which Spark lists for any scan of the table.
+    uris = [row.file for row in holding.select("file").distinct().collect()]
+    if not uris:
         return
-    parent = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("parent")
-    located = warehouse.read(table).select(*keys.columns, parent)
-    # One row per folder, which the manifest lists anyway.
-    parents = lookup(located, keys, keys.columns, "left_semi").select("parent").distinct().collect()
 
-    affected = {folder for row in parents for folder in _entries_for(unquote(row.parent), folders)}
-    if affected:
-        rows = change(warehouse.read(table.with_lineage, sorted(affected)))
-        warehouse.replace(table, rows, keep=[folder for folder in folders if folder not in affected])
+    affected, files = (
+        {warehouse.files.absolute(unquote(u)) for u in us} for us in (uris, stored.inputFiles())
+    )
+    listed = set(entries)
+    broken_up = {_entry_of(file, listed) for file in affected}
+    keep = [entry for entry in entries if entry not in broken_up]
+    keep += sorted(file for file in files - affected if _entry_of(file, listed) in broken_up)
+    warehouse.replace(table, change(warehouse.read(table.with_lineage, sorted(affected))), keep)
 
 
 def delete_rows(warehouse: Warehouse, table: Table, keys: DataFrame) -> None:
@@ -50,9 +53,11 @@ def repoint_rows(warehouse: Warehouse, table: Table, moves: DataFrame, old: str,
     rewrite_rows(warehouse, table, moves.select(old), repoint)
 
 
-def _entries_for(parent: str, entries: Sequence[str]) -> list[str]:
-    """Those of a table's entries that are the folder `parent`, contain it, or are files in it."""
-    found = [e for e in entries if f"{parent}/".startswith(f"{e}/") or posixpath.dirname(e) == parent]
-    if not found:
-        raise LookupError(f"{parent} is not among the table's folders")
-    return found
+def _entry_of(file: str, entries: set[str]) -> str:
+    """That of a table's entries which is `file`, or a folder above it."""
+    path = file
+    while path not in entries:
+        if "/" not in path:
+            raise LookupError(f"{file} is not among the table's folders")
+        path = path.rpartition("/")[0]
+    return path

@@ -1,7 +1,8 @@
 """The two end-to-end workflows: from an inbound feed to six written reports.
 
-Both create the catalog tables if they are missing, publish tables and reports together, and
-return control totals read back from what they wrote.
+Both create the catalog tables if they are missing, and return control totals read back from what
+they wrote. The tables are published first and the reports afterwards, so a report that fails costs
+neither the load nor the other reports.
 """
 
 from __future__ import annotations
@@ -68,23 +69,23 @@ def warehouse_reports(warehouse: Warehouse, year: int) -> Reports:
 
 
 def run_flat_workflow(
-    warehouse: Warehouse, feed: DataFrame, lists: Sequence[DataFrame], year: int = 2022
+    warehouse: Warehouse, feed: DataFrame, lists: Sequence[DataFrame], year: int = 2022, strict: bool = False
 ) -> dict[str, DataFrame]:
     """Land `feed`, load the lists and write the flat reports, which are returned as read back."""
-    with begin_load(warehouse) as load:
+    with begin_load(warehouse, strict=strict) as load:
         warehouse.create(*STORED_TABLES)
         run_together(warehouse.spark, partial(land_lines, load, feed), partial(add_lists, load, *lists))
-        return _write_reports(warehouse, flat_reports(warehouse, year))
+    return _write_reports(warehouse, flat_reports(warehouse, year))
 
 
 def run_warehouse_workflow(
-    warehouse: Warehouse, feed: DataFrame, lists: Sequence[DataFrame], year: int = 2022
+    warehouse: Warehouse, feed: DataFrame, lists: Sequence[DataFrame], year: int = 2022, strict: bool = False
 ) -> dict[str, DataFrame]:
     """Land `feed`, normalize all landed sales and write the warehouse reports, as read back."""
-    with begin_load(warehouse) as load:
+    with begin_load(warehouse, strict=strict) as load:
         land_lines(load, feed)
         rebuild_warehouse(load, warehouse.read(RAW_SALES), lists)
-        return _write_reports(warehouse, warehouse_reports(warehouse, year))
+    return _write_reports(warehouse, warehouse_reports(warehouse, year))
 
 
 def control_totals(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -108,12 +109,23 @@ def control_totals(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> Da
 
 
 def _write_reports(warehouse: Warehouse, reports: Reports) -> dict[str, DataFrame]:
-    """Each report's files, taken in order of their names, hold its rows in its sort order."""
+    """Publish the reports that can be built, and then raise the first failure, if any.
 
-    def write(name: str) -> DataFrame:
-        return warehouse.replace(Table(name), reports[name]())
+    Each report's files, taken in order of their names, hold its rows in its sort order.
+    """
 
-    written = run_together(warehouse.spark, *(partial(write, name) for name in reports))
+    def write(name: str) -> DataFrame | Exception:
+        try:
+            return warehouse.replace(Table(name), reports[name]())
+        except Exception as failure:
+            failure.add_note(f"The report {name} was not renewed. The tables are published.")
+            return failure
+
+    with warehouse.transaction():
+        written = run_together(warehouse.spark, *(partial(write, name) for name in reports))
+    for outcome in written:
+        if isinstance(outcome, Exception):
+            raise outcome
     return dict(zip(reports, written, strict=True))
 
 
@@ -124,14 +136,12 @@ def _run(
     output_dir: str | None,
     year: int,
     catalog_prefix: str | None,
+    strict: bool,
 ) -> DataFrame:
     feed, *lists = read_tables(spark, data_dir, SALE_FEED, *LISTS)
     warehouse = working_copy(spark, data_dir, output_dir)
-    catalog = Catalog(warehouse, catalog_prefix)
-    catalog.create_tables()
-    reports = workflow(warehouse, feed, lists, year)
-    catalog.refresh(*STORED_TABLES)
-    return control_totals(warehouse, reports)
+    Catalog(warehouse, catalog_prefix).create_tables()
+    return control_totals(warehouse, workflow(warehouse, feed, lists, year, strict))
 
 
 def run_flat_reporting(
@@ -140,13 +150,14 @@ def run_flat_reporting(
     output_dir: str | None = None,
     year: int = 2022,
     catalog_prefix: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """The quick route from a feed to the six standard reports, with no normalizing.
 
     The lists are loaded as well; models, customers and facts are left as they are. A rerun with the
     same input leaves every table and report the same.
     """
-    return _run(run_flat_workflow, spark, data_dir, output_dir, year, catalog_prefix)
+    return _run(run_flat_workflow, spark, data_dir, output_dir, year, catalog_prefix, strict)
 
 
 def run_warehouse_reporting(
@@ -155,10 +166,11 @@ def run_warehouse_reporting(
     output_dir: str | None = None,
     year: int = 2022,
     catalog_prefix: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """The full route from a feed to the six standard reports, by way of the warehouse.
 
     The facts are rebuilt from all landed sales. For daily deliveries into a large warehouse, use
     `load_warehouse_increment`.
     """
-    return _run(run_warehouse_workflow, spark, data_dir, output_dir, year, catalog_prefix)
+    return _run(run_warehouse_workflow, spark, data_dir, output_dir, year, catalog_prefix, strict)

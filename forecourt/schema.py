@@ -32,6 +32,7 @@ class Table:
     A table without fields, such as a report, takes its columns from what is written to it.
     `sql_name` is the qualified name under which SQL users find it. The `lineage` columns say
     where a row came from, if that is known; they are stored too, but read only on request.
+    Files are written in order of the column `sorted_by`, so that a search by it can skip most.
     """
 
     name: str
@@ -39,6 +40,13 @@ class Table:
     natural_key: tuple[str, ...] = ()
     sql_name: str | None = None
     lineage: tuple[Field, ...] = ()
+    sorted_by: str | None = None
+
+    @property
+    def aliases(self) -> Table:
+        """The natural keys that repairs have retired, each with the id of the row that took its place."""
+        keys = (self.id_column, *self.natural_key) if self.fields else ()
+        return Table(f"{self.name}_aliases", tuple(field for field in self.fields if field.name in keys))
 
     @property
     def with_lineage(self) -> Table:
@@ -62,7 +70,12 @@ class Table:
 
 # The landing table and what is delivered to it.
 
-_FEED_LINE = Field("line_id", "bigint", required=False)
+# The feed line that a row came from, and the stream and micro-batch if one brought it.
+_ARRIVAL = (
+    Field("line_id", "bigint", required=False),
+    Field("stream", "string", required=False),
+    Field("stream_batch", "bigint", required=False),
+)
 
 RAW_SALES = Table(
     "raw_sales",
@@ -79,7 +92,8 @@ RAW_SALES = Table(
     ),
     natural_key=("id",),
     sql_name="raw_data.sales",
-    lineage=(_FEED_LINE,),
+    lineage=_ARRIVAL,
+    sorted_by="id",
 )
 
 SALE_FEED = Table(
@@ -92,6 +106,16 @@ SALE_FEED = Table(
     ),
 )
 
+# What senders handed in later for single feed lines. A null says nothing about its column.
+SALE_FIXES = Table(
+    "sale_fixes",
+    (
+        Field("fix_id", "bigint"),
+        Field("line_id", "bigint"),
+        *(replace(field, required=False, default=None) for field in RAW_SALES.fields),
+    ),
+)
+
 SALE_TEXTS = Table(
     "sale_texts",
     (
@@ -178,7 +202,7 @@ FACTS = Table(
         _CREATED_AT,
     ),
     sql_name="car_shop.sales",
-    lineage=(Field("id", "bigint", required=False), _FEED_LINE),
+    lineage=(Field("id", "bigint", required=False), *_ARRIVAL),
 )
 
 DIMENSIONS = (COUNTRIES, BRANDS, MODELS, COLORS, CUSTOMERS)
@@ -201,3 +225,6 @@ SET_ASIDE = Table(
     ),
     natural_key=("fingerprint",),
 )
+
+# Entries that were set aside until a later load stored their row, or found another fault in it.
+RESOLVED_ROWS = Table("resolved_rows", (*SET_ASIDE.fields, Field("resolved_at", "timestamp_ntz")))

@@ -14,7 +14,7 @@ from forecourt.sources.warehouse import Warehouse, working_copy
 
 
 class Catalog:
-    """External catalog tables over a warehouse. `prefix` goes before both namespace names.
+    """Read-only catalog views of a warehouse. `prefix` goes before both namespace names.
 
     Without one, the prefix is the name of the warehouse's folder, so that a trial run does not
     repoint the tables of another warehouse in a shared metastore.
@@ -26,46 +26,16 @@ class Catalog:
         self._prefix = f"{folder_name}_" if prefix is None else prefix
 
     def create_tables(self) -> None:
-        """Create the namespaces and typed tables that are missing. Existing data stays."""
-        spark = self._warehouse.spark
-        self._warehouse.create(*STORED_TABLES)
-        for namespace in sorted({table.sql_name.partition(".")[0] for table in STORED_TABLES}):
-            spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS {self._prefix}{namespace} LOCATION :folder",
-                args={"folder": f"{self._warehouse.root}/_catalog/{namespace}"},
-            )
-        for table in STORED_TABLES:
-            if spark.catalog.tableExists(self.name(table)):
-                self.refresh(table)
-            else:
-                spark.sql(
-                    f"CREATE TABLE {self.name(table)} ({table.ddl}) USING parquet LOCATION :folders",
-                    args={"folders": self._location(table)},
-                )
-
-    def refresh(self, *tables: Table) -> None:
-        """Point catalog tables at their current folders, so that SQL users see the last load."""
-        for table in tables:
-            self._warehouse.spark.sql(
-                f"ALTER TABLE {self.name(table)} SET LOCATION :folders",
-                args={"folders": self._location(table)},
-            )
+        """Create the namespaces and typed tables that are missing. Existing data stays.
+
+        From then on every load, repair and stream batch shows by name as soon as it is published.
+        An INSERT in SQL is refused: `plans.inserts.insert_rows` is the way in, and checks the rules.
+        """
+        self._warehouse.keep_in_catalog(self._prefix)
 
     def name(self, table: Table) -> str:
         return self._prefix + table.sql_name
 
-    def _location(self, table: Table) -> str:
-        """One path that covers exactly the table's folders: a glob, if there are several."""
-        folders = self._warehouse.folders(table)
-        if len(folders) == 1:
-            return folders[0]
-        if not folders:
-            nothing = f"{self._warehouse.root}/_catalog/empty"
-            self._warehouse.files.make_folder(nothing)
-            return nothing
-        shared = posixpath.commonprefix(folders).rpartition("/")[0] + "/"
-        return shared + "{" + ",".join(folder.removeprefix(shared) for folder in folders) + "}"
-
 
 def create_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, catalog_prefix: str | None = None

@@ -20,6 +20,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def folder_of(self, path: str) -> str:
+        """The folder that holds a file, or a folder itself."""
+        return path.rpartition("/")[0] if self._fs.getFileStatus(self._path(path)).isFile() else path
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()

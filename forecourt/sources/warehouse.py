@@ -18,12 +18,14 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.schema import Table
+from forecourt.schema import STORED_TABLES, Table
 from forecourt.scratch import scratch_folder
 from forecourt.sources.files import FileSystem
+from forecourt.sources.views import point_view
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,7 @@ class _Manifest:
     folders: dict[str, list[str]] = field(default_factory=dict)
     last_ids: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    catalog_prefixes: list[str] = field(default_factory=list)
 
 
 class Warehouse:
@@ -46,6 +49,7 @@ class Warehouse:
         latest = self.files.last_match(f"{self.root}/_manifests/*.json")
         self._manifest = _Manifest(**(json.loads(self.files.read_text(latest)) if latest else {}))
         self._in_transaction = False
+        self._viewed_folders: dict[str, list[str]] = {}
 
     @property
     def last_ids(self) -> dict[str, int]:
@@ -61,6 +65,7 @@ class Warehouse:
         return table.name in self._manifest.folders or self.files.exists(self._plain_path(table))
 
     def folders(self, table: Table) -> list[str]:
+        """The table's folders. Of one that was rewritten in part, the remaining files are listed."""
         return self._manifest.folders.get(table.name, [self._plain_path(table)])
 
     def all_folders(self) -> list[str]:
@@ -75,6 +80,11 @@ class Warehouse:
         reader = self.spark.read.schema(table.ddl) if table.fields else self.spark.read
         return reader.parquet(*folders)
 
+    def read_keys(self, table: Table) -> DataFrame:
+        """The id and natural key of every row, and of every key that a repair has merged or renamed."""
+        keys = self.read(table).select(*table.aliases.columns)
+        return keys.unionByName(self.read(table.aliases)) if self.has(table.aliases) else keys
+
     def create(self, *tables: Table, like: Warehouse | None = None) -> None:
         """Create the missing tables: empty, or as copies that share the files of `like`."""
         with self.transaction():
@@ -83,6 +93,15 @@ class Warehouse:
                     self.set_folders(table, like.folders(table) if like else [])
                     if like and table.name in like.last_ids:
                         self.last_ids[table.name] = like.last_ids[table.name]
+                    if like and like.has(table.aliases):
+                        self.set_folders(table.aliases, like.folders(table.aliases))
+
+    def keep_in_catalog(self, prefix: str) -> None:
+        """Show the seven stored tables in the catalog: now, and after every change by any job."""
+        with self.transaction():
+            self.create(*STORED_TABLES)
+            if prefix not in self._manifest.catalog_prefixes:
+                self._manifest.catalog_prefixes.append(prefix)
 
     def set_folders(self, table: Table, folders: Sequence[str]) -> None:
         """Make the table consist of Parquet folders that are already written."""
@@ -112,6 +131,8 @@ class Warehouse:
             declared = [f"CAST(`{f.name}` AS {f.type}) AS `{f.name}`" for f in table.fields]
             others = [f"`{name}`" for name in rows.columns if name not in table.columns]
             rows = rows.selectExpr(*declared, *others)
+        if table.sorted_by:
+            rows = rows.repartitionByRange(table.sorted_by).sortWithinPartitions(table.sorted_by)
 
         folder = f"{self.root}/{table.name}/{self._manifest.version + 1:08}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(folder, partitionBy=list(partitions) if partitions else None)
@@ -123,7 +144,10 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish all changes of the block together, or none if it raises. Blocks may nest."""
+        """Publish all changes of the block together, or none if it raises. Blocks may nest.
+
+        The catalog follows right afterwards. Should a crash come between, the next job mends it.
+        """
         if self._in_transaction:
             yield
             return
@@ -138,6 +162,14 @@ class Warehouse:
             raise
         finally:
             self._in_transaction = False
+        self._refresh_catalog()
+
+    def _refresh_catalog(self) -> None:
+        for prefix, table in product(self._manifest.catalog_prefixes, STORED_TABLES):
+            name, folders = prefix + table.sql_name, self.folders(table)
+            if self._viewed_folders.get(name) != folders:
+                point_view(self.spark, name, table, folders, f"{self.root}/_catalog")
+                self._viewed_folders[name] = folders
 
     def _publish(self) -> None:
         """Raises `FileExistsError` if another job has published since this one opened the root."""

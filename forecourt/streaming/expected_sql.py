@@ -12,6 +12,7 @@ from forecourt.functions.expected_sql import (
     year,
 )
 from forecourt.plans.expected_sql import BUYER_FITS, NEWLY_LANDED, whole_load
+from forecourt.schema import STORED_TABLES
 
 STREAM_LAND_SALES = f"SELECT * FROM {NEWLY_LANDED}"
 
@@ -21,6 +22,36 @@ SELECT id, person_name, phone, brand, model_name, gasoline_consumption, color, p
        discount
 FROM described"""
 
+# The built-in countries, colors and brands, in the shape of the three lists.
+_STARTER_LISTS = """
+brand_list(entry_no, name, country) AS (VALUES
+    (1, 'Audi', 'Germany'), (2, 'BMW', 'Germany'), (3, 'Hyundai', 'South Korea'), (4, 'Kia', 'South Korea'),
+    (5, 'Lada', 'Russia'), (6, 'Porsche', 'Germany'), (7, 'Tesla', 'USA')),
+country_list AS (SELECT entry_no, country AS name FROM brand_list),
+color_list AS (
+    SELECT unnest(range(10)) AS entry_no,
+           unnest(string_split('black blue green grey orange pink purple red white yellow', ' ')) AS name)"""
+
+KEEP_CATALOG_CURRENT = f"""
+WITH {_STARTER_LISTS}
+SELECT * FROM ({whole_load(f"(SELECT * FROM raw_sales UNION ALL {STREAM_LAND_SALES})")},
+    numbers AS (SELECT *, regexp_replace(phone, '(?s)[xX].*|[^0-9]', '', 'g') AS digits FROM all_customers),
+    lives(table_name, price, first_stage, last_stage) AS (
+        SELECT 'raw_sales', price, if(id IN (SELECT id FROM raw_sales), 0, 2), 4 FROM sales
+        UNION ALL SELECT 'shop_countries', NULL, if(is_new, 1, 0), 4 FROM all_countries
+        UNION ALL SELECT 'shop_colors', NULL, if(is_new, 1, 0), 4 FROM all_colors
+        UNION ALL SELECT 'shop_brands', NULL, if(is_new, 1, 0), 4 FROM all_brands
+        UNION ALL SELECT 'shop_models', NULL, if(is_new, 3, 0), 4 FROM all_models
+        UNION ALL SELECT 'shop_customers', NULL, if(is_new, 3, 0),
+            if(digits <> '' AND customer_id > min(customer_id) OVER (PARTITION BY digits), 3, 4) FROM numbers
+        UNION ALL SELECT 'shop_sales', price, 0, 4 FROM shop_sales
+        UNION ALL SELECT 'shop_sales', price, 3, 4 FROM new_facts)
+    SELECT CAST(stage AS INTEGER) AS stage, t.table_name, count(first_stage) AS row_count,
+           {REVENUE} AS price_total
+    FROM range(5) s(stage) CROSS JOIN unnest({[table.name for table in STORED_TABLES]}) t(table_name)
+    LEFT JOIN lives ON lives.table_name = t.table_name AND stage BETWEEN first_stage AND last_stage
+    GROUP BY ALL)"""
+
 STREAM_BRAND_YEAR_AVG_PRICE = f"""
 SELECT {BRAND} AS brand, {year("date")} AS year, count(*) AS sale_count,
        {mean()} AS avg_price_with_discount

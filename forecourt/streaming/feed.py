@@ -24,17 +24,31 @@ Starter = Callable[[Warehouse, DataFrame], StreamingQuery]
 BATCHES_PER_COMPACTION = 50
 
 
-def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
+def read_feed(spark: SparkSession, inbox: str, max_batch_bytes: int | None = None) -> DataFrame:
     """Stream the lines of the Parquet files that appear anywhere under `inbox`.
 
     A micro-batch takes everything that is new. So if each delivery is moved in as one folder,
     in order of its lines, no batch holds a line that is older than one of an earlier batch.
+    With `max_batch_bytes`, a backlog is worked off in batches of that size, oldest file first. That
+    suits the reports always, and the loads if the files were written in order of their lines.
     """
     # By default, Spark passes over a file that was written a week before the newest one it has seen.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.schema(SALE_FEED.ddl).parquet(inbox)
 
 
+def stream_id(warehouse: Warehouse, name: str) -> str:
+    """What tells a stream from all others, in any warehouse: the folder of its checkpoint."""
+    return f"{warehouse.root}/_checkpoints/{name}"
+
+
+def last_batch(warehouse: Warehouse, name: str) -> int:
+    """The number of the last batch that the stream has published; -1 before the first."""
+    return warehouse.progress.get(f"stream/{name}", -1)
+
+
 def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
@@ -49,18 +63,18 @@ def start_stream(
     with its changes, so a batch that is already in the warehouse is recognized and skipped.
     As the root's only writer, the stream itself compacts the tables that it `appends_to`.
     """
-    counter, checkpoint = f"stream/{name}", f"{warehouse.root}/_checkpoints/{name}"
-    if counter in warehouse.progress and not warehouse.files.exists(checkpoint):
+    checkpoint = stream_id(warehouse, name)
+    if last_batch(warehouse, name) >= 0 and not warehouse.files.exists(checkpoint):
         raise FileNotFoundError(f"{checkpoint} is gone, so new batches would be taken for old ones")
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
-        if batch_no <= warehouse.progress.get(counter, -1):
+        if batch_no <= last_batch(warehouse, name):
             # Stateful operators commit their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         with warehouse.transaction():
             apply_batch(batch, batch_no)
-            warehouse.progress[counter] = batch_no
+            warehouse.progress[f"stream/{name}"] = batch_no
         if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
             for table in filter(warehouse.has, appends_to):
                 compact(warehouse, table)

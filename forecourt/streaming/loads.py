@@ -19,7 +19,9 @@ from forecourt.plans.normalize import BUYER_COLUMNS, CAR_COLUMNS, DEAL_COLUMNS,
 from forecourt.schema import BRANDS, COLORS, CUSTOMERS, FACTS, MODELS, RAW_SALES, SET_ASIDE, Table
 from forecourt.snowflake import describe_facts
 from forecourt.sources.warehouse import Warehouse, working_copy
-from forecourt.streaming.feed import UNTIL_CAUGHT_UP, Trigger, catch_up, start_stream
+from forecourt.streaming.feed import UNTIL_CAUGHT_UP, Trigger, catch_up, last_batch, start_stream, stream_id
+
+_LANDING, _NORMALIZING = "landing", "normalizing"
 
 
 def start_landing(
@@ -27,11 +29,11 @@ def start_landing(
 ) -> StreamingQuery:
     """Land the streamed `lines` in the flat table."""
 
-    def land(batch: DataFrame, _: int) -> None:
-        with begin_load(warehouse) as load:
+    def land(batch: DataFrame, batch_no: int) -> None:
+        with begin_load(warehouse, stream=stream_id(warehouse, _LANDING), stream_batch=batch_no) as load:
             land_lines(load, batch)
 
-    return start_stream(lines, warehouse, "landing", land, trigger, [RAW_SALES, SET_ASIDE])
+    return start_stream(lines, warehouse, _LANDING, land, trigger, [RAW_SALES, SET_ASIDE])
 
 
 def start_normalizing(
@@ -45,22 +47,27 @@ def start_normalizing(
     if not (warehouse.has(BRANDS) and warehouse.has(COLORS)):
         raise ValueError(f"load the brand and color lists into {warehouse.root} first")
 
-    def normalize(batch: DataFrame, _: int) -> None:
-        with begin_load(warehouse) as load:
+    def normalize(batch: DataFrame, batch_no: int) -> None:
+        with begin_load(warehouse, stream=stream_id(warehouse, _NORMALIZING), stream_batch=batch_no) as load:
             landed = land_lines(load, batch)
             unstorable = broken_rules(map(CUSTOMERS.field, BUYER_COLUMNS))
-            sales = load.screen(FACTS, landed.select("*", refusal(landed, "line_id", unstorable)))
-            add_dimensions(load, sales, order="line_id")
-            add_facts(load, sales, order="line_id")
+            sales = load.screen(FACTS, landed.select("*", refusal(landed, "id", unstorable)))
+            add_dimensions(load, sales, order=["line_id"])
+            add_facts(load, sales, are_new=True)
 
     tables = [RAW_SALES, CUSTOMERS, MODELS, FACTS, SET_ASIDE]
-    return start_stream(lines, warehouse, "normalizing", normalize, trigger, tables)
+    return start_stream(lines, warehouse, _NORMALIZING, normalize, trigger, tables)
+
 
+def _streamed_rows(warehouse: Warehouse, source: Warehouse, name: str, table: Table) -> DataFrame:
+    """The rows that the stream `name` has added to a copy of the table of `source`.
 
-def _streamed_rows(warehouse: Warehouse, source: Warehouse, table: Table) -> DataFrame:
-    """The rows that feed lines have added to a copy of the table of `source`."""
-    own_folders = sorted(set(warehouse.folders(table)) - set(source.folders(table)))
-    return warehouse.read(table.with_lineage, own_folders).where(F.isnotnull("line_id"))
+    It goes by their lineage, since compaction mixes the rows of many loads in one folder.
+    """
+    known_batch = last_batch(source, name) if source.root == warehouse.root else -1
+    new_folders = sorted(set(warehouse.folders(table)) - set(source.folders(table)))
+    rows = warehouse.read(table.with_lineage, new_folders)
+    return rows.where((F.col("stream") == stream_id(warehouse, name)) & (F.col("stream_batch") > known_batch))
 
 
 def stream_land_sales(
@@ -74,7 +81,7 @@ def stream_land_sales(
     source = Warehouse(spark, data_dir)
     warehouse = working_copy(spark, data_dir, output_dir, RAW_SALES)
     catch_up(warehouse, start_landing, data_dir, inbox, portions)
-    return _streamed_rows(warehouse, source, RAW_SALES).select(*RAW_SALES.columns)
+    return _streamed_rows(warehouse, source, _LANDING, RAW_SALES).select(*RAW_SALES.columns)
 
 
 def stream_normalize_sales(
@@ -88,5 +95,5 @@ def stream_normalize_sales(
     source = Warehouse(spark, data_dir)
     warehouse = working_copy(spark, data_dir, output_dir, *FACT_LOAD_TABLES)
     catch_up(warehouse, start_normalizing, data_dir, inbox, portions)
-    facts = describe_facts(warehouse, _streamed_rows(warehouse, source, FACTS))
+    facts = describe_facts(warehouse, _streamed_rows(warehouse, source, _NORMALIZING, FACTS))
     return facts.select("id", *BUYER_COLUMNS, *CAR_COLUMNS, *DEAL_COLUMNS)

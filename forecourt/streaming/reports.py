@@ -20,7 +20,7 @@ from forecourt.schema import BRANDS, COUNTRIES
 from forecourt.snowflake import brand_countries
 from forecourt.sources.warehouse import Warehouse, read_tables, working_copy
 from forecourt.streaming.feed import UNTIL_CAUGHT_UP, Trigger, catch_up, start_stream
-from forecourt.streaming.totals import RunningTotals, Total, start_sale_totals, with_batch_time
+from forecourt.streaming.totals import RunningTotals, Total, start_sale_totals
 
 _COUNT = Total("bigint", F.sum)
 _AMOUNT = Total(money.TOTAL, F.sum)
@@ -152,13 +152,14 @@ def start_feed_quality(
 
     One aggregate holds an entry per day, with a null `line_id`, which counts all its rows, and an
     entry per distinct line, which adds to the other counts only in the batch that first sees it.
+    A batch's time serves only to tell it from other batches, so the clock may well go backwards.
     """
     day = F.col("received_at").cast("date")
     delay = F.datediff(day, "date")
     tests = (F.lit(True), ~is_complete(), ~money.in_range(), delay > late_days, delay < 0)
     is_first_sight = F.isnotnull("line_id") & (F.min("seen_at") == F.max("seen_at"))
     entries = (
-        with_batch_time(lines)
+        lines.withColumn("seen_at", F.current_timestamp())
         .withColumn("line_id", F.explode(F.array("line_id", F.lit(None))))
         .groupBy(day.alias("received_day"), "line_id")
         .agg(

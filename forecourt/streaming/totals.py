@@ -1,11 +1,12 @@
 """Running totals over a stream in which only the first line of each sale counts.
 
-Spark's state store holds the first line seen for each id, and passes on just the lines that
-count. A micro-batch adds those to a stored table of totals, so its cost follows its own size.
+Spark's state store holds the lowest line seen for each id. A micro-batch adds the lines that count
+to a stored table of totals and to a log. An id's only line always counts. Any other is compared
+with the log by `line_id`, so no clock has a say.
 There is no watermark, because a resend or a late sale may come at any time.
 
 Lines need not arrive in order. If a lower line of an id turns up after a higher one was counted,
-the groups that the old line was in are counted again from a log of the counted lines.
+the groups that the old line was in are counted again from the log.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from forecourt.operators.groups import last_per_key, stack
 from forecourt.operators.joins import is_small, lookup, narrowed_to, with_known_size
 from forecourt.plans.landing import is_complete
 from forecourt.schema import Field, Table
+from forecourt.scratch import materialize
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.feed import Trigger, start_stream
 
@@ -87,29 +89,30 @@ class RunningTotals:
         return last_per_key(rows, list(self.keys), ["batch_no"]) if has_increments else rows
 
 
-def with_batch_time(lines: DataFrame) -> DataFrame:
-    """Add `seen_at`, the start of the line's micro-batch. A repeated batch keeps its time."""
-    return lines.withColumn("seen_at", F.current_timestamp())
-
-
 def first_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A stream of the complete lines that are, when they arrive, the lowest of their `id`.
+    """A stream of the lowest complete line so far, for each `id` that a batch brings.
 
-    `replaces` says that an earlier batch passed on another line of the id. Being an aggregate,
-    this combines resends before the shuffle, and it picks by `line_id` within a batch too,
-    neither of which `dropDuplicates` does.
+    `is_resent` says that the id has come more than once. Being an aggregate, this combines resends
+    before the shuffle, and it picks by `line_id` within a batch too, neither of which
+    `dropDuplicates` does.
     """
     return (
-        with_batch_time(lines.where(is_complete()))
+        lines.where(is_complete())
         .groupBy("id")
-        .agg(
-            F.min(F.struct("line_id", "seen_at", *columns)).alias("line"),
-            F.min("seen_at").alias("first_seen"),
-            F.max("seen_at").alias("last_seen"),
-        )
-        .select("id", "line.*", "last_seen", (F.col("first_seen") < F.col("last_seen")).alias("replaces"))
-        .where(F.col("seen_at") == F.col("last_seen"))
-        .drop("seen_at", "last_seen")
+        .agg(F.min(F.struct("line_id", *columns)).alias("line"), (F.count("*") > 1).alias("is_resent"))
+        .select("id", "line.*", "is_resent")
+    )
+
+
+def _not_yet_counted(batch: DataFrame, logged: DataFrame) -> DataFrame:
+    """The lines below all logged ones of their id. `replaces` says that there is such a one."""
+    resent = batch.where("is_resent")
+    counted = narrowed_to(logged, resent, ["id"]).groupBy("id").agg(F.min("line_id").alias("counted"))
+    return (
+        batch.join(counted, "id", "left")
+        .where(F.isnull("counted") | (F.col("line_id") < F.col("counted")))
+        .withColumn("replaces", F.isnotnull("counted"))
+        .drop("is_resent", "counted")
     )
 
 
@@ -117,10 +120,13 @@ def start_sale_totals(
     warehouse: Warehouse, result: RunningTotals, lines: DataFrame, trigger: Trigger
 ) -> StreamingQuery:
     """Keep `result` current. Each of the feed's `lines` has a column for every key and total."""
-    keys, log = list(result.keys), Table(f"{result.name}_lines")
+    keys, log = list(result.keys), Table(f"{result.name}_lines", sorted_by="id")
 
     def add_batch(batch: DataFrame, batch_no: int) -> None:
-        new = warehouse.append(log, batch.withColumn("batch_no", F.lit(batch_no)))
+        # The batch is read more than once, but its state must be updated just once.
+        batch = materialize(batch)
+        lines = _not_yet_counted(batch, warehouse.read(log) if warehouse.has(log) else batch.limit(0))
+        new = warehouse.append(log, lines.withColumn("batch_no", F.lit(batch_no)))
         replacements = new.where("replaces").select("id")
         if replacements.isEmpty():
             result.add(warehouse, new, batch_no)

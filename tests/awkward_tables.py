@@ -59,13 +59,14 @@ DATE_TEXTS = [
 def awkward_tables(seed: int = 7) -> dict[schema.Table, list[tuple]]:
     rng = Random(seed)
     sale_ids = [-5, *range(1, 400, 2), 2**40, 2**40 + 1]
-    return {
+    tables = {
         schema.RAW_SALES: [_sale(rng, sale_id) for sale_id in rng.sample(sale_ids, len(sale_ids))],
         schema.SALE_FEED: _feed(rng),
         schema.SALE_TEXTS: _texts(rng),
         **_lists(),
         **_warehouse(rng),
     }
+    return tables | {schema.SALE_FIXES: _fixes(rng, tables[schema.SALE_FEED])}
 
 
 def _sale(rng: Random, sale_id: int) -> tuple:
@@ -96,6 +97,18 @@ def _feed(rng: Random) -> list[tuple]:
     return rng.sample(lines, len(lines))
 
 
+def _fixes(rng: Random, feed: list[tuple]) -> list[tuple]:
+    """Partial fixes that disagree, mostly for lines with gaps, and one for a line that does not exist."""
+    line_ids = [
+        line[0] for line in feed for _ in range(rng.randint(0, 3) if None in line else rng.randint(0, 1))
+    ]
+    fixes = [
+        (line_id, *(value if rng.random() < 0.6 else None for value in _sale(rng, rng.randint(380, 520))))
+        for line_id in [-1, *line_ids]
+    ]
+    return [(fix_id, *fix) for fix_id, fix in zip(rng.sample(range(len(fixes)), len(fixes)), fixes)]
+
+
 def _texts(rng: Random) -> list[tuple]:
     """Valid rows that each have one value swapped for a doubtful one."""
     doubtful = {0: ID_TEXTS, 2: NUMBER_TEXTS, 3: NUMBER_TEXTS, 4: DATE_TEXTS, 5: [None], 7: NUMBER_TEXTS}

@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.schema import LISTS, SALE_FEED, SALE_TEXTS, STORED_TABLES, Table
+from forecourt.schema import LISTS, SALE_FEED, SALE_FIXES, SALE_TEXTS, STORED_TABLES, Table
 
-INPUT_TABLES = (*STORED_TABLES, SALE_FEED, SALE_TEXTS, *LISTS)
+INPUT_TABLES = (*STORED_TABLES, SALE_FEED, SALE_FIXES, SALE_TEXTS, *LISTS)
 
 # A job on tiny tables mostly waits on Spark's scheduler, so several can share the machine.
 CONCURRENT_CASES = 6

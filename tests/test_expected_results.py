@@ -6,7 +6,9 @@ required to finish here; other tests check what it returns.
 
 from __future__ import annotations
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
@@ -14,6 +16,10 @@ from forecourt.jobs import JOBS
 from tests.support import CONCURRENT_CASES, assert_same_rows, expected_sql, run_sql
 
 SESSIONS = {"small_dir": "spark", "awkward_dir": "big_spark", "empty_dir": "spark"}
+# Ids of new facts, which SQL cannot foretell. The tests of the loads check that they are new and unique.
+OPEN_IDS = {
+    "load_sales": ["sale_id"], "load_warehouse_increment": ["sale_id"], "insert_named_columns": ["row_id"]
+}
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +27,9 @@ def results(request):
     """Start the selected cases, a few at a time."""
 
     def run(job, session, folder):
-        return job(session, folder).toArrow()
+        is_stamped = "loaded_at" in inspect.signature(job).parameters
+        options = {"loaded_at": datetime(2024, 1, 2)} if is_stamped else {}
+        return job(session, folder, **options).toArrow().drop_columns(OPEN_IDS.get(job.__name__, []))
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(CONCURRENT_CASES)

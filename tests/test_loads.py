@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 
 import pytest
 
-from forecourt.plans import corrections, dimensions, facts, landing, normalize, recovery, repairs, workflows
+from forecourt.plans import (
+    corrections,
+    deliveries,
+    dimensions,
+    facts,
+    inserts,
+    landing,
+    normalize,
+    recovery,
+    repairs,
+    standardize,
+    workflows,
+)
 from forecourt.plans.housekeeping import unlisted_folders
 from forecourt.plans.load import RejectedRowsError, begin_load, read_set_aside
 from forecourt.plans.rewrite import delete_rows
@@ -19,19 +31,33 @@ from forecourt.schema import (
     COLOR_LIST,
     COLORS,
     COUNTRIES,
+    COUNTRY_LIST,
     CUSTOMERS,
     FACTS,
     MODELS,
     RAW_SALES,
+    RESOLVED_ROWS,
     SALE_FEED,
+    SALE_FIXES,
     SALE_TEXTS,
     SET_ASIDE,
     SHOP_TABLES,
     STORED_TABLES,
+    Table,
 )
 from forecourt.sources.catalog import Catalog
 from forecourt.sources.warehouse import Warehouse, read_table, working_copy
-from tests.support import assert_same_rows, expected_sql, frame, line, rows_of, run_sql, sale, write_tables
+from tests.support import (
+    assert_same_rows,
+    columns_frame,
+    expected_sql,
+    frame,
+    line,
+    rows_of,
+    run_sql,
+    sale,
+    write_tables,
+)
 
 REPEATABLE_JOBS = (
     workflows.run_flat_reporting,
@@ -45,6 +71,10 @@ REPEATABLE_JOBS = (
     repairs.remove_repeated_facts,
     repairs.merge_duplicate_customers,
     repairs.repair_model_names,
+    deliveries.load_deliveries_strict,
+    deliveries.resend_refused_batches,
+    dimensions.seed_warehouse,
+    standardize.standardize_car_descriptions,
 )
 STRICT_JOBS = (
     landing.load_raw_sales,
@@ -55,7 +85,12 @@ STRICT_JOBS = (
     dimensions.load_car_models,
     facts.load_sales,
     normalize.normalize_warehouse,
+    normalize.load_warehouse_increment,
+    inserts.insert_named_columns,
+    workflows.run_flat_reporting,
+    workflows.run_warehouse_reporting,
 )
+ONE_BRAND = {COUNTRY_LIST: [(1, "Northia")], BRAND_LIST: [(1, "Aa", "Northia")], COLOR_LIST: [(1, "red")]}
 
 
 def contents(spark, root: str) -> dict[str, Counter]:
@@ -136,10 +171,133 @@ def test_unmatched_sales_are_recovered_once_their_color_is_listed(spark, tmp_pat
     assert rows_of(recovery.recover_unmatched_sales(spark, root, root), "id") == [(1,)]
     assert recovery.recover_unmatched_sales(spark, root, root).isEmpty()
     assert read_table(spark, root, FACTS).count() == 1
-    assert rows_of(recovery.set_aside_summary(spark, root), "reason", "row_count") == [
-        ("unknown customer, unknown model, unknown color", 3),
-        ("unknown color", 2),
+    assert rows_of(recovery.set_aside_summary(spark, root), "reason", "row_count") == [("unknown color", 2)]
+    resolved = rows_of(read_table(spark, root, RESOLVED_ROWS), "reason")
+    assert resolved == [("unknown customer, unknown model, unknown color",)] * 3
+
+
+def test_facts_and_rows_set_aside_still_add_up_after_a_list_has_grown(spark, tmp_path, out):
+    feed = [line(1, sale(1)), line(2, sale(2, "Aa Bb, teal")), line(3, sale(3, price="0"))]
+    for run, (color, kept_out) in enumerate([("red", [2, 3]), ("teal", [3])]):
+        source = write_tables(tmp_path / str(run), {**ONE_BRAND, COLOR_LIST: [(1, color)], SALE_FEED: feed})
+        workflows.run_warehouse_reporting(spark, source, out)
+        warehouse = Warehouse(spark, out)
+        assert sorted(n for (n,) in rows_of(read_set_aside(warehouse, FACTS, RAW_SALES), "id")) == kept_out
+        assert warehouse.read(FACTS).count() == len(feed) - len(kept_out)
+
+
+def test_a_failing_report_costs_neither_the_tables_nor_the_other_reports(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("forecourt.reports.normalized.cars_by_customer_name", crash)
+    source = write_tables(tmp_path / "source", {**ONE_BRAND, SALE_FEED: [line(1, sale(1))]})
+    with pytest.raises(ConnectionError, match="customer_cars was not renewed"):
+        workflows.run_warehouse_reporting(spark, source, out)
+    warehouse = Warehouse(spark, out)
+    assert warehouse.read(FACTS).count() == warehouse.read(Table("electric_share")).count() == 1
+    assert not warehouse.has(Table("customer_cars"))
+
+
+def test_loads_match_the_same_sales_after_models_and_customers_were_merged(spark, awkward_dir, out):
+    matched = sorted(rows_of(facts.load_sales(spark, awkward_dir), "id"))
+    working_copy(spark, awkward_dir, out, *STORED_TABLES)
+    repairs.repair_model_names(spark, out, out)
+    repairs.merge_duplicate_customers(spark, out, out)
+    assert matched and set(matched) <= set(rows_of(facts.load_sales(spark, out), "id"))
+    for job, key in ((dimensions.load_car_models, "model_name"), (dimensions.load_customers, "phone")):
+        assert set(rows_of(job(spark, out), key)) <= set(rows_of(job(spark, awkward_dir), key))
+
+
+def test_each_snapshot_has_the_time_of_its_own_run(spark, awkward_dir, out):
+    start = datetime.now(UTC).replace(tzinfo=None)
+    runs = [landing.snapshot_landing_table(spark, awkward_dir, out) for _ in range(2)]
+    [(first,)], [(second,)] = (set(rows_of(run, "created_at")) for run in runs)
+    assert start <= first < second <= datetime.now(UTC).replace(tzinfo=None)
+
+
+def test_a_new_warehouse_can_be_seeded(spark, out):
+    seeded = Counter(name for (name,) in rows_of(dimensions.seed_warehouse(spark, out, out), "table_name"))
+    assert seeded == {COUNTRIES.name: 4, COLORS.name: 10, BRANDS.name: 7}
+
+
+def test_named_columns_are_filled_in_and_checked(spark, tmp_path):
+    stored = {
+        COUNTRIES: [(1, "Northia", None)],
+        BRANDS: [(7, "Aa", 1, None)],
+        MODELS: [(1, 7, "Bb,", None, None)],
+        COLORS: [(1, "red", None)],
+        CUSTOMERS: [(1, "Ann", "+1", None)],
+        FACTS: [(50, 1, 1, 1, "5", "2022-05-05", 0, None)],
+    }
+    warehouse, now = Warehouse(spark, write_tables(tmp_path, stored)), datetime(2025, 1, 1)
+
+    def insert(table, *shown: str, **columns) -> list[tuple]:
+        rows = columns_frame(spark, n=list(range(len(next(iter(columns.values()))))), **columns)
+        with begin_load(warehouse, now) as load:
+            return rows_of(inserts.insert_rows(load, table, rows, "n").sort("n"), "outcome", *shown)
+
+    names = ["Aa", "New", "New", "b" * 51, None, "Lost"]
+    assert insert(BRANDS, "brand_id", country_id=[1, 1, 1, 1, 1, 9], name=names) == [
+        *[("conflict", None), ("inserted", 8), ("conflict", None)],
+        *[("too_long", None), ("null_value", None), ("no_parent", None)],
     ]
+    assert insert(COLORS, name=["a", "b"], color_id=[1, 40]) == [("conflict",), ("inserted",)]
+    assert insert(COLORS, "color_id", "created_at", name=["c"]) == [("inserted", 41, now)]
+
+    fact = dict(customer_id=[1] * 2, model_id=[1] * 2, color_id=[1] * 2, sale_date=["2022-01-01"] * 2)
+    assert insert(FACTS, "discount", price=[9, 0], **fact) == [("inserted", 0), ("out_of_range", None)]
+    assert insert(FACTS, price=[9, 9], discount=[None, 5], **fact) == [("null_value",), ("inserted",)]
+    oldest, *newer = sorted(rows_of(warehouse.read(FACTS), "sale_id", "discount"))
+    assert oldest == (50, 0) and [discount for _, discount in newer] == [0, 5] and newer[0][0] < newer[1][0]
+    assert warehouse.read(SET_ASIDE).count() == 8
+    with pytest.raises(ValueError, match="no column shade"):
+        insert(COLORS, shade=["a"])
+
+
+def test_a_batch_waits_until_all_of_its_gaps_are_fixed(spark, tmp_path, out):
+    def fix(fix_id: int, line_id: int, **values) -> tuple:
+        return fix_id, line_id, *map(values.get, RAW_SALES.columns)
+
+    feed = [line(1, sale(1, price=None)), line(2, sale(2, phone=None)), line(3, sale(3)), line(4, sale(3), 2)]
+    fixes = [fix(9, 1, price="7"), fix(8, 1, price="6", person_name=""), fix(10, 1), fix(11, 4, price="1")]
+    deliveries.resend_refused_batches(
+        spark, write_tables(tmp_path / "a", {SALE_FEED: feed, SALE_FIXES: fixes}), out
+    )
+    assert sorted(rows_of(read_table(spark, out, SET_ASIDE), "row_id", "reason")) == [
+        (1, "batch refused"),
+        (2, "batch refused, phone: missing"),
+        (3, "batch refused"),
+    ]
+    later = write_tables(tmp_path / "b", {SALE_FIXES: [fix(12, 2, phone="")]})
+    resent = rows_of(deliveries.resend_refused_batches(spark, later, out), "line_id", "outcome")
+    assert sorted(resent) == [(1, "inserted"), (2, "inserted"), (3, "skipped")]
+    landed = sorted(rows_of(read_table(spark, out, RAW_SALES), "id", "price", "person_name"))
+    assert landed == [(1, 7, ""), (2, 100, "Ann Bo"), (3, 100, "Ann Bo")]
+    assert read_table(spark, out, SET_ASIDE).isEmpty()
+
+
+def test_descriptions_are_mended_only_where_one_reading_is_nearest(spark, tmp_path, out):
+    mended = {
+        " abc\tbb  2 ,rde, used": "Abc BB 2, red",
+        "Abcx New, Téal": "Abc New, teal",
+        "Abd Bb, rod": "Abd Bb, rod",
+        "Ab Bb, red": None,
+        "Abc Bb, rid": None,
+        "Abc, red": None,
+        "Abc Bb": None,
+        "cbA Bb, red": None,
+    }
+    tables = {
+        RAW_SALES: [sale(n, auto) for n, auto in enumerate(mended)],
+        BRANDS: [(1, "Abc", 1, None), (2, "Abd", 1, None), (3, "Abc", 1, None)],
+        MODELS: [(5, 1, "Bb 2,", None, None), (4, 3, " BB 2, deep", None, None)],
+        COLORS: [(1, "red", None), (2, "rod", None), (3, "teal", None)],
+    }
+    result = standardize.standardize_car_descriptions(spark, write_tables(tmp_path / "source", tables), out)
+    outcomes = [outcome for (outcome,) in rows_of(result.sort("id"), "outcome")]
+    assert outcomes == ["repaired", "repaired", "unchanged", *["unresolved"] * 5]
+    expected = [sale(n, new or old) for n, (old, new) in enumerate(mended.items())]
+    assert_same_rows(read_table(spark, out, RAW_SALES), frame(spark, RAW_SALES, expected))
+    originals = rows_of(read_table(spark, out, standardize.DESCRIPTION_REPAIRS), "id", "auto")
+    assert sorted(originals) == list(enumerate(mended))[:2]
 
 
 def test_a_strict_load_lets_unmatched_sales_pass(spark, tmp_path, out):
@@ -200,10 +358,19 @@ def test_ids_follow_the_input_order_however_far_apart_its_numbers_are(spark, out
         with begin_load(warehouse, datetime(2024, 3, 31, 2, 30)) as load:
             dimensions.add_names(load, COLORS, frame(spark, COLOR_LIST, entries))
     assert sorted(rows_of(warehouse.read(COLORS))) == [
-        (color_id, name, datetime(2024, 3, 31, 2, 30)) for color_id, name in zip((1, 2, 3, 5), "abcd")
+        (color_id, name, datetime(2024, 3, 31, 2, 30)) for color_id, name in enumerate("abcd", 1)
     ]
 
 
+def test_a_stray_sale_id_does_not_change_the_ids_of_facts(spark, tmp_path):
+    def issued(last: int) -> list[tuple]:
+        root = write_tables(tmp_path / str(last), {**ONE_BRAND, RAW_SALES: map(sale, (-5, 1, last))})
+        normalize.normalize_warehouse(spark, root, root)
+        return sorted(rows_of(read_table(spark, root, FACTS), "sale_id"))
+
+    assert issued(2) == issued(2**63 - 1) == [(1,), (2,), (3,)]
+
+
 def test_the_id_of_a_merged_customer_is_not_issued_again(spark, tmp_path, out):
     tables = {CUSTOMERS: [(1, "Ann", "+1-0", None), (2, "Ann", "+1 0", None)], RAW_SALES: [sale(1)]}
     source = write_tables(tmp_path / "source", tables)
@@ -286,6 +453,22 @@ def test_a_change_rewrites_only_the_folders_that_hold_its_rows(spark, out):
     assert sorted(rows_of(warehouse.read(RAW_SALES), "id")) == [(1,), (2,), (4,)]
 
 
+def test_one_correction_rewrites_one_of_twenty_files(spark, tmp_path, out):
+    folder = f"{out}/{RAW_SALES.name}/bulk load"
+    frame(spark, RAW_SALES, map(sale, range(200))).repartitionByRange(20, "id").write.parquet(folder)
+    warehouse = Warehouse(spark, out)
+    warehouse.set_folders(RAW_SALES, [warehouse.files.absolute(folder)])
+    Catalog(warehouse, "twenty_").create_tables()
+    files = set(warehouse.read(RAW_SALES).inputFiles())
+    for rewritten, sale_id in enumerate((7, 150), 1):
+        with begin_load(warehouse) as load:
+            corrections.merge_corrections(load, frame(spark, SALE_FEED, [line(1, sale(sale_id, price="1"))]))
+        assert len(files - set(warehouse.read(RAW_SALES).inputFiles())) == rewritten
+        assert len(unlisted_folders(warehouse, RAW_SALES)) == rewritten
+    expected = frame(spark, RAW_SALES, [sale(n, price=1 if n in (7, 150) else 100) for n in range(200)])
+    assert_same_rows(spark.table("twenty_raw_data.sales"), expected)
+
+
 def test_rebuilding_a_year_touches_no_other_years_folder(spark, awkward_dir, out):
     first = facts.rewrite_sales_year(spark, awkward_dir, out)
     folders = set(Warehouse(spark, out).folders(FACTS))

@@ -93,11 +93,21 @@ def test_catalog_tables_are_typed_keep_their_data_and_follow_loads(spark, tmp_pa
         assert spark.table(catalog.name(table)).dtypes == [(f.name, f.type) for f in table.fields]
     assert spark.table("follow_raw_data.sales").count() == 0
 
-    add_color(warehouse, 2)
-    catalog.create_tables()
+    add_color(Warehouse(spark, out), 2)
     assert sorted(rows_of(spark.sql("SELECT color_id FROM follow_car_shop.colors"))) == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("table", ["colors", "countries"])
+def test_a_write_in_sql_is_refused_whether_the_table_is_borrowed_or_empty(spark, tmp_path, out, table):
+    source = write_tables(tmp_path / "source", {COLORS: [(1, "red", None)]})
+    Catalog(working_copy(spark, source, out, COLORS), prefix="guarded_").create_tables()
+    files_before = sorted(tmp_path.rglob("*"))
+    for verb in ("INSERT INTO", "INSERT OVERWRITE"):
+        with pytest.raises(AnalysisException, match="EXPECT_TABLE_NOT_VIEW"):
+            spark.sql(f"{verb} guarded_car_shop.{table} (name) VALUES ('grey')")
+    assert sorted(tmp_path.rglob("*")) == files_before
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

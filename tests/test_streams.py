@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import time
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import IllegalArgumentException, StreamingQueryException
 
 from forecourt.jobs import JOBS
+from forecourt.plans.landing import load_raw_sales
 from forecourt.schema import FACTS, RAW_SALES, SALE_FEED
 from forecourt.sources.warehouse import Warehouse, read_table
 from forecourt.streaming import loads, reports, totals
@@ -100,6 +102,41 @@ def test_a_crash_around_publishing_neither_loses_nor_doubles_a_batch(spark, tmp_
     assert rows_of(reports.BRAND_YEAR_PRICES.read(outlet.warehouse)) == [("Aa", 2022, 3, 90, 30)]
 
 
+def test_totals_survive_a_restart_on_a_host_whose_clock_is_behind(spark, tmp_path, monkeypatch):
+    outlet = Outlet(spark, tmp_path, reports.start_brand_year_prices)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(totals.RunningTotals, "add", None)
+        outlet.deliver(line(10, sale(1, price="10")), line(20, sale(2, price="99")))
+    # The unfinished batch is run again with the time in its checkpoint: make that the year 2100.
+    (offsets,) = outlet.root.glob("_checkpoints/*/offsets/0")
+    offsets.write_text(
+        re.sub(r'"batchTimestampMs":\d+', '"batchTimestampMs":4102444800000', offsets.read_text())
+    )
+    offsets.with_name(".0.crc").unlink(missing_ok=True)
+    outlet.run()
+    outlet.deliver(line(30, sale(1, price="77")), line(15, sale(2, price="20")))
+    assert rows_of(reports.BRAND_YEAR_PRICES.read(outlet.warehouse)) == [("Aa", 2022, 2, 30, 15)]
+
+
+def test_compaction_does_not_pass_off_earlier_loads_as_streamed(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("forecourt.streaming.feed.BATCHES_PER_COMPACTION", 2)
+    source = write_tables(tmp_path / "source", {SALE_FEED: [line(2, sale(2)), line(3, sale(3))]})
+    load_raw_sales(spark, write_tables(tmp_path / "earlier", {SALE_FEED: [line(1, sale(1))]}), source)
+    assert sorted(rows_of(loads.stream_land_sales(spark, source, out, portions=2), "id")) == [(2,), (3,)]
+    assert len(Warehouse(spark, out).folders(RAW_SALES)) == 1
+
+
+def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, tmp_path):
+    outlet = Outlet(spark, tmp_path, loads.start_landing)
+    for number in (1, 2):
+        pq.write_table(
+            arrow_table(SALE_FEED, [line(number, sale(number))]), outlet.inbox / f"{number}.parquet"
+        )
+    lines = read_feed(spark, str(outlet.inbox), max_batch_bytes=1)
+    loads.start_landing(outlet.warehouse, lines).awaitTermination()
+    assert sorted(rows_of(outlet.warehouse.read(RAW_SALES.with_lineage), "stream_batch")) == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("portions", [1, 4])
 def test_normalizing_depends_on_neither_cuts_nor_compaction(spark, awkward_dir, out, monkeypatch, portions):
     monkeypatch.setattr("forecourt.streaming.feed.BATCHES_PER_COMPACTION", 3)
