@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,23 +42,27 @@ def find_contamination(
 
     A match is a stretch (`start`, `end`, `item_id`) of the document that is covered by `window`
     consecutive words of the item, or by the whole item if it is shorter, taken as far as it goes.
+    `longest` is the longest verbatim run among them (`length`, `start`, `item_id`, `item_start`), the
+    first if several tie, or null.
     Rows with the same id and text are one document. A null id, here or of an item, is an id too.
     """
 
-    def covered_stretches(shard: _Shard, block: _Block) -> Columns:
-        items, starts, ends = _covered(shard.index, block, window)
-        rows = owner_at(shard.offsets, starts)
-        stretches = [starts - shard.offsets[rows], ends - shard.offsets[rows], block.item_ids.take(items)]
-        matches = pa.StructArray.from_arrays(stretches, ["start", "end", "item_id"])
-        keys = [shard.rows["doc_id"], shard.rows["text_hash"]]
-        return [*keys, np.diff(shard.offsets) - 1, lists_of(matches, rows, len(shard.rows))]
+    def matches_by_document(shard: _Shard, block: _Block) -> Columns:
+        found = _occurrences(shard.index, block, window)
+        keys = [shard.rows["doc_id"], shard.rows["text_hash"], np.diff(shard.offsets) - 1]
+        return [*keys, _stretches(shard, block, found), _longest(shard, block, found)]
 
-    match = "struct<start long, end long, item_id long>"
-    schema = f"doc_id long, text_hash long, n_words long, matches array<{match}>"
+    schema = """doc_id long, text_hash long, n_words long,
+        matches array<struct<start long, end long, item_id long>>,
+        longest struct<length long, start long, item_id long, item_start long>"""
+    precedence = F.col("longest").withField("length", -F.col("longest.length"))
     return (
-        _search(documents, benchmark, block_bytes, covered_stretches, schema)
+        _search(documents, benchmark, block_bytes, matches_by_document, schema)
         .groupBy("doc_id", "text_hash", "n_words")
-        .agg(F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches"))
+        .agg(
+            F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches"),
+            F.min_by("longest", precedence).alias("longest"),
+        )
         .withColumn("n_hit", _words_within(F.col("matches")))
     )
 
@@ -111,6 +117,7 @@ class _Block:
 
     @classmethod
     def of(cls, items: pa.Table) -> _Block:
+        items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
         words, offsets = split_words(items["text"].combine_chunks(), PUNCTUATION)
         numbered = words.dictionary_encode()
         symbols = np.insert(numbered.indices.to_numpy() + 1, offsets[1:], END_MARK)
@@ -172,25 +179,61 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Block]:
         yield _Block.of(blocked.where(F.col("block") == block).toArrow())
 
 
-def _covered(index: SuffixArray, block: _Block, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The item, start and end of each stretch of a shard that an item's windows cover, by start."""
+class _Occurrences(NamedTuple):
+    """Where the items' windows occur in a shard, by item and start."""
+
+    items: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    # The longest verbatim match of any item from each start, and where that begins in the block.
+    reaches: np.ndarray
+    sources: np.ndarray
+
+
+def _occurrences(index: SuffixArray, block: _Block, window: int) -> _Occurrences:
     item_of = owners(block.offsets)
     needed = np.minimum(np.diff(block.offsets) - 1, window)
-    found = [np.empty((2, 0), np.int64)]
+    found, (reaches, sources) = [np.empty((2, 0), np.int64)], np.zeros((2, len(index.symbols)), np.int64)
     for length, starts, low, high in index.narrow(block.symbols):
         # An item may repeat a window, whose occurrences are listed just once.
         windows = np.stack([item_of[starts], low, high - low])[:, needed[item_of[starts]] == length]
         items, firsts, counts = np.unique(windows, axis=1)
         found.append(np.stack([np.repeat(items, counts), index.order[ranges(firsts, counts)]]))
-        if length == window:
-            break
+
+        long_enough = np.flatnonzero(needed[item_of[starts]] <= length)
+        distinct = long_enough[np.unique(low[long_enough], return_index=True)[1]]
+        counts = high[distinct] - low[distinct]
+        places = index.order[ranges(low[distinct], counts)]
+        reaches[places], sources[places] = length, np.repeat(starts[distinct], counts)
 
     occurrences = np.hstack(found)
     items, starts = occurrences[:, np.lexsort(occurrences[::-1])]
-    ends = starts + needed[items]
-    opens = changes(items) | (starts > np.roll(ends, 1))
-    by_start = np.argsort(starts[opens])
-    return items[opens][by_start], starts[opens][by_start], ends[np.roll(opens, -1)][by_start]
+    return _Occurrences(items, starts, starts + needed[items], reaches[starts], sources[starts])
+
+
+def _stretches(shard: _Shard, block: _Block, found: _Occurrences) -> pa.Array:
+    """Per document, each item's occurrences, with those that overlap or touch made one."""
+    opens = changes(found.items) | (found.starts > np.roll(found.ends, 1))
+    merged = np.stack([found.starts[opens], found.ends[np.roll(opens, -1)], found.items[opens]])
+    starts, ends, items = merged[:, np.argsort(merged[0])]
+    rows = owner_at(shard.offsets, starts)
+    fields = [starts - shard.offsets[rows], ends - shard.offsets[rows], block.item_ids.take(items)]
+    return lists_of(pa.StructArray.from_arrays(fields, ["start", "end", "item_id"]), rows, len(shard.rows))
+
+
+def _longest(shard: _Shard, block: _Block, found: _Occurrences) -> pa.Array:
+    """Per document, its longest verbatim match or null."""
+    rows = owner_at(shard.offsets, found.starts)
+    best_first = np.lexsort((found.starts, -found.reaches))
+    items = owner_at(block.offsets, found.sources)
+    fields = {
+        "length": found.reaches,
+        "start": found.starts - shard.offsets[rows],
+        "item_id": block.item_ids.take(items),
+        "item_start": found.sources - block.offsets[items],
+    }
+    first_of_row = pc.index_in(np.arange(len(shard.rows)), value_set=pa.array(rows[best_first]))
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields)).take(best_first).take(first_of_row)
 
 
 def _words_within(stretches: Column) -> Column:

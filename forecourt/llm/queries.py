@@ -40,7 +40,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document are benchmark text, and from which items."""
+    """How many words of each document are benchmark text, from which items, and its longest match."""
     found = find_contamination(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
@@ -52,6 +52,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        *(F.col("longest")[name].alias(f"longest_{name}") for name in ("length", "start", "item_id")),
     )
 
 

@@ -110,6 +110,7 @@ def test_only_rows_with_a_whole_window_are_removed(spark):
     ]
     found = find_contamination(rows, benchmark).where("n_hit > 0 AND doc_id = 1")
     assert rows_of(found, "matches") == [([{"start": 5, "end": 17, "item_id": 7}],)]
+    assert rows_of(found.select("longest.*")) == [(12, 5, 7, 3)]
 
 
 def test_empty_tables(spark):
@@ -129,4 +130,6 @@ def test_stored_documents(spark, medium_dir):
         )
     ]
     assert any(row[-1] for row in expected)
-    assert sorted(rows_of(benchmark_overlap(spark, medium_dir))) == sorted(expected)
+    rows = rows_of(benchmark_overlap(spark, medium_dir))
+    assert sorted(row[:6] for row in rows) == sorted(expected)
+    assert all(10 <= row[6] <= row[2] if row[2] else row[6] is None for row in rows)
