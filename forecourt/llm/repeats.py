@@ -33,7 +33,7 @@ from forecourt.llm.arrays import (
     texts_from,
 )
 from forecourt.llm.corpus import identified, releasing_shuffles, whole_text
-from forecourt.llm.tasks import Batches, Columns, in_portions, in_whole_groups, map_partitions, map_portions
+from forecourt.llm.tasks import Batches, Columns, in_portions, map_partitions, map_portions
 from forecourt.llm.windows import DIGIT_BYTES, anchored_runs, equal_windows
 from forecourt.operators.skew import SLICES_PER_PARTITION
 from forecourt.scratch import materialize
@@ -41,6 +41,10 @@ from forecourt.scratch import materialize
 WINDOW_BYTES = 100
 CROWD_SAMPLE_SHARE = 0.02
 MIN_SAMPLED_CROWD = 16
+# A bucket of this many runs takes about 200 MB to sort, and is crowded however large partitions are.
+MAX_BUCKET_RUNS = 100_000
+# Bounds what is collected and broadcast at 8 MB. Any further crowded bucket is sorted whole.
+MAX_CROWDED_ANCHORS = 1 << 20
 # The bytes of runs that a task copies or sorts at a time.
 RUN_BYTES = 2 << 20
 
@@ -62,7 +66,7 @@ def repeated_spans(
         raise ValueError(f"a window must have at least {DIGIT_BYTES} bytes")
     texts = identified(documents)
     with releasing_shuffles(documents.sparkSession):
-        crowded = _crowded_anchors(texts.sample(sample_share, seed=0), length)
+        crowded = _crowded_anchors(texts, length, sample_share)
         unsettled = materialize(_unsettled_runs(_runs(texts, length, crowded)))
         repeats = _repeated_windows(_with_bytes(texts.join(unsettled, "doc_id"), length), length)
         return materialize(_merged(repeats, length))
@@ -122,13 +126,15 @@ def _runs(texts: DataFrame, length: int, crowded: np.ndarray) -> DataFrame:
     return map_portions(texts, find_runs, f"{_RUN_SCHEMA}, anchor long, recurs boolean, is_crowded boolean")
 
 
-def _crowded_anchors(sample: DataFrame, length: int) -> np.ndarray:
-    """The anchors that would each fill a good part of a partition: a few per partition at most."""
-    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _crowded_anchors(texts: DataFrame, length: int, sample_share: float) -> np.ndarray:
+    """The anchors that would each fill a good part of a partition, or of a task's memory."""
+    sample = texts.sample(sample_share, seed=0)
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = materialize(_runs(sample, length, np.empty(0, np.int64)).groupBy("anchor").count())
     total = sizes.agg(F.sum("count")).first()[0] or 0
-    least = max(MIN_SAMPLED_CROWD, total / (partitions * SLICES_PER_PARTITION))
-    return sizes.where(F.col("count") >= least).toArrow()["anchor"].to_numpy()
+    least = min(total / (partitions * SLICES_PER_PARTITION), MAX_BUCKET_RUNS * sample_share)
+    crowded = sizes.where(F.col("count") >= max(least, MIN_SAMPLED_CROWD))
+    return crowded.orderBy(F.desc("count")).limit(MAX_CROWDED_ANCHORS).toArrow()["anchor"].to_numpy()
 
 
 def _unsettled_runs(runs: DataFrame) -> DataFrame:
@@ -193,20 +199,18 @@ def _first_copies(
     sizes = counts + length - 1
     windows = np.lib.stride_tricks.sliding_window_view(data, length)
     copied = windows[places].ravel() if (counts == 1).all() else data[ranges(places, sizes)]
-    distinct, firsts, is_repeat = _distinct(texts_from(copied, offsets_of(sizes)), ids, starts)
-    yield [ids[firsts], starts[firsts], counts[firsts], anchors.take(firsts), distinct]
+    contents = texts_from(copied, offsets_of(sizes))
+    firsts, is_repeat = _distinct(contents, ids, starts)
+    yield [ids[firsts], starts[firsts], counts[firsts], anchors.take(firsts), contents.take(firsts)]
     repeats = _adjoined(ids[is_repeat], starts[is_repeat], counts[is_repeat])
     yield [*repeats, pa.nulls(len(repeats[0])), pa.nulls(len(repeats[0]))]
 
 
-def _distinct(contents: pa.Array, ids: np.ndarray, starts: np.ndarray) -> tuple[
-    pa.Array, np.ndarray, np.ndarray
-]:
-    """The distinct contents, the first row with each, and whether a row repeats one from elsewhere."""
-    numbered = contents.dictionary_encode()
-    numbers = numbered.indices.to_numpy()
+def _distinct(contents: pa.Array, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row with each content, and whether a row repeats one from another place."""
+    numbers = contents.dictionary_encode().indices.to_numpy()
     firsts = np.unique(numbers, return_index=True)[1]
-    return numbered.dictionary, firsts, (ids != ids[firsts][numbers]) | (starts != starts[firsts][numbers])
+    return firsts, (ids != ids[firsts][numbers]) | (starts != starts[firsts][numbers])
 
 
 def _adjoined(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Columns:
@@ -215,26 +219,34 @@ def _adjoined(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Column
     return [ids[opens], starts[opens], np.add.reduceat(counts, opens)]
 
 
-def _repeated_windows(runs: DataFrame, length: int) -> DataFrame:
+def _repeated_windows(unsettled: DataFrame, length: int) -> DataFrame:
     """The runs of windows that are not the first of their kind."""
 
     def radix_sort(batches: Batches) -> Iterator[Columns]:
-        for buckets in in_whole_groups(in_portions(batches, "content", RUN_BYTES), ["bucket"]):
-            yield buckets.filter(buckets["content"].is_null()).select(_RUN).columns
-            if len(open_runs := buckets.drop_null()):
-                yield from _repeats_among(open_runs, length)
-
-    in_order = runs.repartition("bucket").sortWithinPartitions("bucket", "doc_id", "start")
+        # The last bucket of a portion may go on in the next. It waits, but without its copies.
+        waiting = []
+        for portion in in_portions(batches, "content", RUN_BYTES):
+            yield portion.filter(portion["content"].is_null()).select(_RUN).columns
+            if len(runs := pa.concat_batches([*waiting, portion.drop_null()])):
+                firsts, is_repeat = _distinct(
+                    runs["content"], runs["doc_id"].to_numpy(), runs["start"].to_numpy()
+                )
+                yield runs.select(_RUN).filter(is_repeat).columns
+                runs = runs.take(firsts)
+                last_start = runs_of(runs["bucket"].to_numpy())[0][-1]
+                if last_start:
+                    yield _repeats_among(runs[:last_start], length)
+                waiting = [runs[last_start:]]
+        yield from (_repeats_among(runs, length) for runs in waiting)
+
+    in_order = unsettled.repartition("bucket").sortWithinPartitions("bucket", "doc_id", "start")
     return map_partitions(in_order, radix_sort, _RUN_SCHEMA)
 
 
-def _repeats_among(runs: pa.RecordBatch, length: int) -> Iterator[Columns]:
-    columns = [runs[name].to_numpy() for name in (*_RUN, "bucket")]
-    contents, firsts, is_repeat = _distinct(runs["content"], *columns[:2])
-    yield [column[is_repeat] for column in columns[:3]]
-
-    ids, starts, counts, buckets = (column[firsts] for column in columns)
-    data, offsets = bytes_of(contents)
+def _repeats_among(runs: pa.RecordBatch, length: int) -> Columns:
+    """The windows of some whole buckets that equal an earlier one."""
+    ids, starts, counts, buckets = (runs[name].to_numpy() for name in (*_RUN, "bucket"))
+    data, offsets = bytes_of(runs["content"])
     suffixes, opens = equal_windows(
         data, ranges(offsets[:-1], counts), changes(np.repeat(buckets, counts)), length
     )
@@ -243,7 +255,7 @@ def _repeats_among(runs: pa.RecordBatch, length: int) -> Iterator[Columns]:
     earliest = np.repeat(*runs_of(np.cumsum(opens)))
     later = np.flatnonzero((ids != ids[earliest]) | (starts != starts[earliest]))
     later = later[np.argsort(suffixes[later])]
-    yield _adjoined(ids[later], starts[later], np.ones_like(later))
+    return _adjoined(ids[later], starts[later], np.ones_like(later))
 
 
 def _merged(repeats: DataFrame, length: int) -> DataFrame:
