@@ -68,11 +68,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     intervals = materialize(validity_intervals(entries))
     capture = F.struct("url", _micros("fetched_at").alias("time"))
     fetches = captures.select(F.inline(F.array(capture))).dropna().distinct()
-    listings = lookup(
-        fetches.withColumn("pattern", F.explode(_covering_patterns(intervals))),
-        intervals.select(*_LISTING).distinct(),
-        ["pattern"],
-    )
+    listings = lookup(_with_patterns(fetches, intervals), intervals.select(*_LISTING).distinct(), ["pattern"])
     versions = intervals.select(*_LISTING, _micros("valid_from").alias("time"), F.struct("*").alias("entry"))
     latest = as_of_join(materialize(listings), versions, _LISTING, ["time"], "entry")
     active = latest.where(F.isnotnull("entry") & _is_before(F.timestamp_micros("time"), "entry.valid_to"))
@@ -100,11 +96,11 @@ def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return judge_captures(packed, entries).where(~F.col("verdict.blocked")).select("original.*")
 
 
-def _covering_patterns(intervals: DataFrame) -> Column:
-    """Each parent domain of `url` with each start of its path, as deep as any listed pattern goes."""
+def _with_patterns(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
+    """A row for each parent domain of `url` with each start of its path, as deep as any list goes."""
     depths = intervals.agg(F.max(F.size(_labels("pattern"))), F.max(F.size(_segments("pattern")))).first()
     max_labels, max_segments = depths[0] or 1, depths[1] or 0
-    host, path = F.array_join(_labels("url"), "."), F.array_join(_segments("url"), "/")
+    parts = {"host": F.array_join(_labels("url"), "."), "segments": _segments("url")}
 
     def cuts(text: Column, delimiter: str, first: int, last: int) -> Column:
         def cut(count: Column) -> Column:
@@ -113,9 +109,10 @@ def _covering_patterns(intervals: DataFrame) -> Column:
         return F.array_distinct(F.transform(F.sequence(F.lit(first), F.lit(last)), cut))
 
     def with_paths(domain: Column) -> Column:
-        return cuts(F.concat_ws("/", domain, F.nullif(path, F.lit(""))), "/", 1, max_segments + 1)
+        return cuts(F.concat_ws("/", domain, "segments"), "/", 1, max_segments + 1)
 
-    return F.flatten(F.transform(cuts(host, ".", -1, -max_labels), with_paths))
+    patterns = F.flatten(F.transform(cuts(F.col("host"), ".", -1, -max_labels), with_paths))
+    return fetches.withColumns(parts).select(*fetches.columns, F.explode(patterns).alias("pattern"))
 
 
 def _labels(url: str) -> Column:
