@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. Were `value` named inside a lambda, Spark would work it out for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a document falls in `fold`, by a checksum of its id. One without an id never does."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -89,7 +89,7 @@ class _Tree:
 
     def add_text(self, text: str) -> None:
         if "&" in text:
-            text = html.unescape(_HUGE_REFERENCE.sub("�", text))
+            text = html.unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         if not self._line_ended:
             self.blocks[-1].fragments.append((self.current, text))
         elif text and not text.isspace():

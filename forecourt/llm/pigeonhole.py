@@ -22,6 +22,7 @@ BITS = 64
 PIECE_BITS = 11
 # Sending one probe through a shuffle costs about as much as verifying this many candidates.
 PROBE_COST = 100
+PROBES_AT_ONCE = 1 << 19
 
 Part = tuple[int, ...]
 
@@ -132,7 +133,8 @@ class SearchPlan:
             yield False, np.arange(len(own)), own
             for radius in range(thresholds[:, number].max() + 1):
                 rows, flips = np.flatnonzero(thresholds[:, number] >= radius), _flips(len(part), radius)
-                yield True, np.repeat(rows, len(flips)), (own[rows, None] ^ flips).ravel()
+                for some in np.array_split(rows, len(rows) * len(flips) // PROBES_AT_ONCE + 1):
+                    yield True, np.repeat(some, len(flips)), (own[some, None] ^ flips).ravel()
 
     def _candidates(self, bits: np.ndarray, part: Part) -> np.ndarray:
         """The estimated number of fingerprints within 0, 1, ... bits of each one, in one part."""

@@ -32,7 +32,7 @@ from forecourt.llm.arrays import (
     runs_of,
     texts_from,
 )
-from forecourt.llm.corpus import identified, releasing_shuffles, whole_text
+from forecourt.llm.corpus import computed_once, identified, releasing_shuffles, whole_text
 from forecourt.llm.tasks import Batches, Columns, in_portions, map_partitions, map_portions
 from forecourt.llm.windows import DIGIT_BYTES, anchored_runs, equal_windows
 from forecourt.operators.skew import SLICES_PER_PARTITION
@@ -86,7 +86,11 @@ def cut_repeats(documents: DataFrame, length: int = WINDOW_BYTES) -> DataFrame:
 
     spans = F.coalesce("spans", F.array())
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length("content"))
-    pieces = F.zip_with(starts, ends, lambda a, b: F.substring("content", a + 1, b - a).cast("string"))
+
+    def between_spans(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a).cast("string"))
+
+    pieces = computed_once(F.col("content"), between_spans)
     # The text crosses the shuffle just once, as bytes.
     document = F.col("row").withField("text", F.when(~F.col("row.text"), F.col("content").cast("string")))
     return joined.select(document.alias("document"), spans.alias("spans"), pieces.alias("pieces"))
@@ -99,7 +103,9 @@ def remove_repeats(documents: DataFrame, length: int = WINDOW_BYTES) -> DataFram
     """
 
     def whole_characters(piece: Column) -> Column:
-        return F.coalesce(F.try_validate_utf8(piece), F.btrim(F.make_valid_utf8(piece), F.lit("�")))
+        return F.coalesce(
+            F.try_validate_utf8(piece), F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}"))
+        )
 
     is_intact = F.size("spans") == 0
     text = F.when(is_intact, F.col("document.text")).otherwise(

@@ -18,6 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.llm.corpus import computed_once
+
 KMER_WORDS, INNER_WORDS = 5, 2
 # A fingerprint keeps this many bits of each anchor's hash.
 FINGERPRINT_BITS = 32
@@ -52,7 +54,7 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     def overlap(both: Column) -> Column:
         return F.size(F.array_intersect(both[0], both[1])) / F.size(F.array_union(both[0], both[1]))
 
-    return _once(F.array(F.split(first, " "), F.split(second, " ")), overlap)
+    return computed_once(F.array(F.split(first, " "), F.split(second, " ")), overlap)
 
 
 def aligned_passages(pairs: DataFrame, k: int = KMER_WORDS, s: int = INNER_WORDS) -> DataFrame:
@@ -114,15 +116,10 @@ def _syncmers(text: Column | str, k: int, s: int, describe: Callable[[Column, Co
 
     def of_padded(words: Column) -> Column:
         inner = F.transform(F.sequence(F.lit(0), F.size(words) - s), lambda start: hash_at(words, start, s))
-        starts = F.when(F.size(words) > 2 * (k - 1), _once(inner, closed_starts)).otherwise(F.array())
+        starts = F.when(F.size(words) > 2 * (k - 1), computed_once(inner, closed_starts)).otherwise(F.array())
         return F.transform(starts, lambda start: describe(start - (k - 1), hash_at(words, start, k)))
 
     padding = F.array_repeat(F.lit(0).cast("long"), k - 1)
-    return _once(
+    return computed_once(
         F.concat(padding, F.transform(_words(text), lambda word: F.xxhash64(word)), padding), of_padded
     )
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once. Named inside a lambda, it would be for every element."""
-    return F.transform(F.array(value), use)[0]

@@ -72,6 +72,18 @@ def test_cut_texts_keep_whole_characters_and_all_other_columns(spark):
     assert sorted(got, key=str) == [rows[0], rows[0], (2, "az"), (4, None), (5, ""), (None, passage)]
 
 
+def test_texts_larger_than_a_portion_with_many_spans(spark):
+    passage = prose(1, 25)
+    marks = [hashlib.sha256(bytes(str(n), "ascii")).hexdigest() for n in range(25_000)]
+    documents = [(1, passage), (2, passage.join(marks)), (3, f"{marks[7]}{passage}{marks[8]}!")]
+    found = {
+        row.doc_id: row.spans for row in repeated_spans(documents_of(spark, documents).coalesce(1)).collect()
+    }
+    size = len(passage.encode())
+    assert found.keys() == {2, 3} and found[3] == [(0, size + 128)] and len(found[2]) == len(marks) - 1
+    assert all(a <= n * (size + 64) + 64 and b >= (n + 1) * (size + 64) for n, (a, b) in enumerate(found[2]))
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents_of(spark, [])).isEmpty()
 
