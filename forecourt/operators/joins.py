@@ -40,6 +40,11 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows.hint("rebalance"))
 
 
+def gathered_if_small(rows: DataFrame) -> DataFrame:
+    """A small table as one partition, so that grouping it takes no shuffle and no job of its own."""
+    return rows.coalesce(1) if is_small(rows) else rows
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, where one key may be huge, to a `table` that has about one row per key.
 

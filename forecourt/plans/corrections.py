@@ -30,11 +30,10 @@ BRAND_YEAR_SUMMARY = Table(
 _SUMMED_COLUMNS = ["id", "auto", "date", "price"]
 
 # The sales that the summary has counted: the flat table's files as they were when it was built,
-# where `refresh_no` is null, and the changes of each refresh since.
-SUMMARIZED_SALES = Table(
-    "summarized_sales",
-    (*map(RAW_SALES.field, _SUMMED_COLUMNS), Field("refresh_no", "bigint", required=False)),
-    sorted_by="id",
+# with one row per id, and the changes of each refresh since.
+SUMMARIZED_SALES = Table("summarized_sales", tuple(map(RAW_SALES.field, _SUMMED_COLUMNS)))
+SUMMARIZED_CHANGES = Table(
+    "summarized_changes", (*SUMMARIZED_SALES.fields, Field("refresh_no", "bigint")), sorted_by="id"
 )
 
 
@@ -56,6 +55,7 @@ def build_summary(warehouse: Warehouse, source: Warehouse) -> None:
     """Store count, revenue and mean price per brand and year of all flat sales in `source`."""
     with warehouse.transaction():
         warehouse.set_folders(SUMMARIZED_SALES, source.folders(RAW_SALES))
+        warehouse.set_folders(SUMMARIZED_CHANGES, [])
         warehouse.replace(BRAND_YEAR_SUMMARY, _add_up(_entries(source.read(RAW_SALES), 1)))
 
 
@@ -67,13 +67,14 @@ def refresh_summary(load: Load, lines: DataFrame) -> DataFrame:
     """
     warehouse = load.warehouse
     latest = _latest_versions(load, lines, _SUMMED_COLUMNS)
-    counted = narrowed_to(warehouse.read(SUMMARIZED_SALES), latest, ["id"])
-    first_counted = counted.where(F.isnull("refresh_no"))
-    recounted = last_per_key(counted.where(F.isnotnull("refresh_no")), ["id"], ["refresh_no"])
+    first_counted, logged = (
+        narrowed_to(warehouse.read(table), latest, ["id"]) for table in (SUMMARIZED_SALES, SUMMARIZED_CHANGES)
+    )
+    recounted = last_per_key(logged, ["id"], ["refresh_no"])
 
     refresh_no = warehouse.progress["summary_refreshes"] = warehouse.progress.get("summary_refreshes", 0) + 1
     changes = _changes(latest, recounted, first_counted).withColumn("refresh_no", F.lit(refresh_no))
-    changes = warehouse.append(SUMMARIZED_SALES, load.persist(changes))
+    changes = warehouse.append(SUMMARIZED_CHANGES, load.persist(changes))
     replaced = changes.where(F.isnotnull("replaced")).select("replaced.*")
     entries = stack([warehouse.read(BRAND_YEAR_SUMMARY), _entries(changes, 1), _entries(replaced, -1)])
     return warehouse.replace(BRAND_YEAR_SUMMARY, _add_up(entries))

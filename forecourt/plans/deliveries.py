@@ -66,10 +66,9 @@ def resend_waiting_batches(load: Load, fixes: DataFrame) -> DataFrame:
     verdicts = load.warehouse.read(BATCH_LOG).groupBy("batch_id").agg(F.bool_or("accepted").alias("accepted"))
     waiting = with_known_size(verdicts.where(~F.col("accepted")).select("batch_id"))
     entries = set_aside_entries(load.warehouse, RAW_SALES).withColumn("line", typed_record(SALE_FEED))
-    entries = materialize(lookup(entries.select("*", "line.batch_id"), waiting, ["batch_id"], "left_semi"))
-    load.retry(entries)
+    versions = lookup(entries.select("line.*", "created_at"), waiting, ["batch_id"], "left_semi")
+    kept = last_per_key(versions, ["line_id"], ["created_at"])
 
-    kept = last_per_key(entries.select("line.*", "created_at"), ["line_id"], ["created_at"])
     lines = materialize(mend_lines(kept.select(*SALE_FEED.columns), fixes))
     batches, landed = land_sound_batches(load, lines)
     log_batches(load, batches, landed)

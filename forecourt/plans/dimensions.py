@@ -16,7 +16,7 @@ from forecourt.functions.cars import with_car_parts
 from forecourt.operators.constraints import Problems, broken_rules, cut_to_length, has_any
 from forecourt.operators.groups import stack
 from forecourt.plans.landing import complete_lines
-from forecourt.plans.load import Load, begin_load, refusal
+from forecourt.plans.load import Load, begin_load, record_of, refusal
 from forecourt.schema import (
     BRAND_LIST,
     BRANDS,
@@ -28,6 +28,7 @@ from forecourt.schema import (
     MODELS,
     RAW_SALES,
     SALE_FEED,
+    Field,
     Table,
 )
 from forecourt.session import run_together
@@ -38,13 +39,14 @@ from forecourt.sources.warehouse import Warehouse, read_table, working_copy
 
 def add_names(load: Load, table: Table, entries: DataFrame) -> DataFrame:
     """Add a list's names to the countries or the colors."""
-    return _add(load, table, entries, entries, ["entry_no"])
+    return _add_entries(load, table, entries, entries)
 
 
 def add_brands(load: Load, entries: DataFrame) -> DataFrame:
     """Add the listed brands. An entry whose country is not stored is set aside as unmatched."""
+    load.retry(BRANDS, entries.select(record_of(entries)), F.col("record"))
     no_country = {"unknown country": F.isnull("country_id")}
-    return _add(load, BRANDS, entries, _with_country_id(load, entries), ["entry_no"], no_country)
+    return _add_entries(load, BRANDS, entries, _with_country_id(load, entries), no_country)
 
 
 def add_all_brands_or_none(load: Load, entries: DataFrame) -> DataFrame:
@@ -77,7 +79,8 @@ def add_lists(load: Load, countries: DataFrame, colors: DataFrame, brands: DataF
 
 def add_customers(load: Load, sales: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
     """Add one customer for each new phone, named as in its first sale that fits the limits."""
-    return _add(load, CUSTOMERS, sales, sales, order)
+    buyers = _distinct_values(load, sales, sales, _given_fields(CUSTOMERS), order)
+    return _insert(load, CUSTOMERS, buyers, order)
 
 
 def add_models(load: Load, sales: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
@@ -85,31 +88,54 @@ def add_models(load: Load, sales: DataFrame, order: Sequence[str] = ("id",)) ->
 
     Sales of other brands are passed over here; the fact load is the one that sets them aside.
     """
-    cars = with_id_of(with_car_parts(sales), BRANDS, load.warehouse.read(BRANDS), "brand")
-    return _add(load, MODELS, sales, cars.where(F.isnotnull("brand_id")), order)
+    return add_named_models(load, named_models(load, sales, order), order)
+
+
+def named_models(load: Load, sales: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The pass of `add_models` over the sales, which need not wait for the brands."""
+    fields = [Field("brand", "string"), *map(MODELS.field, ("model_name", "gasoline_consumption"))]
+    return _distinct_values(load, sales, with_car_parts(sales), fields, order)
+
+
+def add_named_models(load: Load, named: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rest of `add_models`."""
+    cars = with_id_of(named, BRANDS, load.warehouse.read(BRANDS), "brand")
+    return _insert(load, MODELS, cars.where(F.isnotnull("brand_id")), order)
 
 
 def _with_country_id(load: Load, entries: DataFrame) -> DataFrame:
     return with_id_of(entries, COUNTRIES, load.warehouse.read(COUNTRIES), "country")
 
 
-def _add(
-    load: Load,
-    table: Table,
-    source: DataFrame,
-    candidates: DataFrame,
-    order: Sequence[str],
-    unmatched: Problems | None = None,
+def _given_fields(table: Table) -> list[Field]:
+    return [field for field in table.fields if field.name not in (table.id_column, "created_at")]
+
+
+def _distinct_values(
+    load: Load, sales: DataFrame, candidates: DataFrame, fields: Sequence[Field], order: Sequence[str]
 ) -> DataFrame:
-    """Screen `candidates`, which are `source` plus the table's values, and insert the new ones."""
-    fields = [f for f in table.fields if f.name not in (table.id_column, "created_at")]
+    """One pass over `candidates`, which are `sales` plus `fields`, with no sort.
+
+    It leaves each distinct set of values with its first place in `order`, and every refused sale.
+    """
     *coarse_order, row_id = order
     values = [*(field.name for field in fields), *coarse_order]
-    checked = candidates.select(*values, row_id, refusal(source, row_id, broken_rules(fields), unmatched))
-    if table in (CUSTOMERS, MODELS):
-        # One pass over the sales leaves their distinct values and the refused rows, with no sort.
-        checked = load.persist(checked.groupBy(*values, "refusal").agg(F.min(row_id).alias(row_id)))
-    return load.insert_if_absent(table, cut_to_length(load.screen(table, checked), fields), *order)
+    checked = candidates.select(*values, row_id, refusal(sales, row_id, broken_rules(fields)))
+    return load.persist(checked.groupBy(*values, "refusal").agg(F.min(row_id).alias(row_id)))
+
+
+def _add_entries(
+    load: Load, table: Table, entries: DataFrame, resolved: DataFrame, unmatched: Problems | None = None
+) -> DataFrame:
+    problems = refusal(entries, "entry_no", broken_rules(_given_fields(table)), unmatched)
+    return _insert(load, table, resolved.select("*", problems), ["entry_no"])
+
+
+def _insert(load: Load, table: Table, checked: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Set the refused rows aside, and insert the new ones among the rest."""
+    fields = _given_fields(table)
+    valid = load.screen(table, checked).select(*(field.name for field in fields), *order)
+    return load.insert_if_absent(table, cut_to_length(valid, fields), *order)
 
 
 def seed_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -439,7 +439,7 @@ def _control_totals(normalized: bool, **outputs: tuple[str, str]) -> str:
         "raw_sales": "sales",
         **{f"shop_{name}": f"all_{name}" for name in ("countries", "colors", "brands")},
         **{f"shop_{name}": f"all_{name} WHERE {normalized}" for name in ("models", "customers")},
-        "shop_sales": f"new_facts WHERE {normalized}",
+        "shop_sales": f"(SELECT id AS sale_id, * FROM new_facts) WHERE {normalized}",
     }
     outputs |= {name: (f"SELECT * FROM {name}", "CAST(NULL AS INTEGER)") for name in tables}
     totals = " UNION ALL ".join(

@@ -16,10 +16,9 @@ from forecourt.functions import money
 from forecourt.functions.cars import with_car_parts
 from forecourt.functions.dates import in_year
 from forecourt.operators.constraints import broken_rules
-from forecourt.operators.joins import lookup
 from forecourt.operators.sequences import number_rows
-from forecourt.plans.load import Load, begin_load, highest_id, refusal, set_aside_entries
-from forecourt.schema import BRANDS, COLORS, CUSTOMERS, FACTS, MODELS, RAW_SALES, SET_ASIDE
+from forecourt.plans.load import Load, begin_load, highest_id, refusal
+from forecourt.schema import BRANDS, COLORS, CUSTOMERS, FACTS, MODELS, RAW_SALES
 from forecourt.snowflake import with_id_of
 from forecourt.sources.warehouse import Warehouse, read_table, read_tables, working_copy
 
@@ -83,9 +82,8 @@ def _as_facts(load: Load, sales: DataFrame, are_new: bool = False) -> DataFrame:
     """Every sale with the values of a fact, and its `refusal`."""
     warehouse = load.warehouse
     warehouse.create(FACTS)
-    if warehouse.has(SET_ASIDE) and not are_new:
-        offered = sales.select(F.col("id").alias("row_id"))
-        load.retry(lookup(set_aside_entries(warehouse, FACTS), offered, ["row_id"], "left_semi"))
+    if not are_new:
+        load.retry(FACTS, sales.select("id"), F.col("row_id"))
 
     parents = ("customer", "brand", "model", "color")
     unmatched = {f"unknown {name}": F.isnull(f"{name}_id") for name in parents}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.text_types import PROBLEMS, type_problem, typed_value
 from forecourt.operators.constraints import Problems, broken_rules, has_any, with_defaults
 from forecourt.operators.joins import lookup
-from forecourt.plans.load import Load, begin_load, refusal
+from forecourt.plans.load import Load, begin_load, refusal, typed_record
 from forecourt.schema import RAW_SALES, SALE_FEED, SALE_TEXTS, Table
 from forecourt.scratch import materialize, scratch_folder
 from forecourt.sources.csv_files import UNREADABLE_LINE, read_csv, write_csv
@@ -84,6 +84,7 @@ def land_sound_batches(
     Whether a batch is accepted does not depend on the others. So taking batches one after the
     other comes to giving each id to its first accepted batch, which needs no loop.
     """
+    load.retry(RAW_SALES, lines.select("line_id"), typed_record(SALE_FEED)["line_id"])
     problems = {**_gaps(), **(further_problems or {})}
     distinct = lines.select("batch_id", "line_id", has_any(problems).alias("bad")).distinct()
     batches = materialize(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.constraints import Problems, has_any, named
 from forecourt.operators.groups import first_per_key, stack
-from forecourt.operators.joins import absent_from
+from forecourt.operators.joins import absent_from, gathered_if_small, lookup
 from forecourt.operators.sequences import number_rows
 from forecourt.plans.rewrite import delete_rows
 from forecourt.schema import RESOLVED_ROWS, SET_ASIDE, Table
@@ -53,12 +53,15 @@ class Load:
         """Add the load time, which is the same for everything in one load."""
         return rows.withColumn(column, F.lit(self.loaded_at.isoformat()).cast("timestamp_ntz"))
 
-    def retry(self, entries: DataFrame) -> None:
-        """Note that the rows of these set-aside `entries` are being offered again.
+    def retry(self, table: Table, offered: DataFrame, key: Column) -> None:
+        """Note that rows are being offered to `table` that may have been set aside before.
 
-        Unless this load sets one aside just as before, its entry moves to `RESOLVED_ROWS`.
+        `offered` has one column, which `key` computes from such a row's entry. Unless this load sets
+        the row aside just as before, its entry moves to `RESOLVED_ROWS`.
         """
-        self._retried.append(entries.select(*SET_ASIDE.columns))
+        if self.warehouse.has(SET_ASIDE):
+            entries = set_aside_entries(self.warehouse, table).withColumn("key", key)
+            self._retried.append(lookup(entries, offered.toDF("key"), ["key"], "left_semi").drop("key"))
 
     def screen(self, table: Table, checked: DataFrame, has_copies: bool = False) -> DataFrame:
         """Return the rows without a `refusal`, and set the others aside as meant for `table`."""
@@ -85,7 +88,7 @@ class Load:
     def insert_if_absent(self, table: Table, rows: DataFrame, *order: str) -> DataFrame:
         """`append` the first row by `order` of each natural key that the table lacks."""
         self.warehouse.create(table)
-        new = first_per_key(rows, table.natural_key, order)
+        new = first_per_key(gathered_if_small(rows), table.natural_key, order)
         if self.warehouse.folders(table):
             new = absent_from(new, self.warehouse.read_keys(table), table.natural_key)
         return self.append(table, new, *order)
@@ -203,11 +206,16 @@ def refusal(source: DataFrame, row_id: str, rejected: Problems, unmatched: Probl
         F.col(row_id).alias("row_id"),
         F.when(is_unmatched, "unmatched").otherwise("rejected").alias("status"),
         F.when(is_unmatched, named(unmatched)).otherwise(named(rejected)).alias("reason"),
-        F.to_json(F.struct(*source.columns), _RECORD_FORMAT).alias("record"),
+        record_of(source),
     )
     return F.when(is_unmatched | has_any(rejected), details).alias("refusal")
 
 
+def record_of(source: DataFrame) -> Column:
+    """A row of `source` as its set-aside entry would keep it."""
+    return F.to_json(F.struct(*source.columns), _RECORD_FORMAT).alias("record")
+
+
 def _refused(table: Table, checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("refusal")).select("refusal.*", F.lit(table.name).alias("table_name"))
 

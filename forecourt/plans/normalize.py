@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.plans.dimensions import add_customers, add_lists, add_models
+from forecourt.plans.dimensions import add_customers, add_lists, add_models, add_named_models, named_models
 from forecourt.plans.facts import FACT_LOAD_TABLES, add_facts, rebuild_facts, yearly_totals
 from forecourt.plans.landing import land_lines
 from forecourt.plans.load import Load, begin_load
@@ -48,13 +48,14 @@ def add_dimensions(
     load: Load, sales: DataFrame, lists: Sequence[DataFrame] = (), order: Sequence[str] = ("id",)
 ) -> AddedDimensions:
     """Add the country, color and brand `lists`, if given, and the customers and models of `sales`."""
+    spark = load.warehouse.spark
 
     def add_cars() -> DataFrame:
+        named = named_models(load, sales, order)
         if lists:
-            add_lists(load, *lists)
-        return add_models(load, sales, order)
+            run_together(spark, named.count, lambda: add_lists(load, *lists))
+        return add_named_models(load, named, order)
 
-    spark = load.warehouse.spark
     return AddedDimensions(*run_together(spark, lambda: add_customers(load, sales, order), add_cars))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.groups import first_per_key
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import gathered_if_small, lookup
 from forecourt.schema import BRANDS, COLORS, CUSTOMERS, MODELS, Table
 from forecourt.sources.warehouse import Warehouse
 
@@ -17,7 +17,7 @@ def with_id_of(rows: DataFrame, table: Table, stored: DataFrame, *key: str) -> D
     Should the table hold a key twice, the lowest id counts, so no row is ever doubled.
     """
     renamed = [F.col(own).alias(given) for own, given in zip(table.natural_key, key, strict=True)]
-    ids = stored.groupBy(*renamed).agg(F.min(table.id_column).alias(table.id_column))
+    ids = gathered_if_small(stored).groupBy(*renamed).agg(F.min(table.id_column).alias(table.id_column))
     return lookup(rows, ids, key, "left")
 
 

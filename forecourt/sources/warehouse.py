@@ -165,6 +165,10 @@ class Warehouse:
         self._refresh_catalog()
 
     def _refresh_catalog(self) -> None:
+        is_cataloged = bool(self._manifest.catalog_prefixes)
+        # An object that another job has overtaken must not take the views back in time.
+        if not is_cataloged or self.files.exists(self._manifest_path(self._manifest.version + 1)):
+            return
         for prefix, table in product(self._manifest.catalog_prefixes, STORED_TABLES):
             name, folders = prefix + table.sql_name, self.folders(table)
             if self._viewed_folders.get(name) != folders:
@@ -176,9 +180,12 @@ class Warehouse:
         self._manifest.version += 1
         draft = f"{self.root}/_manifests/{uuid.uuid4().hex}.draft"
         self.files.write_text(draft, json.dumps(asdict(self._manifest), indent=1))
-        self.files.rename(draft, f"{self.root}/_manifests/{self._manifest.version:08}.json")
+        self.files.rename(draft, self._manifest_path(self._manifest.version))
         log.info("published version %d of %s", self._manifest.version, self.root)
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:08}.json"
+
     def _plain_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"
 

@@ -186,6 +186,16 @@ def test_facts_and_rows_set_aside_still_add_up_after_a_list_has_grown(spark, tmp
         assert warehouse.read(FACTS).count() == len(feed) - len(kept_out)
 
 
+def test_a_brand_is_no_longer_set_aside_once_its_country_is_loaded(spark, tmp_path):
+    root = write_tables(tmp_path, ONE_BRAND)
+    assert dimensions.load_brands(spark, root, root).isEmpty()
+    dimensions.seed_warehouse(spark, root, root)
+    assert rows_of(read_table(spark, root, SET_ASIDE), "reason") == [("unknown country",)]
+    dimensions.load_countries(spark, root, root)
+    assert dimensions.load_brands(spark, root, root).count() == 1
+    assert read_table(spark, root, SET_ASIDE).isEmpty()
+
+
 def test_a_failing_report_costs_neither_the_tables_nor_the_other_reports(spark, tmp_path, out, monkeypatch):
     monkeypatch.setattr("forecourt.reports.normalized.cars_by_customer_name", crash)
     source = write_tables(tmp_path / "source", {**ONE_BRAND, SALE_FEED: [line(1, sale(1))]})

@@ -93,7 +93,9 @@ def test_catalog_tables_are_typed_keep_their_data_and_follow_loads(spark, tmp_pa
         assert spark.table(catalog.name(table)).dtypes == [(f.name, f.type) for f in table.fields]
     assert spark.table("follow_raw_data.sales").count() == 0
 
+    overtaken = Warehouse(spark, out)
     add_color(Warehouse(spark, out), 2)
+    overtaken.create(COLORS)
     assert sorted(rows_of(spark.sql("SELECT color_id FROM follow_car_shop.colors"))) == [(1,), (2,)]
 
 
