@@ -43,8 +43,8 @@ CONTENT_BONUS, HEADLINE_BONUS = 25, 10
 # The share of their points that paragraphs keep in a row of like, signed boxes: reader comments.
 POST_SHARE = 0.1
 MIN_POSTS, POST_PARAGRAPHS = 3, range(2, 7)
-# A sibling is kept from this share of the best container's points on.
-SIBLING_SHARE = 0.2
+# A sibling is kept from this share of the best container's points on, but not for a mere notice.
+SIBLING_SHARE, MIN_SIBLING_POINTS = 0.2, 8
 MAX_LINK_DENSITY = 0.5
 SHORT_PARAGRAPH, LONG_PARAGRAPH, SHORT_ARTICLE = 25, 80, 250
 
@@ -118,8 +118,9 @@ class _Node:
 
     @property
     def score(self) -> float:
-        bonus = CONTENT_BONUS if self.hints.is_content and not self.in_post else 0
-        return (self.points + bonus) * (1 - self.link_density)
+        # A telling name counts for the box that holds the paragraphs, not for one around that.
+        bonus = CONTENT_BONUS * self.own_points / self.points if self.hints.is_content else 0
+        return (self.points + bonus * (not self.in_post)) * (1 - self.link_density)
 
 
 @lru_cache(maxsize=4096)
@@ -204,16 +205,23 @@ def _pass_points_up(nodes: dict[Element, _Node], paragraphs: list[tuple[Element,
     Elements that hold just the same text count as one container, the outermost of them.
     """
     containers: dict[Element, Element] = {}
+    single_lines = Counter((e.parent, node.hints.style) for e, node in nodes.items() if node.paragraphs == 1)
+    larger_boxes = Counter((e.parent, e.tag) for e, node in nodes.items() if node.paragraphs > 1)
     for element, node in nodes.items():
         if element.parent is None:
             containers[element] = element
             continue
         is_wrapped = node.chars == nodes[element.parent].chars
-        is_paragraph = element.tag in PARAGRAPH_TAGS or (node.paragraphs == 1 and not node.hints.is_content)
+        # Boxes of one line serve as paragraphs where they outnumber the larger boxes beside them.
+        is_line = single_lines[element.parent, node.hints.style] > larger_boxes[element.parent, element.tag]
+        is_paragraph = element.tag in PARAGRAPH_TAGS or (
+            node.paragraphs == 1 and is_line and element.tag not in CONTENT_TAGS
+        )
         is_part = is_wrapped or is_paragraph or element.tag in LAYOUT_TAGS
         container = containers[element] = containers[element.parent] if is_part else element
         if node.hints.is_content and node.chars == nodes[container].chars:
             nodes[container].hints = nodes[container].hints._replace(is_content=True)
+            nodes[container].in_article |= node.in_article
 
     for box, text in paragraphs:
         commas = text.count(",") + text.count("，")
@@ -247,7 +255,7 @@ def _best_with_siblings(nodes: dict[Element, _Node]) -> set[Element]:
 
 def _continues(sibling: _Node, best: _Node, is_paragraph: bool) -> bool:
     """Whether a sibling of the best container reads as part of the same article."""
-    if sibling.link_density > MAX_LINK_DENSITY / 2:
+    if sibling.link_density > MAX_LINK_DENSITY / 2 or sibling.in_post > best.in_post:
         return False
     tag, classes = best.hints.style
     if sibling.hints.style == best.hints.style and (classes or tag == "section"):
@@ -256,7 +264,8 @@ def _continues(sibling: _Node, best: _Node, is_paragraph: bool) -> bool:
         return False
     if is_paragraph:
         return sibling.chars >= LONG_PARAGRAPH or (sibling.ends_sentence and not sibling.link_chars)
-    return sibling.own_points * (1 - sibling.link_density) > SIBLING_SHARE * best.points
+    needed = max(SIBLING_SHARE * best.points, MIN_SIBLING_POINTS)
+    return sibling.own_points * (1 - sibling.link_density) > needed
 
 
 def _with_descendants(nodes: dict[Element, _Node], chosen: set[Element]) -> set[Element]:
@@ -265,6 +274,7 @@ def _with_descendants(nodes: dict[Element, _Node], chosen: set[Element]) -> set[
     for element, node in nodes.items():
         if element in chosen or element.parent in kept:
             is_prose = element.tag in PARAGRAPH_TAGS or element.tag == "td" or element.box is not element
-            if is_prose or node.hints.is_content or node.link_density <= MAX_LINK_DENSITY:
+            has_text = element in chosen and node.link_density < 1
+            if is_prose or has_text or node.hints.is_content or node.link_density <= MAX_LINK_DENSITY:
                 kept.add(element)
     return kept

@@ -66,7 +66,7 @@ def test_references_white_space_and_inline_markup():
 
 def test_a_short_article_with_a_headline_beats_a_longer_unnamed_notice():
     page = f"<div><p>{LINES[0]}</p><p>Agree.</p></div><div><h1>News</h1><p>Little to say.</p></div>"
-    assert main_text(page).endswith("News\nLittle to say.")
+    assert main_text(page) == "News\nLittle to say."
 
 
 @given(st.lists(st.sampled_from(SCRAPS)))
