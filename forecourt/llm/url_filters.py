@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.as_of import as_of_join
-from forecourt.llm.corpus import MIN_SLICE_ROWS
+from forecourt.llm.corpus import MIN_SLICE_ROWS, releasing_shuffles
 from forecourt.operators.joins import lookup
 from forecourt.operators.sequences import Following, scan_in_order
 from forecourt.operators.skew import slice_groups
@@ -65,27 +65,21 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     path; on a tie a block beats an allow, and then the last list by name. A capture without a host
     or time is covered by nothing and not blocked. Repeated captures each get the same verdict.
     """
-    intervals = materialize(validity_intervals(entries))
-    capture = F.struct("url", _micros("fetched_at").alias("time"))
-    fetches = captures.select(F.inline(F.array(capture))).dropna().distinct()
-    listings = lookup(_with_patterns(fetches, intervals), intervals.select(*_LISTING).distinct(), ["pattern"])
-    versions = intervals.select(*_LISTING, _micros("valid_from").alias("time"), F.struct("*").alias("entry"))
-    latest = as_of_join(materialize(listings), versions, _LISTING, ["time"], "entry")
-    active = latest.where(F.isnotnull("entry") & _is_before(F.timestamp_micros("time"), "entry.valid_to"))
-
-    precedence = F.struct(
-        F.length(F.substring_index("pattern", "/", 1)), F.length("pattern"), "entry.action", "list_name"
-    )
-    decisions = active.groupBy(F.struct("url", "time").alias("capture")).agg(
-        F.count("*").alias("n_active"), F.max_by("entry", precedence).alias("entry")
-    )
-    packed = captures.select(capture.alias("capture"), F.struct("*").alias("row"))
+    capture = F.struct("url", _micros("fetched_at").alias("time")).alias("capture")
+    with releasing_shuffles(captures.sparkSession):
+        intervals = materialize(validity_intervals(entries))
+        # A number stands for each URL and time until the verdict is known.
+        distinct = captures.select(capture).where(F.isnotnull("capture.time")).distinct()
+        fetches = materialize(distinct.withColumn("fetch_no", F.monotonically_increasing_id()))
+        decisions = materialize(fetches.join(_decisions(fetches, intervals), "fetch_no"))
+
+    packed = captures.select(capture, F.struct("*").alias("row"))
     verdict = F.struct(
         F.col("entry.action").eqNullSafe("block").alias("blocked"),
         F.coalesce("n_active", F.lit(0)).alias("n_active"),
         *(F.col("entry")[name].alias(name) for name in intervals.columns),
     )
-    return lookup(packed, materialize(decisions), ["capture"], "left").select(
+    return lookup(packed, decisions, ["capture"], "left").select(
         F.inline(F.array(F.col("row").withField("verdict", verdict)))
     )
 
@@ -96,23 +90,41 @@ def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return judge_captures(packed, entries).where(~F.col("verdict.blocked")).select("original.*")
 
 
-def _with_patterns(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
-    """A row for each parent domain of `url` with each start of its path, as deep as any list goes."""
-    depths = intervals.agg(F.max(F.size(_labels("pattern"))), F.max(F.size(_segments("pattern")))).first()
-    max_labels, max_segments = depths[0] or 1, depths[1] or 0
-    parts = {"host": F.array_join(_labels("url"), "."), "segments": _segments("url")}
+def _decisions(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
+    """For each fetch that some entries covered: how many, and the one that decides."""
+    versions = intervals.select(*_LISTING, _micros("valid_from").alias("time"), F.struct("*").alias("entry"))
+    latest = as_of_join(_candidate_listings(fetches, intervals), versions, _LISTING, ["time"], "entry")
+    active = latest.where(F.isnotnull("entry") & _is_before(F.timestamp_micros("time"), "entry.valid_to"))
+    precedence = F.struct(F.length(_domain("pattern")), F.length("pattern"), "entry.action", "list_name")
+    return active.groupBy("fetch_no").agg(
+        F.count("*").alias("n_active"), F.max_by("entry", precedence).alias("entry")
+    )
+
+
+def _candidate_listings(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The lists and patterns that might cover each fetch.
+
+    Not every parent domain is tried with every start of the path: only the domains that a list has,
+    each with the numbers of path segments that it has for them.
+    """
+    depth = F.size(F.split("pattern", "/")) - 1
+    listed = intervals.select("list_name", _domain("pattern").alias("domain"), depth.alias("depth"))
+    listed = materialize(listed.distinct())
+    max_labels = listed.agg(F.max(F.size(_labels("domain")))).first()[0] or 1
 
-    def cuts(text: Column, delimiter: str, first: int, last: int) -> Column:
-        def cut(count: Column) -> Column:
-            return F.call_function("substring_index", text, F.lit(delimiter), count)
+    parsed = fetches.withColumns({"labels": _labels("capture.url"), "segments": _segments("capture.url")})
+    kept = F.explode(F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(max_labels))))
+    domain = F.array_join(F.slice("labels", -F.col("kept"), "kept"), ".").alias("domain")
+    parents = parsed.withColumn("kept", kept).where(F.col("kept") > 0)
+    parents = materialize(parents.select("fetch_no", "capture.time", "segments", domain))
 
-        return F.array_distinct(F.transform(F.sequence(F.lit(first), F.lit(last)), cut))
+    pattern = F.concat_ws("/", "domain", F.slice("segments", 1, "depth")).alias("pattern")
+    candidates = lookup(parents, listed, ["domain"]).where(F.col("depth") <= F.size("segments"))
+    return materialize(candidates.select("fetch_no", "time", "list_name", pattern))
 
-    def with_paths(domain: Column) -> Column:
-        return cuts(F.concat_ws("/", domain, "segments"), "/", 1, max_segments + 1)
 
-    patterns = F.flatten(F.transform(cuts(F.col("host"), ".", -1, -max_labels), with_paths))
-    return fetches.withColumns(parts).select(*fetches.columns, F.explode(patterns).alias("pattern"))
+def _domain(pattern: str) -> Column:
+    return F.substring_index(pattern, "/", 1)
 
 
 def _labels(url: str) -> Column:
