@@ -92,7 +92,7 @@ def train_language_model(
     """
     context = documents.sparkSession.sparkContext
     texts = documents.select("text")
-    partial_counts = map_portions(texts, _count_words, "word string, count long", 4 * PORTION_BYTES)
+    partial_counts = map_portions(texts, _count_words, "word string, count long", 2 * PORTION_BYTES)
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     vocabulary, rare_words = _split_by_count(counts.where(F.col("word") != END_TOKEN), max_vocabulary)
     shared = context.broadcast(vocabulary)

@@ -19,6 +19,10 @@ from forecourt.llm.arrays import byte_lengths, offsets_of, portions, runs_of
 # The text that a task works on at a time. Its working memory is a small multiple of this, or of
 # the longest single text.
 PORTION_BYTES = 4 << 20
+# Spark holds several copies of a batch outside its heap, so batches are kept to two portions.
+BATCH_BYTES = 7 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray]
@@ -26,13 +30,18 @@ Columns = Sequence[pa.Array | np.ndarray]
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Turn each partition's batches into rows, which `work` yields as the columns of `schema`."""
-    _extend_worker_path(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
+    def as_batch(columns: Columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(list(columns), fields.names).cast(fields)
+
     @wraps(work, assigned=["__name__"])
     def typed(batches: Batches) -> Batches:
-        for columns in work(batches):
-            yield pa.RecordBatch.from_arrays(list(columns), fields.names).cast(fields)
+        yield from map(as_batch, work(batches))
+        # A worker lives on, and its two allocators would each keep the most that any task has needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(typed, schema)
 
@@ -55,7 +64,7 @@ def map_portions(
 
 def map_values(values: Column | str, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that `work` computes from a batch of values at a time."""
-    _extend_worker_path(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     return F.arrow_udf(work, result_type)(values)
 
 
@@ -121,8 +130,13 @@ def lists_of(values: pa.Array, rows: np.ndarray, row_count: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def _extend_worker_path(spark: SparkSession) -> None:
-    """Let local workers import the library from a checkout. A cluster gets it by `--py-files`."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches unless it says otherwise, and let workers find the library.
+
+    The latter is for local runs from a checkout. A cluster gets the library by `--py-files`.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     root = str(Path(__file__).resolve().parents[2])
     paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]

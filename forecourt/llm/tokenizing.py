@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -64,7 +63,6 @@ class TextEncoder:
         return np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of([len(ids) for ids in lists])
 
 
-@lru_cache(maxsize=1)
 def _load(definition: str) -> tuple[Tokenizer, np.ndarray | None]:
     """The tokenizer and, if it can work word by word, the number of bytes in each of its tokens."""
     tokenizer = Tokenizer.from_str(definition)
