@@ -163,53 +163,56 @@ def _with_bytes(documents: DataFrame, length: int) -> DataFrame:
 
     def attach_bytes(portion: pa.RecordBatch) -> Iterator[Columns]:
         data, offsets = bytes_of(portion["text"])
-        rows = portion["runs"].value_parent_indices().to_numpy()
-        starts, counts, anchors = portion["runs"].flatten().flatten()
-        ids, starts, counts = portion["doc_id"].to_numpy()[rows], starts.to_numpy(), counts.to_numpy()
-        places = offsets[rows] + starts
-        # Only a row that shares its id with a different text can lack the bytes of a run.
-        order = np.lexsort((starts, ids))
-        order = order[(places + counts + length - 1 <= offsets[rows + 1])[order]]
-        is_crowded = anchors.is_null().to_numpy(zero_copy_only=False)[order]
-
-        whole = order[~is_crowded]
-        for part in portions(counts[whole] + length, RUN_BYTES):
-            runs = whole[part]
-            yield from _first_copies(
-                data, places[runs], ids[runs], starts[runs], counts[runs], anchors.take(runs), length
-            )
-        split = order[is_crowded]
-        for part in portions(counts[split] * length, RUN_BYTES * 8):
-            runs = np.repeat(split[part], counts[split[part]])
-            own_starts = ranges(starts[split[part]], counts[split[part]])
-            own_places = offsets[rows[runs]] + own_starts
-            yield from _first_copies(
-                data, own_places, ids[runs], own_starts, np.ones_like(runs), anchors.take(runs), length
-            )
+        located = _located_runs(portion, offsets, length)
+        for part in portions(located["count"] + length, RUN_BYTES):
+            firsts, contents, repeats = _split_copies(data, located[part], length)
+            is_whole = firsts["is_crowded"] == 0
+            yield repeats
+            yield [*(firsts[name][is_whole] for name in (*_RUN, "anchor")), contents.filter(is_whole)]
+
+            crowded = firsts[~is_whole]
+            for some in portions(crowded["count"] * length, 4 * RUN_BYTES):
+                windows, contents, repeats = _split_copies(data, _single_windows(crowded[some]), length)
+                yield repeats
+                yield [*(windows[name] for name in _RUN), pa.nulls(len(windows)), contents]
 
     runs = map_portions(documents, attach_bytes, f"{_RUN_SCHEMA}, anchor long, content binary")
     scattered = F.when(F.isnull("content"), F.col("doc_id")).otherwise(F.xxhash64("content"))
     return runs.select(*_RUN, F.coalesce("anchor", scattered).alias("bucket"), "content")
 
 
-def _first_copies(
-    data: np.ndarray,
-    places: np.ndarray,
-    ids: np.ndarray,
-    starts: np.ndarray,
-    counts: np.ndarray,
-    anchors: pa.Array,
-    length: int,
-) -> Iterator[Columns]:
-    """Of runs in corpus order: the first with each content, and then the repeats without any."""
-    sizes = counts + length - 1
-    windows = np.lib.stride_tricks.sliding_window_view(data, length)
-    copied = windows[places].ravel() if (counts == 1).all() else data[ranges(places, sizes)]
+def _located_runs(portion: pa.RecordBatch, offsets: np.ndarray, length: int) -> np.ndarray:
+    """A portion's runs as records in corpus order, each with its `place` among the portion's bytes."""
+    rows = portion["runs"].value_parent_indices().to_numpy()
+    starts, counts, anchors = portion["runs"].flatten().flatten()
+    runs = np.empty(len(rows), [(name, np.int64) for name in (*_RUN, "place", "anchor", "is_crowded")])
+    runs["doc_id"], runs["start"], runs["count"] = portion["doc_id"].take(rows), starts, counts
+    runs["place"] = offsets[rows] + runs["start"]
+    runs["anchor"], runs["is_crowded"] = anchors.fill_null(0), anchors.is_null()
+    # Only a row that shares its id with a different text can lack the bytes of a run.
+    runs = runs[runs["place"] + runs["count"] + length - 1 <= offsets[rows + 1]]
+    return runs[np.lexsort((runs["start"], runs["doc_id"]))]
+
+
+def _single_windows(runs: np.ndarray) -> np.ndarray:
+    windows = np.repeat(runs, runs["count"])
+    windows["start"], windows["place"] = (ranges(runs[name], runs["count"]) for name in ("start", "place"))
+    windows["count"] = 1
+    return windows
+
+
+def _split_copies(data: np.ndarray, runs: np.ndarray, length: int) -> tuple[np.ndarray, pa.Array, Columns]:
+    """Of runs in corpus order: the first with each content, those contents, and the settled repeats."""
+    sizes = runs["count"] + length - 1
+    if (sizes == length).all():
+        copied = np.lib.stride_tricks.sliding_window_view(data, length)[runs["place"]].ravel()
+    else:
+        copied = data[ranges(runs["place"], sizes)]
     contents = texts_from(copied, offsets_of(sizes))
-    firsts, is_repeat = _distinct(contents, ids, starts)
-    yield [ids[firsts], starts[firsts], counts[firsts], anchors.take(firsts), contents.take(firsts)]
-    repeats = _adjoined(ids[is_repeat], starts[is_repeat], counts[is_repeat])
-    yield [*repeats, pa.nulls(len(repeats[0])), pa.nulls(len(repeats[0]))]
+    firsts, is_repeat = _distinct(contents, runs["doc_id"], runs["start"])
+    repeats = _adjoined(*(runs[name][is_repeat] for name in _RUN))
+    nulls = pa.nulls(len(repeats[0]))
+    return runs[firsts], contents.take(firsts), [*repeats, nulls, nulls]
 
 
 def _distinct(contents: pa.Array, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
