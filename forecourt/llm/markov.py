@@ -51,9 +51,8 @@ class HiddenMarkovModel:
         """The exact log probability of each sequence, summed over all paths of states."""
         lengths = np.diff(offsets)
         positions, sequences, steps = _by_step(offsets[:-1], lengths)
-        _, scales = _forward(
-            self.start[:, None], self.transitions, self.emissions[:, symbols[positions]], steps
-        )
+        emitted = self.emissions.take(symbols[positions], axis=1)
+        _, scales = _forward(self.start[:, None], self.transitions, emitted, steps)
         return np.bincount(sequences, np.log10(scales), len(lengths))
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray, segment: int) -> np.ndarray:
