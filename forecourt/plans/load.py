@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.constraints import Problems, has_any, named
 from forecourt.operators.groups import first_per_key, stack
-from forecourt.operators.joins import absent_from, gathered_if_small, lookup
+from forecourt.operators.joins import absent_from, gathered_if_small, is_small, lookup
 from forecourt.operators.sequences import number_rows
 from forecourt.plans.rewrite import delete_rows
 from forecourt.schema import RESOLVED_ROWS, SET_ASIDE, Table
@@ -51,7 +50,7 @@ class Load:
 
     def stamp(self, rows: DataFrame, column: str = "created_at") -> DataFrame:
         """Add the load time, which is the same for everything in one load."""
-        return rows.withColumn(column, F.lit(self.loaded_at.isoformat()).cast("timestamp_ntz"))
+        return rows.withColumn(column, _per_load(F.lit(self.loaded_at.isoformat()).cast("timestamp_ntz")))
 
     def retry(self, table: Table, offered: DataFrame, key: Column) -> None:
         """Note that rows are being offered to `table` that may have been set aside before.
@@ -101,18 +100,29 @@ class Load:
         take a range of ids for each task.
         """
         keep = self.warehouse.folders(table)
-        if "created_at" in table.columns and "created_at" not in rows.columns:
-            rows = self.stamp(rows)
+
+        def store(rows: DataFrame) -> DataFrame:
+            lacks_time = "created_at" in set(table.columns) - set(rows.columns)
+            return self._store(table, self.stamp(rows) if lacks_time else rows, keep)
+
         if table.id_column in table.natural_key:
-            return self._store(table, rows, keep)
+            return store(rows)
         if table.id_column in rows.columns or not table.natural_key:
-            return self._note_ids(table, self._store(table, self._with_spread_ids(table, rows), keep))
-
-        row_count = self.persist(rows).count()
-        numbered = number_rows(rows, order, table.id_column, self.reserve_ids(table, row_count), row_count)
+            return self._note_ids(table, store(self._with_spread_ids(table, rows)))
+
+        last_id = self.reserve_ids(table)
+        if is_small(rows):
+            # These need no slices, and so need not be counted and kept beforehand.
+            added = store(number_rows(rows, order, table.id_column, last_id, row_count=0))
+            row_count = added.coalesce(1).count()
+        else:
+            row_count = self.persist(rows).count()
+            numbered = number_rows(rows, order, table.id_column, last_id, row_count)
+            added = store(numbered.coalesce(row_count // MIN_ROWS_PER_FILE + 1))
+        self.reserve_ids(table, row_count)
         if row_count == 0:
-            return numbered.select(*table.columns, *order).limit(0)
-        return self._store(table, numbered.coalesce(math.ceil(row_count / MIN_ROWS_PER_FILE)), keep)
+            self.warehouse.set_folders(table, keep)
+        return added
 
     def reserve_ids(self, table: Table, count: int = 0) -> int:
         """Note the stored ids and `count` more as taken, and return the last id before those.
@@ -132,7 +142,7 @@ class Load:
 
         They are drawn by the task that writes them, of which only one attempt is committed.
         """
-        new_id = F.monotonically_increasing_id() + (self.reserve_ids(table) + 1)
+        new_id = F.monotonically_increasing_id() + _per_load(F.lit(self.reserve_ids(table) + 1).cast("long"))
         return rows if table.id_column in rows.columns else rows.withColumn(table.id_column, new_id)
 
     def _note_ids(self, table: Table, written: DataFrame) -> DataFrame:
@@ -216,6 +226,14 @@ def record_of(source: DataFrame) -> Column:
     return F.to_json(F.struct(*source.columns), _RECORD_FORMAT).alias("record")
 
 
+def _per_load(constant: Column) -> Column:
+    """A constant that Spark passes to its generated code instead of writing it in.
+
+    Otherwise each load and micro-batch would compile its own classes, and run them cold.
+    """
+    return F.get(F.array(constant), F.spark_partition_id() * 0)
+
+
 def _refused(table: Table, checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("refusal")).select("refusal.*", F.lit(table.name).alias("table_name"))
 

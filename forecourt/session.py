@@ -25,6 +25,8 @@ SETTINGS = {
     # Recording the call site of every column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Spark describes the whole plan anew after every stage, by default at length.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
