@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.as_of import as_of_join
-from forecourt.llm.corpus import MIN_SLICE_ROWS, releasing_shuffles, whole_text
+from forecourt.llm.corpus import MIN_SLICE_ROWS, computed_once, releasing_shuffles, whole_text
 from forecourt.operators.groups import first_per_key, stack
 from forecourt.operators.joins import lookup
 from forecourt.operators.sequences import RunningSum, scan_in_order
@@ -26,7 +26,8 @@ from forecourt.scratch import materialize
 # Short sentences recur by chance. A link needs this many matched characters, or all of the quote.
 MIN_MATCHED_CHARS = 30
 
-_MARKS = r"^[ \t]*+(?:>[ \t]*+)*+"
+# Replacements that put each sentence on a line of its own, without white space.
+_TO_SENTENCES = (("\t", " "), (". ", ".\n"), ("! ", "!\n"), ("? ", "?\n"), (" ", ""))
 _ATTRIBUTION = r"(?md)^[^\n]*+(?<=(?:wrote|writes|schrieb|écrit|escribió) ?:[ \t]{0,4})\n(?=\s*+>)"
 _ORDER = ["time", "message_id"]
 _EARLIEST = -(1 << 63)
@@ -75,9 +76,10 @@ def quote_levels(text: Column | str) -> Column:
     lines = F.split(F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, ""), "\n")
 
     def parsed(line: Column) -> Column:
-        level = F.length(F.translate(F.regexp_extract(line, _MARKS, 0), " \t", ""))
-        body = F.regexp_replace(line, r"^[ \t]*+(?:>[ \t]*+)++", "")
-        return F.struct(level.alias("level"), body.alias("text"))
+        body = F.ltrim(line, F.lit("> \t"))
+        marks = F.left(line, F.octet_length(line) - F.octet_length(body))
+        level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
+        return F.struct(level.alias("level"), F.when(marks.contains(">"), body).otherwise(line).alias("text"))
 
     return F.transform(lines, parsed)
 
@@ -90,11 +92,14 @@ def _passages(lines: str) -> Column:
     """The `level`, `hash` and `chars` of each distinct passage, and whether it `is_whole`."""
 
     def of_level(level: Column) -> Column:
-        # A line of another level ends a sentence, as a blank line does.
-        own = F.transform(lines, lambda line: F.when(line.level == level, line.text).otherwise(""))
-        sentences = F.split(F.lower(F.array_join(own, "\n")), r"(?<=[.!?])\s|\n[ \t]*+\n")
-        squeezed = F.transform(sentences, lambda sentence: F.regexp_replace(sentence, r"\s+", ""))
-        return F.transform(F.array(F.array_remove(squeezed, "")), lambda parts: described(level, parts))[0]
+        def text_or_break(line: Column) -> Column:
+            """A line of another level ends a sentence, as a blank line does."""
+            return F.when((line.level == level) & (F.trim(line.text) != ""), line.text).otherwise("\n")
+
+        text = F.lower(F.array_join(F.transform(lines, text_or_break), " "))
+        for old, new in _TO_SENTENCES:
+            text = F.replace(text, F.lit(old), F.lit(new))
+        return computed_once(F.array_remove(F.split(text, "\n"), ""), lambda parts: described(level, parts))
 
     def described(level: Column, sentences: Column) -> Column:
         passages = F.array_remove(
