@@ -8,6 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A step is worth a file for this much of its input.
+INPUT_BYTES_PER_FILE = 8 << 20
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -18,10 +20,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to scratch space and read them back, with no lineage and their true size."""
     folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    _in_few_files(rows).write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep a small step from writing a file per shuffle partition where Spark may not merge those."""
+    conf = rows.sparkSession.conf
+    if conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        return rows
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+    files = size // INPUT_BYTES_PER_FILE + 1
+    return rows.repartition(files) if 4 * files < int(conf.get("spark.sql.shuffle.partitions")) else rows
+
+
 def _shared_folder(spark: SparkSession) -> str:
     if configured := spark.conf.get(CHECKPOINT_SETTING, None):
         return configured

@@ -8,6 +8,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from forecourt.plans.housekeeping import compact, unlisted_folders
 from forecourt.plans.landing import land_csv
@@ -116,6 +117,13 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_small_step_writes_one_file_even_if_spark_may_not_merge_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    written = materialize(session.range(1000).groupBy(F.col("id") % 100).count())
+    assert len(written.inputFiles()) == 1 and written.count() == 100
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
