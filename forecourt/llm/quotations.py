@@ -1,24 +1,26 @@
 """Turning an archive of mails or forum posts into conversations, going by what each one quotes.
 
 Such archives often lack reply headers, and repeat every text in the quotes of its replies. Quoted
-passages are hashed and joined to the messages that first said them. That gives each reply its
-parent, after which the quotes can go.
+passages are hashed (see `quote_levels`) and joined to the messages that first said them. That gives
+each reply its parent. Messages are parsed where they are read, so quotes only ever travel as hashes.
 
-A message has an integer `message_id`, a time `sent_at`, a `role` and a `text`. A line's quote level
-is the number of `>` that it starts with. A line that ends in `wrote:` before a quote belongs to it.
-Passages are the sentences of a level, and its whole text, compared without case or white space,
-since mail programs wrap quoted lines anew.
+A message has an integer `message_id`, a time `sent_at`, a `role` and a `text`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.as_of import as_of_join
-from forecourt.llm.corpus import MIN_SLICE_ROWS, computed_once, releasing_shuffles, whole_text
+from forecourt.llm.corpus import MIN_SLICE_ROWS, releasing_shuffles
+from forecourt.llm.quote_levels import PASSAGES_TYPE, QuotedLines
+from forecourt.llm.tasks import Columns, map_portions
 from forecourt.operators.groups import first_per_key, stack
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import lookup, narrowed_to
 from forecourt.operators.sequences import RunningSum, scan_in_order
 from forecourt.operators.skew import slice_groups
 from forecourt.scratch import materialize
@@ -26,9 +28,6 @@ from forecourt.scratch import materialize
 # Short sentences recur by chance. A link needs this many matched characters, or all of the quote.
 MIN_MATCHED_CHARS = 30
 
-# Replacements that put each sentence on a line of its own, without white space.
-_TO_SENTENCES = (("\t", " "), (". ", ".\n"), ("! ", "!\n"), ("? ", "?\n"), (" ", ""))
-_ATTRIBUTION = r"(?md)^[^\n]*+(?<=(?:wrote|writes|schrieb|écrit|escribió) ?:[ \t]{0,4})\n(?=\s*+>)"
 _ORDER = ["time", "message_id"]
 _EARLIEST = -(1 << 63)
 
@@ -38,28 +37,20 @@ def build_conversations(messages: DataFrame) -> DataFrame:
 
     The text is the message's own lines, without quotes. A conversation is named after its first
     message. Its turns count from 0 by depth of reply, then time, then id, so a reply always follows
-    its parent. The parent is the earlier message that the shallowest traceable quote matches most;
-    a passage that several have said is taken from the latest of them.
-
-    A message that quotes nothing traceable, or is null or empty, starts a conversation. A null time
-    is the earliest, and equal times go by id. Of rows that share an id the first by time, role and
-    text counts. Rows without an id are left out.
+    its parent. The parent is the earlier message whose whole text is the shallowest quote. Failing
+    that, it is the one that the shallowest traceable quote matches most. A passage that several have
+    said is taken from the latest of them.
+
+    A message that quotes nothing traceable, or is null or empty, starts a conversation. A text of
+    any length is read whole. A null time is the earliest, and equal times go by id. Of rows that
+    share an id the first by time, role and own text counts. Rows without an id are left out, other
+    columns are ignored, and no messages give no rows.
     """
-    time = F.coalesce(F.unix_micros(F.col("sent_at").cast("timestamp")), F.lit(_EARLIEST))
-    tidy = messages.where(F.isnotnull("message_id")).select(
-        F.col("message_id").cast("long"), time.alias("time"), "role", whole_text().alias("text")
-    )
     with releasing_shuffles(messages.sparkSession):
-        unique = first_per_key(tidy, ["message_id"], ["time", "role", "text"])
-        parsed = materialize(
-            unique.select(*_ORDER, "role", quote_levels("text").alias("levels")).select(
-                *_ORDER, "role", _own_text("levels").alias("text"), _passages("levels").alias("passages")
-            )
-        )
-        replies = materialize(_parents(parsed))
+        parsed = _one_per_id(materialize(_parsed(messages)))
         placed = materialize(
             parsed.select(*_ORDER)
-            .join(_roots(replies), "message_id", "left")
+            .join(_roots(_parents(parsed)), "message_id", "left")
             .withColumns(
                 {"conv_id": F.coalesce("root", "message_id"), "depth": F.coalesce("depth", F.lit(0))}
             )
@@ -71,60 +62,62 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     )
 
 
-def quote_levels(text: Column | str) -> Column:
-    """A message's lines as an array of `level` and `text`, without quote marks or attributions."""
-    lines = F.split(F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, ""), "\n")
-
-    def parsed(line: Column) -> Column:
-        body = F.ltrim(line, F.lit("> \t"))
-        marks = F.left(line, F.octet_length(line) - F.octet_length(body))
-        level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
-        return F.struct(level.alias("level"), F.when(marks.contains(">"), body).otherwise(line).alias("text"))
-
-    return F.transform(lines, parsed)
-
-
-def _own_text(lines: str) -> Column:
-    return F.btrim(F.array_join(F.filter(lines, lambda line: line.level == 0).text, "\n"), F.lit(" \t\n"))
-
-
-def _passages(lines: str) -> Column:
-    """The `level`, `hash` and `chars` of each distinct passage, and whether it `is_whole`."""
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each message's own `text`, and the passages of all its levels: `wholes` and `sentences`."""
 
-    def of_level(level: Column) -> Column:
-        def text_or_break(line: Column) -> Column:
-            """A line of another level ends a sentence, as a blank line does."""
-            return F.when((line.level == level) & (F.trim(line.text) != ""), line.text).otherwise("\n")
+    def parse_quotes(portion: pa.RecordBatch) -> Iterator[Columns]:
+        lines = QuotedLines.of(portion["text"])
+        yield [portion["time"], portion["message_id"], portion["role"], lines.own_texts(), *lines.passages()]
 
-        text = F.lower(F.array_join(F.transform(lines, text_or_break), " "))
-        for old, new in _TO_SENTENCES:
-            text = F.replace(text, F.lit(old), F.lit(new))
-        return computed_once(F.array_remove(F.split(text, "\n"), ""), lambda parts: described(level, parts))
+    time = F.coalesce(F.unix_micros(F.col("sent_at").cast("timestamp")), F.lit(_EARLIEST))
+    tidy = messages.where(F.isnotnull("message_id")).select(
+        time.alias("time"), F.col("message_id").cast("long"), "role", "text"
+    )
+    schema = f"""time long, message_id long, role string, text string,
+        wholes {PASSAGES_TYPE}, sentences {PASSAGES_TYPE}"""
+    return map_portions(tidy, parse_quotes, schema)
 
-    def described(level: Column, sentences: Column) -> Column:
-        passages = F.array_remove(
-            F.array_distinct(F.array_prepend(sentences, F.array_join(sentences, ""))), ""
-        )
-        return F.transform(
-            passages,
-            lambda passage, place: F.struct(
-                level.alias("level"),
-                F.xxhash64(passage).alias("hash"),
-                F.length(passage).alias("chars"),
-                (place == 0).alias("is_whole"),
-            ),
-        )
 
-    return F.flatten(F.transform(F.array_distinct(F.col(lines).level), of_level))
+def _one_per_id(parsed: DataFrame) -> DataFrame:
+    """The first row with each id. Only the texts of repeated ids are grouped."""
+    repeated = materialize(parsed.groupBy("message_id").count().where(F.col("count") > 1).drop("count"))
+    if repeated.isEmpty():
+        return parsed
+    rivals = lookup(parsed, repeated, ["message_id"], "left_semi")
+    firsts = first_per_key(rivals, ["message_id"], ["time", "role", "text", "wholes", "sentences"])
+    return materialize(stack([lookup(parsed, repeated, ["message_id"], "left_anti"), firsts]))
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
-    """The `parent_id` of each message whose quotes can be traced."""
-    passages = parsed.select(*_ORDER, F.inline("passages"))
-    originals = passages.where(F.col("level") == 0).withColumn("source", F.struct(*_ORDER))
-    quotes = passages.where(F.col("level") > 0)
+    """The `parent_id` of each message whose quotes can be traced.
+
+    Most replies quote all of their parent, which one hash settles. Only the others are traced by
+    every sentence of every level.
+    """
+    by_whole = materialize(_parents_by_whole_quote(parsed))
+    traced = by_whole.where(F.isnotnull("parent_id"))
+    untraced = materialize(by_whole.where(F.isnull("parent_id")).select("message_id"))
+    if untraced.isEmpty():
+        return traced
+    remaining = lookup(parsed.drop("role", "text"), untraced, ["message_id"], "left_semi")
+    return stack([traced, materialize(_parents_by_passages(remaining, parsed))])
+
+
+def _parents_by_whole_quote(parsed: DataFrame) -> DataFrame:
+    """For each message with a quote, the one whose whole text is its shallowest quote, or null."""
+    own = F.filter("wholes", lambda whole: whole.level == 0)
+    shallowest = F.slice(F.filter("wholes", lambda whole: whole.level > 0), 1, 1)
+    quotes = parsed.select(*_ORDER, F.explode(shallowest["hash"]).alias("hash"))
+    sources = _with_sources(quotes, parsed.select(*_ORDER, F.explode(own["hash"]).alias("hash")))
+    return sources.select("message_id", F.col("source.message_id").alias("parent_id"))
+
+
+def _parents_by_passages(replies: DataFrame, parsed: DataFrame) -> DataFrame:
+    """For each of `replies` with a traceable quote, the message that the shallowest one matches most."""
+    quotes = materialize(_passages(replies).where(F.col("level") > 0))
+    originals = _passages(parsed).where(F.col("level") == 0).select(*_ORDER, "hash")
     sources = (
-        as_of_join(quotes, originals, ["hash"], _ORDER, "source", strictly_before=True)
+        _with_sources(quotes, materialize(narrowed_to(originals, quotes, ["hash"])))
         .where(F.isnotnull("source"))
         .groupBy("message_id", "level", "source")
         .agg(F.sum("chars").alias("chars"), F.bool_or("is_whole").alias("is_whole"))
@@ -134,6 +127,19 @@ def _parents(parsed: DataFrame) -> DataFrame:
     return sources.groupBy("message_id").agg(best.alias("parent_id"))
 
 
+def _passages(parsed: DataFrame) -> DataFrame:
+    listed = parsed.select(
+        *_ORDER, F.size("wholes").alias("levels"), F.posexplode(F.concat("wholes", "sentences"))
+    )
+    return listed.select(*_ORDER, "col.*", (F.col("pos") < F.col("levels")).alias("is_whole"))
+
+
+def _with_sources(quotes: DataFrame, originals: DataFrame) -> DataFrame:
+    """Add the `source` of each quoted hash: the time and id of the last message to say it before."""
+    said = originals.withColumn("source", F.struct(*_ORDER))
+    return as_of_join(quotes, said, ["hash"], _ORDER, "source", strictly_before=True)
+
+
 def _roots(replies: DataFrame) -> DataFrame:
     """Add each reply's `root` and `depth`. Every pass doubles the reach of those still climbing."""
     climbing = replies.select("*", F.col("parent_id").alias("root"), F.lit(1).cast("long").alias("depth"))

@@ -86,3 +86,16 @@ def test_round_trip_of_a_forest_with_a_deep_chain_and_a_much_answered_message(bi
             expected.append((root, turn, "user", own[n], ids[n], ids[parents[n]] if depth else None, depth))
     rows = [(ids[n], n, "user", text) for n, text in enumerate(texts)]
     assert sorted(rows_of(build_conversations(messages_of(big_spark, rows)))) == sorted(expected)
+
+
+def test_trimmed_quotes_are_traced_past_a_signature_that_all_share(big_spark):
+    signature = "Sent from the ferry."
+    parents = [None, *(random.Random(n).randrange(n) for n in range(1, 300))]
+    openings = [f"{prose(n, 12)}." for n in range(300)]
+    own = [f"{opening} {prose(-n - 1, 8)}. {signature}" for n, opening in enumerate(openings)]
+    rows = [(0, 0, "user", own[0])]
+    for n, parent in enumerate(parents[1:], 1):
+        quote = own[parent] if n % 3 == 0 else f"{openings[parent]}\n\n{signature}"
+        rows.append((n, n, "user", f"{quoted(quote)}\n{own[n]}"))
+    got = build_conversations(messages_of(big_spark, rows + [rows[7]] * 150))
+    assert sorted(rows_of(got, "message_id", "parent_id", "text")) == list(zip(range(300), parents, own))
