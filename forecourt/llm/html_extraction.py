@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,18 +43,30 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_BONUS, HEADLINE_BONUS = 25, 10
 # The share of their points that paragraphs keep in a row of like, signed boxes: reader comments.
 POST_SHARE = 0.1
-MIN_POSTS, POST_PARAGRAPHS = 3, range(2, 7)
+MIN_POSTS, MIN_DATED_POSTS, POST_PARAGRAPHS = 3, 2, range(2, 7)
 # A sibling is kept from this share of the best container's points on, but not for a mere notice.
 SIBLING_SHARE, MIN_SIBLING_POINTS = 0.2, 8
 MAX_LINK_DENSITY = 0.5
 SHORT_PARAGRAPH, LONG_PARAGRAPH, SHORT_ARTICLE = 25, 80, 250
 
 _UNSIGNED_TAGS = frozenset("caption figcaption h1 h2 h3 td th".split())
+_ARTICLE_PART_TAGS = PARAGRAPH_TAGS | LAYOUT_TAGS | {"table"}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as `has-sidebar` and `tag-social` describe the page, and not their element.
-_PAGE_WORDS = frozenset(["category", "has", "no", "tag", "with", "without"])
+_PAGE_WORDS = frozenset("category closed disabled enabled has no open tag with without".split())
+# A heading over reader comments, in English, German, French or Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?(readers?'? |user )?(comments?|replies|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?"
+    r"|\d+ responses|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+# What tells the line that signs a post from a subheading: a date, a time of day, or a verb of saying.
+_MONTH = r"(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[a-z]*\.?"
+_SIGNATURE = re.compile(
+    rf"\b(ago|said|says|wrote)\b|\d[-./]\d\d?[-./]\d\d|\d:\d\d|\d {_MONTH}|\b{_MONTH} \d", re.IGNORECASE
+)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -73,7 +86,8 @@ def main_text(page: str) -> str:
     """The article's blocks in page order, one per line, with single spaces inside each."""
     elements, blocks = parse(page)
     nodes = {element: _Node(_hints(element.tag, element.attributes)) for element in elements}
-    _mark_clutter(nodes, blocks)
+    _measure_page(nodes, blocks)
+    _mark_clutter(nodes, _under_comment_headings(elements, blocks))
     paragraphs = _paragraphs(nodes, blocks)
     if not paragraphs:
         return ""
@@ -100,13 +114,18 @@ class _Node:
     is_clutter: bool = False
     in_article: bool = False
     has_headline: bool = False
+    has_form: bool = False
+    has_list: bool = False
+    # Its text outside links, clutter included, and the most of that in one box named as content.
     page_chars: int = 0
+    content_chars: int = 0
     chars: int = 0
     link_chars: int = 0
     paragraphs: int = 0
     ends_sentence: bool = False
-    # Whether a line in it looks like a name or a date, and whether it lies in a reader's post.
+    # Whether a line in it may be a name, whether it states a time, and whether it lies in a reader's post.
     is_signed: bool = False
+    is_dated: bool = False
     in_post: bool = False
     points: float = 0.0
     # The points of its own paragraphs, without those of containers further down.
@@ -140,25 +159,66 @@ def _hints(tag: str, attributes: str) -> _Hints:
     )
 
 
-def _mark_clutter(nodes: dict[Element, _Node], blocks: list[Block]) -> None:
-    """Mark what is hidden or named as clutter, and all within it, unless it wraps the article."""
+def _measure_page(nodes: dict[Element, _Node], blocks: list[Block]) -> None:
+    """Note what each element holds before any clutter is taken out."""
     for block in blocks:
         for element, text in block.fragments:
             nodes[element].page_chars += 0 if element.in_link else len(text)
+    for element, node in reversed(nodes.items()):
+        if element.parent:
+            parent = nodes[element.parent]
+            parent.page_chars += node.page_chars
+            parent.has_headline |= node.has_headline or element.tag in ("h1", "main")
+            parent.has_form |= node.has_form or element.tag == "form"
+            parent.has_list |= node.has_list or element.tag in ("nav", "ul")
+            if not node.hints.is_clutter:
+                content_chars = node.page_chars if node.hints.is_content else node.content_chars
+                parent.content_chars = max(parent.content_chars, content_chars)
+
+
+def _under_comment_headings(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The headings that announce comments, and their later siblings up to a heading of the same rank."""
+    found = {
+        block.box
+        for block in blocks
+        if block.box.tag in HEADINGS and block.box.tag != "h1" and not block.fragments[0][0].in_link
+        if _COMMENTS_HEADING.fullmatch(" ".join("".join(text for _, text in block.fragments).split()))
+    }
+    ranks: dict[Element, str] = {}
+    for element in elements if found else ():
+        if element in found:
+            ranks[element.parent] = element.tag
+        elif element.tag in HEADINGS and element.tag <= ranks.get(element.parent, ""):
+            del ranks[element.parent]
+        elif element.parent in ranks:
+            found.add(element)
+    return found
+
+
+def _mark_clutter(nodes: dict[Element, _Node], comments: set[Element]) -> None:
+    """Mark what is hidden, a comment or named as clutter, and all within it."""
     root, *others = nodes
-    for element in reversed(others):
-        node, parent = nodes[element], nodes[element.parent]
-        parent.page_chars += node.page_chars
-        parent.has_headline |= node.has_headline or element.tag in ("h1", "main")
-
+    has_one_headline = sum(element.tag == "h1" for element in others) == 1
     for element in others:
         node, parent = nodes[element], nodes[element.parent]
         node.in_article = parent.in_article or element.tag == "article"
-        node.is_clutter = parent.is_clutter or node.hints.is_hidden
+        node.is_clutter = parent.is_clutter or node.hints.is_hidden or element in comments
         if node.hints.is_clutter and not node.is_clutter:
-            share = node.page_chars / nodes[root].page_chars if node.page_chars >= SHORT_ARTICLE else 0
-            wraps_page = share > 0.5 if node.has_headline else share > 0.9 and element.tag == "form"
-            node.is_clutter = not (wraps_page or (node.has_headline and parent.in_article))
+            opens_content = parent.hints.is_content and has_one_headline and not node.has_list
+            heads_article = node.has_headline and (parent.in_article or opens_content)
+            node.is_clutter = not (heads_article or _wraps_article(element, node, nodes[root]))
+
+
+def _wraps_article(element: Element, node: _Node, page: _Node) -> bool:
+    """Whether an element that is named as clutter, as `sidebar-right` is, holds the article."""
+    if node.page_chars < SHORT_ARTICLE:
+        return False
+    if element.tag not in CLUTTER_TAGS and node.content_chars >= SHORT_ARTICLE:
+        is_all_there_is = page.page_chars - node.page_chars < LONG_PARAGRAPH and not page.has_headline
+        if node.has_headline or is_all_there_is:
+            return True
+    share = node.page_chars / page.page_chars
+    return share > 0.5 if node.has_headline else share > 0.9 and element.tag == "form"
 
 
 def _paragraphs(nodes: dict[Element, _Node], blocks: list[Block]) -> list[tuple[Element, str]]:
@@ -174,7 +234,10 @@ def _paragraphs(nodes: dict[Element, _Node], blocks: list[Block]) -> list[tuple[
             node.paragraphs += 1
             node.ends_sentence = tidy[-1] in ".!?。"
             is_label = len(tidy) < 2 * SHORT_PARAGRAPH and not node.ends_sentence
-            node.is_signed |= is_label and block.box.tag not in _UNSIGNED_TAGS
+            if block.box.tag not in _UNSIGNED_TAGS:
+                node.is_signed |= is_label
+                node.is_dated |= is_label and bool(_SIGNATURE.search(tidy))
+                node.is_dated |= any(element.tag == "time" for element, _ in shown)
     for element, node in reversed(nodes.items()):
         if node.chars and element.parent:
             parent = nodes[element.parent]
@@ -182,21 +245,33 @@ def _paragraphs(nodes: dict[Element, _Node], blocks: list[Block]) -> list[tuple[
             parent.link_chars += node.link_chars
             parent.paragraphs += node.paragraphs
             parent.is_signed |= node.is_signed and element.tag != "li"
+            parent.is_dated |= node.is_dated and element.tag != "li"
     return paragraphs
 
 
 def _mark_posts(nodes: dict[Element, _Node]) -> None:
-    """Mark the small, signed boxes that have siblings of the same kind, outside any marked article."""
+    """Mark the small, signed boxes that have siblings of the same kind.
+
+    Within a marked article only nested articles count, which is how HTML spells comments.
+    """
+
+    def is_like_post(element: Element, node: _Node) -> bool:
+        if node.has_headline or (nodes[element.parent].in_article and element.tag != "article"):
+            return False
+        if node.paragraphs == 1:
+            return node.is_dated and element.tag in ("article", "div")
+        return node.paragraphs in POST_PARAGRAPHS
+
     kinds = {
         element: (element.parent, node.hints.style)
         for element, node in nodes.items()
-        if node.is_signed and node.paragraphs in POST_PARAGRAPHS and not node.has_headline
-        if element.parent and not nodes[element.parent].in_article
+        if (node.is_signed or node.is_dated) and element.parent and is_like_post(element, node)
     }
     counts = Counter(kinds.values())
     for element, node in nodes.items():
         if element.parent:
-            node.in_post = nodes[element.parent].in_post or counts[kinds.get(element)] >= MIN_POSTS
+            needed = MIN_DATED_POSTS if node.is_dated else MIN_POSTS
+            node.in_post = nodes[element.parent].in_post or counts[kinds.get(element)] >= needed
 
 
 def _pass_points_up(nodes: dict[Element, _Node], paragraphs: list[tuple[Element, str]]) -> None:
@@ -244,11 +319,23 @@ def _best_with_siblings(nodes: dict[Element, _Node]) -> set[Element]:
     while best.parent and nodes[best.parent].in_article:
         best = best.parent
     top = nodes[best]
-    chosen, next_is_chosen = {best}, False
-    for sibling in reversed([e for e in nodes if e.parent is best.parent and nodes[e].chars]):
-        if sibling.tag not in HEADINGS:
-            next_is_chosen = sibling is best or _continues(nodes[sibling], top, sibling.tag == "p")
-        if next_is_chosen:
+    siblings = [e for e in nodes if e.parent is best.parent and nodes[e].chars]
+    chosen, follows_article = set(), False
+    for sibling in siblings:
+        # Where the best container has the headline, a loose paragraph must follow on from it.
+        is_paragraph = sibling.tag == "p" and (follows_article or not top.has_headline)
+        follows_article = sibling is best or _continues(nodes[sibling], top, is_paragraph)
+        if follows_article:
+            chosen.add(sibling)
+
+    places = [place for place, sibling in enumerate(siblings) if sibling in chosen]
+    for between in siblings[places[0] : places[-1]]:
+        if between.tag in _ARTICLE_PART_TAGS and nodes[between].link_density <= MAX_LINK_DENSITY:
+            chosen.add(between)
+    for following, sibling in pairwise(reversed(siblings)):
+        node = nodes[sibling]
+        is_headline = node.has_headline > top.has_headline and node.paragraphs == 1 and not node.link_chars
+        if following in chosen and (is_headline or sibling.tag in HEADINGS):
             chosen.add(sibling)
     return chosen
 
@@ -269,12 +356,25 @@ def _continues(sibling: _Node, best: _Node, is_paragraph: bool) -> bool:
 
 
 def _with_descendants(nodes: dict[Element, _Node], chosen: set[Element]) -> set[Element]:
-    """The chosen elements and all within them, but for the boxes that are mostly links."""
+    """The chosen elements and all within them, but for boxes of links, of a form or of a dated post."""
     kept = set()
     for element, node in nodes.items():
         if element in chosen or element.parent in kept:
             is_prose = element.tag in PARAGRAPH_TAGS or element.tag == "td" or element.box is not element
-            has_text = element in chosen and node.link_density < 1
-            if is_prose or has_text or node.hints.is_content or node.link_density <= MAX_LINK_DENSITY:
+            is_text = is_prose or node.hints.is_content or (element in chosen and node.link_density < 1)
+            if is_text or not _is_insert(node, nodes[element.parent or element]):
                 kept.add(element)
-    return kept
+
+    posts = set()
+    for element, node in nodes.items():
+        if element in kept and (element.parent in posts or (node.in_post and node.is_dated)):
+            posts.add(element)
+    # Posts with no article beside them are what the page is about.
+    post_chars = sum(nodes[post].chars for post in posts if post.parent not in posts)
+    return kept - posts if sum(nodes[e].chars for e in chosen) - post_chars >= SHORT_ARTICLE else kept
+
+
+def _is_insert(box: _Node, parent: _Node) -> bool:
+    """Whether a box is mostly links, or a few words that go with a form."""
+    is_form = box.has_form and not box.has_headline and box.chars < min(SHORT_ARTICLE, parent.chars / 2)
+    return is_form or box.link_density > MAX_LINK_DENSITY

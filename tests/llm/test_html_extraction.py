@@ -48,6 +48,30 @@ LAYOUTS = {
     "form around all": f'<form><div class="menu">{LINKS}</div><div class="has-sidebar">{BODY}</div></form>',
     "no end tags": f"<div>{LINKS}</div><div>" + "".join(f"<P><b>{line}" for line in LINES),
     "deep": "<div>" * 5000 + BODY,
+    "site's name as a headline": f'<div id="header"><h1>Site</h1></div><div>{BODY}</div>',
+    "open to comments": f'<div>{LINKS}</div><div class="post comments-open">{BODY}</div>',
+    "named after its sidebar": f'<div class="layout-sidebar"><div class="content">{BODY}</div>{LINKS}</div>',
+}
+
+HEADLINE, NOTICE = "<h1>The headline</h1>", f"We use cookies, {prose(300, 20)}."
+DATED = f"<p><b>someone</b> 2 May</p><p>{CHATTER}</p>"
+ONE_LINE_POST = f'<a href="/u">someone</a> <time>lately</time> {CHATTER}'
+HEADED_LAYOUTS = {
+    "comments under a heading": f"<div>{HEADLINE}{BODY}</div><div><h3>Comments</h3>{tagged([CHATTER] * 9)}",
+    "comments in main": f"<main>{HEADLINE}{BODY}<h2>Kommentare (2)</h2>{tagged([CHATTER] * 2)}</main>",
+    "comments of one line": f"<div>{HEADLINE}{BODY}</div><div>{tagged([ONE_LINE_POST] * 9, 'div')}</div>",
+    "nested articles": f"<article>{HEADLINE}{BODY}<section>{tagged([DATED] * 4, 'article')}</section>",
+    "comments in the container": f"<div>{HEADLINE}{BODY}<div>{tagged([DATED] * 2, 'div')}</div></div>",
+    "header of a post": f'<header>{LINKS}</header><div class="post"><header>{HEADLINE}</header>{BODY}</div>',
+    "headline in its own box": f'<div>{LINKS}</div><div><div>{HEADLINE}</div><div class="a">{BODY}</div>',
+    "loose notices": f"<p>{NOTICE}</p><div>{HEADLINE}{BODY}</div><div>{LINKS}</div><p>All rights kept.</p>",
+    "sign-up box": f"<div>{HEADLINE}{tagged(LINES[:2])}<div><p>Get our letter.</p><form><input></form></div>"
+    f"{tagged(LINES[2:])}</div>",
+    "outweighed by comments": f'<div class="sidebar-right"><article>{HEADLINE}{BODY}</article></div>'
+    f'<div class="comments">{COMMENTS}</div>',
+    "one very long comment": f'<div>{HEADLINE}{BODY}</div><div class="comment"><div class="text">'
+    f"{tagged([CHATTER] * 40)}</div></div>",
+    "site header in the main box": f'<div id="main"><div id="header"><h1>Site</h1></div>{HEADLINE}{BODY}',
 }
 
 
@@ -57,6 +81,24 @@ def test_article_is_found(layout):
     assert main_text(f"{head}<body><!-- <p>gone</p> -->{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize("layout", HEADED_LAYOUTS)
+def test_article_is_found_with_its_headline(layout):
+    assert main_text(HEADED_LAYOUTS[layout]) == f"The headline\n{ARTICLE}"
+
+
+def test_lists_and_quotes_between_the_parts_of_an_article_stay():
+    page = f'<div class="a">{BODY * 4}</div><ul><li>one</ul>{LINKS}<pre>two</pre><div class="a">{BODY}</div>'
+    assert main_text(page) == "\n".join([*LINES * 4, "one", "two", *LINES])
+
+
+def test_sections_and_dated_entries_are_not_taken_for_comments():
+    for heading in ("Part {}", "{} May"):
+        parts = [(heading.format(n), line) for n, line in enumerate(LINES, 1)]
+        page = tagged([f"<h4>{title}</h4><p>{line}</p>" for title, line in parts], "div")
+        expected = "\n".join(["The headline", *map("\n".join, parts)])
+        assert main_text(f"<div>{LINKS}</div><div>{HEADLINE}{page}</div>") == expected
+
+
 def test_references_white_space_and_inline_markup():
     page = """<article><header><h1> Head
         line </h1><p class="byline">By someone</p></header><p title="a>b">A&amp;B &lt;i&gt; un<em>bro</em>ken
