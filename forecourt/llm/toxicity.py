@@ -30,7 +30,6 @@ MAX_EXAMPLES = 50_000
 # A cue is a feature that may get a weight: it is in this many toxic examples at least, and the
 # odds of being toxic are this many times higher with it.
 MIN_CUE_EXAMPLES, MIN_CUE_ODDS_RATIO = 2, 5
-# These two bound what is collected for the fit, however long the examples are.
 MAX_CUES, MAX_CUE_OCCURRENCES = 20_000, 3_000_000
 # A cue's weight is penalised by the cube of this over its log-likelihood ratio, since among
 # millions of features many go with the label by chance. No cue counts as clearer than the second.
@@ -88,19 +87,26 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_cues: int = MAX_CUES,
+    max_cue_occurrences: int = MAX_CUE_OCCURRENCES,
 ) -> ToxicityModel:
     """Learn from the texts of at most `max_examples` labelled documents, picked by a hash of the id.
 
     `labels` has `doc_id` and `toxic` (0 or 1); rows with a null in either are ignored. A text counts
     once for each label that it has, however often it is repeated. Without toxic examples, every
     text gets the same low score.
+
+    The fit sees only where the cues are. It takes the clearest ones: at most `max_cues`, and no more
+    than occur `max_cue_occurrences` times in all, which bounds its memory for texts of any length.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     picked = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
     labelled = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     examples = materialize(labelled.select("text", "toxic").distinct())
-    cues, clarity = _find_cues(examples)
+    cues, clarity = _find_cues(examples, max_cues, max_cue_occurrences)
     penalties = (DOUBTFUL_CLARITY / np.minimum(clarity, MAX_CLARITY)) ** 3
     weights, leak = noisy_or.fit(_bags(examples, cues), penalties)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], leak)
@@ -148,7 +154,7 @@ def _stems(words: pa.Array, ending: int) -> pa.Array:
     return pc.if_else(pc.greater(pc.utf8_length(cut), MIN_STEM), cut, "")
 
 
-def _find_cues(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
+def _find_cues(examples: DataFrame, max_cues: int, max_occurrences: int) -> tuple[pa.Array, np.ndarray]:
     """The features that go most clearly with the toxic label, and the log-likelihood ratio of each."""
     toxic, clean = (n + 1 for n in examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first())
     schema = "feature string, toxic long, clean long, occurrences long"
@@ -167,10 +173,10 @@ def _find_cues(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
         .where(F.col("toxic") / toxic >= MIN_CUE_ODDS_RATIO * F.col("clean") / clean)
         .withColumn("clarity", surprise("toxic", toxic) + surprise("clean", clean))
         .orderBy(F.desc("clarity"), "feature")
-        .limit(MAX_CUES)
+        .limit(max_cues)
         .toArrow()
     )
-    cues = cues.filter(np.cumsum(cues["occurrences"]) <= MAX_CUE_OCCURRENCES)
+    cues = cues.filter(np.cumsum(cues["occurrences"]) <= max_occurrences)
     return cues["feature"].combine_chunks(), cues["clarity"].to_numpy()
 
 

@@ -73,6 +73,15 @@ def test_without_examples_nothing_is_toxic(spark):
     assert all(0 < score < 0.2 for score in scores(spark, untaught, ["zorp", None]))
 
 
+@pytest.mark.parametrize("bound", [{"max_cues": 1}, {"max_cue_occurrences": 25}])
+def test_a_bounded_fit_keeps_the_clearest_cue(spark, bound):
+    words = ["zog"] * 20 + ["wuz"] * 10 + ["calm"] * 70
+    documents = documents_of(spark, [(n, f"{word} {n}") for n, word in enumerate(words)])
+    labels = labels_of(spark, [(n, int(word != "calm")) for n, word in enumerate(words)])
+    bounded = train_toxicity_model(documents, labels, **bound)
+    assert bounded.cues.to_pylist() == ["zog"]
+
+
 def test_unseen_texts_are_all_judged_right_when_the_labels_are_true(spark, model):
     texts = [
         f"{sentences(n, n % 40)} {INSULTS[n % 4] * (n % 3 == 0)} {sentences(-n, 2)}" for n in range(400, 700)
