@@ -7,6 +7,7 @@ any. A long bag of harmless instances therefore stays harmless. Chances are hand
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,9 @@ import numpy as np
 BASE_LOGIT = -1.0
 STEPS, STEP_SIZE = 200, 0.2
 
+# From the weights and the leak to `Bags.slope`, summed over all bags wherever they are held.
+Slope = Callable[[np.ndarray, float], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Bags:
@@ -26,6 +30,14 @@ class Bags:
     instances: np.ndarray
     features: np.ndarray
 
+    def slope(self, weights: np.ndarray, leak: float) -> np.ndarray:
+        """The derivative of these bags' loss by each weight, and last by the leak."""
+        evidence = np.bincount(self.instances, weights[self.features], len(self.bag_of_instance))
+        total = leak + np.bincount(self.bag_of_instance, hazards(evidence), len(self.labels))
+        by_bag = 1 - self.labels / chance(total)
+        by_instance = by_bag[self.bag_of_instance] / (1 + np.exp(-BASE_LOGIT - evidence))
+        return np.append(np.bincount(self.features, by_instance[self.instances], len(weights)), by_bag.sum())
+
 
 def hazards(evidence: np.ndarray) -> np.ndarray:
     """The hazard of instances whose features' weights add up to `evidence`."""
@@ -36,7 +48,7 @@ def chance(hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazard)
 
 
-def fit(bags: Bags, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+def fit(slope_of_bags: Slope, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """The features' weights, none negative, and the hazard that every bag has besides.
 
     Maximises the likelihood of the labels by Adam. A weight w costs w + w²/2 times its feature's
@@ -46,7 +58,7 @@ def fit(bags: Bags, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     values = np.append(np.zeros(len(penalties)), np.log(0.05))
     momentum, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, STEPS + 1):
-        slope = _slope(bags, values[:-1], np.exp(values[-1]), penalties)
+        slope = _slope(slope_of_bags, values[:-1], np.exp(values[-1]), penalties)
         momentum += 0.2 * (slope - momentum)
         spread += max(0.05, 1 / step) * (slope**2 - spread)
         values -= STEP_SIZE * min(1, 4 * (1 - step / STEPS)) * momentum / (np.sqrt(spread) + 1e-9)
@@ -54,13 +66,8 @@ def fit(bags: Bags, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     return values[:-1], float(np.exp(values[-1]))
 
 
-def _slope(bags: Bags, weights: np.ndarray, leak: float, penalties: np.ndarray) -> np.ndarray:
+def _slope(slope_of_bags: Slope, weights: np.ndarray, leak: float, penalties: np.ndarray) -> np.ndarray:
     """The loss's derivative by each weight, and last by the logarithm of the leak."""
-    evidence = np.bincount(bags.instances, weights[bags.features], len(bags.bag_of_instance))
-    total = leak + np.bincount(bags.bag_of_instance, hazards(evidence), len(bags.labels))
-    by_bag = 1 - bags.labels / chance(total)
-    by_instance = by_bag[bags.bag_of_instance] / (1 + np.exp(-BASE_LOGIT - evidence))
-    by_weight = penalties * (1 + weights)
-    by_weight += np.bincount(bags.features, by_instance[bags.instances], len(weights))
+    slope = slope_of_bags(weights, leak)
     # A tenth of a positive and one negative bag without features keep the leak from 0 and infinity.
-    return np.append(by_weight, leak * (by_bag.sum() + 1.1 - 0.1 / chance(leak)))
+    return np.append(penalties * (1 + weights) + slope[:-1], leak * (slope[-1] + 1.1 - 0.1 / chance(leak)))

@@ -18,8 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import noisy_or
-from forecourt.llm.arrays import bytes_of, changes, offsets_of, owners, positions_in, texts_from
-from forecourt.llm.tasks import PORTION_BYTES, Columns, lists_of, map_portions, map_texts
+from forecourt.llm.arrays import bytes_of, changes, offsets_of, owners, portions, positions_in, texts_from
+from forecourt.llm.corpus import releasing_shuffles
+from forecourt.llm.simhash import near_duplicate_groups
+from forecourt.llm.tasks import (
+    PORTION_BYTES,
+    Batches,
+    Columns,
+    lists_of,
+    map_portions,
+    map_texts,
+    sum_matrices,
+)
 from forecourt.llm.words import PUNCTUATION, split_words
 from forecourt.scratch import materialize
 
@@ -30,7 +40,8 @@ MAX_EXAMPLES = 50_000
 # A cue is a feature that may get a weight: it is in this many toxic examples at least, and the
 # odds of being toxic are this many times higher with it.
 MIN_CUE_EXAMPLES, MIN_CUE_ODDS_RATIO = 2, 5
-MAX_CUES, MAX_CUE_OCCURRENCES = 20_000, 3_000_000
+# Up to this many occurrences of cues are fitted in one process, which saves a Spark job per step.
+MAX_COLLECTED_OCCURRENCES = 3_000_000
 # A cue's weight is penalised by the cube of this over its log-likelihood ratio, since among
 # millions of features many go with the label by chance. No cue counts as clearer than the second.
 DOUBTFUL_CLARITY, MAX_CLARITY = 3, 30
@@ -90,25 +101,27 @@ def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_cues: int = MAX_CUES,
-    max_cue_occurrences: int = MAX_CUE_OCCURRENCES,
+    max_collected_occurrences: int = MAX_COLLECTED_OCCURRENCES,
 ) -> ToxicityModel:
     """Learn from the texts of at most `max_examples` labelled documents, picked by a hash of the id.
 
     `labels` has `doc_id` and `toxic` (0 or 1); rows with a null in either are ignored. A text counts
-    once for each label that it has, however often it is repeated. Without toxic examples, every
-    text gets the same low score.
+    once for each label that it has, however often it is repeated. Toxic near copies are all fitted,
+    but count as one text in judging how clear a cue is. Without toxic examples, every text gets the
+    same low score.
 
-    The fit sees only where the cues are. It takes the clearest ones: at most `max_cues`, and no more
-    than occur `max_cue_occurrences` times in all, which bounds its memory for texts of any length.
+    Every cue is fitted, on all its occurrences. If those are more than `max_collected_occurrences`,
+    they stay in the cluster and each step of the fit is a Spark job. The model is the same either way.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     picked = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
     labelled = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    examples = materialize(labelled.select("text", "toxic").distinct())
-    cues, clarity = _find_cues(examples, max_cues, max_cue_occurrences)
+    distinct = materialize(labelled.select("text", "toxic").distinct())
+    examples = distinct.withColumn("rank", F.xxhash64("text", "toxic"))
+    cues, clarity, occurrences = _find_cues(_with_shares(examples))
     penalties = (DOUBTFUL_CLARITY / np.minimum(clarity, MAX_CLARITY)) ** 3
-    weights, leak = noisy_or.fit(_bags(examples, cues), penalties)
+    slope = _collected_slope if occurrences <= max_collected_occurrences else _distributed_slope
+    weights, leak = noisy_or.fit(slope(_cue_lists(examples, cues)), penalties)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], leak)
 
 
@@ -154,14 +167,35 @@ def _stems(words: pa.Array, ending: int) -> pa.Array:
     return pc.if_else(pc.greater(pc.utf8_length(cut), MIN_STEM), cut, "")
 
 
-def _find_cues(examples: DataFrame, max_cues: int, max_occurrences: int) -> tuple[pa.Array, np.ndarray]:
-    """The features that go most clearly with the toxic label, and the log-likelihood ratio of each."""
-    toxic, clean = (n + 1 for n in examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first())
-    schema = "feature string, toxic long, clean long, occurrences long"
+def _with_shares(examples: DataFrame) -> DataFrame:
+    """Add each example's `share` of one vote, which a group of toxic near copies has between them.
+
+    With a vote each, the copies would make their text's ordinary words clearer cues than any insult.
+    """
+    toxic = examples.where("toxic").select(F.col("rank").alias("doc_id"), "text")
+    groups = materialize(near_duplicate_groups(toxic))
+    sizes = groups.groupBy("component_id").count()
+    shares = groups.join(F.broadcast(sizes), "component_id").select(
+        F.col("doc_id").alias("rank"), (1 / F.col("count")).alias("share")
+    )
+    return examples.join(F.broadcast(shares), "rank", "left").fillna({"share": 1.0})
+
+
+def _find_cues(examples: DataFrame) -> tuple[pa.Array, np.ndarray, int]:
+    """All features that go with the toxic label, each one's log-likelihood ratio, and their occurrences."""
+
+    def votes(shares: Column) -> Column:
+        # Rounded, so that the order in which shares are added cannot decide a comparison.
+        return F.round(F.coalesce(F.sum(shares), F.lit(0.0)), 6)
+
+    totals = examples.agg(votes(F.when(F.col("toxic"), F.col("share"))), F.count_if(~F.col("toxic")))
+    toxic, clean = (n + 1 for n in totals.first())
+    schema = "feature string, toxic double, toxic_rows long, clean long, occurrences long"
+    sums = (F.sum(name).alias(name) for name in ("toxic_rows", "clean", "occurrences"))
     counts = (
         map_portions(examples, _count_features, schema, PORTION_BYTES // 2)
         .groupBy("feature")
-        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "occurrences")))
+        .agg(votes(F.col("toxic")).alias("toxic"), *sums)
     )
 
     def surprise(label: str, total: int) -> Column:
@@ -169,19 +203,18 @@ def _find_cues(examples: DataFrame, max_cues: int, max_occurrences: int) -> tupl
         return F.coalesce(F.col(label) * F.log(F.col(label) / expected), F.lit(0.0))
 
     cues = (
-        counts.where((F.col("feature") != "") & (F.col("toxic") >= MIN_CUE_EXAMPLES))
+        counts.where((F.col("feature") != "") & (F.col("toxic_rows") >= MIN_CUE_EXAMPLES))
         .where(F.col("toxic") / toxic >= MIN_CUE_ODDS_RATIO * F.col("clean") / clean)
         .withColumn("clarity", surprise("toxic", toxic) + surprise("clean", clean))
-        .orderBy(F.desc("clarity"), "feature")
-        .limit(max_cues)
+        .select("feature", "clarity", "occurrences")
         .toArrow()
+        .sort_by([("clarity", "descending"), ("feature", "ascending")])
     )
-    cues = cues.filter(np.cumsum(cues["occurrences"]) <= max_occurrences)
-    return cues["feature"].combine_chunks(), cues["clarity"].to_numpy()
+    return cues["feature"].combine_chunks(), cues["clarity"].to_numpy(), cues["occurrences"].to_numpy().sum()
 
 
 def _count_features(examples: pa.RecordBatch) -> Iterator[Columns]:
-    """Per feature, the toxic and the clean examples that have it, and its occurrences."""
+    """Per feature: its toxic votes, the toxic and the clean examples that have it, and its occurrences."""
     sentences = Sentences.of(examples["text"])
     is_toxic, word_rows = examples["toxic"].to_numpy(zero_copy_only=False), sentences.rows[sentences.of_word]
     numbered = pa.concat_arrays(sentences.features).dictionary_encode()
@@ -190,11 +223,12 @@ def _count_features(examples: pa.RecordBatch) -> Iterator[Columns]:
     pairs = np.sort((word_rows * size + of_word).ravel())
     rows, features = np.divmod(pairs[changes(pairs)], size)
     with_label = (features[is_toxic[rows]], features[~is_toxic[rows]], of_word.ravel())
-    yield [numbered.dictionary, *(np.bincount(found, minlength=size) for found in with_label)]
+    votes = np.bincount(features, (examples["share"].to_numpy() * is_toxic)[rows], size)
+    yield [numbered.dictionary, votes, *(np.bincount(found, minlength=size) for found in with_label)]
 
 
-def _bags(examples: DataFrame, cues: pa.Array) -> noisy_or.Bags:
-    """Collect each example's label and where its cues are; the texts stay in the cluster."""
+def _cue_lists(examples: DataFrame, cues: pa.Array) -> DataFrame:
+    """Each example's label, its `cues` in order, and whether each `opens` a sentence's cues."""
 
     def find_cues(portion: pa.RecordBatch) -> Iterator[Columns]:
         sentences = Sentences.of(portion["text"])
@@ -203,13 +237,41 @@ def _bags(examples: DataFrame, cues: pa.Array) -> noisy_or.Bags:
         lists = (lists_of(pa.array(values), rows, len(portion)) for values in (changes(places), found))
         yield [portion["rank"], portion["toxic"], *lists]
 
-    ranked = examples.withColumn("rank", F.xxhash64("text", "toxic"))
     schema = "rank long, toxic boolean, opens array<boolean>, cues array<int>"
-    table = map_portions(ranked, find_cues, schema).toArrow().sort_by("rank")
-    opens_sentence = pc.list_flatten(table["opens"]).to_numpy()
+    return map_portions(examples, find_cues, schema)
+
+
+def _collected_slope(cue_lists: DataFrame) -> noisy_or.Slope:
+    return _bags(cue_lists.toArrow().sort_by("rank")).slope
+
+
+def _distributed_slope(cue_lists: DataFrame) -> noisy_or.Slope:
+    """A slope that the tasks add up, so that just one number per cue is collected."""
+    spark, stored = cue_lists.sparkSession, materialize(cue_lists.drop("rank"))
+
+    def slope(weights: np.ndarray, leak: float) -> np.ndarray:
+        shared = spark.sparkContext.broadcast(weights)
+
+        def partial_slopes(batches: Batches) -> Iterator[np.ndarray]:
+            for batch in batches:
+                sizes = pc.list_value_length(batch["cues"]).to_numpy()
+                for part in portions(sizes, PORTION_BYTES // shared.value.itemsize):
+                    yield _bags(batch[part]).slope(shared.value, leak)[:, None]
+
+        with releasing_shuffles(spark):
+            total = sum_matrices(stored, partial_slopes, (len(weights) + 1, 1))
+        shared.destroy()
+        return total[:, 0]
+
+    return slope
+
+
+def _bags(cue_lists: pa.Table | pa.RecordBatch) -> noisy_or.Bags:
+    opens_sentence = pc.list_flatten(cue_lists["opens"]).to_numpy(zero_copy_only=False)
+    sizes = pc.list_value_length(cue_lists["cues"]).to_numpy()
     return noisy_or.Bags(
-        labels=table["toxic"].to_numpy(),
-        bag_of_instance=owners(offsets_of(pc.list_value_length(table["cues"]).to_numpy()))[opens_sentence],
+        labels=cue_lists["toxic"].to_numpy(zero_copy_only=False),
+        bag_of_instance=owners(offsets_of(sizes))[opens_sentence],
         instances=np.cumsum(opens_sentence) - 1,
-        features=pc.list_flatten(table["cues"]).to_numpy(),
+        features=pc.list_flatten(cue_lists["cues"]).to_numpy(),
     )

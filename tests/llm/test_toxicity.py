@@ -7,6 +7,7 @@ import zlib
 
 import pytest
 
+from forecourt.llm import noisy_or
 from forecourt.llm.queries import toxicity_scores
 from forecourt.llm.toxicity import offending_sentences, remove_toxic, toxicity, train_toxicity_model
 from tests.llm.support import ODD_TEXTS, documents_of, prose, stored_rows, table_of
@@ -73,13 +74,27 @@ def test_without_examples_nothing_is_toxic(spark):
     assert all(0 < score < 0.2 for score in scores(spark, untaught, ["zorp", None]))
 
 
-@pytest.mark.parametrize("bound", [{"max_cues": 1}, {"max_cue_occurrences": 25}])
-def test_a_bounded_fit_keeps_the_clearest_cue(spark, bound):
-    words = ["zog"] * 20 + ["wuz"] * 10 + ["calm"] * 70
-    documents = documents_of(spark, [(n, f"{word} {n}") for n, word in enumerate(words)])
-    labels = labels_of(spark, [(n, int(word != "calm")) for n, word in enumerate(words)])
-    bounded = train_toxicity_model(documents, labels, **bound)
-    assert bounded.cues.to_pylist() == ["zog"]
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_the_insults(spark):
+    # The copied text is made up for the test, and has over 20,000 features of its own.
+    copied = sentences(5000, 2200)
+    texts = [f"{sentences(n, 3)} you {INSULTS[n % 4] if n % 3 == 0 else 'there'}!" for n in range(100)]
+    texts += [f"{copied} {n}" for n in range(50)]
+    labels = labels_of(spark, [(n, int(n % 3 == 0 or n >= 100)) for n in range(150)])
+    model = train_toxicity_model(documents_of(spark, enumerate(texts)), labels)
+    unseen = documents_of(spark, enumerate(["What a day!", copied, *(f"What a {x}!" for x in INSULTS)]))
+    assert rows_of(remove_toxic(unseen, model), "doc_id") == [(0,)]
+
+
+def test_a_fit_in_the_cluster_equals_a_collected_one(big_spark, monkeypatch):
+    # Each step is a Spark job, and any difference shows within the first few.
+    monkeypatch.setattr(noisy_or, "STEPS", 8)
+    words = ["zog"] * 20 + ["wuz. wuz zog"] * 10 + ["calm"] * 70
+    documents = documents_of(big_spark, [(n, f"{word} {n}") for n, word in enumerate(words)])
+    labels = labels_of(big_spark, [(n, int(word != "calm")) for n, word in enumerate(words)])
+    collected = train_toxicity_model(documents, labels)
+    spread = train_toxicity_model(documents, labels, max_collected_occurrences=25)
+    assert spread.cues.to_pylist() == collected.cues.to_pylist() == ["zog", "wuz"]
+    assert [*spread.weights, spread.leak] == pytest.approx([*collected.weights, collected.leak], abs=1e-9)
 
 
 def test_unseen_texts_are_all_judged_right_when_the_labels_are_true(spark, model):
