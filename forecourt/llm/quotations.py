@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.as_of import as_of_join
@@ -39,7 +39,8 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     message. Its turns count from 0 by depth of reply, then time, then id, so a reply always follows
     its parent. The parent is the earlier message whose whole text is the shallowest quote. Failing
     that, it is the one that the shallowest traceable quote matches most. A passage that several have
-    said is taken from the latest of them.
+    said is taken from the latest of them. But between messages with the same whole text, the reply's
+    nested quotes decide: its parent is the latest that has quoted them too.
 
     A message that quotes nothing traceable, or is null or empty, starts a conversation. A text of
     any length is read whole. A null time is the earliest, and equal times go by id. Of rows that
@@ -50,7 +51,7 @@ def build_conversations(messages: DataFrame) -> DataFrame:
         parsed = _one_per_id(materialize(_parsed(messages)))
         placed = materialize(
             parsed.select(*_ORDER)
-            .join(_roots(_parents(parsed)), "message_id", "left")
+            .join(_roots(_told_apart(_parents(parsed), parsed)), "message_id", "left")
             .withColumns(
                 {"conv_id": F.coalesce("root", "message_id"), "depth": F.coalesce("depth", F.lit(0))}
             )
@@ -89,7 +90,7 @@ def _one_per_id(parsed: DataFrame) -> DataFrame:
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
-    """The `parent_id` of each message whose quotes can be traced.
+    """The `parent_id` of each message whose quotes can be traced, and the `parent_level` that quotes it.
 
     Most replies quote all of their parent, which one hash settles. Only the others are traced by
     every sentence of every level.
@@ -105,11 +106,12 @@ def _parents(parsed: DataFrame) -> DataFrame:
 
 def _parents_by_whole_quote(parsed: DataFrame) -> DataFrame:
     """For each message with a quote, the one whose whole text is its shallowest quote, or null."""
-    own = F.filter("wholes", lambda whole: whole.level == 0)
     shallowest = F.slice(F.filter("wholes", lambda whole: whole.level > 0), 1, 1)
-    quotes = parsed.select(*_ORDER, F.explode(shallowest["hash"]).alias("hash"))
-    sources = _with_sources(quotes, parsed.select(*_ORDER, F.explode(own["hash"]).alias("hash")))
-    return sources.select("message_id", F.col("source.message_id").alias("parent_id"))
+    quotes = parsed.select(*_ORDER, F.inline(shallowest)).drop("chars")
+    sources = _with_sources(quotes, parsed.select(*_ORDER, _own_hash().alias("hash")))
+    return sources.select(
+        "message_id", F.col("source.message_id").alias("parent_id"), F.col("level").alias("parent_level")
+    )
 
 
 def _parents_by_passages(replies: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -123,15 +125,55 @@ def _parents_by_passages(replies: DataFrame, parsed: DataFrame) -> DataFrame:
         .agg(F.sum("chars").alias("chars"), F.bool_or("is_whole").alias("is_whole"))
         .where(F.col("is_whole") | (F.col("chars") >= MIN_MATCHED_CHARS))
     )
-    best = F.max_by("source.message_id", F.struct(-F.col("level"), "chars", "source"))
-    return sources.groupBy("message_id").agg(best.alias("parent_id"))
+    parent = F.struct(F.col("source.message_id").alias("parent_id"), F.col("level").alias("parent_level"))
+    best = F.max_by(parent, F.struct(-F.col("level"), "chars", "source"))
+    return sources.groupBy("message_id").agg(best.alias("best")).select("message_id", "best.*")
+
+
+def _told_apart(links: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Each `message_id` and `parent_id`, where nested quotes choose between parents with equal text.
+
+    Each nested passage points to the latest such parent that quotes it at the matching level. The
+    true parent quotes them all, so it is no later than the earliest of those, which is taken.
+    """
+    hashed = parsed.drop("role", "text")
+    worded = hashed.withColumn("said", _own_hash())
+    shared = materialize(worded.groupBy("said").count().where(F.col("count") > 1).drop("count"))
+    if shared.isEmpty():
+        return links.drop("parent_level")
+    rivals = materialize(lookup(worded, shared, ["said"], "left_semi"))
+    doubtful = lookup(links, rivals.select(F.col("message_id").alias("parent_id"), "said"), ["parent_id"])
+    replies = lookup(hashed, materialize(doubtful), ["message_id"])
+
+    def quoted_below(messages: DataFrame) -> DataFrame:
+        depth = F.col("level") - F.col("parent_level")
+        passages = _passages(messages, "said", "parent_level").where(depth > 0)
+        return passages.select(*_ORDER, F.xxhash64("said", depth, "hash").alias("hash"), "chars", "is_whole")
+
+    nested = materialize(quoted_below(replies))
+    if nested.isEmpty():
+        return links.drop("parent_level")
+    chosen = (
+        _with_sources(nested, quoted_below(rivals.withColumn("parent_level", F.lit(0))))
+        .where(F.isnotnull("source"))
+        .groupBy("message_id")
+        .agg(F.min("source").alias("source"), F.sum("chars").alias("chars"), F.max("is_whole").alias("whole"))
+        .where(F.col("whole") | (F.col("chars") >= MIN_MATCHED_CHARS))
+    )
+    parent = F.coalesce("source.message_id", "parent_id").alias("parent_id")
+    return materialize(links.join(chosen, "message_id", "left").select("message_id", parent))
+
+
+def _own_hash() -> Column:
+    """The hash of a message's own text. A message without one gives no row."""
+    return F.explode(F.filter("wholes", lambda whole: whole.level == 0)["hash"])
 
 
-def _passages(parsed: DataFrame) -> DataFrame:
+def _passages(parsed: DataFrame, *kept: str) -> DataFrame:
     listed = parsed.select(
-        *_ORDER, F.size("wholes").alias("levels"), F.posexplode(F.concat("wholes", "sentences"))
+        *_ORDER, *kept, F.size("wholes").alias("levels"), F.posexplode(F.concat("wholes", "sentences"))
     )
-    return listed.select(*_ORDER, "col.*", (F.col("pos") < F.col("levels")).alias("is_whole"))
+    return listed.select(*_ORDER, *kept, "col.*", (F.col("pos") < F.col("levels")).alias("is_whole"))
 
 
 def _with_sources(quotes: DataFrame, originals: DataFrame) -> DataFrame:

@@ -99,3 +99,13 @@ def test_trimmed_quotes_are_traced_past_a_signature_that_all_share(big_spark):
         rows.append((n, n, "user", f"{quoted(quote)}\n{own[n]}"))
     got = build_conversations(messages_of(big_spark, rows + [rows[7]] * 150))
     assert sorted(rows_of(got, "message_id", "parent_id", "text")) == list(zip(range(300), parents, own))
+
+
+def test_the_nested_quote_decides_between_parents_with_equal_text(spark):
+    own = f"{ANSWER} Ask at the pier."
+    first, second = (f"{quoted(question)}\n{own}" for question in (ASKED, "Which ferry takes bicycles?"))
+    trimmed = f"{quoted(ASKED.partition(' I have')[0])}\n{ANSWER}"
+    replies = [first, second, trimmed, own, f"> Something that nobody here has ever said.\n{own}"]
+    texts = [ASKED, "Which ferry takes bicycles?", first, second, *map(quoted, replies)]
+    got = build_conversations(messages_of(spark, [(n, n, "user", text) for n, text in enumerate(texts)]))
+    assert dict(rows_of(got, "message_id", "parent_id")) == dict(enumerate([None, None, 0, 1, 2, 3, 2, 3, 3]))
