@@ -41,7 +41,6 @@ MIN_OWN_SYMBOL_COUNT = 5
 SEGMENT_TOKENS = 256
 
 _END_SYMBOL = WORD_CLASSES
-_SYMBOL = np.dtype("<u2")
 
 
 @dataclass(frozen=True)
@@ -50,15 +49,20 @@ class Vocabulary:
 
     words: pa.Array
     counts: np.ndarray
+    max_own_symbols: int
 
     @property
     def own_symbols(self) -> int:
-        return min(np.count_nonzero(self.counts >= MIN_OWN_SYMBOL_COUNT), MAX_OWN_SYMBOLS)
+        return min(np.count_nonzero(self.counts >= MIN_OWN_SYMBOL_COUNT), self.max_own_symbols)
 
     @property
     def symbol_count(self) -> int:
         return _END_SYMBOL + 1 + self.own_symbols
 
+    @property
+    def symbol_type(self) -> np.dtype:
+        return np.dtype("<u2" if self.symbol_count <= 1 << 16 else "<u4")
+
     def symbols(self, words: pa.Array) -> np.ndarray:
         """Each word's own symbol, or else its class."""
         symbols = positions_in(words, self.words[: self.own_symbols]) + (_END_SYMBOL + 1)
@@ -82,20 +86,30 @@ class LanguageModel:
 
 
 def train_language_model(
-    documents: DataFrame, states: int = 8, passes: int = 6, max_vocabulary: int = 1 << 18
+    documents: DataFrame,
+    states: int = 8,
+    passes: int = 6,
+    max_vocabulary: int = 1 << 18,
+    max_own_symbols: int = MAX_OWN_SYMBOLS,
+    segment_tokens: int = SEGMENT_TOKENS,
 ) -> LanguageModel:
     """Count the words of every `text`, and train the states in `passes` Baum-Welch passes over all.
 
     At most `max_vocabulary` counts are sent to the tasks and the others are joined, which changes
-    no score while it is above `MAX_OWN_SYMBOLS`. Repeated rows count each time. Without any rows,
+    no score while it is above `max_own_symbols`. Repeated rows count each time. Without any rows,
     all classes are equally likely.
+
+    Up to `max_own_symbols` words of that vocabulary are symbols by themselves, which sets the size of
+    the matrices. Texts are worked on in pieces of `segment_tokens`, which affects only the speed.
     """
     context = documents.sparkSession.sparkContext
     texts = documents.select("text")
     partial_counts = map_portions(texts, _count_words, "word string, count long", 2 * PORTION_BYTES)
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    vocabulary, rare_words = _split_by_count(counts.where(F.col("word") != END_TOKEN), max_vocabulary)
-    shared = context.broadcast(vocabulary)
+    vocabulary, rare_words = _split_by_count(
+        counts.where(F.col("word") != END_TOKEN), max_vocabulary, max_own_symbols
+    )
+    shared, symbol_type = context.broadcast(vocabulary), vocabulary.symbol_type
 
     def symbol_totals(batches: Batches) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -105,14 +119,15 @@ def train_language_model(
     def encode(portion: pa.RecordBatch) -> Iterator[Columns]:
         words, offsets = split_words(portion["text"])
         symbols, offsets = _with_ends(shared.value.symbols(words), offsets)
-        yield [texts_from(symbols.astype(_SYMBOL), offsets * _SYMBOL.itemsize)]
+        yield [texts_from(symbols.astype(symbol_type), offsets * symbol_type.itemsize)]
 
     tokens, types = sum_matrices(counts, symbol_totals, (vocabulary.symbol_count, 2)).T
     frequencies = (tokens + 1) / (tokens + 1).sum()
     sequences = materialize(map_portions(texts, encode, "symbols binary"))
     chain = HiddenMarkovModel.initial(frequencies, states)
     for _ in range(passes):
-        chain = HiddenMarkovModel.from_counts(_expected_counts(sequences, chain), frequencies)
+        expected = _expected_counts(sequences, chain, symbol_type, segment_tokens)
+        chain = HiddenMarkovModel.from_counts(expected, frequencies)
     return LanguageModel(vocabulary, rare_words, tokens, types, chain)
 
 
@@ -173,7 +188,7 @@ def _count_words(portion: pa.RecordBatch) -> Iterator[Columns]:
     yield [pa.array([END_TOKEN]), pa.array([len(portion)])]
 
 
-def _split_by_count(counts: DataFrame, limit: int) -> tuple[Vocabulary, DataFrame]:
+def _split_by_count(counts: DataFrame, limit: int, max_own_symbols: int) -> tuple[Vocabulary, DataFrame]:
     """At most `limit` of the most frequent words, and the rest.
 
     The line is drawn on a histogram of a few hundred bands, so the words need not be sorted.
@@ -185,7 +200,7 @@ def _split_by_count(counts: DataFrame, limit: int) -> tuple[Vocabulary, DataFram
     frequent = counts.where(band > too_rare).toArrow().sort_by(
         [("count", "descending"), ("word", "ascending")]
     )
-    vocabulary = Vocabulary(frequent["word"].combine_chunks(), frequent["count"].to_numpy())
+    vocabulary = Vocabulary(frequent["word"].combine_chunks(), frequent["count"].to_numpy(), max_own_symbols)
     return vocabulary, counts.where(band <= too_rare)
 
 
@@ -193,14 +208,16 @@ def _with_ends(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return np.insert(symbols, offsets[1:], _END_SYMBOL), offsets + np.arange(len(offsets))
 
 
-def _expected_counts(sequences: DataFrame, chain: HiddenMarkovModel) -> np.ndarray:
+def _expected_counts(
+    sequences: DataFrame, chain: HiddenMarkovModel, symbol_type: np.dtype, segment_tokens: int
+) -> np.ndarray:
     shared = sequences.sparkSession.sparkContext.broadcast(chain)
 
     def baum_welch(batches: Batches) -> Iterator[np.ndarray]:
         for portion in in_portions(batches, "symbols", PORTION_BYTES // len(shared.value.start)):
             data, offsets = bytes_of(portion["symbols"])
             yield shared.value.expected_counts(
-                data.view(_SYMBOL), offsets // _SYMBOL.itemsize, SEGMENT_TOKENS
+                data.view(symbol_type), offsets // symbol_type.itemsize, segment_tokens
             )
 
     counts = sum_matrices(sequences, baum_welch, chain.counts_shape)

@@ -22,8 +22,6 @@ class HiddenMarkovModel:
     start: np.ndarray
     transitions: np.ndarray
     emissions: np.ndarray
-    # Each state's share of all tokens, from which a sequence is taken up in its middle.
-    occupancy: np.ndarray
 
     @classmethod
     def initial(cls, frequencies: np.ndarray, states: int) -> HiddenMarkovModel:
@@ -31,16 +29,14 @@ class HiddenMarkovModel:
         bent = frequencies * np.random.default_rng(0).lognormal(size=(states, len(frequencies)))
         even = np.full(states, 1 / states)
         transitions = INITIAL_PERSISTENCE * np.eye(states) + (1 - INITIAL_PERSISTENCE) * even
-        return cls(even, transitions, _shares(bent), even)
+        return cls(even, transitions, _shares(bent))
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, frequencies: np.ndarray) -> HiddenMarkovModel:
         """The smoothed model that makes the summed `expected_counts` most likely."""
         emitted, moves, starts = counts[: len(frequencies)].T, counts[len(frequencies) : -1], counts[-1]
         prior = PRIOR_TOKENS_PER_SYMBOL * max(np.count_nonzero(emitted.any(axis=0)), 1) * frequencies
-        return cls(
-            _shares(starts + 1), _shares(moves + 0.01), _shares(emitted + prior), _shares(emitted.sum(1) + 1)
-        )
+        return cls(_shares(starts + 1), _shares(moves + 0.01), _shares(emitted + prior))
 
     @property
     def counts_shape(self) -> tuple[int, int]:
@@ -58,27 +54,69 @@ class HiddenMarkovModel:
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray, segment: int) -> np.ndarray:
         """Baum-Welch counts: a column per state, and a line per symbol, prior state and the start.
 
-        Every token counts. Sequences are cut every `segment` tokens, so that a long one is worked
-        on side by side rather than token by token.
+        Every token and move counts. Sequences are cut every `segment` tokens, so that a long one is
+        worked on side by side. The chain is carried across the cuts, so they change no count.
         """
         cuts = -(-np.diff(offsets) // segment)
         skipped = ranges(np.zeros_like(cuts), cuts) * segment
         starts = np.repeat(offsets[:-1], cuts) + skipped
-        positions, segments, steps = _by_step(
-            starts, np.minimum(np.repeat(offsets[1:], cuts) - starts, segment)
-        )
-        is_opening = skipped[segments[: steps[1]]] == 0
+        lengths = np.minimum(np.repeat(offsets[1:], cuts) - starts, segment)
+        first, beyond = self._across_cuts(symbols, starts, lengths, cuts)
+        positions, segments, steps = _by_step(starts, lengths)
+        order = segments[: steps[1]]
+        is_opening, is_continued = skipped[order] == 0, np.roll(skipped, -1)[order] > 0
 
         tokens = symbols[positions].astype(np.intp)
         transitions = self.transitions.astype(np.float32)
         emitted = self.emissions.astype(np.float32).take(tokens, axis=1)
-        first = np.where(is_opening, self.start[:, None], self.occupancy[:, None])
-        states, scales = _forward(first, transitions, emitted, steps)
-        moves = _backward(transitions, emitted, states, scales, steps)
+        states, scales = _forward(first[:, order], transitions, emitted, steps)
+
+        lasts = np.take(steps, lengths[order] - 1) + np.arange(len(order))
+        closing, beyond = states[:, lasts], beyond[:, order]
+        beyond /= (closing * (self.transitions @ beyond)).sum(axis=0)
+        future = (self.transitions @ beyond).astype(np.float32, order="C")
+        states[:, lasts] *= future
+        moves = (closing * is_continued) @ beyond.T * self.transitions
+        moves += _backward(transitions, emitted, states, scales, steps, future)
 
         emissions = [np.bincount(tokens, state, self.emissions.shape[1]) for state in states]
         return np.vstack([np.column_stack(emissions), moves, states[:, : steps[1]] @ is_opening])
 
+    def _across_cuts(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, cuts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per segment, what the rest of its sequence says, as a column over the states.
+
+        Gives the chance of its first state after all earlier tokens, and the relative chance of all
+        later tokens by the state that follows it.
+        """
+        first = np.repeat(self.start[:, None], len(starts), axis=1)
+        beyond = np.ones_like(first)
+        parts = np.flatnonzero(np.repeat(cuts > 1, cuts))
+        if not len(parts):
+            return first, beyond
+        spans = np.empty((len(starts), *self.transitions.shape))
+        spans[parts] = self._spans(symbols, starts[parts], lengths[parts])
+        ranked, _, ranks = _by_step(offsets_of(cuts)[:-1], cuts)
+        later = [ranked[start:end] for start, end in pairwise(ranks[1:])]
+        for now in later:
+            first[:, now] = _shares(np.einsum("nij,in->nj", spans[now - 1], first[:, now - 1])).T
+        for now in reversed(later):
+            beyond[:, now - 1] = _shares(np.einsum("nij,jn->ni", spans[now], beyond[:, now])).T
+        return first, beyond
+
+    def _spans(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """By segment and first state, the relative chance of its tokens and of each state after them."""
+        positions, segments, steps = _by_step(starts, lengths)
+        emitted = self.emissions.astype(np.float32).take(symbols[positions], axis=1)
+        into = self.transitions.T.astype(np.float32)
+        spans = np.repeat(np.eye(len(into), dtype=np.float32)[:, :, None], steps[1], axis=2)
+        for start, end in pairwise(steps):
+            joint = spans[:, :, : end - start] * emitted[:, None, start:end]
+            joint /= joint.sum(axis=(0, 1))
+            spans[:, :, : end - start] = (into @ joint.reshape(len(into), -1)).reshape(joint.shape)
+        return spans.T[np.argsort(segments[: steps[1]])]
+
 
 def _by_step(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Lay tokens out step by step, longest sequence first, so that each step is one slice.
@@ -108,11 +146,18 @@ def _forward(
 
 
 def _backward(
-    transitions: np.ndarray, emitted: np.ndarray, states: np.ndarray, scales: np.ndarray, steps: list[int]
+    transitions: np.ndarray,
+    emitted: np.ndarray,
+    states: np.ndarray,
+    scales: np.ndarray,
+    steps: list[int],
+    future: np.ndarray,
 ) -> np.ndarray:
-    """Condition `states` on the later tokens too, and return the expected number of each move."""
+    """Condition `states` on the later tokens too, and return the expected number of each move.
+
+    `future` weighs each sequence's last states by what follows it, and is overwritten.
+    """
     moves = np.zeros(transitions.shape)
-    future = np.ones((len(transitions), steps[1]), emitted.dtype)
     for before, start, end in zip(steps[-3::-1], steps[-2::-1], steps[::-1]):
         running = end - start
         evidence = emitted[:, start:end] * future[:, :running] / scales[start:end]

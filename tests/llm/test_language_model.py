@@ -25,7 +25,7 @@ SYMBOLS, OFFSETS = np.concatenate(SEQUENCES), offsets_of([len(s) for s in SEQUEN
 @pytest.fixture
 def chain() -> HiddenMarkovModel:
     draw = np.random.default_rng(3).dirichlet
-    return HiddenMarkovModel(draw([1] * 3), draw([1] * 3, 3), draw([1] * 4, 3), draw([1] * 3))
+    return HiddenMarkovModel(draw([1] * 3), draw([1] * 3, 3), draw([1] * 4, 3))
 
 
 def path_chances(chain, sequence) -> dict[tuple, float]:
@@ -55,6 +55,22 @@ def test_expected_counts_weigh_all_paths(chain):
     assert in_segments[-1].sum() == pytest.approx(len(SEQUENCES), abs=1e-5)
 
 
+@pytest.mark.parametrize("segment", [1, 2, 7, 256])
+def test_segments_change_no_count(chain, segment):
+    offsets = offsets_of([3, 700, 1, 256, 257, 14])
+    symbols = np.random.default_rng(5).integers(4, size=offsets[-1])
+    whole = chain.expected_counts(symbols, offsets, segment=700)
+    assert chain.expected_counts(symbols, offsets, segment) == pytest.approx(whole, rel=1e-4)
+
+
+@pytest.mark.parametrize("bound", [10, 70_000])
+def test_the_number_of_own_symbols_can_be_chosen(spark, bound):
+    documents = documents_of(spark, enumerate([" ".join(f"w{n}" for n in range(70_000))] * 5))
+    model = train_language_model(documents, 1, passes=1, max_own_symbols=bound, segment_tokens=100)
+    assert model.vocabulary.own_symbols == bound
+    assert model.chain.emissions[0, -bound:] == pytest.approx(1 / 70_001, rel=0.01)
+
+
 def base_figures(text, counts: Counter) -> tuple:
     tokens, total = [*words_of(text), ""], counts.total() + len(counts) + 1
     return len(tokens), sum(t in counts for t in tokens), sum(
