@@ -19,7 +19,7 @@ MAX_ID_RANGES, ID_CELLS = 16, 4096
 # A Bloom filter has a 64-bit word for every two keys, up to 32 MB. Beyond that it lets more through.
 KEYS_PER_FILTER_WORD, MAX_FILTER_WORDS = 2, 1 << 22
 
-_SALT = "_salt"
+_SALT, _FOUND = "_salt", "_found"
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -106,8 +106,8 @@ def _in_id_ranges(batch: DataFrame, key: str) -> Column:
     return reduce(or_, (ids.between(low, high) for low, high in zip(ends[::2], ends[1::2])))
 
 
-def _bloom_filtered(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
-    """Each key sets four bits in one word of a filter. Keep the rows whose four bits are set."""
+def _bloom_filtered(stored: DataFrame, batch_keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Each key sets four bits in one word of a filter. A row matches if its four bits are set."""
     types = dict(stored.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in batch_keys.columns))
     words = min(batch_keys.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
@@ -118,7 +118,7 @@ def _bloom_filtered(stored: DataFrame, batch_keys: DataFrame) -> DataFrame:
     )
     bloom = batch_keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = F.bitwise_not("_bits").bitwiseAND(bits) == 0
-    return stored.join(F.broadcast(bloom), (word == F.col("_word")) & is_set, "left_semi")
+    return stored.join(F.broadcast(bloom), (word == F.col("_word")) & is_set, how)
 
 
 def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -126,3 +126,53 @@ def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     known = stored.select(*keys)
     known = F.broadcast(known) if is_small(known) else narrowed_to(known, batch, keys).distinct()
     return batch.join(known, list(keys), "left_anti")
+
+
+class KeySet:
+    """Keys to look for in rows that are too many or too wide to shuffle. The answer is exact.
+
+    Few keys are broadcast. So are ids, as a bitmap of 64 to a word, while that is no larger than a
+    Bloom filter may be. Otherwise only the rows that pass such a filter are joined to the keys.
+    Keys may repeat, and a null matches nothing.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._keys, self._bitmap = keys.dropna().distinct(), None
+        if is_small(self._keys):
+            return
+        if [kind for _, kind in keys.dtypes] == ["bigint"]:
+            word, bit = self._place()
+            bitmap = materialize(keys.dropna().groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+            if bitmap.count() <= MAX_FILTER_WORDS:
+                self._bitmap = bitmap
+                return
+        self._keys = materialize(self._keys)
+
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column `name`: whether the row has one of the keys, in columns named like theirs."""
+        keys, marked = self._keys.columns, self._keys.withColumn(name, F.lit(True))
+        if self._bitmap is not None:
+            word, bit = self._place()
+            found = rows.join(F.broadcast(self._bitmap), word == F.col("_word"), "left")
+            found = found.withColumn(name, F.col("_bits").bitwiseAND(bit) != 0)
+        elif is_small(self._keys):
+            found = rows.join(F.broadcast(marked), keys, "left")
+        else:
+            possible = lookup(_bloom_filtered(rows, self._keys), marked, keys, "left")
+            ruled_out = _bloom_filtered(rows, self._keys, "left_anti")
+            found = possible.unionByName(ruled_out, allowMissingColumns=True)
+        return found.select(*rows.columns, F.col(name).eqNullSafe(True).alias(name))
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The `rows` that have one of the keys."""
+        return self.flag(rows, _FOUND).where(F.col(_FOUND)).drop(_FOUND)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The `rows` that have none of the keys."""
+        return self.flag(rows, _FOUND).where(~F.col(_FOUND)).drop(_FOUND)
+
+    def _place(self) -> tuple[Column, Column]:
+        """An id's word in the bitmap, and its bit in that word."""
+        key = F.col(self._keys.columns[0]).cast("bigint")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+        return F.shiftright(key, 6), bit

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.constraints import Problems, has_any, named
 from forecourt.operators.groups import first_per_key, stack
-from forecourt.operators.joins import absent_from, gathered_if_small, is_small, lookup
+from forecourt.operators.joins import KeySet, absent_from, gathered_if_small, is_small
 from forecourt.operators.sequences import number_rows
-from forecourt.plans.rewrite import delete_rows
+from forecourt.plans.rewrite import rewrite_files
 from forecourt.schema import RESOLVED_ROWS, SET_ASIDE, Table
 from forecourt.sources.warehouse import Warehouse
 
@@ -40,7 +40,8 @@ class Load:
         self._strict = strict
         self._lineage = lineage
         self._set_aside: list[DataFrame] = []
-        self._retried: list[DataFrame] = []
+        self._written_aside: list[DataFrame] = []
+        self._retried: list[tuple[DataFrame, Column]] = []
         self._persisted: list[DataFrame] = []
 
     def persist(self, rows: DataFrame) -> DataFrame:
@@ -59,8 +60,7 @@ class Load:
         the row aside just as before, its entry moves to `RESOLVED_ROWS`.
         """
         if self.warehouse.has(SET_ASIDE):
-            entries = set_aside_entries(self.warehouse, table).withColumn("key", key)
-            self._retried.append(lookup(entries, offered.toDF("key"), ["key"], "left_semi").drop("key"))
+            self._retried.append((offered.toDF("key"), F.when(F.col("table_name") == table.name, key)))
 
     def screen(self, table: Table, checked: DataFrame, has_copies: bool = False) -> DataFrame:
         """Return the rows without a `refusal`, and set the others aside as meant for `table`."""
@@ -81,7 +81,8 @@ class Load:
         rows = self.stamp(self._with_spread_ids(table, checked)).withColumn("outcome", outcome)
         written = self._store(table, rows, keep, {"outcome": "stored", **dict.fromkeys(partition_by, "*")})
         self._note_ids(table, written)
-        self._set_aside.append(_refused(table, written.where("outcome = 'set_aside'")))
+        refused = _refused(table, written.where("outcome = 'set_aside'"))
+        (self._set_aside if is_small(written) else self._written_aside).append(refused)
         return written.where("outcome = 'stored'").drop("refusal", "outcome")
 
     def insert_if_absent(self, table: Table, rows: DataFrame, *order: str) -> DataFrame:
@@ -162,23 +163,33 @@ class Load:
 
     def _store_set_aside(self) -> None:
         """One write for the whole load. A row that was set aside before is not kept twice."""
-        if not self._set_aside:
+        # A few rows from each of many tasks would make as many tiny files. Rows that are read back
+        # from files need no shuffle against that, since the scan packs those by size.
+        scattered = [stack(self._set_aside).hint("rebalance")] if self._set_aside else []
+        if not scattered and not self._written_aside:
             return
-        fingerprint = F.unhex(F.md5(F.concat_ws("\n", "table_name", "reason", "record")))
-        rows = stack(self._set_aside).withColumn("fingerprint", fingerprint)
+        rows = stack([*scattered, *self._written_aside])
         if self._retried:
-            self._resolve(absent_from(stack(self._retried), rows, SET_ASIDE.natural_key))
+            repeated = KeySet(rows.select(*SET_ASIDE.natural_key))
+            for offered, key in self._retried:
+                self._resolve(KeySet(offered), key, repeated)
         if self.warehouse.has(SET_ASIDE):
             rows = absent_from(rows, self.warehouse.read(SET_ASIDE), SET_ASIDE.natural_key)
-        # A few rows from each of many tasks would otherwise make as many tiny files.
-        self.warehouse.append(SET_ASIDE, self.stamp(rows).hint("rebalance"))
+        self.warehouse.append(SET_ASIDE, self.stamp(rows))
 
-    def _resolve(self, entries: DataFrame) -> None:
-        if self.persist(entries).count():
-            resolved = self.warehouse.append(
-                RESOLVED_ROWS, self.stamp(entries, "resolved_at").hint("rebalance")
-            )
-            delete_rows(self.warehouse, SET_ASIDE, resolved.select(*SET_ASIDE.natural_key))
+    def _resolve(self, offered: KeySet, key: Column, repeated: KeySet) -> None:
+        """Move the entries whose `key` was `offered` to `RESOLVED_ROWS`, except the `repeated` ones."""
+
+        def sifted(entries: DataFrame, resolved: bool = True) -> DataFrame:
+            flagged = offered.flag(repeated.flag(entries, "repeated").withColumn("key", key), "offered")
+            is_resolved = F.col("offered") & ~F.col("repeated")
+            return flagged.where(is_resolved if resolved else ~is_resolved).select(*entries.columns)
+
+        def move(entries: DataFrame) -> DataFrame:
+            self.warehouse.append(RESOLVED_ROWS, self.stamp(sifted(entries), "resolved_at"))
+            return sifted(entries, resolved=False)
+
+        rewrite_files(self.warehouse, SET_ASIDE, sifted, move)
 
     def _release(self) -> None:
         for rows in reversed(self._persisted):
@@ -235,7 +246,8 @@ def _per_load(constant: Column) -> Column:
 
 
 def _refused(table: Table, checked: DataFrame) -> DataFrame:
-    return checked.where(F.isnotnull("refusal")).select("refusal.*", F.lit(table.name).alias("table_name"))
+    rows = checked.where(F.isnotnull("refusal")).select("refusal.*", F.lit(table.name).alias("table_name"))
+    return rows.withColumn("fingerprint", F.unhex(F.md5(F.concat_ws("\n", "table_name", "reason", "record"))))
 
 
 def set_aside_entries(warehouse: Warehouse, table: Table) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import absent_from, lookup, with_known_size
+from forecourt.operators.joins import KeySet, absent_from, with_known_size
 from forecourt.plans.facts import FACT_LOAD_TABLES, add_facts
 from forecourt.plans.load import Load, begin_load, read_set_aside
 from forecourt.plans.normalize import BUYER_COLUMNS, CAR_COLUMNS, DEAL_COLUMNS, add_dimensions
@@ -25,7 +25,7 @@ def retry_unmatched(load: Load) -> DataFrame:
     unmatched = read_set_aside(warehouse, FACTS, RAW_SALES).where(F.col("status") == "unmatched")
     ids = with_known_size(unmatched.select("id").distinct())
     waiting = absent_from(ids, warehouse.read(FACTS.with_lineage), ["id"])
-    sales = materialize(lookup(warehouse.read(RAW_SALES), waiting, ["id"], "left_semi").hint("rebalance"))
+    sales = materialize(KeySet(waiting).matching(warehouse.read(RAW_SALES)))
     add_dimensions(load, sales)
     return add_facts(load, sales)
 

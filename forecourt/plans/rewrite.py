@@ -17,12 +17,26 @@ def rewrite_rows(
     warehouse: Warehouse, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Pass the files that hold a row with one of `keys` through `change`; leave the rest in place."""
+
+    def with_keys(rows: DataFrame) -> DataFrame:
+        located = rows.select(*keys.columns, "file")
+        return lookup(narrowed_to(located, keys, keys.columns), keys, keys.columns, "left_semi")
+
+    rewrite_files(warehouse, table, with_keys, change)
+
+
+def rewrite_files(
+    warehouse: Warehouse,
+    table: Table,
+    pick: Callable[[DataFrame], DataFrame],
+    change: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Pass the files that hold a row which the filter `pick` keeps through `change`."""
     entries = warehouse.folders(table)
     if not entries:
         return
     stored = warehouse.read(table)
-    located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("file"))
-    holding = lookup(narrowed_to(located, keys, keys.columns), keys, keys.columns, "left_semi")
+    holding = pick(stored.select(*stored.columns, F.col("_metadata.file_path").alias("file")))
     # At most one row per file, all of which Spark lists for any scan of the table.
     uris = [row.file for row in holding.select("file").distinct().collect()]
     if not uris:

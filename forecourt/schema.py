@@ -11,6 +11,9 @@ from dataclasses import dataclass, replace
 PRICE_RULE = "price > 0 AND price < 10000000"
 DISCOUNT_RULE = "discount >= 0 AND discount <= 100"
 
+# For writes that hold refused rows as JSON, which Spark's default codec packs poorly.
+_RECORD_CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -33,6 +36,7 @@ class Table:
     `sql_name` is the qualified name under which SQL users find it. The `lineage` columns say
     where a row came from, if that is known; they are stored too, but read only on request.
     Files are written in order of the column `sorted_by`, so that a search by it can skip most.
+    `compression` names a Parquet codec to use in place of the session's.
     """
 
     name: str
@@ -41,6 +45,7 @@ class Table:
     sql_name: str | None = None
     lineage: tuple[Field, ...] = ()
     sorted_by: str | None = None
+    compression: str | None = None
 
     @property
     def aliases(self) -> Table:
@@ -203,6 +208,7 @@ FACTS = Table(
     ),
     sql_name="car_shop.sales",
     lineage=(Field("id", "bigint", required=False), *_ARRIVAL),
+    compression=_RECORD_CODEC,
 )
 
 DIMENSIONS = (COUNTRIES, BRANDS, MODELS, COLORS, CUSTOMERS)
@@ -224,7 +230,10 @@ SET_ASIDE = Table(
         _CREATED_AT,
     ),
     natural_key=("fingerprint",),
+    compression=_RECORD_CODEC,
 )
 
 # Entries that were set aside until a later load stored their row, or found another fault in it.
-RESOLVED_ROWS = Table("resolved_rows", (*SET_ASIDE.fields, Field("resolved_at", "timestamp_ntz")))
+RESOLVED_ROWS = Table(
+    "resolved_rows", (*SET_ASIDE.fields, Field("resolved_at", "timestamp_ntz")), compression=_RECORD_CODEC
+)

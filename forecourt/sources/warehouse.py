@@ -137,7 +137,8 @@ class Warehouse:
         folder = f"{self.root}/{table.name}/{self._manifest.version + 1:08}-{uuid.uuid4().hex[:12]}"
         # The manifest is what marks a write as finished.
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(folder, partitionBy=list(partitions) if partitions else None)
+        subfolders = list(partitions) if partitions else None
+        writer.parquet(folder, partitionBy=subfolders, compression=table.compression)
         log.info("wrote %s", folder)
         pattern = "/".join(f"{name}={value}" for name, value in (partitions or {}).items())
         written = self.files.matches(f"{folder}/{pattern}") if pattern else [folder]
