@@ -18,6 +18,7 @@ from forecourt.learning import DEFAULT_CUTOFF
 from forecourt.operators.groups import stack
 from forecourt.operators.joins import lookup
 from forecourt.operators.sequences import number_rows
+from forecourt.operators.skew import task_count
 from forecourt.schema import FACTS, MODELS
 from forecourt.scratch import materialize
 from forecourt.snowflake import join_dimensions
@@ -58,9 +59,11 @@ def recommend(facts: DataFrame, models: DataFrame, cutoff: date, places: int) ->
             owned.withColumn("is_owned", F.lit(True)),
         ]
     )
+    # An owned model brings its own row, and at most `places` + 1 leaders of either ranking.
+    tasks = task_count(facts.sparkSession, owned.count() * (2 * places + 3))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "model_id")
     return (
-        candidates.repartition("customer_id")
+        candidates.repartition(tasks, "customer_id")
         .groupBy("customer_id", "model_id")
         .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
         .where(F.isnull("is_owned"))

@@ -13,13 +13,17 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Groups below this many rows are never worth splitting.
 MIN_SLICE_ROWS_SETTING = "spark.forecourt.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 25_000
 
+# About how many rows one task groups or sorts, in steps that size their own tasks.
+TASK_ROWS_SETTING = "spark.forecourt.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
+
 SLICES_PER_PARTITION = 4
 SAMPLE_ROWS_PER_SLICE = 16
 # Bounds the collected sample at half a million short tuples, whatever the size of the input.
@@ -106,6 +110,16 @@ def slice_groups(
     return Slicing(keys, order, position, cuts)
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should share the grouping or sorting of `row_count` rows.
+
+    Spark sizes tasks by compressed bytes, which says little about their memory where rows are
+    narrow or are yet to be multiplied. Work for more than one task is spread over all cores.
+    """
+    tasks = row_count // int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))) + 1
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else 1
+
+
 def array_literal(values: Sequence, element_type: str) -> Column:
     """A constant array, sent to the JVM as one text rather than element by element."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

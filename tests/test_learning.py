@@ -21,8 +21,10 @@ from forecourt.learning import (
     repeat_purchases,
     segments,
 )
+from forecourt.operators.skew import TASK_ROWS_SETTING
 from forecourt.schema import BRANDS, FACTS, MODELS, RAW_SALES
 from tests.awkward_tables import awkward_tables
+from tests.metrics import measured
 from tests.support import columns_frame, frame, rows_of, run_sql, sale, write_tables
 
 EARLIER = "sale_date < '2023-01-01'"
@@ -181,6 +183,17 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, medium_dir):
     assert hits(recommended(spark, medium_dir)) > hits(baseline)
 
 
+def test_candidates_are_ranked_in_tasks_of_bounded_size(spark):
+    session, customers = spark.newSession(), 3000
+    session.conf.set(TASK_ROWS_SETTING, customers)
+    facts = frame(session, FACTS, [(n, n, n % 30, 1, 100, "2022-01-15", 0, None) for n in range(customers)])
+    models = frame(session, MODELS, [(n, n % 3, f"M{n}", None, None) for n in range(30)])
+    with measured(session) as tasks:
+        found = rows_of(recommendations.recommend(facts, models, recommendations.DEFAULT_CUTOFF, 5))
+    assert sorted(row[:2] for row in found) == [(n, place) for n in range(customers) for place in range(1, 6)]
+    assert max(tasks.rows_received) < 2 * customers
+
+
 def test_scoring_only_the_leaders_equals_scoring_every_model(spark, monkeypatch):
     rng = Random(8)
     owned = {customer: set(rng.sample(range(30), rng.randint(1, 4))) for customer in range(60)}
