@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.cars import with_car_parts
 from forecourt.operators.constraints import Problems, broken_rules, cut_to_length, has_any
 from forecourt.operators.groups import stack
+from forecourt.operators.joins import gathered_if_small
 from forecourt.plans.landing import complete_lines
 from forecourt.plans.load import Load, begin_load, record_of, refusal
 from forecourt.schema import (
@@ -99,7 +100,8 @@ def named_models(load: Load, sales: DataFrame, order: Sequence[str]) -> DataFram
 
 def add_named_models(load: Load, named: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rest of `add_models`."""
-    cars = with_id_of(named, BRANDS, load.warehouse.read(BRANDS), "brand")
+    # Gathered only after the join, one task would set that up anew for every shuffle partition.
+    cars = with_id_of(gathered_if_small(named), BRANDS, load.warehouse.read(BRANDS), "brand")
     return _insert(load, MODELS, cars.where(F.isnotnull("brand_id")), order)
 
 
