@@ -14,6 +14,7 @@ PARTITIONS = 40
 # Each job with the number of rows that it returns.
 LOADS = {
     "load_warehouse_increment": 1,
+    "backfill_unmatched_sales": 1,
 }
 
 
