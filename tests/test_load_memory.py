@@ -15,6 +15,7 @@ PARTITIONS = 40
 LOADS = {
     "load_warehouse_increment": 1,
     "backfill_unmatched_sales": 1,
+    "normalize_warehouse": 1,
 }
 
 
