@@ -16,6 +16,7 @@ LOADS = {
     "load_warehouse_increment": 1,
     "backfill_unmatched_sales": 1,
     "normalize_warehouse": 1,
+    "run_warehouse_reporting": 13,
 }
 
 
