@@ -17,6 +17,7 @@ LOADS = {
     "backfill_unmatched_sales": 1,
     "normalize_warehouse": 1,
     "run_warehouse_reporting": 13,
+    "verify_normalization": 1,
 }
 
 
