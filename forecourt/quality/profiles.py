@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.cars import with_car_parts
-from forecourt.operators.skew import array_literal
+from forecourt.operators.groups import stack
+from forecourt.operators.skew import array_literal, slice_groups, task_count
 from forecourt.schema import RAW_SALES
 from forecourt.sources.warehouse import read_table
 
@@ -23,6 +25,9 @@ DESCRIPTIVE_ATTRIBUTES = (
     "brand_origin",
 )
 
+# With more values than this, a column's pairs hardly repeat within one task's share of the rows.
+MANY_VALUES = 10_000
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct values, rows of the commonest value, and longest text."""
@@ -50,7 +55,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def measure_dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Test each pair of columns in both directions, in one scan. Null is a value like any other.
+    """Test each pair of columns in both directions. Null is a value like any other.
 
     Besides `determinant` and `dependent`, each row has:
 
@@ -60,18 +65,12 @@ def measure_dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> D
     - `agreement`: the chance that two rows of a repeated value agree. Each value weighs the
       same, so that one fleet buyer does not decide the matter.
     """
-    columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    distinct = rows.groupBy(*(F.col(name).cast("string").alias(name) for name in columns)).count()
-    both = ", ".join(f"{2 * n}, `{a}`, `{b}`" for n, (a, b) in enumerate(pairs))
-    cells = (
-        distinct.selectExpr(f"stack({len(pairs)}, {both}) AS (pair, a, b)", "count")
-        .groupBy("pair", "a", "b")
-        .agg(F.sum("count").alias("count"))
-    )
+    directions = [direction for a, b in pairs for direction in ((a, b), (b, a))]
+    cells = stack(_count_cells(rows, directions))
 
     count, size = F.col("count"), F.col("size")
     groups = (
-        cells.selectExpr("stack(2, pair, a, pair + 1, b) AS (number, value)", "count")
+        cells.selectExpr("stack(2, pair, a, pair ^ 1, b) AS (number, value)", "count")
         .groupBy("number", "value")
         .agg(
             F.sum(count).alias("size"),
@@ -86,7 +85,6 @@ def measure_dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> D
         F.avg(F.try_divide("agreeing", size * (size - 1.0))).alias("agreement"),
     )
 
-    directions = [direction for a, b in pairs for direction in ((a, b), (b, a))]
     names = F.get(array_literal(directions, "array<string>"), "number")
     measures = tests.columns[1:]
     return _with_every_number(tests, len(directions), measures).select(
@@ -94,6 +92,59 @@ def measure_dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> D
     )
 
 
+def _count_cells(rows: DataFrame, directions: Sequence[tuple[str, str]]) -> Iterator[DataFrame]:
+    """The exact `count` of each two values `a` and `b`, in parts that share no cell.
+
+    `directions` has each pair of columns and then its reverse. `pair` is the number of the one that
+    starts with the finer column. Estimates decide only which part counts a cell.
+    """
+    columns = list(dict.fromkeys(name for name, _ in directions))
+    texts = rows.select(*(F.col(name).cast("string").alias(name) for name in columns))
+    row_count, *estimates = texts.agg(F.count("*"), *map(F.approx_count_distinct, columns)).first()
+    values = dict(zip(columns, estimates))
+
+    coarse, by_fine_column = {}, defaultdict(dict)
+    for n, (a, b) in enumerate(directions[::2]):
+        number = 2 * n + (values[a] < values[b])
+        finer = directions[number][0]
+        (by_fine_column[finer] if values[finer] > MANY_VALUES else coarse)[number] = directions[number]
+
+    if coarse:
+        yield _cells_of_common_values(texts, coarse)
+    for column, pairs in by_fine_column.items():
+        rare, slicing = texts, slice_groups(texts.select(column), [column], row_count=row_count)
+        if slicing.cuts:
+            rare = texts.where(~slicing.is_hot())
+            yield _cells_of_common_values(texts.where(slicing.is_hot()), pairs)
+        yield _cells_of_rare_values(rare, column, pairs, row_count)
+
+
+def _cells_of_common_values(texts: DataFrame, pairs: Mapping[int, tuple[str, str]]) -> DataFrame:
+    """Equal cells are combined on the map side, and the cells of one value spread over all tasks."""
+    columns = dict.fromkeys(name for pair in pairs.values() for name in pair)
+    both = ", ".join(f"{number}, `{a}`, `{b}`" for number, (a, b) in pairs.items())
+    return (
+        texts.groupBy(*columns)
+        .count()
+        .selectExpr(f"stack({len(pairs)}, {both}) AS (pair, a, b)", "count")
+        .groupBy("pair", "a", "b")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def _cells_of_rare_values(
+    texts: DataFrame, column: str, pairs: Mapping[int, tuple[str, str]], row_count: int
+) -> DataFrame:
+    """Each row is shuffled once, by `column`, and all its pairs are counted where it arrives."""
+    others = ", ".join(f"{number}, `{other}`" for number, (_, other) in pairs.items())
+    return (
+        texts.repartition(task_count(texts.sparkSession, row_count * len(pairs)), column)
+        .selectExpr(f"`{column}` AS a", f"stack({len(pairs)}, {others}) AS (pair, b)")
+        .groupBy("pair", "a", "b")
+        .count()
+    )
+
+
 def _with_every_number(results: DataFrame, total: int, zeros: Sequence[str]) -> DataFrame:
     """A row for each `number` below `total`, even where empty input gave no result."""
     numbers = results.sparkSession.range(total, numPartitions=1)
