@@ -13,6 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.skew import task_count
 from forecourt.quality.profiles import measure_dependencies, sale_attributes
 from forecourt.schema import RAW_SALES, Field, Table
 from forecourt.sources.literals import literal_rows
@@ -82,6 +83,9 @@ def _screen_columns(rows: DataFrame) -> dict[str, Row]:
     share. It takes a single counter per group, so no pair of columns has to be grouped.
     """
     columns = rows.columns
+    # A task keeps counters for every value that it meets, many times the size of its input files.
+    if (tasks := task_count(rows.sparkSession, rows.count() * len(columns))) > 1:
+        rows = rows.repartition(tasks, F.xxhash64(F.spark_partition_id(), *columns))
     values = F.posexplode(F.array(*(F.col(name).cast("string") for name in columns)))
     bits = F.array(*(F.xxhash64(name) < 0 for name in columns))
     ones = F.array(*(F.count_if(F.col("bits")[n]) for n in range(len(columns))))

@@ -7,10 +7,12 @@ from random import Random
 
 import pytest
 
+from forecourt.operators.skew import TASK_ROWS_SETTING
 from forecourt.quality.identity import match_buyers
 from forecourt.quality.schema_proposal import propose_normalized_schema, propose_schema
 from forecourt.schema import CUSTOMERS, RAW_SALES
 from forecourt.sources.warehouse import read_table
+from tests.metrics import measured
 from tests.support import columns_frame, frame, rows_of, run_sql, sale
 
 # Made-up people and phones, with deliberate misspellings.
@@ -105,3 +107,15 @@ def test_the_flat_sales_split_into_brands_models_and_customers(spark, large_dir)
             *["color", "price", "date", "discount"],
         },
     }
+
+
+def test_no_task_counts_all_the_values_of_a_large_input_partition(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, 3000)
+    tickets = session.range(20_000, numPartitions=1)
+    rows = tickets.selectExpr("id AS ticket", "id % 60 AS town", "id % 60 div 3 AS county")
+    with measured(session) as tasks:
+        proposal = layout(propose_schema(rows))
+    assert proposal == {"dim_town": {"*town", "county"}, "facts": {"*ticket", "town>dim_town"}}
+    # Only the scan, which groups nothing, may send more.
+    assert max(sent for sent, held in zip(tasks.rows_sent, tasks.peak_memory) if held) <= 3000
