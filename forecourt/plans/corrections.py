@@ -125,8 +125,15 @@ def upsert_sale_corrections(spark: SparkSession, data_dir: str, output_dir: str
     with begin_load(warehouse) as load:
         changes = merge_corrections(load, read_table(spark, data_dir, SALE_FEED))
     outcome = F.when(F.isnull("replaced"), "inserted").otherwise("updated")
-    outcomes = changes.select("id", outcome.alias("outcome"))
-    return warehouse.read(RAW_SALES).join(outcomes, "id", "left").fillna({"outcome": "unchanged"})
+    # Any changes are the table's last folder, so no join is needed to tell them from the rest.
+    folders = warehouse.folders(RAW_SALES)
+    unchanged = warehouse.read(RAW_SALES, folders if changes.isEmpty() else folders[:-1])
+    return stack(
+        [
+            unchanged.withColumn("outcome", F.lit("unchanged")),
+            changes.select(*RAW_SALES.columns, outcome.alias("outcome")),
+        ]
+    )
 
 
 def refresh_brand_year_summary(

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import lookup, narrowed_to
+from forecourt.operators.joins import KeySet, lookup, narrowed_to
 from forecourt.schema import Table
 from forecourt.sources.warehouse import Warehouse
 
@@ -54,7 +54,8 @@ def rewrite_files(
 
 def delete_rows(warehouse: Warehouse, table: Table, keys: DataFrame) -> None:
     """Remove the rows that have one of `keys`."""
-    rewrite_rows(warehouse, table, keys, lambda rows: lookup(rows, keys, keys.columns, "left_anti"))
+    deleted = KeySet(keys)
+    rewrite_files(warehouse, table, deleted.matching, deleted.others)
 
 
 def repoint_rows(warehouse: Warehouse, table: Table, moves: DataFrame, old: str, new: str) -> None:

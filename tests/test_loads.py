@@ -47,6 +47,7 @@ from forecourt.schema import (
 )
 from forecourt.sources.catalog import Catalog
 from forecourt.sources.warehouse import Warehouse, read_table, working_copy
+from tests.metrics import BALLAST_BYTES, ballast, measured
 from tests.support import (
     assert_same_rows,
     columns_frame,
@@ -479,6 +480,17 @@ def test_one_correction_rewrites_one_of_twenty_files(spark, tmp_path, out):
     assert_same_rows(spark.table("twenty_raw_data.sales"), expected)
 
 
+def test_a_correction_shuffles_the_other_sales_only_to_write_them_in_order(big_spark, tmp_path, out):
+    sales = [sale(n, brand_origin=ballast(n)) for n in range(300)]
+    feed = [line(1, sale(7, price="1")), line(2, sale(300)), line(3, sales[8])]
+    source = write_tables(tmp_path / "source", {RAW_SALES: sales, SALE_FEED: feed})
+    for changed in ({7: "updated", 300: "inserted"}, {}):
+        with measured(big_spark) as tasks:
+            merged = rows_of(corrections.upsert_sale_corrections(big_spark, source, out), "id", "outcome")
+        assert sorted(merged) == [(n, changed.get(n, "unchanged")) for n in range(301)]
+        assert sum(tasks.bytes_sent) < 1.5 * len(sales) * BALLAST_BYTES
+
+
 def test_rebuilding_a_year_touches_no_other_years_folder(spark, awkward_dir, out):
     first = facts.rewrite_sales_year(spark, awkward_dir, out)
     folders = set(Warehouse(spark, out).folders(FACTS))
