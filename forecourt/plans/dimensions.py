@@ -100,9 +100,9 @@ def named_models(load: Load, sales: DataFrame, order: Sequence[str]) -> DataFram
 
 def add_named_models(load: Load, named: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rest of `add_models`."""
-    # Gathered only after the join, one task would set that up anew for every shuffle partition.
+    # Gather before the join or not at all: after it, without the refused sales, many rows look like few.
     cars = with_id_of(gathered_if_small(named), BRANDS, load.warehouse.read(BRANDS), "brand")
-    return _insert(load, MODELS, cars.where(F.isnotnull("brand_id")), order)
+    return _insert(load, MODELS, cars.where(F.isnotnull("brand_id")), order, gather=False)
 
 
 def _with_country_id(load: Load, entries: DataFrame) -> DataFrame:
@@ -133,11 +133,13 @@ def _add_entries(
     return _insert(load, table, resolved.select("*", problems), ["entry_no"])
 
 
-def _insert(load: Load, table: Table, checked: DataFrame, order: Sequence[str]) -> DataFrame:
+def _insert(
+    load: Load, table: Table, checked: DataFrame, order: Sequence[str], gather: bool = True
+) -> DataFrame:
     """Set the refused rows aside, and insert the new ones among the rest."""
     fields = _given_fields(table)
     valid = load.screen(table, checked).select(*(field.name for field in fields), *order)
-    return load.insert_if_absent(table, cut_to_length(valid, fields), *order)
+    return load.insert_if_absent(table, cut_to_length(valid, fields), *order, gather=gather)
 
 
 def seed_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

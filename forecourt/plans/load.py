@@ -85,10 +85,14 @@ class Load:
         (self._set_aside if is_small(written) else self._written_aside).append(refused)
         return written.where("outcome = 'stored'").drop("refusal", "outcome")
 
-    def insert_if_absent(self, table: Table, rows: DataFrame, *order: str) -> DataFrame:
-        """`append` the first row by `order` of each natural key that the table lacks."""
+    def insert_if_absent(self, table: Table, rows: DataFrame, *order: str, gather: bool = True) -> DataFrame:
+        """`append` the first row by `order` of each natural key that the table lacks.
+
+        Few rows are gathered into one task. Turn `gather` off if they come from a join over many
+        partitions, since that task would set the join up anew for each of them.
+        """
         self.warehouse.create(table)
-        new = first_per_key(gathered_if_small(rows), table.natural_key, order)
+        new = first_per_key(gathered_if_small(rows) if gather else rows, table.natural_key, order)
         if self.warehouse.folders(table):
             new = absent_from(new, self.warehouse.read_keys(table), table.natural_key)
         return self.append(table, new, *order)

@@ -6,8 +6,8 @@ import pytest
 
 from forecourt.jobs import JOBS
 from forecourt.schema import BRAND_LIST, COLOR_LIST, COUNTRY_LIST, RAW_SALES, SALE_FEED
-from tests.metrics import measured
-from tests.support import line, sale, write_tables
+from tests.metrics import BALLAST_BYTES, ballast, measured
+from tests.support import assert_same_rows, expected_sql, line, run_sql, sale, write_tables
 
 PARTITIONS = 40
 
@@ -20,6 +20,10 @@ LOADS = {
     "verify_normalization": 1,
 }
 
+LOADS_WITH_SQL = [
+    "backfill_unmatched_sales",
+]
+
 
 @pytest.mark.parametrize("name", LOADS)
 def test_no_task_sets_up_a_join_for_every_shuffle_partition(spark, tmp_path, name):
@@ -37,3 +41,26 @@ def test_no_task_sets_up_a_join_for_every_shuffle_partition(spark, tmp_path, nam
     # A broadcast table takes at least one page, however few its rows.
     page = spark._jsc.sc().env().memoryManager().pageSizeBytes()
     assert max(tasks.peak_memory) < PARTITIONS / 2 * page
+
+
+@pytest.mark.parametrize("name", LOADS_WITH_SQL)
+def test_models_that_look_few_only_after_the_brand_join_stay_spread(spark, tmp_path, name):
+    # Made-up model names, too long to store. Each is held twice: as the name, and in its sale's record.
+    refused = [sale(n, f"Aa {ballast(n)}, red") for n in range(2, 26)]
+    sales = [sale(1), *refused]
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", PARTITIONS)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", len(refused) * BALLAST_BYTES)
+    tables = {
+        RAW_SALES: sales,
+        SALE_FEED: [line(n, row) for n, row in enumerate(sales)],
+        COUNTRY_LIST: [(1, "Nowhere")],
+        COLOR_LIST: [(1, "red")],
+        BRAND_LIST: [(1, "Aa", "Nowhere")],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    with measured(session) as tasks:
+        result = JOBS[name](session, data_dir).toArrow()
+    assert_same_rows(result, run_sql(data_dir, expected_sql(JOBS[name])))
+    page = spark._jsc.sc().env().memoryManager().pageSizeBytes()
+    assert max(tasks.peak_memory) < PARTITIONS / 2 * page
