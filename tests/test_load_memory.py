@@ -23,6 +23,7 @@ LOADS = {
 LOADS_WITH_SQL = [
     "backfill_unmatched_sales",
     "normalize_warehouse",
+    "run_warehouse_reporting",
 ]
 
 
