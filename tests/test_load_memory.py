@@ -24,6 +24,7 @@ LOADS_WITH_SQL = [
     "backfill_unmatched_sales",
     "normalize_warehouse",
     "run_warehouse_reporting",
+    "verify_normalization",
 ]
 
 
