@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from forecourt.functions.cars import with_car_parts
 from forecourt.operators.constraints import Problems, broken_rules, cut_to_length, has_any
 from forecourt.operators.groups import stack
-from forecourt.operators.joins import gathered_if_small
 from forecourt.plans.landing import complete_lines
 from forecourt.plans.load import Load, begin_load, record_of, refusal
 from forecourt.schema import (
@@ -81,7 +80,7 @@ def add_lists(load: Load, countries: DataFrame, colors: DataFrame, brands: DataF
 def add_customers(load: Load, sales: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
     """Add one customer for each new phone, named as in its first sale that fits the limits."""
     buyers = _distinct_values(load, sales, sales, _given_fields(CUSTOMERS), order)
-    return _insert(load, CUSTOMERS, buyers, order)
+    return _insert(load, CUSTOMERS, buyers, order, gather=False)
 
 
 def add_models(load: Load, sales: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
@@ -100,8 +99,7 @@ def named_models(load: Load, sales: DataFrame, order: Sequence[str]) -> DataFram
 
 def add_named_models(load: Load, named: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rest of `add_models`."""
-    # Gather before the join or not at all: after it, without the refused sales, many rows look like few.
-    cars = with_id_of(gathered_if_small(named), BRANDS, load.warehouse.read(BRANDS), "brand")
+    cars = with_id_of(named, BRANDS, load.warehouse.read(BRANDS), "brand")
     return _insert(load, MODELS, cars.where(F.isnotnull("brand_id")), order, gather=False)
 
 
@@ -119,6 +117,8 @@ def _distinct_values(
     """One pass over `candidates`, which are `sales` plus `fields`, with no sort.
 
     It leaves each distinct set of values with its first place in `order`, and every refused sale.
+    However few these are, do not gather them: the one task would have to group every partition
+    that is not yet persisted, or no longer.
     """
     *coarse_order, row_id = order
     values = [*(field.name for field in fields), *coarse_order]

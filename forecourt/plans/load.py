@@ -88,8 +88,8 @@ class Load:
     def insert_if_absent(self, table: Table, rows: DataFrame, *order: str, gather: bool = True) -> DataFrame:
         """`append` the first row by `order` of each natural key that the table lacks.
 
-        Few rows are gathered into one task. Turn `gather` off if they come from a join over many
-        partitions, since that task would set the join up anew for each of them.
+        Few rows are gathered into one task. Turn `gather` off if they come from a join or a grouping
+        over many partitions, since that task would set it up anew for each of them.
         """
         self.warehouse.create(table)
         new = first_per_key(gathered_if_small(rows) if gather else rows, table.natural_key, order)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from forecourt.jobs import JOBS
+from forecourt.plans import normalize
+from forecourt.plans.facts import rebuild_facts
 from forecourt.schema import BRAND_LIST, COLOR_LIST, COUNTRY_LIST, RAW_SALES, SALE_FEED
 from tests.metrics import BALLAST_BYTES, ballast, measured
 from tests.support import assert_same_rows, expected_sql, line, run_sql, sale, write_tables
@@ -27,6 +29,33 @@ LOADS_WITH_SQL = [
     "verify_normalization",
 ]
 
+REBUILDS = [
+    "normalize_warehouse",
+]
+
+
+@pytest.fixture
+def varied_dir(tmp_path) -> str:
+    """Made-up sales, with enough models and phones to leave no shuffle partition empty."""
+    sales = [sale(n, f"Aa B{n}, red", phone=f"+1-000-{n:04}") for n in range(10 * PARTITIONS)]
+    tables = {
+        RAW_SALES: sales,
+        SALE_FEED: [line(n, row) for n, row in enumerate(sales)],
+        COUNTRY_LIST: [(1, "Nowhere")],
+        COLOR_LIST: [(1, "red")],
+        BRAND_LIST: [(1, "Aa", "Nowhere")],
+    }
+    return write_tables(tmp_path, tables)
+
+
+def assert_right_rows_from_small_tasks(session, name: str, data_dir: str) -> None:
+    session.conf.set("spark.sql.shuffle.partitions", PARTITIONS)
+    with measured(session) as tasks:
+        result = JOBS[name](session, data_dir).toArrow()
+    assert_same_rows(result, run_sql(data_dir, expected_sql(JOBS[name])))
+    page = session._jsc.sc().env().memoryManager().pageSizeBytes()
+    assert max(tasks.peak_memory) < PARTITIONS / 2 * page
+
 
 @pytest.mark.parametrize("name", LOADS)
 def test_no_task_sets_up_a_join_for_every_shuffle_partition(spark, tmp_path, name):
@@ -67,3 +96,25 @@ def test_models_that_look_few_only_after_the_brand_join_stay_spread(spark, tmp_p
     assert_same_rows(result, run_sql(data_dir, expected_sql(JOBS[name])))
     page = spark._jsc.sc().env().memoryManager().pageSizeBytes()
     assert max(tasks.peak_memory) < PARTITIONS / 2 * page
+
+
+@pytest.mark.parametrize("name", REBUILDS)
+def test_no_task_groups_all_partitions_again_after_blocks_are_lost(spark, varied_dir, monkeypatch, name):
+    earlier, lost = set(spark._jsc.getPersistentRDDs()), set()
+
+    def rebuild_after_loss(load, sales):
+        lost.update(set(spark._jsc.getPersistentRDDs()) - earlier)
+        for rdd_id in lost:
+            spark._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        return rebuild_facts(load, sales)
+
+    monkeypatch.setattr(normalize, "rebuild_facts", rebuild_after_loss)
+    assert_right_rows_from_small_tasks(spark.newSession(), name, varied_dir)
+    assert lost
+
+
+@pytest.mark.parametrize("name", REBUILDS)
+def test_no_task_groups_all_partitions_without_adaptive_execution(spark, varied_dir, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    assert_right_rows_from_small_tasks(session, name, varied_dir)
